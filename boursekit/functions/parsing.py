@@ -18,16 +18,20 @@ ISO_DATE = r"\d{4}-\d\d-\d\d"
 
 PATTERNS: dict[DataType, str] = {
     WHOLE: r"\A[-+0-9 ]*+\z",
-    # An exponent of unlimited length would let one value stall the cast.
     MONEY: r"\A[-+.0-9 ]*+(?:[eE][-+]?0*\d{1,4} *)?+\z",
     DAY: rf"\A *{ISO_DATE} *\z",
     WALL_CLOCK: rf"\A *{ISO_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})? *\z",
 }
 
+# A very long exponent would stall the cast, so it never gets there. Such a number is too
+# large to fit, unless its digits are all 0 or the exponent is negative, which makes it 0.
+VANISHING = r"\A *[-+]?(?=\.?\d)(?:0*+\.?0*+[eE][-+]?\d++|\d*+\.?\d*+[eE]-0*+\d{5,}+) *\z"
+
 
 def parse(text: Column, kind: DataType) -> Column:
     """`text` as a value of type `kind`; null if it is blank or malformed."""
-    return F.when(text.rlike(PATTERNS[kind]), text.try_cast(kind))
+    value = F.when(text.rlike(PATTERNS[kind]), text.try_cast(kind))
+    return F.coalesce(value, F.when(text.rlike(VANISHING), 0)) if kind == MONEY else value
 
 
 def is_blank(text: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -28,11 +28,13 @@ def greatest_value(df: DataFrame, value: Column) -> Column | None:
     """The greatest `value` in `df` as a literal, or None if there is none.
 
     A literal reaches file and partition pruning, and is not computed again by each
-    action that uses it. It travels as text, which no time zone can shift.
+    action that uses it. It travels as text, so that Python's time zone cannot shift it.
     """
     greatest = df.agg(F.max(value).alias("value"))
-    text = greatest.select(F.col("value").cast("string")).first()[0]
-    return None if text is None else F.lit(text).cast(greatest.schema["value"].dataType)
+    kind = greatest.schema["value"].dataType
+    with_offset = F.date_format("value", "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
+    text = greatest.select(with_offset if kind == TimestampType() else F.col("value").cast("string")).first()[0]
+    return None if text is None else F.lit(text).cast(kind)
 
 
 def latest_slice(df: DataFrame, column: str) -> DataFrame:

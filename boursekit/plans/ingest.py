@@ -55,7 +55,7 @@ def load_company_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     Responses with one `fetched_at` are the pages of one list. A list with a broken page or
     without a company replaces nothing, and neither does one older than the stored list.
     """
-    fetched = F.unix_micros("fetched_at")
+    fetched = F.col("fetched_at")
     with cached(parse_company_responses(responses)) as parsed:
         _quarantine(warehouse, "broken_company_responses", broken_responses(parsed), "payload_id")
         is_usable = (F.count("problem") == 0) & (F.sum(F.array_size("items")) > 0)
@@ -64,7 +64,7 @@ def load_company_responses(warehouse: Warehouse, responses: DataFrame) -> None:
         newest = greatest_value(lists.where(F.coalesce(fetched >= stored, F.lit(True))), fetched)
         if newest is not None:
             companies = company_rows(parsed.where(fetched == newest))
-            warehouse.replace("raw_companies", companies.withColumn("fetched_at", F.timestamp_micros(newest)))
+            warehouse.replace("raw_companies", companies.withColumn("fetched_at", newest))
 
 
 def load_quote_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

@@ -44,6 +44,8 @@ def segment_stocks(bars: DataFrame, segments: int = 4, starts: int = 8) -> DataF
     ]
     points = traits.withColumn("features", array_to_vector(F.array(*standardised)))
     with cached(points.select("features")) as features:
-        learners = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)]
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        settings = {"k": segments, "tol": 0.01, "solver": "row", "predictionCol": "segment"}
+        learners = [KMeans(seed=seed, **settings) for seed in range(starts)]
         models = run_together(bars.sparkSession, *[partial(learner.fit, features) for learner in learners])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
