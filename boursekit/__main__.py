@@ -9,7 +9,8 @@ from collections.abc import Sequence
 
 from boursekit.catalog import QUERIES
 from boursekit.session import build_session
-from boursekit.sources.warehouse import LAYER_OF, Warehouse
+from boursekit.sources.sql_access import create_views
+from boursekit.sources.warehouse import Warehouse
 from boursekit.streaming.jobs import Follower
 
 STREAMS = ["quote_responses", "latest_quotes", "market_summary", "intraday_bars", "price_alerts", "broker_pressure"]
@@ -38,10 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     follow.add_argument("--interval", help='such as "30 seconds"; without it the job ends when it has caught up')
     follow.set_defaults(command=_follow)
 
-    show = commands.add_parser("show", help="preview a stored table")
-    show.add_argument("name", choices=LAYER_OF, metavar="TABLE")
-    show.add_argument("--root", required=True, help="warehouse that holds the table")
-    show.set_defaults(command=_show)
+    sql = commands.add_parser("sql", help="run Spark SQL on the stored tables")
+    sql.add_argument("statement")
+    sql.add_argument("--root", required=True, help="warehouse that holds the tables")
+    sql.set_defaults(command=_sql)
 
     arguments = parser.parse_args(argv)
     arguments.command(arguments)
@@ -71,8 +72,10 @@ def _follow(arguments: argparse.Namespace) -> None:
     start(*inputs).awaitTermination()
 
 
-def _show(arguments: argparse.Namespace) -> None:
-    Warehouse.open(build_session(arguments.master), arguments.root).read(arguments.name).show(truncate=False)
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    create_views(Warehouse.open(spark, arguments.root))
+    spark.sql(arguments.statement).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from boursekit.brokers.summary import SUMMARY_KEY
 from boursekit.functions.arithmetic import money_total, percent_change, percent_of
 from boursekit.functions.dates import week_start
-from boursekit.functions.parsing import ISO_DATE, parse
+from boursekit.functions.parsing import ISO_DATE
 from boursekit.operators.ranking import first_per_key
 from boursekit.operators.temporal import asof_join
 from boursekit.quotes.bars import bars_in_order
@@ -45,14 +45,12 @@ def running_holdings(weekly: DataFrame) -> DataFrame:
 def league_table(weekly: DataFrame, bars: DataFrame) -> DataFrame:
     """Brokers ranked each week by the value they traded, at the last close up to that Sunday.
 
-    Prices are looked up once per symbol and week, not once per position. A week's ranking
-    has one row per member of the exchange.
+    A symbol has one weekly position per member of the exchange at most, and a week's
+    ranking has one row per member.
     """
-    symbol_weeks = weekly.select("symbol", "week_start").distinct()
-    prices = _with_last_close(symbol_weeks, bars, F.date_add("week_start", 6), "last")
     price = F.col("last.closing_price")
     values = (
-        weekly.join(prices, ["symbol", "week_start"])
+        _with_last_close(weekly, bars, F.date_add("week_start", 6), "last")
         .groupBy("week_start", "broker_id")
         .agg(
             F.count("*").alias("symbols"),
@@ -97,7 +95,7 @@ def volume_coverage(summaries: DataFrame, bars: DataFrame) -> DataFrame:
     running = bars.select(
         F.col("stock_symbol").alias("symbol"), "trade_date", F.sum(volume).over(bars_in_order()).alias("so_far")
     )
-    first, last = (parse(F.regexp_extract("period_range", PERIOD, group), DAY) for group in (1, 2))
+    first, last = (F.regexp_extract("period_range", PERIOD, group).try_cast(DAY) for group in (1, 2))
     totals = summaries.where(F.col("symbol").isNotNull()).select(*SUMMARY_KEY, "total_buy_qty", "total_sell_qty")
 
     rows = totals

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.functions.parsing import parse
-from boursekit.schemas import MONEY
+from boursekit.schemas import FEEDS, MONEY
 from boursekit.sources.html_pages import extract_parts
 
 # The dropdown's prompt, which is no symbol.
 PLACEHOLDER_OPTION = "Select Symbol"
 
+PAGE_COLUMNS = FEEDS["broker_pages"].names
 SIDES = {"Buy": "buy", "Sell": "sell"}
 
 
@@ -33,8 +34,8 @@ def offered_symbols(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page's period and tables, and its `problem`, which is null if the page is usable."""
-    parts = _with_columns(extract_parts(pages, "page_id", "symbol", "scraped_at"))
+    """Each page's period and tables. A page that is not usable has a `problem` and keeps its `html`."""
+    parts = _with_columns(extract_parts(pages, *PAGE_COLUMNS))
     problem = (
         F.when(F.col("buy").isNull(), "no buyer table")
         .when(F.col("sell").isNull(), "no seller table")
@@ -42,12 +43,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(_is_ragged(F.col("buy")), "ragged buyer table")
         .when(_is_ragged(F.col("sell")), "ragged seller table")
     )
-    return parts.drop("options").withColumn("problem", problem)
+    judged = parts.drop("options").withColumn("problem", problem)
+    return judged.withColumn("html", F.when(F.col("problem").isNotNull(), F.col("html")))
 
 
 def rejected_pages(parsed: DataFrame) -> DataFrame:
-    """The pages that are not usable, with the reason."""
-    return parsed.where(F.col("problem").isNotNull()).select("page_id", "symbol", "scraped_at", "problem")
+    """The pages that are not usable, unchanged and with the reason."""
+    return parsed.where(F.col("problem").isNotNull()).select(*PAGE_COLUMNS, "problem")
 
 
 def holdings_from_pages(parsed: DataFrame) -> DataFrame:
@@ -64,9 +66,10 @@ def holdings_from_pages(parsed: DataFrame) -> DataFrame:
         cells_under("Quantity").alias("quantity"),
         F.get("columns", 0)["cells"].alias("first"),
     )
-    return tables.select("*", F.inline(positions)).select(
+    rows = tables.select("*", F.inline(positions)).withColumn("quantity", F.replace("quantity", F.lit(",")))
+    return rows.select(
         _text_or_null("broker").alias("broker"),
-        parse(F.replace("quantity", F.lit(",")), MONEY).alias("quantity"),
+        parse("quantity", MONEY).alias("quantity"),
         F.col("side").alias("type"),
         _text_or_null("symbol").alias("symbol"),
         _text_or_null("period").alias("period_range"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +13,13 @@ from boursekit.operators.rows import greatest_value, keep_computed
 from boursekit.schemas import DAY, TEXT, WALL_CLOCK, WHOLE
 
 POSITION_KEY = ["scraped_date", "symbol", "broker_id", "period_range"]
-RANK_TIES = ("broker_id", "period_range")
+PER_SCRAPE = ("symbol", "scraped_date")
+PER_HOLDER = ("symbol", "broker_id")
 
 
 def stage_holdings(raw: DataFrame) -> DataFrame:
     """Typed holdings with whole, positive quantities. Rows with a malformed scrape time are left out."""
-    timed = raw.withColumn("scrape_time", _scrape_time())
-    return keep_computed(timed, ~is_malformed(F.col("scraped_at"), F.col("scrape_time"))).select(
+    return keep_computed(_with_scrape_time(raw), ~is_malformed("scraped_at", "scrape_time")).select(
         F.col("broker").alias("broker_id"),
         "symbol",
         F.col("type").alias("transaction_type"),
@@ -30,7 +32,7 @@ def stage_holdings(raw: DataFrame) -> DataFrame:
 
 def stage_latest_holdings(raw: DataFrame) -> DataFrame:
     """`stage_holdings` for the greatest scrape date only."""
-    day = greatest_value(raw, _scrape_time().cast(DAY))
+    day = greatest_value(_with_scrape_time(raw), F.col("scrape_time").cast(DAY))
     if day is None:
         return stage_holdings(raw.limit(0))
     # A test on the raw text reaches the Parquet reader, which skips other days' row groups.
@@ -39,7 +41,7 @@ def stage_latest_holdings(raw: DataFrame) -> DataFrame:
 
 def malformed_holdings(raw: DataFrame) -> DataFrame:
     """The rows that `stage_holdings` leaves out, unchanged."""
-    return raw.where(is_malformed(F.col("scraped_at"), _scrape_time()))
+    return _with_scrape_time(raw).where(is_malformed("scraped_at", "scrape_time")).drop("scrape_time")
 
 
 def latest_scrapes(staged: DataFrame) -> DataFrame:
@@ -60,30 +62,33 @@ def quantities_by_side(scrapes: DataFrame) -> DataFrame:
     return scrapes.withColumns({"buy_qty": quantity_if("buy"), "sell_qty": quantity_if("sell")})
 
 
-def net_positions(staged: DataFrame) -> DataFrame:
-    """Bought, sold and net quantity per scrape date, symbol, broker and period."""
-    sides = quantities_by_side(latest_scrapes(staged))
+def net_positions(staged: DataFrame, cluster_by: Sequence[str] = PER_SCRAPE) -> DataFrame:
+    """Bought, sold and net quantity per scrape date, symbol, broker and period.
+
+    The result is partitioned by `cluster_by`, so later steps on those columns need no
+    shuffle. Repeated scrapes are dropped first, map side too. However many raw rows a
+    symbol or broker has, a `PER_SCRAPE` group is then bounded by the exchange's
+    membership and a `PER_HOLDER` group by the calendar.
+    """
+    sides = quantities_by_side(latest_scrapes(staged)).repartition(*cluster_by)
     totals = sides.groupBy(POSITION_KEY).agg(F.sum("buy_qty").alias("buy_qty"), F.sum("sell_qty").alias("sell_qty"))
     return totals.withColumn("net_qty", F.col("buy_qty") - F.col("sell_qty"))
 
 
 def rank_brokers(positions: DataFrame) -> DataFrame:
-    """Each position's rank as net buyer and as net seller of its symbol and date, across periods.
+    """Add each position's rank as net buyer and as net seller of its symbol and date.
 
-    Repeats are gone by now, so the exchange's membership bounds the rows of one ranking.
+    Positions are ranked across periods and whatever their sign.
     """
 
     def rank_by(net_order: Column) -> Column:
-        ranking = Window.partitionBy("scraped_date", "symbol").orderBy(net_order, *ascending(*RANK_TIES))
+        ranking = Window.partitionBy(*PER_SCRAPE).orderBy(net_order, *ascending("broker_id", "period_range"))
         return F.row_number().over(ranking).cast(WHOLE)
 
-    return positions.select(
-        *POSITION_KEY,
-        "net_qty",
-        rank_by(F.desc("net_qty")).alias("top_buyer_rank"),
-        rank_by(F.asc("net_qty")).alias("top_dumper_rank"),
+    return positions.withColumns(
+        {"top_buyer_rank": rank_by(F.desc("net_qty")), "top_dumper_rank": rank_by(F.asc("net_qty"))}
     )
 
 
-def _scrape_time() -> Column:
-    return parse(F.col("scraped_at"), WALL_CLOCK)
+def _with_scrape_time(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("scrape_time", parse("scraped_at", WALL_CLOCK))

@@ -8,6 +8,7 @@ from boursekit.brokers.flows import forward_returns, league_table, running_holdi
 from boursekit.brokers.network import group_brokers, influence
 from boursekit.brokers.pages import offered_symbols, table_cells
 from boursekit.brokers.positions import (
+    PER_HOLDER,
     latest_scrapes,
     malformed_holdings,
     net_positions,
@@ -41,6 +42,11 @@ def read_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_pressure(quantities_by_side(latest_scrapes(read_holdings(spark, data_dir))))
 
 
+def read_weekly_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One position per broker, symbol and week, for other queries to build on."""
+    return weekly_positions(net_positions(read_holdings(spark, data_dir), PER_HOLDER))
+
+
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sideways buyer and seller tables of every stored page, as named cells."""
     return table_cells(read_feed(spark, data_dir, "broker_pages", spread=True))
@@ -65,7 +71,7 @@ def broker_net_positions(spark: SparkSession, data_dir: str, root: str | None =
 
 def broker_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker of a symbol, ranked as net buyer and as net seller in the latest scrape."""
-    return rank_brokers(read_latest_positions(spark, data_dir))
+    return rank_brokers(read_latest_positions(spark, data_dir)).drop("buy_qty", "sell_qty")
 
 
 def broker_weekly_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -86,12 +92,12 @@ def broker_summary_backfill(spark: SparkSession, data_dir: str, root: str | None
 
 def broker_running_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker's accumulated net quantity and buying streak in each symbol, week by week."""
-    return running_holdings(weekly_positions(broker_positions_backfill(spark, data_dir)))
+    return running_holdings(read_weekly_positions(spark, data_dir))
 
 
 def broker_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brokers ranked each week by the value they traded, with their market share."""
-    return league_table(weekly_positions(broker_positions_backfill(spark, data_dir)), daily_bars(spark, data_dir))
+    return league_table(read_weekly_positions(spark, data_dir), daily_bars(spark, data_dir))
 
 
 def broker_volume_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +112,7 @@ def sentiment_forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broker_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brokers and stocks scored by how central they are in the flow of shares."""
-    return influence(broker_positions_backfill(spark, data_dir))
+    return influence(net_positions(read_holdings(spark, data_dir), PER_HOLDER))
 
 
 def broker_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from boursekit.brokers.positions import RANK_TIES
+from boursekit.brokers.positions import rank_brokers
 from boursekit.functions.arithmetic import WHOLE_DECIMAL, rounded_ratio
-from boursekit.operators.ranking import ascending, both_ends
-from boursekit.operators.rows import join_null_safe
 from boursekit.schemas import TEXT
 
 SUMMARY_KEY = ["scraped_date", "symbol", "period_range"]
-PRESSURE_COLUMNS = ["total_buy_qty", "total_sell_qty", "weekly_buy_pressure_pct", "weekly_sell_pressure_pct"]
 
 
 def market_pressure(positions: DataFrame, threshold: int = 60) -> DataFrame:
@@ -21,49 +18,48 @@ def market_pressure(positions: DataFrame, threshold: int = 60) -> DataFrame:
 
     The sentiment is BULLISH or BEARISH when a side's unrounded share reaches `threshold`.
     """
-    totals = positions.groupBy(SUMMARY_KEY).agg(
-        F.sum("buy_qty").alias("total_buy_qty"), F.sum("sell_qty").alias("total_sell_qty")
-    )
-    bought, sold = F.col("total_buy_qty").cast(WHOLE_DECIMAL), F.col("total_sell_qty").cast(WHOLE_DECIMAL)
-    traded = bought + sold
-
-    def prevails(side: Column) -> Column:
-        return (traded > 0) & (side * 100 >= traded * threshold)
-
-    sentiment = F.when(prevails(bought), "BULLISH").when(prevails(sold), "BEARISH").otherwise("NEUTRAL")
-    return totals.withColumns(
-        {
-            "weekly_buy_pressure_pct": rounded_ratio(bought * 100, traded, DecimalType(5, 2)),
-            "weekly_sell_pressure_pct": rounded_ratio(sold * 100, traded, DecimalType(5, 2)),
-            "sentiment_status": sentiment,
-        }
-    )
+    return positions.groupBy(SUMMARY_KEY).agg(*_totals_and_shares(), _sentiment(threshold))
 
 
-def leading_brokers(positions: DataFrame, leaders: int = 3) -> DataFrame:
-    """Labels `<broker> (<quantity>)` in `rank_N_buyer` and `rank_N_dumper`, per date, symbol and period.
+def summarize_positions(positions: DataFrame, threshold: int = 60, leaders: int = 3) -> DataFrame:
+    """`market_pressure` with the leading brokers, as `<broker> (<quantity>)` labels.
 
-    Positions are ranked across periods and whatever their sign; a label appears in the row
-    of its own period. Buyers show their net quantity, dumpers its absolute value.
+    `rank_N_buyer` shows the net quantity and `rank_N_dumper` its absolute value. A label
+    appears in the row of its position's own period, unless that or the symbol is null.
     """
-    sides = ("buyer", "dumper")
-    ranked = both_ends(positions, "net_qty", ascending(*RANK_TIES), leaders, sides, keys=["symbol", "scraped_date"])
-    shown = F.when(F.col("side") == "buyer", F.col("net_qty")).otherwise(F.abs("net_qty"))
-    label = F.concat("broker_id", F.lit(" ("), shown.cast(TEXT), F.lit(")"))
     is_identified = F.col("symbol").isNotNull() & F.col("period_range").isNotNull()
 
-    def label_at(side: str, rank: int) -> Column:
-        return F.max(F.when(is_identified & (F.col("side") == side) & (F.col("rank") == rank), label))
+    def labels(side: str, quantity: Column) -> list[Column]:
+        label = F.concat("broker_id", F.lit(" ("), quantity.cast(TEXT), F.lit(")"))
+        return [
+            F.max(F.when(is_identified & (F.col(f"top_{side}_rank") == rank), label)).alias(f"rank_{rank}_{side}")
+            for rank in range(1, leaders + 1)
+        ]
 
-    return ranked.groupBy(SUMMARY_KEY).agg(
-        *[label_at(side, rank).alias(f"rank_{rank}_{side}") for side in sides for rank in range(1, leaders + 1)]
-    )
+    buyers, dumpers = labels("buyer", F.col("net_qty")), labels("dumper", F.abs("net_qty"))
+    periods = rank_brokers(positions).groupBy("scraped_date", "period_range", "symbol")
+    return periods.agg(*_totals_and_shares(), *buyers, *dumpers, _sentiment(threshold))
 
 
-def summarize_positions(positions: DataFrame, threshold: int = 60, leaders: int = 3) -> DataFrame:
-    """`market_pressure` and `leading_brokers` side by side."""
-    labels = leading_brokers(positions, leaders)
-    label_columns = [name for name in labels.columns if name not in SUMMARY_KEY]
-    return join_null_safe(market_pressure(positions, threshold), labels, SUMMARY_KEY, "left").select(
-        "scraped_date", "period_range", "symbol", *PRESSURE_COLUMNS, *label_columns, "sentiment_status"
-    )
+def _exact_totals() -> tuple[Column, Column]:
+    return F.sum("buy_qty").cast(WHOLE_DECIMAL), F.sum("sell_qty").cast(WHOLE_DECIMAL)
+
+
+def _totals_and_shares() -> list[Column]:
+    bought, sold = _exact_totals()
+    return [
+        F.sum("buy_qty").alias("total_buy_qty"),
+        F.sum("sell_qty").alias("total_sell_qty"),
+        rounded_ratio(bought * 100, bought + sold, DecimalType(5, 2)).alias("weekly_buy_pressure_pct"),
+        rounded_ratio(sold * 100, bought + sold, DecimalType(5, 2)).alias("weekly_sell_pressure_pct"),
+    ]
+
+
+def _sentiment(threshold: int) -> Column:
+    bought, sold = _exact_totals()
+
+    def prevails(side: Column) -> Column:
+        return (side > 0) & (side * 100 >= (bought + sold) * threshold)
+
+    sentiment = F.when(prevails(bought), "BULLISH").when(prevails(sold), "BEARISH").otherwise("NEUTRAL")
+    return sentiment.alias("sentiment_status")

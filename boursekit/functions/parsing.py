@@ -28,20 +28,17 @@ PATTERNS: dict[DataType, str] = {
 VANISHING = r"\A *[-+]?(?=\.?\d)(?:0*+\.?0*+[eE][-+]?\d++|\d*+\.?\d*+[eE]-0*+\d{5,}+) *\z"
 
 
-def parse(text: Column, kind: DataType) -> Column:
-    """`text` as a value of type `kind`; null if it is blank or malformed."""
-    value = F.when(text.rlike(PATTERNS[kind]), text.try_cast(kind))
-    return F.coalesce(value, F.when(text.rlike(VANISHING), 0)) if kind == MONEY else value
+def parse(column: str, kind: DataType) -> Column:
+    """The text `column` as a value of type `kind`; null if it is blank or malformed."""
+    value = f"if(`{column}` RLIKE r'{PATTERNS[kind]}', try_cast(`{column}` AS {kind.simpleString()}), NULL)"
+    if kind == MONEY:
+        value = f"coalesce({value}, if(`{column}` RLIKE r'{VANISHING}', 0, NULL))"
+    return F.expr(value)
 
 
-def is_blank(text: Column) -> Column:
-    """True for null and for nothing but spaces."""
-    return text.isNull() | (F.trim(text) == "")
-
-
-def is_malformed(text: Column, parsed: Column) -> Column:
-    """True where `text` says something that `parse` could not read."""
-    return parsed.isNull() & ~is_blank(text)
+def is_malformed(column: str, parsed: str) -> Column:
+    """True where the text `column` is not blank, yet its `parsed` column is null. Never null."""
+    return F.expr(f"`{parsed}` IS NULL AND `{column}` IS NOT NULL AND trim(`{column}`) != ''")
 
 
 def folded(text: Column) -> Column:

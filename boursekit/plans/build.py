@@ -21,7 +21,7 @@ from boursekit.brokers.summary import summarize_positions
 from boursekit.companies.cleaning import clean_companies, stage_companies
 from boursekit.companies.storage import backfill_company_history, merge_company_history, next_list_time, store_untraded
 from boursekit.marts import all_time, dimensions, latest
-from boursekit.operators.rows import latest_slice, no_rows
+from boursekit.operators.rows import no_rows
 from boursekit.quality.assertions import CheckFailed, check_tables, missing_table_columns, reconcile_latest_counts
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, type_quotes
 from boursekit.quotes.history import build_history
@@ -107,7 +107,8 @@ class Build:
 
         def brokers() -> Tables:
             staged = store_staged_holdings(self.warehouse, raw["broker_holdings"])
-            positions = replace("broker_net_positions", net_positions(latest_slice(staged, "scraped_date")))
+            scrape = self.warehouse.table("broker_staged").read_latest(staged.schema)
+            positions = replace("broker_net_positions", net_positions(scrape))
             return {"broker_staged": staged, "broker_net_positions": positions}
 
         quarantine = partial(replace, "malformed_quotes", malformed_quotes(raw["raw_quotes"]))

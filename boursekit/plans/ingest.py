@@ -14,7 +14,7 @@ from boursekit.brokers.pages import holdings_from_pages, parse_pages, rejected_p
 from boursekit.functions.parsing import parse
 from boursekit.operators.rows import greatest_value, no_rows
 from boursekit.schemas import DAY, FEEDS, INSTANT, TEXT, WALL_CLOCK, WHOLE, record
-from boursekit.session import cached, run_together
+from boursekit.session import cached
 from boursekit.sources.csv_handover import holdings_from_files, read_files
 from boursekit.sources.incremental import unseen
 from boursekit.sources.json_responses import (
@@ -71,12 +71,8 @@ def load_quote_responses(warehouse: Warehouse, responses: DataFrame) -> DataFram
     """Append the quotes of new `responses` to the raw table as text; returns them, read back."""
     new = unseen(responses, read_raw(warehouse, "raw_quotes"), "payload_id")
     with cached(parse_quote_responses(new)) as parsed:
-        appended, _ = run_together(
-            warehouse.spark,
-            lambda: warehouse.table("raw_quotes").append(quote_rows(parsed)),
-            lambda: _quarantine(warehouse, "broken_quote_responses", broken_responses(parsed), "payload_id"),
-        )
-    return appended
+        _quarantine(warehouse, "broken_quote_responses", broken_responses(parsed), "payload_id")
+        return warehouse.table("raw_quotes").append(quote_rows(parsed))
 
 
 def load_broker_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -91,7 +87,7 @@ def load_broker_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         holdings = holdings_from_pages(parsed).withColumn("source", F.concat(F.lit("page "), "page_id")).drop("page_id")
         if holdings.isEmpty():
             raise NothingScraped("none of the pages holds a broker holding")
-        dates = handover.write(unseen(holdings, stored, "source"), parse(F.col("scraped_at"), WALL_CLOCK).cast(DAY))
+        dates = handover.write(unseen(holdings, stored, "source"), parse("scraped_at", WALL_CLOCK).cast(DAY))
     return warehouse.table("broker_holdings").append(handover.read(dates, stored.schema))
 
 

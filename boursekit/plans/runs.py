@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from boursekit.brokers.positions import net_positions, stage_latest_holdings
 from boursekit.brokers.storage import append_broker_history
 from boursekit.brokers.summary import summarize_positions
-from boursekit.operators.rows import latest_slice
 from boursekit.plans.build import Build
 from boursekit.plans.ingest import load_broker_pages, load_company_responses, load_quote_responses, read_raw
 from boursekit.plans.publish import publish_live, publish_summary
@@ -46,9 +45,8 @@ def run_weekly(build: Build, pages: DataFrame) -> DataFrame:
     scrape = stage_latest_holdings(read_raw(warehouse, "broker_holdings"))
     staging = warehouse.table("broker_staged")
     staging.replace_partitions(scrape)
-    staged = latest_slice(staging.read(scrape.schema), "scraped_date")
 
-    positions = warehouse.replace("broker_net_positions", net_positions(staged))
+    positions = warehouse.replace("broker_net_positions", net_positions(staging.read_latest(scrape.schema)))
     build.check({"broker_net_positions": positions})
     summary = warehouse.replace("broker_weekly_summary", summarize_positions(positions))
     append_broker_history(warehouse, summary, build.run_time)

@@ -39,7 +39,7 @@ def audit_row(runs: DataFrame, staged: DataFrame, live: DataFrame, workflow: str
     Staging counts the distinct symbols of its latest date, null being one of them.
     """
     run = last_finished_runs(runs.where(F.col("workflow") == workflow))
-    staged_symbols = staged.select("stock_symbol", parse(F.col("trade_date"), DAY).alias("staged_date"))
+    staged_symbols = staged.select("stock_symbol", parse("trade_date", DAY).alias("staged_date"))
     parts = [
         run,
         latest_slice(staged_symbols, "staged_date").distinct().select("staged_date"),

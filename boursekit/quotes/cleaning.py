@@ -15,6 +15,7 @@ from boursekit.functions.parsing import is_malformed, parse
 from boursekit.operators.ranking import ascending, first_per_key, newest_per_key
 from boursekit.operators.rows import greatest_value, keep_computed, latest_slice
 from boursekit.schemas import DAY, QUOTE_FIELDS, TEXT, WALL_CLOCK
+from boursekit.session import materialize
 
 PARSED_FIELDS = {name: kind for name, kind in QUOTE_FIELDS.items() if kind != TEXT}
 NUMERIC_FIELDS = {name: kind for name, kind in PARSED_FIELDS.items() if kind not in (DAY, WALL_CLOCK)}
@@ -43,13 +44,12 @@ def malformed_quotes(raw: DataFrame) -> DataFrame:
 
 def convert_numbers(raw: DataFrame) -> DataFrame:
     """`raw` with typed numeric columns. A malformed number becomes null and no row is dropped."""
-    return raw.withColumns({name: parse(F.col(name), kind) for name, kind in NUMERIC_FIELDS.items()})
+    return raw.withColumns({name: parse(name, kind) for name, kind in NUMERIC_FIELDS.items()})
 
 
 def stage_quotes(raw: DataFrame) -> DataFrame:
     """The well-formed rows of the latest trade date, from each symbol's newest load, as text."""
-    session = _latest_session(raw).select(*QUOTE_FIELDS, "loaded_at")
-    return newest_per_key(session, ["stock_symbol"], "loaded_at")
+    return newest_per_key(_latest_session(raw), ["stock_symbol"], "loaded_at")
 
 
 def newest_snapshot(staged: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -57,35 +57,35 @@ def newest_snapshot(staged: DataFrame, run_time: datetime | None = None) -> Data
 
     The time is the market's, not each symbol's: a symbol last quoted a second earlier is absent.
     """
-    timed = staged.withColumn("snapshot_time", parse(F.col("as_of_date"), WALL_CLOCK))
+    timed = staged.withColumn("snapshot_time", parse("as_of_date", WALL_CLOCK))
     snapshot = type_quotes(latest_slice(timed, "snapshot_time"))
     unique = first_per_key(snapshot, ["stock_date_key"], ascending(*QUOTE_FIELDS))
     return unique.withColumn("loaded_at", instant(run_time))
 
 
 def _latest_session(raw: DataFrame) -> DataFrame:
-    """The well-formed rows of the greatest date that has any.
+    """The well-formed rows of the greatest date that has any, stored so that `raw` is not read again.
 
     The greatest date of all nearly always is that date, and finding it reads a single
     column. Only if all of its rows are malformed is every row examined.
     """
-    trade_date = parse(F.col("trade_date"), DAY)
+    trade_date = parse("trade_date", DAY)
 
     def session_on(day: Column | None) -> DataFrame:
         # A test on the raw text reaches the Parquet reader, which skips other days' row groups.
         rows = raw.limit(0) if day is None else raw.where(F.col("trade_date").contains(day.cast(TEXT)))
-        return _parsed_well_formed(rows)
+        return materialize(_parsed_well_formed(rows).select(*QUOTE_FIELDS, "loaded_at"), "latest-session")
 
     session = session_on(greatest_value(raw, trade_date))
     return session_on(greatest_value(_parsed_well_formed(raw), trade_date)) if session.isEmpty() else session
 
 
 def _with_parsed(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({f"parsed_{name}": parse(F.col(name), kind) for name, kind in PARSED_FIELDS.items()})
+    return raw.withColumns({f"parsed_{name}": parse(name, kind) for name, kind in PARSED_FIELDS.items()})
 
 
 def _malformed_flags() -> dict[str, Column]:
-    return {name: is_malformed(F.col(name), F.col(f"parsed_{name}")) for name in PARSED_FIELDS}
+    return {name: is_malformed(name, f"parsed_{name}") for name in PARSED_FIELDS}
 
 
 def _parsed_well_formed(raw: DataFrame) -> DataFrame:

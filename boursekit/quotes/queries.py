@@ -12,7 +12,6 @@ from boursekit.quotes.bars import bars_by_day, bars_by_week
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, stage_quotes, type_quotes
 from boursekit.quotes.history import build_history, find_revisions
 from boursekit.quotes.storage import store_staged_quotes
-from boursekit.session import materialize
 from boursekit.sources.feeds import read_feed
 from boursekit.sources.warehouse import Warehouse
 
@@ -24,7 +23,7 @@ def read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged quotes, for other queries to build on."""
-    return materialize(stage_quotes(read_feed(spark, data_dir, "raw_quotes")), "staged-quotes")
+    return stage_quotes(read_feed(spark, data_dir, "raw_quotes"))
 
 
 def read_live(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,14 @@ from boursekit.quotes.bars import bars_by_day
 from boursekit.quotes.cleaning import stage_quotes, type_quotes
 from boursekit.quotes.history import add_calendar_labels, build_history, merge_loads
 from boursekit.schemas import DAY
-from boursekit.session import materialize
 from boursekit.sources.incremental import append_newer, distinct_dates, merge_partitions
 from boursekit.sources.warehouse import Warehouse
 
 
 def store_staged_quotes(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Let the latest session replace its own date in staging; returns that session's rows."""
-    staged = materialize(stage_quotes(raw), "staged-quotes")
-    dated = staged.withColumn("session_date", parse(F.col("trade_date"), DAY))
+    staged = stage_quotes(raw)
+    dated = staged.withColumn("session_date", parse("trade_date", DAY))
     warehouse.table("quotes_staged").replace_partitions(dated)
     return staged
 
@@ -55,7 +54,7 @@ def bars_of_touched_dates(raw: DataFrame, recent: DataFrame) -> DataFrame:
     """
     dates = distinct_dates(type_quotes(recent), "trade_date")
     snapshot_day = F.substring(F.trim("as_of_date"), 1, len("yyyy-MM-dd"))
-    days = distinct_dates(raw.where(F.trim("trade_date").isin(dates)), parse(snapshot_day, DAY))
+    days = distinct_dates(raw.where(F.trim("trade_date").isin(dates)), snapshot_day.try_cast(DAY))
     history = build_history(type_quotes(raw.where(snapshot_day.isin(days))))
     return bars_by_day(history.where(F.col("trade_date").cast("string").isin(dates)))
 

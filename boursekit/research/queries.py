@@ -7,8 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boursekit.brokers.flows import weekly_positions
-from boursekit.brokers.queries import broker_positions_backfill, read_holdings, sentiment_forward_return
+from boursekit.brokers.queries import read_holdings, read_weekly_positions, sentiment_forward_return
 from boursekit.quotes.queries import daily_bars
 from boursekit.research.anomalies import score_weeks, weekly_signals
 from boursekit.research.comovement import common_factors, lookalike_stocks
@@ -78,5 +77,4 @@ def stock_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_trading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's weeks, scored against its own normal pattern, with the unusual ones flagged."""
-    positions = weekly_positions(broker_positions_backfill(spark, data_dir))
-    return score_weeks(weekly_signals(daily_bars(spark, data_dir), positions))
+    return score_weeks(weekly_signals(daily_bars(spark, data_dir), read_weekly_positions(spark, data_dir)))

@@ -63,7 +63,7 @@ def read_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def holdings_from_files(files: DataFrame) -> DataFrame:
     """Raw broker holdings, with their `source`. A quantity that is no number is null."""
-    return read_columns(files, BROKER_HOLDINGS.names).withColumn("quantity", parse(F.col("quantity"), MONEY))
+    return read_columns(files, BROKER_HOLDINGS.names).withColumn("quantity", parse("quantity", MONEY))
 
 
 def _text(content: Column) -> Column:

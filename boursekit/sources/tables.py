@@ -12,6 +12,7 @@ from boursekit.operators.rows import no_rows
 from boursekit.sources.files import find, read_text, write_text
 
 SUCCESS_MARKER = "_SUCCESS"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet files do not hold a partition column's type or place, and an empty table has no files.
 SCHEMA_NOTE = "_schema.json"
 
@@ -40,9 +41,26 @@ class Table:
         """Whether a write to the table has ever finished."""
         return bool(find(self.spark, self.path, SCHEMA_NOTE))
 
+    def schema(self) -> StructType:
+        """The schema of the last write."""
+        note = read_text(self.spark, f"{self.path}/{SCHEMA_NOTE}")
+        if not note:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return StructType.fromJson(json.loads(note))
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The stored rows. With a `schema`, they come in its shape and an absent table is empty."""
-        return self._scan(self._current_folders(), schema or self._noted_schema())
+        return self._scan(self._current_folders(), schema or self.schema())
+
+    def read_partitions(self, values: list[str], schema: StructType) -> DataFrame:
+        """The stored rows of some partitions, without listing the files of the others."""
+        wanted = tuple(f"/{self.partition_by}={value}" for value in values)
+        return self._scan([folder for folder in self._partition_folders() if folder.endswith(wanted)], schema)
+
+    def read_latest(self, schema: StructType) -> DataFrame:
+        """The stored rows of the greatest date, which the folder names tell without a scan."""
+        dates = {folder.rpartition("=")[2] for folder in self._partition_folders()} - {NULL_PARTITION}
+        return self.read_partitions(sorted(dates)[-1:], schema)
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make `df` the whole content; returns the table, read back."""
@@ -65,6 +83,9 @@ class Table:
     def _current_folders(self) -> list[str]:
         return [self.path] if self.exists() else []
 
+    def _partition_folders(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in find(self.spark, self.path, f"{self.partition_by}=*")]
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
@@ -82,12 +103,6 @@ class Table:
         if read_text(self.spark, note) != text:
             write_text(self.spark, note, text)
 
-    def _noted_schema(self) -> StructType:
-        note = read_text(self.spark, f"{self.path}/{SCHEMA_NOTE}")
-        if not note:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return StructType.fromJson(json.loads(note))
-
 
 class AtomicTable(Table):
     """A Parquet table whose writes happen wholly or not at all, for rows that exist nowhere else.
@@ -101,11 +116,6 @@ class AtomicTable(Table):
     def exists(self) -> bool:
         return bool(self._finished_writes())
 
-    def read_partitions(self, values: list[str], schema: StructType) -> DataFrame:
-        """The stored rows of some partitions, without listing the files of the others."""
-        wanted = tuple(f"/{self.partition_by}={value}" for value in values)
-        return self._scan([folder for folder in self._current_folders() if folder.endswith(wanted)], schema)
-
     def replace(self, df: DataFrame) -> DataFrame:
         return self._write(df, "replace")
 
@@ -152,3 +162,6 @@ class AtomicTable(Table):
                 kept = by_partition.get(partition, []) if write.endswith("-append") else []
                 by_partition[partition] = [*kept, folder]
         return [folder for folders in by_partition.values() for folder in folders]
+
+    def _partition_folders(self) -> list[str]:
+        return self._current_folders()

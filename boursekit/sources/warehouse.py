@@ -75,6 +75,7 @@ ATOMIC = {
     "broken_company_responses",
     "broken_quote_responses",
     "rejected_pages",
+    "load_audit",
 }
 
 PARTITIONED_BY = {

@@ -23,7 +23,7 @@ def evaluate(spark, expression, **columns):
 
 
 def assert_parses(spark, kind, expected):
-    assert dict(zip(expected, evaluate(spark, parse(F.col("text"), kind), text=list(expected)))) == expected
+    assert dict(zip(expected, evaluate(spark, parse("text", kind), text=list(expected)))) == expected
 
 
 def test_decimals_are_ascii_numbers_that_fit(spark):

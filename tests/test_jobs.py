@@ -16,6 +16,7 @@ from boursekit.plans.publish import export_from_database, publish_clean_dates, p
 from boursekit.plans.queries import daily_market_run, warehouse_build, weekly_broker_run
 from boursekit.quality.assertions import CheckFailed
 from boursekit.sources.database import embedded_database
+from boursekit.sources.sql_access import register_lake
 from tests import brute_force
 from tests.brute_force import stored
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -106,6 +107,13 @@ def test_publishing_replaces_only_its_own_dates(spark, warehouse):
     assert "C Ltd" in backups[1].read_text()
 
 
+def test_the_catalog_learns_of_newly_published_dates(spark, warehouse):
+    for count, day in enumerate(["2024-01-01", "2024-01-02"], 1):
+        publish_live(warehouse, typed(spark, quote(day=day)))
+        assert register_lake(warehouse, "published") == ["live_share"]
+        assert spark.table("published.live_share").select("trade_date").distinct().count() == count
+
+
 def test_an_empty_database_table_does_not_stop_the_other_export(spark, tiny_dir, warehouse):
     with embedded_database(spark) as database:
         database.write(typed(spark), "live_quotes")
@@ -127,7 +135,7 @@ def test_the_command_line(spark, tiny_dir, warehouse, tmp_path, capsys, monkeypa
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     main(["run", "top_movers", "--data", tiny_dir, "--root", warehouse.root, "--output", str(tmp_path / "result")])
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == rows_of(warehouse.read("top_movers"))
-    main(["show", "top_movers", "--root", warehouse.root])
+    main(["sql", "SELECT min(side) FROM top_movers", "--root", warehouse.root])
     assert "gainer" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="--strict"):
         main(["run", "daily_bars", "--data", tiny_dir, "--strict"])
