@@ -13,7 +13,15 @@ from boursekit.sources.sql_access import create_views
 from boursekit.sources.warehouse import Warehouse
 from boursekit.streaming.jobs import Follower
 
-STREAMS = ["quote_responses", "latest_quotes", "market_summary", "intraday_bars", "price_alerts", "broker_pressure"]
+STREAMS = [
+    "quote_files",
+    "quote_responses",
+    "latest_quotes",
+    "market_summary",
+    "intraday_bars",
+    "price_alerts",
+    "broker_pressure",
+]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -67,9 +75,8 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _follow(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse.open(build_session(arguments.master), arguments.root)
-    start = getattr(Follower(warehouse, arguments.landing, interval=arguments.interval), arguments.name)
-    inputs = [warehouse.read("companies_clean")] if arguments.name == "price_alerts" else []
-    start(*inputs).awaitTermination()
+    follower = Follower(warehouse, arguments.landing, interval=arguments.interval)
+    getattr(follower, arguments.name)().awaitTermination()
 
 
 def _sql(arguments: argparse.Namespace) -> None:

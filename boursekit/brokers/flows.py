@@ -42,6 +42,24 @@ def running_holdings(weekly: DataFrame) -> DataFrame:
     )
 
 
+def concentration(weekly: DataFrame) -> DataFrame:
+    """Per symbol and week, how many brokers bought and sold, and each side's Herfindahl index.
+
+    The index sums the squared shares: it is 1 when one broker did all of a side's dealing.
+    """
+
+    def herfindahl(side: str) -> Column:
+        quantity = F.col(side).cast("double")
+        return F.try_divide(F.sum(quantity**2), F.sum(quantity) ** 2)
+
+    return weekly.groupBy("symbol", "week_start").agg(
+        F.count_if(F.col("buy_qty") > 0).alias("buyers"),
+        F.count_if(F.col("sell_qty") > 0).alias("sellers"),
+        herfindahl("buy_qty").alias("buy_concentration"),
+        herfindahl("sell_qty").alias("sell_concentration"),
+    )
+
+
 def league_table(weekly: DataFrame, bars: DataFrame) -> DataFrame:
     """Brokers ranked each week by the value they traded, at the last close up to that Sunday.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boursekit.brokers.flows import forward_returns, league_table, running_holdings, volume_coverage, weekly_positions
+from boursekit.brokers import flows
 from boursekit.brokers.network import group_brokers, influence
 from boursekit.brokers.pages import offered_symbols, table_cells
 from boursekit.brokers.positions import (
@@ -44,7 +44,7 @@ def read_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_weekly_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One position per broker, symbol and week, for other queries to build on."""
-    return weekly_positions(net_positions(read_holdings(spark, data_dir), PER_HOLDER))
+    return flows.weekly_positions(net_positions(read_holdings(spark, data_dir), PER_HOLDER))
 
 
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,22 +92,27 @@ def broker_summary_backfill(spark: SparkSession, data_dir: str, root: str | None
 
 def broker_running_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker's accumulated net quantity and buying streak in each symbol, week by week."""
-    return running_holdings(read_weekly_positions(spark, data_dir))
+    return flows.running_holdings(read_weekly_positions(spark, data_dir))
+
+
+def broker_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stock's weekly buying and selling is concentrated in a few brokers."""
+    return flows.concentration(read_weekly_positions(spark, data_dir))
 
 
 def broker_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brokers ranked each week by the value they traded, with their market share."""
-    return league_table(read_weekly_positions(spark, data_dir), daily_bars(spark, data_dir))
+    return flows.league_table(read_weekly_positions(spark, data_dir), daily_bars(spark, data_dir))
 
 
 def broker_volume_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each stock's quoted volume the listed brokers account for."""
-    return volume_coverage(read_pressure(spark, data_dir), daily_bars(spark, data_dir))
+    return flows.volume_coverage(read_pressure(spark, data_dir), daily_bars(spark, data_dir))
 
 
 def sentiment_forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest: each weekly sentiment beside the stock's return over the following week."""
-    return forward_returns(read_pressure(spark, data_dir), daily_bars(spark, data_dir))
+    return flows.forward_returns(read_pressure(spark, data_dir), daily_bars(spark, data_dir))
 
 
 def broker_influence(spark: SparkSession, data_dir: str) -> DataFrame:

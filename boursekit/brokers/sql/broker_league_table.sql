@@ -11,6 +11,6 @@ totals AS (
     FROM priced
     GROUP BY 1, 2
 )
-SELECT *, 100 * CAST(gross_value AS DOUBLE) / nullif(sum(gross_value) OVER (PARTITION BY week_start), 0) AS market_share_pct,
+SELECT *, 100 * (gross_value / nullif(sum(gross_value) OVER (PARTITION BY week_start), 0)) AS market_share_pct,
        row_number() OVER (PARTITION BY week_start ORDER BY gross_value DESC, broker_id) AS rank
 FROM totals

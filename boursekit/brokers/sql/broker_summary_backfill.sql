@@ -11,8 +11,10 @@ WITH totals AS (
 )
 SELECT scraped_date, period_range, symbol,
        CAST(bought AS BIGINT) AS total_buy_qty, CAST(sold AS BIGINT) AS total_sell_qty,
-       CAST(CAST((20000 * bought + traded) // (2 * traded) AS INTEGER) * 0.01 AS DECIMAL(5, 2)) AS weekly_buy_pressure_pct,
-       CAST(CAST((20000 * sold + traded) // (2 * traded) AS INTEGER) * 0.01 AS DECIMAL(5, 2)) AS weekly_sell_pressure_pct,
+       CAST(CAST((20000 * bought + traded) // (2 * traded) AS INTEGER) * 0.01
+            AS DECIMAL(5, 2)) AS weekly_buy_pressure_pct,
+       CAST(CAST((20000 * sold + traded) // (2 * traded) AS INTEGER) * 0.01
+            AS DECIMAL(5, 2)) AS weekly_sell_pressure_pct,
        buyers[1] AS rank_1_buyer, buyers[2] AS rank_2_buyer, buyers[3] AS rank_3_buyer,
        dumpers[1] AS rank_1_dumper, dumpers[2] AS rank_2_dumper, dumpers[3] AS rank_3_dumper,
        CASE WHEN 100 * bought >= 60 * traded THEN 'BULLISH'

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boursekit.companies.cleaning import clean_companies, ordinary_companies, stage_companies
 from boursekit.companies.lineage import link_symbols
 from boursekit.companies.storage import backfill_company_history, merge_company_history, next_list_time, store_untraded
+from boursekit.companies.versions import backfill_versions, change_events
 from boursekit.quotes.queries import read_live
 from boursekit.session import run_together
 from boursekit.sources.feeds import read_feed
@@ -38,6 +39,13 @@ def untraded_companies(spark: SparkSession, data_dir: str, root: str | None = No
     return untraded
 
 
+def untraded_short(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The untraded companies with only their keys, name, symbol and sector."""
+    warehouse = Warehouse.open(spark, root)
+    untraded_companies(spark, data_dir, warehouse.root)
+    return warehouse.read("untraded_short")
+
+
 def company_history_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Derive the versioned company history from all archived lists."""
     return backfill_company_history(Warehouse.open(spark, root), read_feed(spark, data_dir, "company_lists"))
@@ -58,6 +66,11 @@ def company_snapshot_merge(spark: SparkSession, data_dir: str, root: str | None
     return versions
 
 
+def company_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings, renamings, changes of sector and delistings in the archived lists."""
+    return change_events(backfill_versions(read_feed(spark, data_dir, "company_lists")))
+
+
 def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the symbols that one company has used, so that its history can be joined up."""
     archived = stage_companies(read_feed(spark, data_dir, "company_lists"))

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boursekit.companies.cleaning import ordinary_companies
-from boursekit.functions.dates import instant
+from boursekit.functions.dates import instant, utc_date
 from boursekit.functions.keys import surrogate_key
-from boursekit.operators.temporal import time_axis
+from boursekit.operators.temporal import with_previous
 from boursekit.schemas import INSTANT, TEXT, WHOLE, record
 
 TRACKED = ["company_name", "sector_id", "sector_name"]
@@ -39,20 +39,22 @@ def backfill_versions(lists: DataFrame) -> DataFrame:
     A symbol's entries in consecutive lists form a stretch, which the first list without
     the symbol ends. Within a stretch, each change of the tracked values opens a version.
     """
-    entries = _entries(ordinary_companies(lists, "loaded_at"), "loaded_at")
-    by_list = Window.partitionBy("stock_symbol").orderBy("ordinal")
-    by_stretch = Window.partitionBy("stock_symbol", "stretch").orderBy("ordinal")
-    whole_stretch = by_stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listed = F.col("loaded_at")
+    schedule = with_previous(lists.select(listed).distinct(), [], listed.desc(), utc_date(listed), listed, "next_time")
+    entries = _entries(ordinary_companies(lists, "loaded_at"), "loaded_at").join(schedule, "loaded_at")
 
+    by_list = Window.partitionBy("stock_symbol").orderBy(listed)
+    by_stretch = Window.partitionBy("stock_symbol", "stretch").orderBy(listed)
+    whole_stretch = by_stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     openings = (
-        entries.join(time_axis(lists, "loaded_at"), "loaded_at")
-        .withColumn("stretch", F.col("ordinal") - F.row_number().over(by_list))
+        entries.withColumn("was_absent", F.lag("next_time").over(by_list) != listed)
+        .withColumn("stretch", F.count_if("was_absent").over(by_list))
         .withColumn("stretch_end", F.last("next_time").over(whole_stretch))
         .where("is_unique")
         .withColumn("before", F.lag(F.struct(*TRACKED)).over(by_stretch))
         .where(~F.struct(*TRACKED).eqNullSafe(F.col("before")))
     )
-    return _as_versions(openings, F.col("loaded_at"), F.coalesce(F.lead("loaded_at").over(by_stretch), "stretch_end"))
+    return _as_versions(openings, listed, F.coalesce(F.lead(listed).over(by_stretch), "stretch_end"))
 
 
 def merge_list(versions: DataFrame, companies: DataFrame, run_time: datetime) -> DataFrame:
@@ -73,6 +75,42 @@ def merge_list(versions: DataFrame, companies: DataFrame, run_time: datetime) ->
     return closed.unionByName(reviewed.select(versions.columns)).unionByName(opened)
 
 
+def change_events(versions: DataFrame) -> DataFrame:
+    """The versions as a log: one row per `event`, with the `old_value` and `new_value` it concerns.
+
+    A symbol is listed, renamed, reclassified, delisted or relisted. The values are sector
+    names for a reclassification and company names otherwise.
+    """
+    by_time = Window.partitionBy("stock_symbol").orderBy("valid_from")
+    linked = versions.withColumns(
+        {"old": F.lag(F.struct(*TRACKED, "valid_to")).over(by_time), "next_from": F.lead("valid_from").over(by_time)}
+    )
+    continues = F.col("old.valid_to") == F.col("valid_from")
+
+    def changed(column: str) -> Column:
+        return continues & ~F.col(column).eqNullSafe(F.col(f"old.{column}"))
+
+    def event(name: str, happened: Column, at: str, old: str | None, new: str | None) -> Column:
+        values = [F.col(column) if column else F.lit(None).cast(TEXT) for column in (old, new)]
+        fields = zip([F.col(at), F.lit(name), *values], ["changed_at", "event", "old_value", "new_value"])
+        return F.when(happened, F.struct(*[value.alias(field) for value, field in fields]))
+
+    events = F.array(
+        event("listed", F.col("old").isNull(), "valid_from", None, "company_name"),
+        event("relisted", ~continues, "valid_from", "old.company_name", "company_name"),
+        event("renamed", changed("company_name"), "valid_from", "old.company_name", "company_name"),
+        event(
+            "reclassified",
+            changed("sector_id") | changed("sector_name"),
+            "valid_from",
+            "old.sector_name",
+            "sector_name",
+        ),
+        event("delisted", ~F.col("valid_to").eqNullSafe(F.col("next_from")), "valid_to", "company_name", None),
+    )
+    return linked.select("stock_symbol", F.inline(F.array_compact(events)))
+
+
 def unkeyed_rows(cleaned: DataFrame) -> DataFrame:
     """The rows of cleaned lists that make no version: their symbol is null or repeated in their list."""
     keyed = _entries(cleaned, "loaded_at").where("is_unique")

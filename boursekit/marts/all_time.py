@@ -20,6 +20,11 @@ COMPANY = ("stock_symbol", "company_name")
 TRADING_DAYS_PER_YEAR = 252
 
 
+def snapshot_facts(history: DataFrame) -> DataFrame:
+    """The narrow fact that ad hoc aggregations need: return, volume and turnover of every snapshot."""
+    return history.select("stock_date_key", *COMPANY, "trade_date", "percent_change", "volume", "amount")
+
+
 def market_totals(history: DataFrame) -> DataFrame:
     """One row of totals. `gain_stocks` and `loss_stocks` count snapshots, not symbols."""
     change = F.col("percent_change")

@@ -67,3 +67,20 @@ def price_bands(spark: SparkSession) -> DataFrame:
 def price_band_key(price: Column) -> Column:
     """The band of `price`, or null between and beyond the bands. It makes a band join an equi-join."""
     return F.coalesce(*[F.when(price.between(low, high), key) for key, _, low, high in PRICE_BANDS])
+
+
+def sessions_on_calendar(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """The calendar `days` from the first session to the last, with what the exchange really did on each.
+
+    `day_type` is `session`, `weekend session`, `holiday` or `weekend`.
+    """
+    sessions = bars.groupBy("trade_date").agg(F.count("*").alias("stocks_traded"))
+    first, last = (sessions.agg(end("trade_date")).scalar() for end in (F.min, F.max))
+    is_open = F.col("stocks_traded") > 0
+    day_type = F.when(F.col("is_weekend"), F.when(is_open, "weekend session").otherwise("weekend")).otherwise(
+        F.when(is_open, "session").otherwise("holiday")
+    )
+    spanned = days.where(F.col("trade_date").between(first, last)).join(sessions, "trade_date", "left")
+    return spanned.select(
+        *days.columns, F.zeroifnull("stocks_traded").alias("stocks_traded"), day_type.alias("day_type")
+    )

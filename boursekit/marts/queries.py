@@ -133,3 +133,13 @@ def price_band_monthly(spark: SparkSession, data_dir: str, root: str | None = No
 def daily_leaders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten by turnover, volume, gain and loss for every past trade date."""
     return breakdowns.daily_leaders(daily_bars(spark, data_dir))
+
+
+def stock_history_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, volume and turnover of every snapshot in the history."""
+    return all_time.snapshot_facts(read_history(spark, data_dir))
+
+
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension with the sessions, holidays and weekend sessions that the quotes reveal."""
+    return dimensions.sessions_on_calendar(daily_bars(spark, data_dir), dimensions.calendar(spark))

@@ -1,5 +1,6 @@
 -- uses: daily_bars, company_history_backfill
-SELECT trade_date, lower(trim(sector_name, ' ')) AS sector, count(*) AS stocks, coalesce(sum(amount), 0) AS total_amount,
+SELECT trade_date, lower(trim(sector_name, ' ')) AS sector, count(*) AS stocks,
+       coalesce(sum(amount), 0) AS total_amount,
        CAST((sum(percent_change) * 10000000)::HUGEINT // nullif(count(percent_change), 0) * 0.0000001
             AS DECIMAL(24, 6)) AS avg_return,
        count(*) FILTER (percent_change > 0) AS gainers, count(*) FILTER (percent_change < 0) AS losers

@@ -8,21 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def time_axis(df: DataFrame, column: str) -> DataFrame:
-    """The distinct values of `column`, each with its `ordinal` and the `next_time` after it.
+def number_dates(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add `name`: the place of the row's date among the distinct dates in `column`, which is never null.
 
-    This is for axes that a calendar or a schedule bounds, such as trade dates or the
-    times of weekly lists. Their length does not grow with the number of rows, so the
-    result is marked for broadcast.
+    The dates are sorted in one task and broadcast; the calendar bounds their number.
     """
-    axis = df.select(column).distinct().agg(F.array_sort(F.collect_list(column)).alias("times"))
-    steps = F.transform(
-        "times",
-        lambda time, index: F.struct(
-            time.alias(column), index.alias("ordinal"), F.get("times", index + 1).alias("next_time")
-        ),
-    )
-    return F.broadcast(axis.select(F.inline(steps)))
+    dates = df.select(column).distinct().agg(F.array_sort(F.collect_list(column)).alias("dates"))
+    return df.join(F.broadcast(dates.select(F.posexplode("dates").alias(name, column))), column)
 
 
 def asof_join(
@@ -45,22 +37,24 @@ def asof_join(
     return matched.select(*left.columns, F.col("_fact.value").alias(name))
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], time: str, period: Column, value: Column, name: str) -> DataFrame:
-    """Add `name`: the `value` of the key's preceding row by `time`, which is unique per key.
+def with_previous(
+    df: DataFrame, keys: Sequence[str], order: Column, period: Column, value: Column, name: str
+) -> DataFrame:
+    """Add `name`: the `value` of the key's preceding row in `order`, a time that is unique per key.
 
-    This is `lag` for keys of any size. `period` is a coarser form of `time`, such as its
+    This is `lag` for keys of any size. `period` is a coarser form of the time, such as its
     date. Rows look back within their period; only each period's first and last row then
     meet, to carry values across the borders.
     """
-    within = Window.partitionBy(*keys, "_period").orderBy(time)
+    within = Window.partitionBy(*keys, "_period").orderBy(order)
     local = df.withColumn("_period", period).withColumns(
         {
             name: F.lag(value).over(within),
-            "_first": F.lag(time).over(within).isNull(),
-            "_last": F.lead(time).over(within).isNull(),
+            "_first": F.lag("_period").over(within).isNull(),
+            "_last": F.lead("_period").over(within).isNull(),
         }
     )
     interior = F.when(~F.col("_first") & ~F.col("_last"), F.col("_period"))
-    across = Window.partitionBy(*keys, interior).orderBy(time)
+    across = Window.partitionBy(*keys, interior).orderBy(order)
     previous = F.when(F.col("_first"), F.lag(value).over(across)).otherwise(F.col(name))
     return local.select(*df.columns, previous.alias(name))

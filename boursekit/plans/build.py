@@ -107,7 +107,7 @@ class Build:
 
         def brokers() -> Tables:
             staged = store_staged_holdings(self.warehouse, raw["broker_holdings"])
-            scrape = self.warehouse.table("broker_staged").read_latest(staged.schema)
+            scrape = self.warehouse.table("broker_staged").read_latest()
             positions = replace("broker_net_positions", net_positions(scrape))
             return {"broker_staged": staged, "broker_net_positions": positions}
 

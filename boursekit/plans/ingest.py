@@ -69,8 +69,10 @@ def load_company_responses(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def load_quote_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Append the quotes of new `responses` to the raw table as text; returns them, read back."""
-    new = unseen(responses, read_raw(warehouse, "raw_quotes"), "payload_id")
-    with cached(parse_quote_responses(new)) as parsed:
+    # Ids mostly rise, so this bound lets Parquet's statistics skip nearly all that is stored.
+    least_id = responses.agg(F.min("payload_id")).scalar()
+    stored = read_raw(warehouse, "raw_quotes").where(F.col("payload_id") >= least_id)
+    with cached(parse_quote_responses(unseen(responses, stored, "payload_id"))) as parsed:
         _quarantine(warehouse, "broken_quote_responses", broken_responses(parsed), "payload_id")
         return warehouse.table("raw_quotes").append(quote_rows(parsed))
 

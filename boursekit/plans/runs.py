@@ -42,11 +42,9 @@ def run_weekly(build: Build, pages: DataFrame) -> DataFrame:
     warehouse = build.warehouse
     load_broker_pages(warehouse, pages)
 
-    scrape = stage_latest_holdings(read_raw(warehouse, "broker_holdings"))
     staging = warehouse.table("broker_staged")
-    staging.replace_partitions(scrape)
-
-    positions = warehouse.replace("broker_net_positions", net_positions(staging.read_latest(scrape.schema)))
+    staging.replace_partitions(stage_latest_holdings(read_raw(warehouse, "broker_holdings")))
+    positions = warehouse.replace("broker_net_positions", net_positions(staging.read_latest()))
     build.check({"broker_net_positions": positions})
     summary = warehouse.replace("broker_weekly_summary", summarize_positions(positions))
     append_broker_history(warehouse, summary, build.run_time)

@@ -76,16 +76,16 @@ def reconcile_latest_counts(source: DataFrame, target: DataFrame, column: str =
 
 def missing_table_columns(spark: SparkSession, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per expected column that is not among the `columns` of a raw table."""
-    missing = [[name, column] for name, present in columns.items() for column in FEEDS[name].names if column not in present]
-    pairs = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(missing).cast("array<array<string>>")).alias("pair"))
-    return pairs.select(
-        F.col("pair")[0].alias("source"),
-        F.lit(None).cast(WHOLE).alias("file_id"),
-        F.col("pair")[1].alias("missing_column"),
-    )
+    one_row = spark.range(0, 1, numPartitions=1).withColumn("file_id", F.lit(None).cast(WHOLE))
+    tables = [_missing(one_row, name, FEEDS[name].names, F.lit(list(present))) for name, present in columns.items()]
+    return reduce(DataFrame.union, tables)
 
 
 def missing_file_columns(files: DataFrame) -> DataFrame:
     """One row per expected column that the header of a handed-over broker file lacks."""
-    missing = F.array_except(F.lit(BROKER_HOLDINGS.names), header_names(F.col("content")))
-    return files.select(F.lit("broker_csv_files").alias("source"), "file_id", F.explode(missing).alias("missing_column"))
+    return _missing(files, "broker_csv_files", BROKER_HOLDINGS.names, header_names(F.col("content")))
+
+
+def _missing(inputs: DataFrame, source: str, expected: list[str], present: Column) -> DataFrame:
+    missing = F.explode(F.array_except(F.lit(expected), present))
+    return inputs.select(F.lit(source).alias("source"), "file_id", missing.alias("missing_column"))

@@ -1,15 +1,17 @@
-"""Reports on how well the quote feed behaves: bad values, changed fields, delays and gaps."""
+"""Reports on how well the feeds behave: bad values, changed fields, delays and gaps."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.functions.dates import WEEKEND, last_business_day, utc_date
-from boursekit.operators.temporal import time_axis
-from boursekit.quotes.bars import bars_in_order
+from boursekit.functions.parsing import folded
+from boursekit.quotes.bars import with_prior_bar
 from boursekit.quotes.cleaning import PARSED_FIELDS
 from boursekit.sources.json_responses import QUOTE_JSON_FIELDS, quote_field_names
 
@@ -25,6 +27,13 @@ def malformed_values(rejected: DataFrame) -> DataFrame:
     )
 
 
+def landing_outcomes(parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed, how many of its `parsed` responses or pages were accepted, and how many had each problem."""
+    outcome = F.coalesce("problem", F.lit("accepted")).alias("outcome")
+    inputs = reduce(DataFrame.union, [df.select(F.lit(feed).alias("feed"), outcome) for feed, df in parsed.items()])
+    return inputs.groupBy("feed", "outcome").agg(F.count("*").alias("inputs"))
+
+
 def field_drift(parsed: DataFrame) -> DataFrame:
     """Per fetch date and field, how many quotes had it, and whether it is ok, partial, missing or extra.
 
@@ -65,12 +74,41 @@ def freshness(typed: DataFrame, weekend: Collection[int] = WEEKEND) -> DataFrame
 
 def continuity_breaks(bars: DataFrame) -> DataFrame:
     """Bars that follow missed sessions, or whose prior close is not the close of the bar before."""
-    by_date = bars_in_order()
-    compared = bars.join(time_axis(bars, "trade_date"), "trade_date").select(
-        "stock_symbol",
-        "trade_date",
-        F.lag("trade_date").over(by_date).alias("prior_date"),
-        (F.col("ordinal") - F.lag("ordinal").over(by_date) - 1).cast("bigint").alias("missed_sessions"),
-        (F.col("previous_closing") - F.lag("closing_price").over(by_date)).alias("price_gap"),
-    )
+    price_gap = (F.col("previous_closing") - F.col("prior_close")).alias("price_gap")
+    compared = with_prior_bar(bars).select("stock_symbol", "trade_date", "prior_date", "missed_sessions", price_gap)
     return compared.where((F.col("missed_sessions") > 0) | (F.col("price_gap") != 0))
+
+
+def contradictions(history: DataFrame, slack: Decimal = Decimal("0.01")) -> DataFrame:
+    """Per trade date and rule, how many snapshots could be `checked` and how many contradict themselves.
+
+    The feed rounds its changes, so they may be off by `slack`.
+    """
+    low, high, prior = F.col("min_price"), F.col("max_price"), F.col("previous_closing")
+    change, percent = F.col("closing_price") - prior, F.col("percent_change")
+    rules = {
+        "open within range": F.col("opening_price").between(low, high),
+        "close within range": F.col("closing_price").between(low, high),
+        "close is positive": F.col("closing_price") > 0,
+        "change matches closes": F.when(prior > 0, F.abs(F.col("difference_rs") - change) <= slack),
+        "percent has the sign of the change": percent * F.sign(F.col("difference_rs")) >= 0,
+        "volume covers the trades": F.col("volume") >= F.col("no_of_transactions"),
+    }
+    counts = [
+        F.struct(F.lit(rule).alias("rule"), F.count(holds).alias("checked"), F.count_if(~holds).alias("violations"))
+        for rule, holds in rules.items()
+    ]
+    return history.groupBy("trade_date").agg(F.array(*counts).alias("rules")).select("trade_date", F.inline("rules"))
+
+
+def quoted_but_unlisted(bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """The symbols that the company list lacks. `listed_as` is one that differs only in case or padding."""
+    listed = companies.select("stock_symbol").dropna()
+    lookalikes = listed.groupBy(folded(F.col("stock_symbol")).alias("folded")).agg(
+        F.min("stock_symbol").alias("listed_as")
+    )
+    quoted = bars.groupBy("stock_symbol").agg(
+        F.count("*").alias("bar_count"), F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
+    )
+    unlisted = quoted.join(listed.distinct(), "stock_symbol", "left_anti")
+    return unlisted.join(lookalikes, folded(F.col("stock_symbol")) == F.col("folded"), "left").drop("folded")

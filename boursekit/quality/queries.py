@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boursekit.brokers.pages import parse_pages
 from boursekit.brokers.queries import read_latest_positions
 from boursekit.companies.queries import read_companies
+from boursekit.quality import feed_reports
 from boursekit.quality.assertions import (
     check_tables,
     missing_file_columns,
@@ -13,12 +15,11 @@ from boursekit.quality.assertions import (
     reconcile_latest_counts,
 )
 from boursekit.quality.audit import audit_row, last_finished_runs
-from boursekit.quality.feed_reports import continuity_breaks, field_drift, freshness, malformed_values
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot
 from boursekit.quotes.queries import daily_bars, read_history, read_live, read_staged, read_typed
 from boursekit.session import materialize, run_together
 from boursekit.sources.feeds import read_feed, read_feed_as_stored
-from boursekit.sources.json_responses import parse_quote_responses
+from boursekit.sources.json_responses import parse_company_responses, parse_quote_responses
 from boursekit.sources.warehouse import LAYERS, Warehouse
 
 
@@ -54,23 +55,45 @@ def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the fields that the quote feed dropped, renamed or added."""
-    return field_drift(parse_quote_responses(read_feed(spark, data_dir, "quote_payloads", spread=True)))
+    return feed_reports.field_drift(parse_quote_responses(read_feed(spark, data_dir, "quote_payloads", spread=True)))
 
 
 def quote_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the malformed raw quotes and report which values broke which columns."""
     rejected = malformed_quotes(read_feed(spark, data_dir, "raw_quotes", spread=True))
-    return malformed_values(Warehouse.open(spark, root).replace("malformed_quotes", rejected))
+    return feed_reports.malformed_values(Warehouse.open(spark, root).replace("malformed_quotes", rejected))
 
 
 def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's loads against the last business day, to find stale feeds and late rows."""
-    return freshness(read_typed(spark, data_dir))
+    return feed_reports.freshness(read_typed(spark, data_dir))
 
 
 def quote_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions missing from a stock's history, and prior closes that don't match the close before."""
-    return continuity_breaks(daily_bars(spark, data_dir))
+    return feed_reports.continuity_breaks(daily_bars(spark, data_dir))
+
+
+def quote_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trade date, the snapshots whose prices, changes or volumes contradict each other."""
+    return feed_reports.contradictions(read_history(spark, data_dir))
+
+
+def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that are quoted but missing from the company list, with their likely listed spelling."""
+    return feed_reports.quoted_but_unlisted(daily_bars(spark, data_dir), read_feed(spark, data_dir, "raw_companies"))
+
+
+def landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many landed responses and pages are usable, and why the others are not."""
+    parsers = {
+        "company_payloads": parse_company_responses,
+        "quote_payloads": parse_quote_responses,
+        "broker_pages": parse_pages,
+    }
+    return feed_reports.landing_outcomes(
+        {name: parser(read_feed(spark, data_dir, name, spread=True)) for name, parser in parsers.items()}
+    )
 
 
 def latest_completed_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from boursekit.functions.arithmetic import money_total, total
 from boursekit.functions.dates import week_start
 from boursekit.operators.ranking import first_per_key
+from boursekit.operators.temporal import number_dates
 
 BAR_COLUMNS = [
     "stock_symbol",
@@ -60,6 +61,39 @@ def bars_by_week(bars: DataFrame) -> DataFrame:
     )
 
 
+def with_prior_bar(bars: DataFrame) -> DataFrame:
+    """Add the `prior_date` and `prior_close` of the symbol's bar before, and the `missed_sessions` between."""
+    by_date = bars_in_order()
+    return number_dates(bars, "trade_date", "session").select(
+        *bars.columns,
+        F.lag("trade_date").over(by_date).alias("prior_date"),
+        F.lag("closing_price").over(by_date).alias("prior_close"),
+        (F.col("session") - F.lag("session").over(by_date) - 1).cast("bigint").alias("missed_sessions"),
+    )
+
+
+def adjust_for_splits(bars: DataFrame, least_percent: int = 5) -> DataFrame:
+    """Closes and volumes restated in today's shares, so that splits and bonus issues show no jump.
+
+    The feed does not announce such events, but it restates the prior close on their first
+    day. One is inferred where that differs by `least_percent` or more from the close of the
+    session just before; after a missed session the difference could be ordinary trading.
+    """
+    stated, observed = F.col("previous_closing"), F.col("prior_close")
+    is_event = (F.col("missed_sessions") == 0) & (F.abs(stated - observed) * 100 >= observed * least_percent)
+    ratio = F.when(is_event & (stated > 0) & (observed > 0), stated.cast("double") / observed.cast("double"))
+    later_bars = Window.partitionBy("stock_symbol").orderBy(F.desc("trade_date")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    factor = F.coalesce(F.product("event_ratio").over(later_bars), F.lit(1.0))
+    events = with_prior_bar(bars).select(
+        "stock_symbol", "trade_date", "closing_price", "volume", ratio.alias("event_ratio")
+    )
+    return events.withColumns(
+        {"adjusted_close": F.col("closing_price") * factor, "adjusted_volume": F.try_divide("volume", factor)}
+    )
+
+
 def price_ticks(typed: DataFrame) -> DataFrame:
     """The symbol, time and price of each quote that has all three; repeats stay."""
     return typed.select(TICK_COLUMNS).dropna()

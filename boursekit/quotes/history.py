@@ -58,9 +58,8 @@ def find_revisions(typed: DataFrame) -> DataFrame:
     """Each load that changed a snapshot's close, volume or turnover, beside the load before it."""
     timed = typed.where(F.col("as_of_date").isNotNull())
     loads = first_per_key(timed, ["stock_date_key", "loaded_at"], ascending(*QUOTE_FIELDS))
-    compared = with_previous(
-        loads, ["stock_date_key"], "loaded_at", utc_date(F.col("loaded_at")), F.struct("loaded_at", *REVISABLE), "prior"
-    )
+    loaded = F.col("loaded_at")
+    compared = with_previous(loads, ["stock_date_key"], loaded, utc_date(loaded), F.struct(loaded, *REVISABLE), "prior")
     changed = F.struct(*REVISABLE) != F.col("prior").dropFields("loaded_at")
     return compared.where(changed).select(
         "stock_date_key",

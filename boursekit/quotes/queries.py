@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boursekit.quotes.bars import bars_by_day, bars_by_week
+from boursekit.quotes.bars import adjust_for_splits, bars_by_day, bars_by_week
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, stage_quotes, type_quotes
 from boursekit.quotes.history import build_history, find_revisions
 from boursekit.quotes.storage import store_staged_quotes
@@ -68,6 +68,11 @@ def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars_by_week(daily_bars(spark, data_dir))
 
 
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes and volumes adjusted for the splits and bonus issues that restated prior closes reveal."""
+    return adjust_for_splits(daily_bars(spark, data_dir))
+
+
 def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a later load changed the close, volume or turnover of a snapshot."""
     return find_revisions(read_typed(spark, data_dir))

@@ -10,7 +10,7 @@ SELECT *, list_filter(
         {'name': 'amount', 'text': amount}, {'name': 'previous_closing', 'text': previous_closing},
         {'name': 'difference_rs', 'text': difference_rs}, {'name': 'percent_change', 'text': percent_change},
         {'name': 'ltv', 'text': ltv}
-    ], lambda f: struct_insert(f, ok := regexp_full_match(f.text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+    ], lambda f: struct_insert(f, ok := regexp_full_match(f.text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                                         AND TRY_CAST(f.text AS DECIMAL(20, 4)) IS NOT NULL))
     || [
         {'name': 'as_of_date', 'text': as_of_date,

@@ -10,6 +10,7 @@ from boursekit.quotes.bars import bars_by_day
 from boursekit.quotes.cleaning import stage_quotes, type_quotes
 from boursekit.quotes.history import add_calendar_labels, build_history, merge_loads
 from boursekit.schemas import DAY
+from boursekit.session import materialize
 from boursekit.sources.incremental import append_newer, distinct_dates, merge_partitions
 from boursekit.sources.warehouse import Warehouse
 
@@ -45,24 +46,30 @@ def upsert_quote_history(warehouse: Warehouse, typed: DataFrame) -> DataFrame:
     )
 
 
-def bars_of_touched_dates(raw: DataFrame, recent: DataFrame) -> DataFrame:
-    """The daily bars of the trade dates that occur in `recent`, computed from all of `raw`.
+def publish_daily_bars(warehouse: Warehouse, bars: DataFrame, publication: int) -> DataFrame:
+    """Let `bars`, marked with the `publication` number, replace their own dates; returns the lake table."""
+    figures = ["stock_symbol", "trade_date", "as_of_date", "closing_price", "percent_change", "volume", "amount"]
+    table = warehouse.table("daily_bars")
+    table.replace_partitions(bars.select(*figures, F.lit(publication).alias("publication")))
+    return table.read()
+
+
+def refresh_daily_bars(warehouse: Warehouse, raw: DataFrame, recent: DataFrame, publication: int) -> DataFrame:
+    """Publish anew, from all of `raw`, the trade dates that occur in its `recent` rows; returns the lake table."""
+    touched = distinct_dates(type_quotes(recent), "trade_date")
+    bars = materialize(_bars_on(raw, touched), "refreshed-bars")
+    warehouse.table("daily_bars").empty_partitions(set(touched).difference(distinct_dates(bars, "trade_date")))
+    return publish_daily_bars(warehouse, bars, publication)
+
+
+def _bars_on(raw: DataFrame, dates: list[str]) -> DataFrame:
+    """The daily bars of some trade dates.
 
     A later load can move a snapshot to another trade date, so filtering `raw` by date
     could revive a superseded row. It is narrowed to the snapshot days that those dates
     ever had instead, which keeps every load of their keys and leaves the rest unparsed.
     """
-    dates = distinct_dates(type_quotes(recent), "trade_date")
     snapshot_day = F.substring(F.trim("as_of_date"), 1, len("yyyy-MM-dd"))
     days = distinct_dates(raw.where(F.trim("trade_date").isin(dates)), snapshot_day.try_cast(DAY))
     history = build_history(type_quotes(raw.where(snapshot_day.isin(days))))
     return bars_by_day(history.where(F.col("trade_date").cast("string").isin(dates)))
-
-
-def publish_daily_bars(warehouse: Warehouse, bars: DataFrame, publication: int) -> DataFrame:
-    """Let `bars`, marked with the `publication` number, replace their own dates; returns the lake table."""
-    figures = ["stock_symbol", "trade_date", "as_of_date", "closing_price", "percent_change", "volume", "amount"]
-    marked = bars.select(*figures, F.lit(publication).alias("publication"))
-    table = warehouse.table("daily_bars")
-    table.replace_partitions(marked)
-    return table.read(marked.schema)

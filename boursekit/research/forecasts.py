@@ -88,9 +88,8 @@ def _volume_features(bars: DataFrame) -> DataFrame:
     )
     means = [F.avg("actual").over(by_date.rowsBetween(start, -1)) for start in (-1, -3, -10, Window.unboundedPreceding)]
     features = F.array(*means, F.lag("move").over(by_date))
-    return logs.select(
-        "stock_symbol", "trade_date", "actual", F.lag("actual").over(by_date).alias("baseline"), features.alias("features")
-    )
+    baseline = F.lag("actual").over(by_date)
+    return logs.select("stock_symbol", "trade_date", "actual", baseline.alias("baseline"), features.alias("features"))
 
 
 def _direction_features(signals: DataFrame) -> DataFrame:

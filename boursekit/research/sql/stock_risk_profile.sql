@@ -8,7 +8,8 @@ WITH days AS (
 )
 SELECT stock_symbol, count(own) AS return_days,
        CASE WHEN count(DISTINCT market) > 1 THEN regr_slope(own, market) END AS beta,
-       CASE WHEN count(DISTINCT market) > 1 AND count(DISTINCT own) > 1 THEN corr(own, market) END AS market_correlation,
+       CASE WHEN count(DISTINCT market) > 1 AND count(DISTINCT own) > 1
+            THEN corr(own, market) END AS market_correlation,
        max(100 * (peak - price) / peak) AS max_drawdown_pct
 FROM days
 GROUP BY 1

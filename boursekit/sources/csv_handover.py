@@ -8,12 +8,13 @@ layouts there are.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boursekit.functions.parsing import folded, parse
+from boursekit.functions.parsing import parse
 from boursekit.schemas import BROKER_HOLDINGS, MONEY
 
 QUOTED = r'"(?:[^"]++|"")*+"?'
@@ -82,4 +83,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def _names(header: Column) -> Column:
-    return F.transform(_fields(header), lambda name: F.translate(folded(_unquoted(name)), " ", "_"))
+    def normalised(name: Column) -> Column:
+        return F.translate(F.lower(F.btrim(_unquoted(name), F.lit(string.whitespace))), " ", "_")
+
+    return F.transform(_fields(header), normalised)

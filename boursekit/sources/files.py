@@ -12,7 +12,8 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match the glob `pattern`, relative to it and sorted."""
     file_system, glob = _locate(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + f"/{pattern}")
     depth = pattern.count("/") + 1
-    return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in file_system.globStatus(glob) or [])
+    paths = [match.getPath().toString() for match in file_system.globStatus(glob) or []]
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

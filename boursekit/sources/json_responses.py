@@ -9,8 +9,9 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from boursekit.schemas import RAW_COMPANIES, RAW_QUOTES, TEXT, WHOLE, record
@@ -38,6 +39,15 @@ COMPANY_OBJECT = record(
 )
 
 
+def read_response_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The files under `path` as responses: a hash of the path is the id, and the file's time the fetch time."""
+    return reader.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("payload_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_quote_responses(responses: DataFrame) -> DataFrame:
     """Parse bodies of the form `{"result": {"stocks": [...]}}`."""
     return _parse(responses, record(stocks=ArrayType(QUOTE_OBJECT)), ["result", "stocks"], QUOTE_OBJECT)
@@ -72,7 +82,7 @@ def company_rows(parsed: DataFrame) -> DataFrame:
 
 def quote_field_names(parsed: DataFrame) -> DataFrame:
     """One row per accepted quote object: its `fetched_at` and all `field_names` it has."""
-    any_fields = record(result=record(stocks=ArrayType(MapType(TEXT, VariantType()))))
+    any_fields = record(result=record(stocks=ArrayType(MapType(TEXT, TEXT))))
     stocks = F.when(F.col("problem").isNull(), F.from_json("body", any_fields)["result"]["stocks"])
     quotes = parsed.select("fetched_at", F.explode(stocks).alias("quote"))
     return quotes.select("fetched_at", F.array_distinct(F.map_keys("quote")).alias("field_names"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -26,20 +28,28 @@ def partitioned_writer(df: DataFrame, column: str) -> DataFrameWriter:
 
 
 @dataclass(frozen=True)
-class Table:
-    """A plain Parquet folder that any engine can read.
-
-    A write that is interrupted has to be repeated, so this suits tables that can be
-    derived again from others.
-    """
+class Table(ABC):
+    """Parquet files under `path`, optionally in one folder per value of a column."""
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
 
+    @abstractmethod
     def exists(self) -> bool:
-        """Whether a write to the table has ever finished."""
-        return bool(find(self.spark, self.path, SCHEMA_NOTE))
+        """Whether a write to the table has finished."""
+
+    @abstractmethod
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make `df` the whole content; returns the table, read back."""
+
+    @abstractmethod
+    def append(self, df: DataFrame) -> DataFrame | None:
+        """Add the rows of `df` and touch no stored file. An empty `df` writes nothing."""
+
+    @abstractmethod
+    def replace_partitions(self, df: DataFrame) -> DataFrame | None:
+        """Replace the partitions that occur in `df` and no others. An empty `df` writes no data file."""
 
     def schema(self) -> StructType:
         """The schema of the last write."""
@@ -50,41 +60,24 @@ class Table:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The stored rows. With a `schema`, they come in its shape and an absent table is empty."""
-        return self._scan(self._current_folders(), schema or self.schema())
+        return self._scan(self._data_folders(), schema or self.schema())
 
-    def read_partitions(self, values: list[str], schema: StructType) -> DataFrame:
-        """The stored rows of some partitions, without listing the files of the others."""
-        wanted = tuple(f"/{self.partition_by}={value}" for value in values)
-        return self._scan([folder for folder in self._partition_folders() if folder.endswith(wanted)], schema)
+    def read_partitions(self, values: Collection[str], schema: StructType | None = None) -> DataFrame:
+        """`read` for some partitions, without listing the files of the others."""
+        return self._scan(self._folders_of(values), schema or self.schema())
 
-    def read_latest(self, schema: StructType) -> DataFrame:
+    def read_latest(self) -> DataFrame:
         """The stored rows of the greatest date, which the folder names tell without a scan."""
-        dates = {folder.rpartition("=")[2] for folder in self._partition_folders()} - {NULL_PARTITION}
-        return self.read_partitions(sorted(dates)[-1:], schema)
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Make `df` the whole content; returns the table, read back."""
-        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        self._note_schema(df.schema)
-        return self._scan([self.path], df.schema)
-
-    def append(self, df: DataFrame) -> None:
-        """Add the rows of `df` and touch no stored file. An empty `df` writes nothing."""
-        if not df.isEmpty():
-            self._writer(df).mode("append").parquet(self.path)
-            self._note_schema(df.schema)
-
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Replace the partitions that occur in `df` and no others. An empty `df` writes no data file."""
-        self._require_partitions()
-        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        self._note_schema(df.schema)
+        dates = {folder.rpartition("=")[2] for folder in self._data_folders()} - {NULL_PARTITION}
+        return self.read_partitions(sorted(dates)[-1:])
 
-    def _current_folders(self) -> list[str]:
-        return [self.path] if self.exists() else []
+    @abstractmethod
+    def _data_folders(self) -> list[str]:
+        """The folders whose files are the table's rows."""
 
-    def _partition_folders(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in find(self.spark, self.path, f"{self.partition_by}=*")]
+    def _folders_of(self, values: Collection[str]) -> list[str]:
+        wanted = tuple(f"/{self.partition_by}={value}" for value in values)
+        return [folder for folder in self._data_folders() if folder.endswith(wanted)]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -104,13 +97,49 @@ class Table:
             write_text(self.spark, note, text)
 
 
+class PlainTable(Table):
+    """An ordinary Parquet folder that any engine can read.
+
+    A write that is interrupted has to be repeated, so this suits tables that can be
+    derived again from others.
+    """
+
+    def exists(self) -> bool:
+        return bool(find(self.spark, self.path, SCHEMA_NOTE))
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._note_schema(df.schema)
+        return self._scan([self.path], df.schema)
+
+    def append(self, df: DataFrame) -> None:
+        if not df.isEmpty():
+            self._writer(df).mode("append").parquet(self.path)
+            self._note_schema(df.schema)
+
+    def replace_partitions(self, df: DataFrame) -> None:
+        self._require_partitions()
+        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._note_schema(df.schema)
+
+    def empty_partitions(self, values: Collection[str]) -> None:
+        """Replace the stored partitions among `values` with no rows."""
+        for folder in self._folders_of(values):
+            no_rows(self.spark, self.schema()).drop(self.partition_by).write.mode("overwrite").parquet(folder)
+
+    def _data_folders(self) -> list[str]:
+        if self.partition_by:
+            return [f"{self.path}/{name}" for name in find(self.spark, self.path, f"{self.partition_by}=*")]
+        return [self.path] if self.exists() else []
+
+
 class AtomicTable(Table):
-    """A Parquet table whose writes happen wholly or not at all, for rows that exist nowhere else.
+    """A table whose writes happen wholly or not at all, for rows that exist nowhere else.
 
-    Each write goes to a new folder `write=<number>-<mode>` and counts once Spark has put
-    its success marker there. No stored file is ever changed, so a write may read the
-    table it replaces, and a stopped write leaves the table as it was. One job at a time
-    may write.
+    Each write goes to a new folder `write=<number>-<mode>`, counts once Spark has put its
+    success marker there, and returns the written rows, read back. No stored file is ever
+    changed, so a write may read the table it replaces, and a stopped write leaves the
+    table as it was. One job at a time may write.
     """
 
     def exists(self) -> bool:
@@ -120,18 +149,24 @@ class AtomicTable(Table):
         return self._write(df, "replace")
 
     def append(self, df: DataFrame) -> DataFrame:
-        """Add the rows of `df`; returns them, read back. An empty `df` writes nothing."""
         return no_rows(self.spark, df.schema) if df.isEmpty() else self._write(df, "append")
 
     def replace_partitions(self, df: DataFrame) -> DataFrame:
-        """Replace the partitions that occur in `df`; returns their new rows, read back."""
         self._require_partitions()
         return self._write(df, "partitions")
 
+    def compact(self) -> None:
+        """Rewrite the table as a single write, which supersedes the many small ones of a stream."""
+        self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """Folders that later writes have replaced, for a retention job to clear away."""
-        stored = {folder for folders in self._folders_by_write().values() for folder in folders}
-        return sorted(stored.difference(self._current_folders()))
+        current = set(self._data_folders())
+        superseded = []
+        for write, folders in list(self._folders_by_write().items())[:-1]:
+            stale = [folder for folder in folders if folder not in current]
+            superseded += [f"{self.path}/{write}"] if stale == folders else stale
+        return superseded
 
     def _write(self, df: DataFrame, mode: str) -> DataFrame:
         begun = [int(name.removeprefix("write=").partition("-")[0]) for name in find(self.spark, self.path, "write=*")]
@@ -149,19 +184,18 @@ class AtomicTable(Table):
             return {write: [f"{self.path}/{write}"] for write in self._finished_writes()}
         folders: dict[str, list[str]] = {write: [] for write in self._finished_writes()}
         for folder in find(self.spark, self.path, f"write=*/{self.partition_by}=*"):
-            folders.get(folder.partition("/")[0], []).append(f"{self.path}/{folder}")
+            if (write := folder.partition("/")[0]) in folders:
+                folders[write].append(f"{self.path}/{folder}")
         return folders
 
-    def _current_folders(self) -> list[str]:
+    def _data_folders(self) -> list[str]:
         by_partition: dict[str, list[str]] = {}
         for write, folders in self._folders_by_write().items():
             if write.endswith("-replace"):
                 by_partition.clear()
             for folder in folders:
                 partition = folder.rpartition(write)[2]
-                kept = by_partition.get(partition, []) if write.endswith("-append") else []
-                by_partition[partition] = [*kept, folder]
+                if write.endswith("-partitions"):
+                    by_partition.pop(partition, None)
+                by_partition.setdefault(partition, []).append(folder)
         return [folder for folders in by_partition.values() for folder in folders]
-
-    def _partition_folders(self) -> list[str]:
-        return self._current_folders()

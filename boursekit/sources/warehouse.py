@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boursekit.session import shared_folder
 from boursekit.sources.csv_backup import CsvBackup
-from boursekit.sources.tables import AtomicTable, Table
+from boursekit.sources.tables import AtomicTable, PlainTable, Table
 
 LAYERS = {
     "raw": ["raw_companies", "raw_quotes", "broker_holdings"],
@@ -65,10 +65,12 @@ LAYERS = {
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
-# Tables that carry state from run to run, and so must survive a run that stops midway.
+# Tables that carry state from run to run, and so must survive a run that stops midway,
+# and the company list, which a stream reads while the nightly run replaces it.
 ATOMIC = {
     *LAYERS["raw"],
     *LAYERS["current"],
+    "companies_clean",
     "quote_history_backfill",
     "company_snapshot_merge",
     "broker_summary_backfill",
@@ -112,7 +114,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table `name`, whether or not it was written yet."""
-        kind = AtomicTable if name in ATOMIC else Table
+        kind = AtomicTable if name in ATOMIC else PlainTable
         return kind(self.spark, f"{self.root}/{LAYER_OF[name]}/{name}", PARTITIONED_BY.get(name))
 
     def backup(self, name: str) -> CsvBackup:

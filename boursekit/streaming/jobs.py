@@ -1,17 +1,17 @@
-"""The streaming jobs. Each follows a landing folder of Parquet files."""
+"""The streaming jobs. Each follows a landing folder; raw rows land as Parquet files."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from boursekit.plans.ingest import load_quote_responses
 from boursekit.schemas import BROKER_HOLDINGS, RAW_QUOTES, RESPONSES
+from boursekit.sources.json_responses import read_response_files
 from boursekit.sources.warehouse import Warehouse
 from boursekit.streaming import updates
 
@@ -30,37 +30,45 @@ class Follower:
     files_per_batch: int = 1000
     interval: str | None = None
 
+    def quote_files(self) -> StreamingQuery:
+        """Append quote responses that land as one JSON file each to the table `raw_quotes`."""
+        return self._start("quote_files", read_response_files(self._reader(), self.landing), load_quote_responses)
+
     def quote_responses(self) -> StreamingQuery:
-        """Append landed quote responses to the table `raw_quotes`."""
-        return self._start("quote_responses", RESPONSES, load_quote_responses)
+        """Append quote responses that land as Parquet rows to the table `raw_quotes`."""
+        return self._start("quote_responses", self._rows(RESPONSES), load_quote_responses)
 
     def latest_quotes(self) -> StreamingQuery:
         """Keep the table `latest_quotes` from landed raw quotes."""
-        return self._start("latest_quotes", RAW_QUOTES, updates.update_latest_quotes)
+        return self._start("latest_quotes", self._rows(RAW_QUOTES), updates.update_latest_quotes)
 
     def market_summary(self) -> StreamingQuery:
         """Keep the table `market_summary` from landed raw quotes."""
-        return self._start("market_summary", RAW_QUOTES, updates.update_market_summary)
+        return self._start("market_summary", self._rows(RAW_QUOTES), updates.update_market_summary)
 
     def intraday_bars(self) -> StreamingQuery:
         """Keep the table `intraday_bars` from landed raw quotes."""
-        return self._start("intraday_bars", RAW_QUOTES, updates.update_intraday_bars)
+        return self._start("intraday_bars", self._rows(RAW_QUOTES), updates.update_intraday_bars)
 
-    def price_alerts(self, companies: DataFrame) -> StreamingQuery:
-        """Keep the table `price_alerts` from landed raw quotes, for the cleaned list `companies`."""
-        return self._start("price_alerts", RAW_QUOTES, partial(updates.update_price_alerts, companies=companies))
+    def price_alerts(self) -> StreamingQuery:
+        """Keep the table `price_alerts` from landed raw quotes, for the companies in `companies_clean`."""
+        return self._start("price_alerts", self._rows(RAW_QUOTES), updates.update_price_alerts)
 
     def broker_pressure(self) -> StreamingQuery:
         """Keep the table `broker_pressure` from landed raw holdings."""
-        return self._start("broker_pressure", BROKER_HOLDINGS, updates.update_broker_pressure)
+        return self._start("broker_pressure", self._rows(BROKER_HOLDINGS), updates.update_broker_pressure)
 
-    def _start(self, name: str, schema: StructType, update: Callable[[Warehouse, DataFrame], object]) -> StreamingQuery:
-        reader = self.warehouse.spark.readStream.schema(schema)
+    def _reader(self) -> DataStreamReader:
         # The age limit is lifted because a file that was copied in late keeps its old timestamp.
-        files = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d").parquet(self.landing)
+        return self.warehouse.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+
+    def _rows(self, schema: StructType) -> DataFrame:
+        return self._reader().schema(schema).parquet(self.landing)
+
+    def _start(self, name: str, stream: DataFrame, update: Callable[[Warehouse, DataFrame], object]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            files.writeStream.foreachBatch(lambda batch, _: update(self.warehouse, batch))
+            stream.writeStream.foreachBatch(lambda batch, _: update(self.warehouse, batch))
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
             .trigger(**trigger)
             .start()

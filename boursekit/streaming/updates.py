@@ -49,7 +49,8 @@ def update_intraday_bars(warehouse: Warehouse, raw: DataFrame) -> None:
     """Keep 15-minute bars. The distinct ticks are stored too, so that a repeated one counts once."""
     ticks = price_ticks(type_quotes(raw)).withColumn("snapshot_day", F.col("as_of_date").cast(DAY))
     bars = bars_by_interval(merge_partitions(warehouse.table("ticks"), ticks, DataFrame.distinct))
-    warehouse.table("intraday_bars").replace_partitions(bars.withColumn("snapshot_day", F.col("window_start").cast(DAY)))
+    dated = bars.withColumn("snapshot_day", F.col("window_start").cast(DAY))
+    warehouse.table("intraday_bars").replace_partitions(dated)
 
 
 def update_broker_pressure(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -59,15 +60,15 @@ def update_broker_pressure(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.table("broker_pressure").replace_partitions(market_pressure(quantities_by_side(scrapes)))
 
 
-def update_price_alerts(warehouse: Warehouse, raw: DataFrame, companies: DataFrame, threshold: int = 5) -> None:
+def update_price_alerts(warehouse: Warehouse, raw: DataFrame, threshold: int = 5) -> None:
     """Keep one alert per ordinary company, date and direction of a move of `threshold` percent or more.
 
     An alert holds its first time and its largest move, and a correction never withdraws it.
     """
     change = F.col("percent_change")
     moves = type_quotes(raw).dropna(subset=["trade_date", "as_of_date"]).where(F.abs(change) >= threshold)
-    sectors = first_per_key(companies, ["stock_symbol"], [F.asc("company_id")]).select("stock_symbol", "sector_name")
-    alerts = moves.join(sectors, "stock_symbol").select(
+    companies = first_per_key(warehouse.read("companies_clean"), ["stock_symbol"], [F.asc("company_id")])
+    alerts = moves.join(companies.select("stock_symbol", "sector_name"), "stock_symbol").select(
         "stock_symbol",
         "trade_date",
         F.when(change > 0, "up").otherwise("down").alias("direction"),

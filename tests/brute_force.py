@@ -24,7 +24,8 @@ def to_money(text: str | None) -> Decimal | None:
     if text is None or not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
         return None
     value = Decimal(text)
-    return value.quantize(Decimal("0.0001"), ROUND_HALF_UP) if value.copy_abs() < Decimal("9999999999999999.99995") else None
+    fits = value.copy_abs() < Decimal("9999999999999999.99995")
+    return value.quantize(Decimal("0.0001"), ROUND_HALF_UP) if fits else None
 
 
 def to_whole(text: str | None) -> int | None:
@@ -75,7 +76,9 @@ def visible(page: dict) -> str:
 
 
 def page_columns(page: dict, role: str) -> dict[str, list[str]] | None:
-    table = re.search(rf'(?s)id="broker_holder_{role}_div"><div class="table-responsive[^>]*><table(.*?)</table>', visible(page))
+    table = re.search(
+        rf'(?s)id="broker_holder_{role}_div"><div class="table-responsive[^>]*><table(.*?)</table>', visible(page)
+    )
 
     def texts(tag: str, row: str) -> list[str]:
         cells = re.findall(rf"(?s)<{tag}\b[^>]*>(.*?)</{tag}>", row)

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -50,6 +50,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, str | int], None]:
+    """Change a session setting for one test."""
+
+    def change(key: str, value: str | int) -> None:
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda: spark.conf.unset(key))
+
+    return change
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse.open(spark, str(tmp_path / "warehouse"))

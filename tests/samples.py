@@ -26,7 +26,11 @@ def utc(text: str) -> datetime:
 
 
 def quote(
-    symbol: str | None = "AAA", day: str = "2024-01-05", at: str = "15:00:00", loaded: str | None = None, **fields: object
+    symbol: str | None = "AAA",
+    day: str = "2024-01-05",
+    at: str = "15:00:00",
+    loaded: str | None = None,
+    **fields: object,
 ) -> dict:
     """A raw quote, by default the close of `day` as loaded that night."""
     defaults = {"company_name": f"{symbol} Ltd", "as_of_date": f"{day}T{at}", "trade_date": day, "closing_price": 100}
@@ -43,7 +47,14 @@ def holding(
     period: str | None = "2024-01-01 to 2024-01-05",
 ) -> dict:
     amount = None if quantity is None else Decimal(str(quantity))
-    return {"broker": broker, "quantity": amount, "type": side, "symbol": symbol, "period_range": period, "scraped_at": at}
+    return {
+        "broker": broker,
+        "quantity": amount,
+        "type": side,
+        "symbol": symbol,
+        "period_range": period,
+        "scraped_at": at,
+    }
 
 
 def company(
@@ -68,7 +79,8 @@ def quote_response(payload_id: int, *quotes: dict, fetched: str = "2024-01-05T23
 def sideways(**columns: Iterable) -> str:
     """The rows of a table that lies on its side."""
     return "".join(
-        f"<tr><th>{header}</th>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr>" for header, cells in columns.items()
+        f"<tr><th>{header}</th>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr>"
+        for header, cells in columns.items()
     )
 
 
@@ -139,7 +151,13 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
             "trade_date": pick([day] * 6 + [f" {day}", pick(days), "", None]),
             "loaded_at": utc(f"{day}T23:30:00") + timedelta(hours=pick([0, 0, 0, 1, 2, 24, 48])),
         }
-        junk = [("volume", "12.0"), ("amount", "1,200"), ("ltv", "NaN"), ("trade_date", "2031-02-30"), ("max_price", "1e16")]
+        junk = [
+            ("volume", "12.0"),
+            ("amount", "1,200"),
+            ("ltv", "NaN"),
+            ("trade_date", "2031-02-30"),
+            ("max_price", "1e16"),
+        ]
         return row | dict([pick(junk), pick(junk)] if pick(range(12)) == 0 else [])
 
     def raw_holding() -> dict:
@@ -150,7 +168,9 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
             pick([10, -10, 15, -12.5, 0, 0.4, None]),
             pick([*symbols[:3] * 3, *symbols, None]),
             pick([f"{day}T18:00:00"] * 3 + [f" {day} 19:00:00.5 ", "nan", "", None, f"{day}T24:00:00"]),
-            pick(["2021-02-26 to 2021-03-12"] * 4 + ["2021-03-14 to 2021-03-01", "2021-02-30 to 2021-03-01", "Mar", None]),
+            pick(
+                ["2021-02-26 to 2021-03-12"] * 4 + ["2021-03-14 to 2021-03-01", "2021-02-30 to 2021-03-01", "Mar", None]
+            ),
         )
 
     def listed(**more: object) -> list[dict]:
@@ -166,7 +186,13 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
         ended = pick([None, *(utc(f"{day}T23:10:00") for day in days[:3])])
         workflow = pick(["master_workflow"] * 3 + ["busy"] * 9 + ["Master_Workflow"])
         state = pick(["success", "failed", "running", "Success", None]) if ended else "running"
-        return {"dag_run_id": f"run {number}", "workflow": workflow, "start_date": ended, "end_date": ended, "state": state}
+        return {
+            "dag_run_id": f"run {number}",
+            "workflow": workflow,
+            "start_date": ended,
+            "end_date": ended,
+            "state": state,
+        }
 
     return {
         "raw_quotes": [raw_quote() for _ in range(1500)],

@@ -24,7 +24,9 @@ def positions(spark, *holdings):
 
 
 def test_staging_rounds_quantities_and_rejects_unreadable_times(spark):
-    raw = feed(spark, "broker_holdings", [holding(quantity=-12.5, at=" "), holding(quantity=None, at=None), holding(at="nan")])
+    raw = feed(
+        spark, "broker_holdings", [holding(quantity=-12.5, at=" "), holding(quantity=None, at=None), holding(at="nan")]
+    )
     assert rows_of(stage_holdings(raw), "quantity", "scraped_date") == [(13, None), (None, None)]
     assert rows_of(malformed_holdings(raw), "scraped_at") == [("nan",)]
 
@@ -32,13 +34,19 @@ def test_staging_rounds_quantities_and_rejects_unreadable_times(spark):
 def test_a_newer_scrape_replaces_only_the_same_spelling_of_its_type(spark):
     rows = [holding(), holding(quantity=20, at="2024-01-05T19:00:00"), holding(side="buy", quantity=5)]
     rows += [holding(side=" Sell ", quantity=-8), holding("2", "Hold")]
-    assert rows_of(positions(spark, *rows), "broker_id", "buy_qty", "sell_qty", "net_qty") == [("1", 25, 8, 17), ("2", 0, 0, 0)]
+    assert rows_of(positions(spark, *rows), "broker_id", "buy_qty", "sell_qty", "net_qty") == [
+        ("1", 25, 8, 17),
+        ("2", 0, 0, 0),
+    ]
 
 
 def test_sentiment_is_decided_before_rounding(spark):
     sides = {"A": (60, 40), "B": (59_999, 40_001), "C": (0, 0), "D": (1, 31)}
-    rows = [holding("1", side, quantity, s) for s, pair in sides.items() for side, quantity in zip(("Buy", "Sell"), pair)]
-    assert rows_of(market_pressure(positions(spark, *rows)), "symbol", "weekly_buy_pressure_pct", "sentiment_status") == [
+    rows = [
+        holding("1", side, quantity, s) for s, pair in sides.items() for side, quantity in zip(("Buy", "Sell"), pair)
+    ]
+    pressure = market_pressure(positions(spark, *rows))
+    assert rows_of(pressure, "symbol", "weekly_buy_pressure_pct", "sentiment_status") == [
         ("A", 60, "BULLISH"),
         ("B", 60, "NEUTRAL"),
         ("C", None, "NEUTRAL"),
@@ -47,7 +55,9 @@ def test_sentiment_is_decided_before_rounding(spark):
 
 
 def test_leaders_are_ranked_across_periods_and_whatever_their_sign(spark):
-    summary = summarize_positions(positions(spark, holding("1", "Buy", 30, period="p"), holding("2", "Sell", -10, period="q")))
+    summary = summarize_positions(
+        positions(spark, holding("1", "Buy", 30, period="p"), holding("2", "Sell", -10, period="q"))
+    )
     labels = [name for name in summary.columns if name.startswith("rank_")]
     assert rows_of(summary, "period_range", *labels) == [
         ("p", "1 (30)", None, None, None, "1 (30)", None),
@@ -65,14 +75,18 @@ def test_copies_in_staging_do_not_change_positions(spark, warehouse):
 
 def test_a_late_week_is_not_added_to_the_history(spark, warehouse):
     for day in ("05", "19", "12", "19"):
-        history = append_broker_history(warehouse, market_pressure(positions(spark, holding(at=f"2024-01-{day}T18:00:00"))))
+        history = append_broker_history(
+            warehouse, market_pressure(positions(spark, holding(at=f"2024-01-{day}T18:00:00")))
+        )
     assert [day.day for (day,) in rows_of(history, "scraped_date")] == [5, 19]
 
 
 def test_a_streak_breaks_on_a_sale_and_on_a_missing_week(spark):
     weeks = zip(days_from("2024-01-05", 7, step=7), ["Buy", "Buy", "Sell", "Buy", None, "Buy", "Buy"])
     rows = [holding(side=side, at=f"{day}T18:00:00") for day, side in weeks if side]
-    held = rows_of(running_holdings(weekly_positions(positions(spark, *rows))), "week_start", "running_net_qty", "buying_streak")
+    held = rows_of(
+        running_holdings(weekly_positions(positions(spark, *rows))), "week_start", "running_net_qty", "buying_streak"
+    )
     assert [row[1:] for row in held] == [(10, 1), (20, 2), (10, 0), (20, 1), (30, 1), (40, 2)]
 
 
@@ -84,7 +98,12 @@ def test_the_forward_close_is_at_most_a_week_later(spark):
 
 
 def test_coverage_needs_a_period_of_two_real_dates(spark):
-    volumes = {"2024-01-02 to 2024-01-03": 40, "2024-01-03 to 2024-01-01": 0, "2024-01-01 to 2024-02-30": None, "Jan": None}
+    volumes = {
+        "2024-01-02 to 2024-01-03": 40,
+        "2024-01-03 to 2024-01-01": 0,
+        "2024-01-01 to 2024-02-30": None,
+        "Jan": None,
+    }
     summaries = market_pressure(positions(spark, *[holding(period=period) for period in volumes]))
     prices = bars(spark, *[quote(day=day, volume=20) for day in days_from("2024-01-01", 4)])
     assert dict(rows_of(volume_coverage(summaries, prices), "period_range", "market_volume")) == volumes
@@ -93,7 +112,9 @@ def test_coverage_needs_a_period_of_two_real_dates(spark):
 @pytest.mark.parametrize("data", ["market_dir", "awkward_dir"])
 def test_influence_is_within_one_percent_of_the_exact_scores(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    dealings = rows_of(run_sql(statement("broker_positions_backfill"), data_dir), "broker_id", "symbol", "buy_qty", "sell_qty")
+    dealings = rows_of(
+        run_sql(statement("broker_positions_backfill"), data_dir), "broker_id", "symbol", "buy_qty", "sell_qty"
+    )
     dealings = [(("broker", b), ("symbol", s), bought, sold) for b, s, bought, sold in dealings if None not in (b, s)]
     index = {node: place for place, node in enumerate(sorted({node for row in dealings for node in row[:2]}))}
     weights = np.zeros((len(index), len(index)))

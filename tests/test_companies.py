@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boursekit.companies.cleaning import clean_companies, ordinary_companies, without_quotes
 from boursekit.companies.lineage import link_symbols
 from boursekit.companies.storage import merge_company_history
-from boursekit.companies.versions import backfill_versions
+from boursekit.companies.versions import backfill_versions, change_events
 from boursekit.functions.dates import instant
 from boursekit.marts.dimensions import company_names
 from tests.comparison import rows_of
@@ -59,6 +59,19 @@ def test_versions_open_change_close_and_reopen(warehouse):
     assert company_names(versions).count() == 4
 
 
+def test_versions_read_as_a_log_of_events(spark):
+    states = [("A", "One", "Banks"), ("A", "Two", "Power"), ("B", None, "Banks"), ("A", "Three", "Power")]
+    lists = [company(1, *state, loaded_at=utc(f"2024-01-0{day}")) for day, state in enumerate(states, 1)]
+    events = change_events(backfill_versions(feed(spark, "company_lists", lists))).where("stock_symbol = 'A'")
+    assert [(at.day, *rest) for _, at, *rest in rows_of(events)] == [
+        (1, "listed", None, "One"),
+        (2, "reclassified", "Banks", "Power"),
+        (2, "renamed", "One", "Two"),
+        (3, "delisted", "Two", None),
+        (4, "relisted", "Two", "Three"),
+    ]
+
+
 def test_a_repeated_symbol_is_quarantined_and_its_version_left_alone(warehouse):
     merge(warehouse, 1, company(1, "A"))
     versions = merge(warehouse, 2, company(1, "A", "One"), company(2, "A", "Other"), company(3, None))
@@ -76,11 +89,19 @@ def test_the_backfill_equals_merging_list_by_list(spark, warehouse):
     rows.append(company(1, "A", sector="Mutual Fund", loaded_at=utc("2021-03-05")))
     lists = feed(spark, "company_lists", rows)
     for time in sorted({row["loaded_at"] for row in rows}):
-        merged = merge_company_history(warehouse, ordinary_companies(lists.where(F.col("loaded_at") == instant(time))), time)
+        merged = merge_company_history(
+            warehouse, ordinary_companies(lists.where(F.col("loaded_at") == instant(time))), time
+        )
     assert rows_of(backfill_versions(lists)) == rows_of(merged)
 
 
 def test_lineage_follows_chains_of_symbols_and_ids(spark):
     uses = [(1, "D"), (1, "C"), (2, "C"), (2, "B"), (None, "B"), (None, "X"), (2, ""), (3, ""), (3, "Y"), (3, None)]
     lineages = link_symbols(feed(spark, "raw_companies", [company(*use) for use in uses]))
-    assert rows_of(lineages) == [("B", "B", 3, 2), ("C", "B", 3, 2), ("D", "B", 3, 2), ("X", "X", 1, 0), ("Y", "Y", 1, 1)]
+    assert rows_of(lineages) == [
+        ("B", "B", 3, 2),
+        ("C", "B", 3, 2),
+        ("D", "B", 3, 2),
+        ("X", "X", 1, 0),
+        ("Y", "Y", 1, 1),
+    ]

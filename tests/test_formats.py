@@ -32,7 +32,7 @@ from tests.brute_force import file_holdings
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import feed, page, response, sideways, utc
 
-TRICKY_CHARACTERS = ["", " ", "a", ",", '"', "\\", "\n", "\r", "\t", "\x00", "#", "é", "﻿", "\U0001f4c8"]
+TRICKY_CHARACTERS = ["", " ", "a", ",", '"', "\\", "\n", "\r", "\t", "\x00", "#", "é", "\ufeff", "\U0001f4c8"]
 
 
 def quote_responses(spark, *bodies):
@@ -40,7 +40,7 @@ def quote_responses(spark, *bodies):
 
 
 def holdings_in(spark, *contents):
-    files = spark.createDataFrame(pa.table({"content": pa.array(contents, pa.string())})).withColumn("source", F.lit(""))
+    files = spark.createDataFrame(pa.table({"source": [""] * len(contents), "content": contents}))
     return rows_of(holdings_from_files(files).drop("source"))
 
 
@@ -76,7 +76,19 @@ def test_responses_without_quotes_are_not_broken(spark):
 
 def test_a_response_of_another_shape_is_rejected_whole(spark):
     good = '{"result": {"stocks": [{"stockSymbol": "A"}]}}'
-    bodies = [None, "", "null", "5", '"text"', "<html>", good[:-2], f"[{good}]", f"{good} x", f"{good},{good}", f"{good}]}}"]
+    bodies = [
+        None,
+        "",
+        "null",
+        "5",
+        '"text"',
+        "<html>",
+        good[:-2],
+        f"[{good}]",
+        f"{good} x",
+        f"{good},{good}",
+        f"{good}]}}",
+    ]
     bodies += [good.replace('"', "'"), good.replace('"A"', "NaN"), {"result": []}, {"result": ""}]
     stocks = [{}, "", [{}, 5], [{}, None], [{}, []], [{"amount": {"value": 1}}], [{"amount": [1]}]]
     bodies += [{"result": {"stocks": value}} for value in stocks]
@@ -87,14 +99,17 @@ def test_a_response_of_another_shape_is_rejected_whole(spark):
 
 def test_a_company_id_must_be_an_integer(spark):
     ids = [7, None, 7.5, "7", "", True, 2**63]
-    bodies = [response(index, {"result": [{"companyId": value, "companyName": " x "}]}) for index, value in enumerate(ids)]
+    bodies = [
+        response(index, {"result": [{"companyId": value, "companyName": " x "}]}) for index, value in enumerate(ids)
+    ]
     parsed = parse_company_responses(feed(spark, "company_payloads", bodies))
     assert rows_of(company_rows(parsed)) == [(7, " x ", None, None, None), (None, " x ", None, None, None)]
     assert broken_responses(parsed).count() == 5
 
 
 def test_cells_are_read_as_a_browser_shows_them(spark):
-    decoys = '<script>"<div id=broker_holder_buyer_div>"</script><div class="table-responsive"><table><tr><th>Legend<td>x'
+    decoys = '<script>"<div id=broker_holder_buyer_div>"</script>'
+    decoys += '<div class="table-responsive"><table><tr><th>Legend<td>x'
     buy = """<tr><th>Broker</th><td>overwritten</td></tr><tr><td>no header</td></tr><!-- <tr><th>Hidden</th></tr> -->
         <TR><th title="a > b"> Bro<br>ker&nbsp;</th><th>second</th><td> 0 <a href=x> 07 </a></td><td>a <!-- c --> b
         <tr><th>Weight &#37;<td><script>1</script><td>&lt;5&ndash;6"""
@@ -133,13 +148,15 @@ def test_a_faulty_page_is_rejected_whole_with_its_reason(spark):
 def test_dropdown_symbols_count_once_per_page(spark):
     entries = ["-- Select Symbol --", "select symbol", "&nbsp;AAA\n", "AAA", "<b>B</b> &amp; C", " "]
     options = "".join(f'<li class="x select2-results__option">{entry}' for entry in entries)
-    dropdown = f'<li class="select2-results__option">outside</li><ul class="select2-results__options y">{options}<li>no</ul>'
+    dropdown = '<li class="select2-results__option">outside</li>'
+    dropdown += f'<ul class="select2-results__options y">{options}<li>no</ul>'
     pages = feed(spark, "broker_pages", [page(1, before=dropdown), page(2) | {"html": None}])
     assert rows_of(offered_symbols(pages)) == [("AAA", 1, 2), ("B & C", 1, 0), ("select symbol", 1, 0)]
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark):
-    reordered = '﻿ Symbol ,"BROKER",Period Range,broker,Quantity\r\nnan,007,"Jan 1, ""24""\n",8,1e2,surplus\r\n\r\n  \n,""'
+    reordered = '\ufeff Symbol ,"BROKER",Period Range,broker,Quantity\r\n'
+    reordered += 'nan,007,"Jan 1, ""24""\n",8,1e2,surplus\r\n\r\n  \n,""'
     assert holdings_in(spark, reordered, "Type,Quantity\nBuy,n/a", "Broker\n", "", None) == [
         ("", None, "Buy", "", "", ""),
         ("007", 100, "", "nan", 'Jan 1, "24"\n', ""),

@@ -28,12 +28,28 @@ def assert_parses(spark, kind, expected):
 
 def test_decimals_are_ascii_numbers_that_fit(spark):
     accepted = {"-5": -5, ".5": 0.5, "5.": 5, " 1.2E3 ": 1200, "-0.00005": Decimal("-0.0001"), "1e-50": 0}
-    refused = ["", ".", "1,200", "NaN", "Infinity", "1 2", "5\n", "\t5", "５", "1e16", "9999999999999999.99995", "1e", "5d"]
+    refused = [
+        "",
+        ".",
+        "1,200",
+        "NaN",
+        "Infinity",
+        "1 2",
+        "5\n",
+        "\t5",
+        "５",
+        "1e16",
+        "9999999999999999.99995",
+        "1e",
+        "5d",
+    ]
     assert_parses(spark, MONEY, accepted | dict.fromkeys(refused))
 
 
 def test_absurd_exponents_neither_fail_nor_stall(spark):
-    assert_parses(spark, MONEY, {"1e999999999": None, "1e-999999999": 0, "0e999999999": 0, "-.0E50": 0, ".e-99999": None})
+    assert_parses(
+        spark, MONEY, {"1e999999999": None, "1e-999999999": 0, "0e999999999": 0, "-.0E50": 0, ".e-99999": None}
+    )
 
 
 def test_whole_numbers_are_digits_that_fit(spark):

@@ -54,7 +54,9 @@ def test_the_nightly_run_survives_a_stop_after_each_stage(spark, market_dir, war
     assert warehouse.read("warehouse_checks").count() == 27
 
 
-def test_the_weekly_run_adds_only_the_newest_date_and_survives_a_stop(spark, market_dir, warehouse, tmp_path, monkeypatch):
+def test_the_weekly_run_adds_only_the_newest_date_and_survives_a_stop(
+    spark, market_dir, warehouse, tmp_path, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(runs, "publish_summary", stop)
         weekly_broker_run(spark, market_dir, warehouse.root)
@@ -124,8 +126,14 @@ def test_an_empty_database_table_does_not_stop_the_other_export(spark, tiny_dir,
 
 
 def test_one_bad_row_holds_back_its_whole_date(spark, warehouse):
-    history = typed(spark, quote("", "2024-01-01"), quote("A", "2024-01-02"), quote(None, "2024-01-02"), quote(trade_date=""))
-    assert [row[1:] for row in rows_of(publish_clean_dates(warehouse, history))] == [(1, 0, 1, 0), (2, 1, 0, 2), (1, 1, 0, 1)]
+    history = typed(
+        spark, quote("", "2024-01-01"), quote("A", "2024-01-02"), quote(None, "2024-01-02"), quote(trade_date="")
+    )
+    assert [row[1:] for row in rows_of(publish_clean_dates(warehouse, history))] == [
+        (1, 0, 1, 0),
+        (2, 1, 0, 2),
+        (1, 1, 0, 1),
+    ]
     assert {path.parent.name for path in Path(warehouse.root).rglob("*.csv")} == {"date=2024-01-01"}
 
 

@@ -40,7 +40,8 @@ def test_a_null_volume_lowers_one_mean_and_not_the_other(spark):
 def test_volatility_needs_two_dates(spark):
     quotes = [quote("A", percent_change=1), quote("A", day="2024-01-06", percent_change=3)]
     quotes += [quote("B", percent_change=1), quote("B", at="12:00:00", percent_change=9)]
-    assert rows_of(all_time.highest_volatility(typed(spark, *quotes))) == [("A", "A Ltd", 2, 1.414214, 22.449944, 2, 3, 1)]
+    ranking = all_time.highest_volatility(typed(spark, *quotes))
+    assert rows_of(ranking) == [("A", "A Ltd", 2, 1.414214, 22.449944, 2, 3, 1)]
 
 
 def test_the_calendar(spark):
@@ -51,15 +52,24 @@ def test_the_calendar(spark):
 
 
 def test_a_close_between_two_bands_has_none(spark):
-    days = bars(spark, *[quote(close, closing_price=close) for close in ("10", "10.005", "10.01")], quote(day="2031-01-01"))
-    banded = breakdowns.by_month_and_band(days, dimensions.calendar(spark), dimensions.price_bands(spark))
-    assert rows_of(banded, "price_band_key", "band_name", "stocks") == [(1, "Penny Stock", 1), (2, "Low Tier", 1), (None, None, 1)]
-    assert rows_of(dimensions.price_bands(spark))[-1] == (5, "Ultra High Tier", Decimal("1000.01"), Decimal("9999999.99"))
+    days = bars(
+        spark, *[quote(close, closing_price=close) for close in ("10", "10.005", "10.01")], quote(day="2031-01-01")
+    )
+    bands = dimensions.price_bands(spark)
+    banded = breakdowns.by_month_and_band(days, dimensions.calendar(spark), bands)
+    assert rows_of(banded, "price_band_key", "band_name", "stocks") == [
+        (1, "Penny Stock", 1),
+        (2, "Low Tier", 1),
+        (None, None, 1),
+    ]
+    assert rows_of(bands)[-1] == (5, "Ultra High Tier", Decimal("1000.01"), Decimal("9999999.99"))
 
 
 def test_a_bar_counts_under_the_sector_of_its_time(spark):
     listings = [("02", "AAA", " Banks"), ("03", "AAA", "Power"), ("04", "OTHER", "Power")]
-    lists = [company(1, symbol, sector=sector, loaded_at=utc(f"2024-01-{day}T15:00:00")) for day, symbol, sector in listings]
+    lists = [
+        company(1, symbol, sector=sector, loaded_at=utc(f"2024-01-{day}T15:00:00")) for day, symbol, sector in listings
+    ]
     days = bars(spark, *[quote(day=day) for day in days_from("2024-01-01", 4)])
     found = breakdowns.by_sector(days, backfill_versions(feed(spark, "company_lists", lists)))
     assert [sector for _, sector in rows_of(found, "trade_date", "sector")] == [None, "banks", "power", None]
@@ -67,5 +77,7 @@ def test_a_bar_counts_under_the_sector_of_its_time(spark):
 
 def test_momentum_counts_bars_and_not_days(spark):
     closes = zip(days_from("2024-01-01", 4, step=10), [50, None, 0, 75])
-    found = indicators.momentum(bars(spark, *[quote(day=day, closing_price=close) for day, close in closes]), spans=(1, 3))
+    found = indicators.momentum(
+        bars(spark, *[quote(day=day, closing_price=close) for day, close in closes]), spans=(1, 3)
+    )
     assert rows_of(found, "trade_date", "pct_change_1d", "pct_change_3d")[-1][1:] == (None, 50.0)

@@ -29,13 +29,6 @@ def series_of(spark, matrix):
     return to_series(cells, "name", "day", "value")
 
 
-@pytest.fixture
-def one_row_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
 def test_latest_slice_is_empty_without_values(spark):
     assert rows_of(latest_slice(frame(spark, day=[1, 2, 2, None]), "day")) == [(2,), (2,)]
     assert rows_of(latest_slice(frame(spark, day=pa.array([None], pa.int32())), "day")) == []
@@ -74,11 +67,12 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark):
 def test_previous_row_is_found_across_periods(spark):
     times = sorted(random.Random(1).sample(range(400), 90))
     rows = frame(spark, key=["a"] * 90 + ["b"], at=[*times, 7])
-    lagged = with_previous(rows, ["key"], "at", F.floor(F.col("at") / 10), F.col("at"), "before")
+    lagged = with_previous(rows, ["key"], F.col("at"), F.floor(F.col("at") / 10), F.col("at"), "before")
     assert rows_of(lagged) == [*zip(["a"] * 90, times, [None, *times]), ("b", 7, None)]
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, one_row_batches):
+def test_components_of_a_long_chain_and_a_hub(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
     chain = random.Random(2).sample(range(100), 100)
     edges = [*itertools.pairwise(chain), *((300, leaf) for leaf in range(200, 240)), (500, 500), (7, None)]
     found = connected_components(frame(spark, a=[a for a, _ in edges], b=[b for _, b in edges]), "a", "b")
@@ -101,7 +95,8 @@ def test_pagerank_is_within_its_tolerance_of_the_fixed_point(spark):
     outflow = weights.sum(1, keepdims=True)
     moves = np.divide(weights, outflow, out=np.full_like(weights, 1 / 34), where=outflow > 0)
     exact = np.linalg.solve(np.eye(34) - 0.85 * moves.T, np.full(34, 0.15 / 34))
-    assert [score for _, score in rows_of(bipartite_pagerank(edges), "node", "score")] == pytest.approx(exact, rel=0.005)
+    scores = rows_of(bipartite_pagerank(edges), "node", "score")
+    assert [score for _, score in scores] == pytest.approx(exact, rel=0.005)
 
 
 def test_overlaps_are_exact_across_tiles(spark):

@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 from boursekit.quality.assertions import check_tables, reconcile_latest_counts
 from boursekit.quality.audit import last_finished_runs
 from boursekit.quality.feed_reports import field_drift
-from boursekit.quality.queries import feed_schema_drift, load_audit, quote_rejects, source_schema_check
+from boursekit.quality.queries import feed_schema_drift, landing_health, load_audit, quote_rejects, source_schema_check
 from boursekit.quotes.queries import read_typed
 from boursekit.schemas import BROKER_HOLDINGS
 from boursekit.sources.json_responses import QUOTE_JSON_FIELDS, parse_quote_responses
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import feed, feed_table, quote, response, typed, utc, write_feeds
+from tests.samples import feed, feed_table, page, quote, response, typed, utc, write_feeds
 
 
 def test_assertions_count_null_rows_and_repeated_values(spark):
@@ -68,10 +68,25 @@ def test_drift_counts_match_plain_python(spark, market_dir):
     for landed, _, stock in brute_force.quote_objects(market_dir):
         quotes[landed["fetched_at"].date()] += 1
         fields[landed["fetched_at"].date()].update(stock.keys())
-    expected = [(day, name, quotes[day], fields[day][name]) for day in quotes for name in {*fields[day], *QUOTE_JSON_FIELDS.values()}]
+    expected = [
+        (day, name, quotes[day], fields[day][name])
+        for day in quotes
+        for name in {*fields[day], *QUOTE_JSON_FIELDS.values()}
+    ]
     assert_same_rows(rows_of(feed_schema_drift(spark, market_dir).drop("status")), expected)
 
 
+def test_landed_inputs_are_counted_by_outcome(spark, tmp_path):
+    responses = [response(1, {"result": None}), response(2, {"result": None}), response(3, None)]
+    data_dir = write_feeds(tmp_path, quote_payloads=responses, broker_pages=[page(1), page(2, period=None)])
+    assert rows_of(landing_health(spark, data_dir)) == [
+        ("broker_pages", "accepted", 1),
+        ("broker_pages", "no period", 1),
+        ("quote_payloads", "accepted", 2),
+        ("quote_payloads", "no body", 1),
+    ]
+
+
 def test_no_raw_quote_is_lost_between_typing_and_quarantine(spark, awkward_dir, warehouse):
     quote_rejects(spark, awkward_dir, warehouse.root)
     kept, rejected = read_typed(spark, awkward_dir).count(), warehouse.read("malformed_quotes").count()
@@ -87,7 +102,10 @@ def test_ten_unfinished_runs_hide_an_older_finished_one(spark):
         for run in [finished, *({"dag_run_id": str(number), "state": "queued"} for number in range(waiting))]
     ]
     found = last_finished_runs(feed(spark, "workflow_runs", runs))
-    assert rows_of(found, "workflow", "run_id", "status") == [("10 waiting", None, "UNKNOWN"), ("9 waiting", "done", "failed")]
+    assert rows_of(found, "workflow", "run_id", "status") == [
+        ("10 waiting", None, "UNKNOWN"),
+        ("9 waiting", "done", "failed"),
+    ]
 
 
 def test_each_audit_adds_a_row(spark, tiny_dir, warehouse):

@@ -3,12 +3,13 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from boursekit.quotes.bars import bars_by_interval, bars_by_week, price_ticks
+from boursekit.quotes.bars import adjust_for_splits, bars_by_interval, bars_by_week, price_ticks
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, stage_quotes, type_quotes
 from boursekit.quotes.history import build_history
 from boursekit.quotes.storage import (
     append_quote_history,
-    bars_of_touched_dates,
+    publish_daily_bars,
+    refresh_daily_bars,
     store_staged_quotes,
     upsert_quote_history,
 )
@@ -71,10 +72,16 @@ def test_an_older_load_never_replaces_a_newer_one(spark, warehouse):
     assert merged == [(9, utc("2024-01-09"), utc("2024-01-06"))]
 
 
-def test_a_refresh_does_not_revive_a_snapshot_that_moved_to_another_date(spark):
-    moved = [quote("A"), quote("A", trade_date="2024-01-02", loaded="2024-01-06")]
-    recent = quote("B", loaded="2024-02-01")
-    assert rows_of(bars_of_touched_dates(raw(spark, *moved, recent), raw(spark, recent)), "stock_symbol") == [("B",)]
+def test_a_refresh_replaces_touched_dates_even_if_their_snapshots_moved_away(spark, warehouse):
+    first = [quote("A", day) for day in ("2024-01-03", "2024-01-04", "2024-01-05")]
+    publish_daily_bars(warehouse, bars(spark, *first), 1)
+    recent = [quote("A", day, loaded="2024-02-01", trade_date="") for day in ("2024-01-04", "2024-01-05")]
+    recent += [quote("B", "2024-01-04"), quote(None, "2024-01-05")]
+    table = refresh_daily_bars(warehouse, raw(spark, *first, *recent), raw(spark, *recent), 2)
+    assert rows_of(table, "trade_date", "stock_symbol", "publication") == [
+        (date(2024, 1, 3), "A", 1),
+        (date(2024, 1, 4), "B", 2),
+    ]
 
 
 def test_weekly_prices_skip_nulls_and_sunday_ends_the_week(spark):
@@ -83,6 +90,16 @@ def test_weekly_prices_skip_nulls_and_sunday_ends_the_week(spark):
     assert rows_of(bars_by_week(days)) == [("AAA", date(2024, 1, 1), 4, 2, None, None, 3, 0, Decimal(0))]
 
 
+def test_splits_compound_backwards_and_a_gap_in_trading_is_not_one(spark):
+    prices = {1: (0, 100), 2: (50, 60), 3: (59, 60), 4: (15, 16), 6: (8, 9)}
+    quotes = [
+        quote(day=f"2024-01-0{day}", previous_closing=prior, closing_price=close, volume=10)
+        for day, (prior, close) in prices.items()
+    ]
+    adjusted = adjust_for_splits(bars(spark, *quotes, quote("OTHER", "2024-01-05"))).where("stock_symbol = 'AAA'")
+    assert [row[-2:] for row in rows_of(adjusted)] == [(12.5, 80), (15, 40), (15, 40), (16, 10), (9, 10)]
+
+
 def test_an_interval_excludes_its_end(spark):
     ticks = [("11:00:00", 5), ("11:00:00", 4), ("11:14:59.999999", 2), ("11:14:59.999999", 3), ("11:15:00", 9)]
     found = bars_by_interval(price_ticks(typed(spark, *[quote(at=at, closing_price=price) for at, price in ticks])))

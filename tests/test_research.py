@@ -36,7 +36,8 @@ def defined(name, data_dir):
 
 
 def returns_by_symbol(data_dir):
-    return defined("daily_bars", data_dir).pivot(index="stock_symbol", columns="trade_date", values="percent_change").astype(float)
+    days = defined("daily_bars", data_dir)
+    return days.pivot(index="stock_symbol", columns="trade_date", values="percent_change").astype(float)
 
 
 def roc_area(scores, outcomes):
@@ -81,7 +82,8 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
         assert count == len(values) and picks == sorted(picks) and set(picks) <= set(values)
         for fraction, pick in zip(QUANTILES.values(), picks):
             slack = 0.005 * count + 1
-            assert bisect.bisect_left(values, pick) + 1 - slack <= fraction * count <= bisect.bisect_right(values, pick) + slack
+            first, last = bisect.bisect_left(values, pick) + 1, bisect.bisect_right(values, pick)
+            assert first - slack <= fraction * count <= last + slack
 
 
 def test_a_quantile_keeps_digits_that_a_double_cannot(spark):
@@ -113,12 +115,9 @@ def test_two_dates_leave_the_third_exposure_zero(spark):
     assert np.abs([row[1:] for row in rows_of(exposures)]) == pytest.approx(np.array([[8, 8**0.5, 0, 0], [0, 0, 0, 0]]))
 
 
-def test_trend_averages_do_not_depend_on_batch_borders(spark, awkward_dir):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
-    try:
-        assert_matches_sql(queries.price_trend_averages(spark, awkward_dir), statement("price_trend_averages"), awkward_dir)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+def test_trend_averages_do_not_depend_on_batch_borders(spark, awkward_dir, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    assert_matches_sql(queries.price_trend_averages(spark, awkward_dir), statement("price_trend_averages"), awkward_dir)
 
 
 def test_the_volume_forecast_beats_yesterdays_volume(spark, market_dir, warehouse):
@@ -138,19 +137,27 @@ def test_the_volume_forecast_does_not_see_the_test_period(spark, tiny_dir):
     days = daily_bars(spark, tiny_dir)
     honest = rows_of(forecast_volume(days), "trade_date", "stock_symbol", "predicted")
     first_day = honest[0][0]
-    altered = days.withColumn("volume", F.when(F.col("trade_date") >= first_day, F.col("volume") * 0).otherwise(F.col("volume")))
-    found = rows_of(forecast_volume(altered).where(F.col("trade_date") == first_day), "trade_date", "stock_symbol", "predicted")
+    altered = days.withColumn(
+        "volume", F.when(F.col("trade_date") >= first_day, F.col("volume") * 0).otherwise(F.col("volume"))
+    )
+    found = rows_of(
+        forecast_volume(altered).where(F.col("trade_date") == first_day), "trade_date", "stock_symbol", "predicted"
+    )
     assert_same_rows(found, [row for row in honest if row[0] == first_day])
 
 
 @pytest.mark.parametrize("days", [3, 22, 30])
 def test_the_volume_forecast_of_a_short_or_constant_history(spark, days):
-    found = rows_of(forecast_volume(bars(spark, *[quote(day=day, volume=0) for day in days_from("2024-01-01", days)])), "predicted")
+    found = rows_of(
+        forecast_volume(bars(spark, *[quote(day=day, volume=0) for day in days_from("2024-01-01", days)])), "predicted"
+    )
     assert found == [(0.0,)] * min(days - 1, 20)
 
 
 def test_the_direction_model_is_about_as_good_as_buy_pressure_or_better(spark, market_dir, warehouse):
-    examples = defined("sentiment_forward_return", market_dir).dropna(subset=["forward_return_pct", "weekly_buy_pressure_pct"])
+    examples = defined("sentiment_forward_return", market_dir).dropna(
+        subset=["forward_return_pct", "weekly_buy_pressure_pct"]
+    )
     test = examples[examples.scraped_date > examples.scraped_date.max() - pd.Timedelta(days=28)]
     found = queries.weekly_direction_model(spark, market_dir, warehouse.root).toPandas().merge(test, how="outer")
     assert len(found) == len(test) and found.up_probability.between(0, 1).all()
@@ -187,7 +194,8 @@ def test_each_of_up_to_four_distinct_stocks_gets_its_own_segment(spark, amounts)
         for number, amount in enumerate(amounts)
         for day in days_from("2024-01-01", 5)
     ]
-    assert {segment for (segment,) in rows_of(segment_stocks(bars(spark, *quotes)), "segment")} == set(range(len(set(amounts))))
+    segments = rows_of(segment_stocks(bars(spark, *quotes)), "segment")
+    assert {segment for (segment,) in segments} == set(range(len(set(amounts))))
 
 
 def test_planted_weeks_are_flagged_and_ordinary_ones_are_not(spark):
@@ -202,7 +210,13 @@ def test_planted_weeks_are_flagged_and_ordinary_ones_are_not(spark):
         for side in ("Buy", "Sell")
     ]
     positions = weekly_positions(net_positions(stage_holdings(feed(spark, "broker_holdings", holdings))))
-    scored = rows_of(score_weeks(weekly_signals(bars(spark, *quotes), positions)), "stock_symbol", "week_start", "is_unusual", "leading_signal")
+    scored = rows_of(
+        score_weeks(weekly_signals(bars(spark, *quotes), positions)),
+        "stock_symbol",
+        "week_start",
+        "is_unusual",
+        "leading_signal",
+    )
     assert len(scored) == 23
     flagged = {week: signal for week, (_, _, is_unusual, signal) in enumerate(scored) if is_unusual}
     assert flagged == {4: "log_volume", 9: "return_pct", 14: "buy_pressure_pct"}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +20,7 @@ from boursekit.quotes.history import most_recent_quotes
 from boursekit.sources.tables import AtomicTable
 from boursekit.streaming.jobs import Follower
 from tests.comparison import rows_of
-from tests.samples import awkward_feeds, bars, company, feed, feed_table, quote, quote_response, response, typed
+from tests.samples import awkward_feeds, bars, company, feed, feed_table, quote, quote_response, response, typed, utc
 
 FEEDS = awkward_feeds(seed=3)
 
@@ -57,10 +60,27 @@ def test_responses_load_exactly_once(follower, deliver, warehouse):
     later = [quote_response(2, quote("A"), quote("B")), response(3, '{"result":')]
     deliver(follower.quote_responses, "quote_payloads", [quote_response(1, quote("A"))], later)
     follower.quote_responses().awaitTermination()
-    assert rows_of(warehouse.read("raw_quotes"), "payload_id", "position", "stock_symbol") == [(1, 1, "A"), (2, 1, "A"), (2, 2, "B")]
+    assert rows_of(warehouse.read("raw_quotes"), "payload_id", "position", "stock_symbol") == [
+        (1, 1, "A"),
+        (2, 1, "A"),
+        (2, 2, "B"),
+    ]
     assert rows_of(warehouse.read("broken_quote_responses"), "payload_id") == [(3,)]
 
 
+def test_a_running_job_picks_up_json_files_however_old_they_are(follower, warehouse):
+    job = replace(follower, interval="100 milliseconds").quote_files()
+    for symbol, fetched in [("A", utc("2024-01-05")), ("B", utc("2001-01-01"))]:
+        draft = Path(follower.landing, "_draft")
+        draft.write_text(json.dumps({"result": {"stocks": [{"stockSymbol": symbol}]}}, indent=1))
+        os.utime(draft, (0, fetched.timestamp()))
+        draft.rename(draft.with_name(f"{symbol}.json"))
+        job.processAllAvailable()
+    job.stop()
+    loaded = rows_of(warehouse.read("raw_quotes"), "stock_symbol", "loaded_at")
+    assert loaded == [("A", utc("2024-01-05")), ("B", utc("2001-01-01"))]
+
+
 def test_latest_quotes(spark, follower, deliver, warehouse):
     deliver(follower.latest_quotes, "raw_quotes", *overlapping_halves("raw_quotes"))
     assert rows_of(warehouse.read("latest_quotes")) == rows_of(most_recent_quotes(typed(spark, *FEEDS["raw_quotes"])))
@@ -74,7 +94,8 @@ def test_market_summary(spark, follower, deliver, warehouse):
 def test_a_trade_date_vanishes_when_a_correction_moves_its_only_snapshot(follower, deliver, warehouse):
     first = [quote("A", trade_date="2024-01-09"), quote("B", "2024-01-04")]
     deliver(follower.market_summary, "raw_quotes", first, [quote("A", trade_date="2024-01-04", loaded="2024-01-08")])
-    assert [(day.day, stocks) for day, stocks in rows_of(warehouse.read("market_summary"), "trade_date", "total_stocks")] == [(4, 2)]
+    summary = rows_of(warehouse.read("market_summary"), "trade_date", "total_stocks")
+    assert [(day.day, stocks) for day, stocks in summary] == [(4, 2)]
 
 
 def test_intraday_bars(spark, follower, deliver, warehouse):
@@ -91,9 +112,18 @@ def test_broker_pressure(spark, follower, deliver, warehouse):
 
 def test_an_alert_is_raised_once_and_never_withdrawn(spark, follower, deliver, warehouse):
     listed = [company(2, "A", sector="Power"), company(1, "A"), company(3, "F", sector="Mutual Fund")]
-    companies = clean_companies(feed(spark, "raw_companies", listed))
-    first = [quote("A", at="13:00:00", percent_change=7), quote("F", percent_change=9), quote("A", percent_change=-4.9999)]
-    late = [quote("A", at=f"{hour}:00:00", percent_change=change) for hour, change in [(13, 0), (12, 5), (11, -5), (14, -6)]]
-    deliver(lambda: follower.price_alerts(companies), "raw_quotes", first, late)
+    warehouse.replace("companies_clean", clean_companies(feed(spark, "raw_companies", listed)))
+    first = [
+        quote("A", at="13:00:00", percent_change=7),
+        quote("F", percent_change=9),
+        quote("A", percent_change=-4.9999),
+    ]
+    late = [
+        quote("A", at=f"{hour}:00:00", percent_change=change) for hour, change in [(13, 0), (12, 5), (11, -5), (14, -6)]
+    ]
+    deliver(follower.price_alerts, "raw_quotes", first, late)
     alerts = rows_of(warehouse.read("price_alerts"), "direction", "first_as_of", "peak_change", "sector_name")
-    assert [(direction, at.hour, *rest) for direction, at, *rest in alerts] == [("down", 11, -6, "Banks"), ("up", 12, 7, "Banks")]
+    assert [(direction, at.hour, *rest) for direction, at, *rest in alerts] == [
+        ("down", 11, -6, "Banks"),
+        ("up", 12, 7, "Banks"),
+    ]

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from boursekit.sources.incremental import append_latest_slice, append_newer, merge_partitions
-from boursekit.sources.tables import AtomicTable, Table
+from boursekit.sources.tables import AtomicTable, PlainTable
 from tests.comparison import rows_of
 
 
@@ -30,7 +30,7 @@ def failing_on(df, value):
     return df.withColumn("value", F.when(F.col("value") == value, F.raise_error("stopped")).otherwise(F.col("value")))
 
 
-@pytest.fixture(params=[Table, AtomicTable])
+@pytest.fixture(params=[PlainTable, AtomicTable])
 def table(request, spark, tmp_path):
     return request.param(spark, str(tmp_path / "a table"), "day")
 
@@ -110,3 +110,18 @@ def test_a_merge_rewrites_only_touched_partitions(spark, atomic):
     assert content(rewritten) == "2b 2c"
     assert content(atomic.read()) == "1a 2b 2c"
     assert atomic.superseded_folders() == [f"{atomic.path}/write=000000001-partitions/day=2024-01-02"]
+
+
+def test_compacting_supersedes_all_earlier_writes(spark, atomic):
+    for _ in range(2):
+        atomic.append(batch(spark, d1="a"))
+    assert atomic.superseded_folders() == []
+    atomic.compact()
+    assert content(atomic.read()) == "1a 1a"
+    assert atomic.superseded_folders() == [f"{atomic.path}/write=00000000{number}-append" for number in (1, 2)]
+
+
+def test_the_latest_partition_is_never_the_null_one(spark, table):
+    rows = batch(spark, d1="a", d10="b", d2="c")
+    table.replace(rows.union(rows.withColumn("day", F.lit(None))))
+    assert content(table.read_latest()) == "10b"
