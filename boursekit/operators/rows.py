@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType, TimestampType
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """`df` with the columns and types of `schema`; those that it lacks are null."""
+    values = {name: F.col(name) for name in df.columns}
+    return df.select([values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema])
 
 
 def keep_computed(df: DataFrame, condition: Column) -> DataFrame:

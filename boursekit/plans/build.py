@@ -21,7 +21,7 @@ from boursekit.brokers.summary import summarize_positions
 from boursekit.companies.cleaning import clean_companies, stage_companies
 from boursekit.companies.storage import backfill_company_history, merge_company_history, next_list_time, store_untraded
 from boursekit.marts import all_time, dimensions, latest
-from boursekit.operators.rows import no_rows
+from boursekit.operators.rows import conform
 from boursekit.quality.assertions import CheckFailed, check_tables, missing_table_columns, reconcile_latest_counts
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, type_quotes
 from boursekit.quotes.history import build_history
@@ -84,13 +84,9 @@ class Build:
 
     def _check_sources(self, raw: Tables) -> Tables:
         """Record the columns that raw tables lack; returns the tables with nulls in their place."""
-        spark = self.warehouse.spark
-        missing = missing_table_columns(spark, {name: df.columns for name, df in raw.items()})
+        missing = missing_table_columns(self.warehouse.spark, {name: df.columns for name, df in raw.items()})
         self._stop_on(self.warehouse.replace("source_schema_check", missing))
-        return {
-            name: df.unionByName(no_rows(spark, FEEDS[name]), allowMissingColumns=True).select(FEEDS[name].names)
-            for name, df in raw.items()
-        }
+        return {name: conform(df, FEEDS[name]) for name, df in raw.items()}
 
     def _current_state(self, raw: Tables) -> Tables:
         replace = self.warehouse.replace

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from boursekit.brokers.pages import holdings_from_pages, parse_pages, rejected_pages
 from boursekit.functions.parsing import parse
-from boursekit.operators.rows import greatest_value, no_rows
+from boursekit.operators.rows import conform, greatest_value
 from boursekit.schemas import DAY, FEEDS, INSTANT, TEXT, WALL_CLOCK, WHOLE, record
 from boursekit.session import cached
 from boursekit.sources.csv_handover import holdings_from_files, read_files
@@ -46,7 +46,7 @@ def import_feed(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Start the raw table `name` with `rows` that were loaded elsewhere, unless it exists."""
     table = warehouse.table(name)
     if not table.exists():
-        table.replace(rows.unionByName(no_rows(warehouse.spark, _raw_schema(name)), allowMissingColumns=True))
+        table.replace(conform(rows, _raw_schema(name)))
 
 
 def load_company_responses(warehouse: Warehouse, responses: DataFrame) -> None:

@@ -51,7 +51,7 @@ def forecast_direction(signals: DataFrame, test_days: int = 28, horizon_days: in
     `signals` are rows of `brokers.flows.forward_returns`. Training stops `horizon_days` short
     of the test period, so that every outcome it learns from was known by then.
     """
-    examples = materialize(_direction_features(signals), "direction-examples")
+    examples = _direction_examples(signals)
     latest = greatest_value(examples, F.col("scraped_date"))
     age = F.datediff(F.lit(None).cast(DAY) if latest is None else latest, "scraped_date")
     training, test = examples.where(age >= test_days + horizon_days), examples.where(age < test_days)
@@ -92,17 +92,28 @@ def _volume_features(bars: DataFrame) -> DataFrame:
     return logs.select("stock_symbol", "trade_date", "actual", baseline.alias("baseline"), features.alias("features"))
 
 
-def _direction_features(signals: DataFrame) -> DataFrame:
-    """Buying pressure now and in the four weeks before, and the price against its mean over those weeks."""
+def _direction_examples(signals: DataFrame) -> DataFrame:
+    """The signals whose outcome is known, with features from that day and the four weeks before.
+
+    They are the buying pressure now and on average, and the price's trend less the market's.
+    Left in, the market's trend would pass for thousands of examples when it is one a week.
+    """
     month_before = Window.partitionBy("symbol").orderBy(F.unix_date("scraped_date")).rangeBetween(-28, -1)
     pressure = F.col("weekly_buy_pressure_pct").cast("double") - 50
     log_price = F.log("base_close")
-
-    def mean_before(value: Column) -> Column:
-        return F.avg(value).over(month_before)
-
-    # tanh keeps a split or a bad price from dominating the fit.
-    trend = F.tanh(10 * (log_price - mean_before(log_price)))
-    features = F.array(pressure, F.zeroifnull(mean_before(pressure)), F.zeroifnull(trend))
-    rows = signals.withColumn("features", features).dropna(subset=["forward_return_pct", "weekly_buy_pressure_pct"])
-    return rows.select(*SUMMARY_KEY, (F.col("forward_return_pct") > 0).alias("went_up"), "features")
+    measured = signals.withColumns(
+        {
+            "usual_pressure": F.zeroifnull(F.avg(pressure).over(month_before)),
+            # tanh keeps a split or a bad price from dominating the fit.
+            "trend": F.tanh(10 * (log_price - F.avg(log_price).over(month_before))),
+        }
+    )
+    measured = materialize(measured, "direction-signals")
+    market = measured.groupBy("scraped_date").agg(F.avg("trend").alias("market_trend"))
+
+    known = measured.dropna(subset=["forward_return_pct", "weekly_buy_pressure_pct"])
+    features = F.array(pressure, "usual_pressure", F.zeroifnull(F.col("trend") - F.col("market_trend")))
+    # The market has one row per scrape date.
+    return known.join(F.broadcast(market), "scraped_date").select(
+        *SUMMARY_KEY, (F.col("forward_return_pct") > 0).alias("went_up"), features.alias("features")
+    )
