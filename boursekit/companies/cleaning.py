@@ -46,7 +46,7 @@ def clean_companies(staged: DataFrame, run_time: datetime | None = None) -> Data
     `company_id` is assigned afresh on every run, so never join on it across runs.
     """
     now = instant(run_time)
-    return number_rows(ordinary_companies(staged), "source_company_id", "company_id").select(
+    return number_rows(ordinary_companies(staged), ascending("source_company_id"), "company_id").select(
         *IDENTITY_COLUMNS,
         now.alias("valid_from"),
         F.lit(None).cast(WALL_CLOCK).alias("valid_to"),

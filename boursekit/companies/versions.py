@@ -65,14 +65,14 @@ def merge_list(versions: DataFrame, companies: DataFrame, run_time: datetime) ->
 
     listed = entries.select("stock_symbol", "is_unique", F.struct(*TRACKED).alias("listed"))
     ends = F.col("listed").isNull() | (F.col("is_unique") & (F.col("listed") != F.struct(*TRACKED)))
-    reviewed = current.join(listed, "stock_symbol", "left").withColumn("valid_to", F.when(ends, now))
+    updated = current.join(listed, "stock_symbol", "left").withColumn("valid_to", F.when(ends, now))
 
     held = current.select("stock_symbol", F.struct(*TRACKED).alias("held"))
     begins = F.col("is_unique") & ~F.struct(*TRACKED).eqNullSafe(F.col("held"))
     opened = _as_versions(entries.join(held, "stock_symbol", "left").where(begins), now, F.lit(None).cast(INSTANT))
 
     closed = versions.where(F.col("valid_to").isNotNull())
-    return closed.unionByName(reviewed.select(versions.columns)).unionByName(opened)
+    return closed.unionByName(updated.select(versions.columns)).unionByName(opened)
 
 
 def change_events(versions: DataFrame) -> DataFrame:

@@ -39,35 +39,48 @@ def market_totals(history: DataFrame) -> DataFrame:
     )
 
 
-def highest_turnover(history: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` companies with the greatest total turnover. A null counts as 0, also in the mean."""
-    amount = F.zeroifnull("amount")
-    totals = history.groupBy(*COMPANY).agg(
+def company_figures(history: DataFrame) -> DataFrame:
+    """One row per company with all that the turnover, volume and mover rankings need, from one pass.
+
+    The means of turnover and volume count a null as 0. `avg_known_volume` and the two
+    mean changes skip nulls.
+    """
+    amount, volume, change = F.zeroifnull("amount"), F.zeroifnull("volume"), F.col("percent_change")
+    return history.groupBy(*COMPANY).agg(
         _trading_days(),
         money_total("amount").alias("total_amount"),
         exact_mean(amount, 2).alias("avg_amount"),
         F.max(amount).alias("max_amount"),
-    )
-    return top_companies(totals, F.col("total_amount"), k)
-
-
-def highest_volume(history: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` companies with the greatest total volume. A null counts as 0, also in the mean."""
-    volume = F.zeroifnull("volume")
-    totals = history.groupBy(*COMPANY).agg(
-        _trading_days(),
         total("volume").alias("total_volume"),
         exact_mean(volume.cast(WHOLE_DECIMAL), 2).alias("avg_volume"),
         F.max(volume).alias("max_volume"),
+        exact_mean(F.col("volume").cast(WHOLE_DECIMAL), 2).alias("avg_known_volume"),
+        exact_mean(change, 6).alias("avg_percent_change"),
+        exact_mean(F.col("difference_rs"), 6).alias("change_rs"),
+        F.count_if(change > 0).alias("gain_days"),
+        F.count_if(change < 0).alias("loss_days"),
     )
-    return top_companies(totals, F.col("total_volume"), k)
+
+
+def most_traded(figures: DataFrame, measure: str, k: int = 10) -> DataFrame:
+    """Of the `company_figures`, the `k` with the greatest total `measure`, which is `amount` or `volume`."""
+    shown = figures.select(*COMPANY, "no_of_day", f"total_{measure}", f"avg_{measure}", f"max_{measure}")
+    return top_companies(shown, F.col(f"total_{measure}"), k)
+
+
+def best_and_worst(figures: DataFrame, k: int = 100) -> DataFrame:
+    """Of the `company_figures`, the `k` best and the `k` worst by mean return."""
+    returns = ["no_of_day", "avg_percent_change", "gain_days", "loss_days", "change_rs"]
+    shown = figures.select(*COMPANY, *returns, F.col("avg_known_volume").alias("avg_volume"))
+    return both_ends(shown, "avg_percent_change", ascending(*COMPANY), k, MOVER_SIDES)
 
 
 def highest_volatility(history: DataFrame, k: int = 10, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
     """The `k` companies whose returns vary most, annualised over `periods`; one day is too few."""
     change = F.col("percent_change")
     deviation = F.stddev_samp(change)
-    spreads = history.where(change.isNotNull()).groupBy(*COMPANY).agg(
+    returns = history.where(change.isNotNull())
+    spreads = returns.groupBy(*COMPANY).agg(
         F.count_distinct("trade_date").alias("total_trading_days"),
         F.round(deviation, 6).alias("daily_volatility_sd"),
         F.round(deviation * math.sqrt(periods), 6).alias("annualized_volatility_sd"),
@@ -77,20 +90,6 @@ def highest_volatility(history: DataFrame, k: int = 10, periods: int = TRADING_D
     return top_companies(spreads.where(F.col("total_trading_days") > 1), F.col("annualized_volatility_sd"), k)
 
 
-def best_and_worst(history: DataFrame, k: int = 100) -> DataFrame:
-    """The `k` best and `k` worst companies by mean return. These means skip nulls."""
-    change = F.col("percent_change")
-    means = history.groupBy(*COMPANY).agg(
-        _trading_days(),
-        exact_mean(change, 6).alias("avg_percent_change"),
-        F.count_if(change > 0).alias("gain_days"),
-        F.count_if(change < 0).alias("loss_days"),
-        exact_mean(F.col("difference_rs"), 6).alias("change_rs"),
-        exact_mean(F.col("volume").cast(WHOLE_DECIMAL), 2).alias("avg_volume"),
-    )
-    return both_ends(means, "avg_percent_change", ascending(*COMPANY), k, MOVER_SIDES)
-
-
 def top_companies(figures: DataFrame, measure: Column, k: int) -> DataFrame:
     """The `k` companies with the greatest `measure`, nulls last; ties go by symbol and name."""
     return top_k(figures, [measure.desc_nulls_last(), *ascending(*COMPANY)], k)

@@ -76,7 +76,8 @@ def widest_mean_ranges(bars: DataFrame, k: int = 10) -> DataFrame:
     """The `k` companies with the widest mean daily range, relative to the prior close."""
     true_range = F.col("max_price") - F.col("min_price")
     volatility = percent_of(true_range, F.col("previous_closing"))
-    ranges = bars.where(true_range.isNotNull()).groupBy(*COMPANY).agg(
+    ranged = bars.where(true_range.isNotNull())
+    ranges = ranged.groupBy(*COMPANY).agg(
         F.count("*").alias("no_of_day"),
         F.avg(true_range.cast("double")).alias("avg_true_range"),
         F.avg(volatility).alias("avg_volatility_pct"),

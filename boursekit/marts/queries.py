@@ -49,13 +49,13 @@ def history_market_summary(spark: SparkSession, data_dir: str, root: str | None
 
 def history_top_turnover(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten stocks with the highest total turnover over the whole history."""
-    ranking = all_time.highest_turnover(read_history(spark, data_dir))
+    ranking = all_time.most_traded(all_time.company_figures(read_history(spark, data_dir)), "amount")
     return Warehouse.open(spark, root).replace("history_top_turnover", ranking)
 
 
 def history_top_volume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten stocks with the highest total traded volume over the whole history."""
-    ranking = all_time.highest_volume(read_history(spark, data_dir))
+    ranking = all_time.most_traded(all_time.company_figures(read_history(spark, data_dir)), "volume")
     return Warehouse.open(spark, root).replace("history_top_volume", ranking)
 
 
@@ -67,7 +67,7 @@ def history_top_volatility(spark: SparkSession, data_dir: str, root: str | None
 
 def history_top_movers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The hundred best and hundred worst stocks by mean daily return over the whole history."""
-    ranking = all_time.best_and_worst(read_history(spark, data_dir))
+    ranking = all_time.best_and_worst(all_time.company_figures(read_history(spark, data_dir)))
     return Warehouse.open(spark, root).replace("history_top_movers", ranking)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boursekit.operators.rows import join_null_safe
+from boursekit.session import materialize
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -64,20 +65,16 @@ def both_ends(
     return ranked.select(*df.columns, "rank", "side")
 
 
-def number_rows(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add `name`, counting from 1 without gaps by the unique numeric `key`, null last.
+def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add `name`, counting from 1 without gaps in `order`, which must have no ties.
 
-    Quantiles cut the keys into one range per core. Each range is numbered on its own
-    and shifted by the size of the ranges before it. Cuts and sizes enter the plan as
-    literals, so a retried task gives the same numbers.
+    A parallel sort cuts the rows into consecutive ranges. Each range is numbered on its
+    own and shifted by the size of the ranges before it. The ranges are stored in between,
+    because sorting again would cut them differently.
     """
-    ranges = max(2, df.sparkSession.sparkContext.defaultParallelism)
-    fractions = [step / ranges for step in range(1, ranges)]
-    cuts = sorted(set(df.agg(F.percentile_approx(key, fractions, 10 * ranges)).first()[0] or [0]))
-    cuts_below = F.size(F.filter(F.lit(cuts), lambda cut: F.col(key).isNull() | (cut < F.col(key))))
-    ranged = df.withColumn("_range", cuts_below)
-
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(*ascending(key)))
-    return ranged.withColumn(name, F.get(F.lit(offsets), F.col("_range")).cast("bigint") + position).drop("_range")
+    # An increasing id holds the partition in its upper bits and the row's place in it in the lower 33.
+    place = F.monotonically_increasing_id() % 2**33
+    ranges = materialize(df.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: place}), "ranges")
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
+    return ranges.withColumn(name, F.get(F.lit(starts), F.col("_range")) + F.col(name)).drop("_range")

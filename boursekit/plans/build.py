@@ -1,12 +1,13 @@
 """Building the warehouse from the raw layer, in three waves.
 
 The current state comes first, then the histories, then the marts. Tables of one wave are
-written concurrently and read only stored tables. Checks run between the waves; their
-results are always stored, and in a strict run a failure stops the waves that follow.
+written concurrently, each from the stored tables of the waves before. Checks run between
+the waves; their results are always stored, and in a strict run a failure stops the rest.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -27,145 +28,152 @@ from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, type_qu
 from boursekit.quotes.history import build_history
 from boursekit.quotes.storage import append_quote_history, store_staged_quotes
 from boursekit.schemas import FEEDS
-from boursekit.session import run_together
-from boursekit.sources.warehouse import LAYER_OF, Warehouse
+from boursekit.session import materialize, run_together
+from boursekit.sources.warehouse import BUILT_LAYERS, Warehouse
 
-Tables = dict[str, DataFrame]
+log = logging.getLogger(__name__)
+
+RawTables = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
 class Build:
-    """One run over a `warehouse`. Both methods take the three raw tables by name and return all built ones."""
+    """One run over a `warehouse`, at `run_time`. If it is `strict`, a failed check raises `CheckFailed`."""
 
     warehouse: Warehouse
     run_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     strict: bool = False
 
-    def from_scratch(self, raw: Tables, company_lists: DataFrame) -> Tables:
+    def from_scratch(self, raw: RawTables, company_lists: DataFrame) -> None:
         """Build every table, deriving the three histories from all raw rows and the archived lists."""
+        warehouse = self.warehouse
         raw = self._check_sources(raw)
-        tables = self._current_state(raw)
+        self._build_current_state(raw)
 
-        def company_history() -> DataFrame:
-            backfill_company_history(self.warehouse, company_lists)
-            return merge_company_history(self.warehouse, tables["companies_clean"], next_list_time(company_lists))
+        def company_history() -> None:
+            backfill_company_history(warehouse, company_lists)
+            merge_company_history(warehouse, warehouse.read("companies_clean"), next_list_time(company_lists))
 
-        histories = run_together(
-            self.warehouse.spark,
-            lambda: self.warehouse.replace("quote_history_backfill", build_history(type_quotes(raw["raw_quotes"]))),
+        history, *_ = run_together(
+            warehouse.spark,
+            lambda: warehouse.replace("quote_history_backfill", build_history(type_quotes(raw["raw_quotes"]))),
+            lambda: backfill_broker_history(warehouse, warehouse.read("broker_staged"), self.run_time),
             company_history,
-            lambda: backfill_broker_history(self.warehouse, tables["broker_staged"], self.run_time),
-            lambda: self._broker_summary(tables),
+            self.summarize_brokers,
         )
-        return self._marts(tables, *histories)
+        self._check_history(history)
+        self._build_marts(history)
 
-    def incrementally(self, raw: Tables) -> Tables:
+    def incrementally(self, raw: RawTables) -> None:
         """Rebuild the current state and the marts, and advance the three histories by one run."""
-        tables = self._current_state(self._check_sources(raw))
+        warehouse = self.warehouse
+        self._build_current_state(self._check_sources(raw))
+        history, *_ = run_together(
+            warehouse.spark,
+            lambda: append_quote_history(warehouse, warehouse.read("live_quotes")),
+            lambda: append_broker_history(warehouse, self.summarize_brokers(), self.run_time),
+            lambda: merge_company_history(warehouse, warehouse.read("companies_clean"), self.run_time),
+        )
+        self._check_history(history)
+        self._build_marts(history)
 
-        def broker_history() -> tuple[DataFrame, DataFrame]:
-            summary = self._broker_summary(tables)
-            return append_broker_history(self.warehouse, summary, self.run_time), summary
+    def derive_positions(self) -> DataFrame:
+        """Replace the positions with those of the latest date in broker staging."""
+        scrape = self.warehouse.table("broker_staged").read_latest()
+        return self.warehouse.replace("broker_net_positions", net_positions(scrape))
 
-        quotes, versions, (brokers, summary) = run_together(
-            self.warehouse.spark,
-            lambda: append_quote_history(self.warehouse, tables["live_quotes"]),
-            lambda: merge_company_history(self.warehouse, tables["companies_clean"], self.run_time),
-            broker_history,
-        )
-        return self._marts(tables, quotes, versions, brokers, summary)
+    def summarize_brokers(self) -> DataFrame:
+        """Replace the broker summary with that of the stored positions."""
+        positions = self.warehouse.read("broker_net_positions")
+        return self.warehouse.replace("broker_weekly_summary", summarize_positions(positions))
 
     def check(self, tables: Mapping[str, DataFrame]) -> None:
-        """Run and store the assertions on the named `tables`."""
-        results = check_tables(tables)
-        table = self.warehouse.table("warehouse_checks")
-        table.replace_partitions(results)
-        self._stop_on(table.read(results.schema).where(F.col("table_name").isin(*tables) & ~F.col("passed")))
+        """Run the assertions on the named `tables`, and store the results in place of their earlier ones."""
+        results = self.warehouse.table("warehouse_checks")
+        results.replace_partitions(check_tables(tables))
+        self._report(results.read_partitions(tables).where(~F.col("passed")))
 
-    def _check_sources(self, raw: Tables) -> Tables:
+    def _check_sources(self, raw: RawTables) -> RawTables:
         """Record the columns that raw tables lack; returns the tables with nulls in their place."""
         missing = missing_table_columns(self.warehouse.spark, {name: df.columns for name, df in raw.items()})
-        self._stop_on(self.warehouse.replace("source_schema_check", missing))
+        self._report(self.warehouse.replace("source_schema_check", missing))
         return {name: conform(df, FEEDS[name]) for name, df in raw.items()}
 
-    def _current_state(self, raw: Tables) -> Tables:
-        replace = self.warehouse.replace
-
-        def companies() -> Tables:
-            staged = replace("companies_staged", stage_companies(raw["raw_companies"]))
-            clean = replace("companies_clean", clean_companies(staged, self.run_time))
-            return {"companies_staged": staged, "companies_clean": clean}
-
-        def quotes() -> Tables:
-            staged = store_staged_quotes(self.warehouse, raw["raw_quotes"])
-            live = replace("live_quotes", newest_snapshot(staged, self.run_time))
-            return {"quotes_staged": self.warehouse.table("quotes_staged").read(staged.schema), "live_quotes": live}
-
-        def brokers() -> Tables:
-            staged = store_staged_holdings(self.warehouse, raw["broker_holdings"])
-            scrape = self.warehouse.table("broker_staged").read_latest()
-            positions = replace("broker_net_positions", net_positions(scrape))
-            return {"broker_staged": staged, "broker_net_positions": positions}
-
-        quarantine = partial(replace, "malformed_quotes", malformed_quotes(raw["raw_quotes"]))
-        *built, _ = run_together(self.warehouse.spark, companies, quotes, brokers, quarantine)
-        tables = {name: df for part in built for name, df in part.items()}
-        self.check({name: tables[name] for name in ("companies_clean", "live_quotes", "broker_net_positions")})
-        return tables
-
-    def _broker_summary(self, tables: Tables) -> DataFrame:
-        return self.warehouse.replace("broker_weekly_summary", summarize_positions(tables["broker_net_positions"]))
-
-    def _marts(
-        self, tables: Tables, history: DataFrame, versions: DataFrame, brokers: DataFrame, summary: DataFrame
-    ) -> Tables:
-        spark, replace, live = self.warehouse.spark, self.warehouse.replace, tables["live_quotes"]
+    def _check_history(self, history: DataFrame) -> None:
+        mismatch = reconcile_latest_counts(self.warehouse.read("live_quotes"), history)
         run_together(
-            spark,
+            self.warehouse.spark,
             lambda: self.check({"quote_history_backfill": history}),
-            lambda: self._stop_on(replace("history_count_check", reconcile_latest_counts(live, history))),
+            lambda: self._report(self.warehouse.replace("history_count_check", mismatch)),
         )
-        marts = {
-            "dim_company": dimensions.company_names(versions),
-            "dim_date": dimensions.calendar(spark),
-            "dim_market": dimensions.market_sessions(live),
-            "dim_price_band": dimensions.price_bands(spark),
-            "daily_market_summary": latest.market_summary(live),
-            "top_turnover": latest.most_traded(live, "amount"),
-            "top_volume": latest.most_traded(live, "volume"),
-            "top_intraday_volatility": latest.widest_ranges(live),
-            "top_movers": latest.movers(live),
-            "history_market_summary": all_time.market_totals(history),
-            "history_top_turnover": all_time.highest_turnover(history),
-            "history_top_volume": all_time.highest_volume(history),
-            "history_top_volatility": all_time.highest_volatility(history),
-            "history_top_movers": all_time.best_and_worst(history),
-        }
-        (untraded, untraded_short), *stored = run_together(
-            spark,
-            partial(store_untraded, self.warehouse, tables["companies_clean"], live),
-            *[partial(replace, name, mart) for name, mart in marts.items()],
-        )
-        return {
-            **tables,
-            "quote_history_backfill": history,
-            "company_snapshot_merge": versions,
-            "broker_summary_backfill": brokers,
-            "broker_weekly_summary": summary,
-            "untraded_companies": untraded,
-            "untraded_short": untraded_short,
-            **dict(zip(marts, stored)),
-        }
-
-    def _stop_on(self, failures: DataFrame) -> None:
-        if self.strict and (failed := failures.collect()):
-            raise CheckFailed(f"failed checks: {[row.asDict() for row in failed]}")
-
-
-def row_counts(tables: Tables) -> DataFrame:
-    """The `layer`, `table_name` and `row_count` of each table."""
+
+    def _report(self, failures: DataFrame) -> None:
+        """Log or raise the `failures`, of which there is at most one per assertion."""
+        failed = [row.asDict() for row in failures.collect()]
+        if failed and self.strict:
+            raise CheckFailed(f"failed checks: {failed}")
+        for failure in failed:
+            log.warning("failed check: %s", failure)
+
+    def _build_current_state(self, raw: RawTables) -> None:
+        warehouse = self.warehouse
+
+        def companies() -> None:
+            staged = warehouse.replace("companies_staged", stage_companies(raw["raw_companies"]))
+            warehouse.replace("companies_clean", clean_companies(staged, self.run_time))
+
+        def quotes() -> None:
+            staged = store_staged_quotes(warehouse, raw["raw_quotes"])
+            warehouse.replace("live_quotes", newest_snapshot(staged, self.run_time))
+
+        def rejected_quotes() -> None:
+            warehouse.replace("malformed_quotes", malformed_quotes(raw["raw_quotes"]))
+
+        def brokers() -> None:
+            store_staged_holdings(warehouse, raw["broker_holdings"])
+            self.derive_positions()
+
+        run_together(warehouse.spark, companies, quotes, rejected_quotes, brokers)
+        self.check({name: warehouse.read(name) for name in ("companies_clean", "live_quotes", "broker_net_positions")})
+
+    def _build_marts(self, history: DataFrame) -> None:
+        warehouse, live = self.warehouse, self.warehouse.read("live_quotes")
+
+        def company_rankings() -> None:
+            figures = materialize(all_time.company_figures(history), "company-figures")
+            self._replace_together(
+                history_top_turnover=all_time.most_traded(figures, "amount"),
+                history_top_volume=all_time.most_traded(figures, "volume"),
+                history_top_movers=all_time.best_and_worst(figures),
+            )
+
+        def other_marts() -> None:
+            self._replace_together(
+                history_market_summary=all_time.market_totals(history),
+                history_top_volatility=all_time.highest_volatility(history),
+                daily_market_summary=latest.market_summary(live),
+                top_turnover=latest.most_traded(live, "amount"),
+                top_volume=latest.most_traded(live, "volume"),
+                top_intraday_volatility=latest.widest_ranges(live),
+                top_movers=latest.movers(live),
+                dim_company=dimensions.company_names(warehouse.read("company_snapshot_merge")),
+                dim_date=dimensions.calendar(warehouse.spark),
+                dim_market=dimensions.market_sessions(live),
+                dim_price_band=dimensions.price_bands(warehouse.spark),
+            )
+
+        untraded = partial(store_untraded, warehouse, warehouse.read("companies_clean"), live)
+        run_together(warehouse.spark, company_rankings, other_marts, untraded)
+
+    def _replace_together(self, **tables: DataFrame) -> None:
+        run_together(self.warehouse.spark, *[partial(self.warehouse.replace, *table) for table in tables.items()])
+
+
+def row_counts(warehouse: Warehouse) -> DataFrame:
+    """The `layer`, `table_name` and stored `row_count` of each table that a build writes."""
     counts = [
-        df.agg(F.lit(LAYER_OF[name]).alias("layer"), F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, df in tables.items()
+        warehouse.read(name).agg(F.lit(layer), F.lit(name), F.count("*"))
+        for layer, names in BUILT_LAYERS.items()
+        for name in names
     ]
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, counts).toDF("layer", "table_name", "row_count")

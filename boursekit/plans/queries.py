@@ -61,8 +61,9 @@ def broker_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
 def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
     """Build and check all warehouse tables, histories included; returns their row counts."""
     raw = {name: read_feed_as_stored(spark, data_dir, name) for name in LAYERS["raw"]}
-    build = Build(Warehouse.open(spark, root), strict=strict)
-    return row_counts(build.from_scratch(raw, read_feed(spark, data_dir, "company_lists")))
+    warehouse = Warehouse.open(spark, root)
+    Build(warehouse, strict=strict).from_scratch(raw, read_feed(spark, data_dir, "company_lists"))
+    return row_counts(warehouse)
 
 
 def daily_market_run(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:

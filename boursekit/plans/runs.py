@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from boursekit.brokers.positions import net_positions, stage_latest_holdings
+from boursekit.brokers.positions import stage_latest_holdings
 from boursekit.brokers.storage import append_broker_history
-from boursekit.brokers.summary import summarize_positions
 from boursekit.plans.build import Build
 from boursekit.plans.ingest import load_broker_pages, load_company_responses, load_quote_responses, read_raw
 from boursekit.plans.publish import publish_live, publish_summary
 from boursekit.session import run_together
 from boursekit.sources.warehouse import LAYERS
 
+log = logging.getLogger(__name__)
+
 
 def run_nightly(build: Build, company_responses: DataFrame, quote_responses: DataFrame) -> DataFrame:
     """Load the landed responses, refresh and check the warehouse, and publish both lake tables.
@@ -20,16 +23,21 @@ def run_nightly(build: Build, company_responses: DataFrame, quote_responses: Dat
     Each stage starts once the one before has succeeded. Returns the published quote table.
     """
     warehouse = build.warehouse
+    log.info("loading landed responses into %s", warehouse.root)
     run_together(
         warehouse.spark,
         lambda: load_company_responses(warehouse, company_responses),
         lambda: load_quote_responses(warehouse, quote_responses),
     )
-    tables = build.incrementally({name: read_raw(warehouse, name) for name in LAYERS["raw"]})
+
+    log.info("refreshing the warehouse")
+    build.incrementally({name: read_raw(warehouse, name) for name in LAYERS["raw"]})
+
+    log.info("publishing")
     quotes, _ = run_together(
         warehouse.spark,
-        lambda: publish_live(warehouse, tables["live_quotes"]),
-        lambda: publish_summary(warehouse, tables["broker_weekly_summary"]),
+        lambda: publish_live(warehouse, warehouse.read("live_quotes")),
+        lambda: publish_summary(warehouse, warehouse.read("broker_weekly_summary")),
     )
     return quotes
 
@@ -40,12 +48,14 @@ def run_weekly(build: Build, pages: DataFrame) -> DataFrame:
     Only that one date is staged and published. Returns the whole published broker table.
     """
     warehouse = build.warehouse
+    log.info("loading scraped pages into %s", warehouse.root)
     load_broker_pages(warehouse, pages)
 
-    staging = warehouse.table("broker_staged")
-    staging.replace_partitions(stage_latest_holdings(read_raw(warehouse, "broker_holdings")))
-    positions = warehouse.replace("broker_net_positions", net_positions(staging.read_latest()))
-    build.check({"broker_net_positions": positions})
-    summary = warehouse.replace("broker_weekly_summary", summarize_positions(positions))
+    log.info("summarising the latest scrape")
+    warehouse.table("broker_staged").replace_partitions(stage_latest_holdings(read_raw(warehouse, "broker_holdings")))
+    build.check({"broker_net_positions": build.derive_positions()})
+    summary = build.summarize_brokers()
     append_broker_history(warehouse, summary, build.run_time)
+
+    log.info("publishing")
     return publish_summary(warehouse, summary)

@@ -23,6 +23,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has min/max statistics to skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job runs hundreds of small plans, and a stream the same ones over and over. These two
+    # let them reuse compiled code, which each isolated session would otherwise compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -10,8 +10,8 @@ from boursekit.session import shared_folder
 from boursekit.sources.csv_backup import CsvBackup
 from boursekit.sources.tables import AtomicTable, PlainTable, Table
 
-LAYERS = {
-    "raw": ["raw_companies", "raw_quotes", "broker_holdings"],
+# What a build derives from the raw layer.
+BUILT_LAYERS = {
     "staging": ["companies_staged", "quotes_staged", "broker_staged"],
     "intermediate": [
         "companies_clean",
@@ -38,6 +38,10 @@ LAYERS = {
         "history_top_movers",
     ],
     "broker_holding_fct": ["broker_weekly_summary", "broker_summary_backfill"],
+}
+LAYERS = {
+    "raw": ["raw_companies", "raw_quotes", "broker_holdings"],
+    **BUILT_LAYERS,
     "lake": ["live_share", "weekly_broker_summary", "quote_history", "daily_bars"],
     "current": [
         "merged_quote_history",

@@ -11,7 +11,7 @@ from boursekit.brokers.queries import broker_weekly_summary
 from boursekit.catalog import QUERIES
 from boursekit.definitions import statement
 from boursekit.plans import runs
-from boursekit.plans.build import Build
+from boursekit.plans.build import Build, row_counts
 from boursekit.plans.publish import export_from_database, publish_clean_dates, publish_live
 from boursekit.plans.queries import daily_market_run, warehouse_build, weekly_broker_run
 from boursekit.quality.assertions import CheckFailed
@@ -85,17 +85,19 @@ def test_a_strict_build_stops_before_the_tables_that_depend_on_a_failure(spark,
     assert warehouse.read("warehouse_checks").where("NOT passed").count() == 1
     assert not warehouse.table("quote_history_backfill").exists()
 
-    tables = Build(warehouse, utc("2024-01-06"), strict=True).incrementally(raw_layer(spark, quote()))
-    assert len(tables) == 26
-    assert rows_of(tables["quote_history_backfill"], "loaded_at") == [(utc("2024-01-06"),)]
+    Build(warehouse, utc("2024-01-06"), strict=True).incrementally(raw_layer(spark, quote()))
+    assert row_counts(warehouse).count() == 26
+    assert rows_of(warehouse.read("quote_history_backfill"), "loaded_at") == [(utc("2024-01-06"),)]
 
 
-def test_a_missing_raw_column_is_recorded_and_stops_only_a_strict_build(spark, warehouse):
+def test_a_missing_raw_column_is_recorded_and_stops_only_a_strict_build(spark, warehouse, caplog):
     raw = raw_layer(spark, quote())
     raw["raw_quotes"] = raw["raw_quotes"].drop("ltv")
     with pytest.raises(CheckFailed, match="ltv"):
         Build(warehouse, strict=True).incrementally(raw)
-    assert rows_of(Build(warehouse).incrementally(raw)["live_quotes"], "ltv") == [(None,)]
+    Build(warehouse).incrementally(raw)
+    assert "ltv" in caplog.text
+    assert rows_of(warehouse.read("live_quotes"), "ltv") == [(None,)]
     assert rows_of(warehouse.read("source_schema_check")) == [("raw_quotes", None, "ltv")]
 
 

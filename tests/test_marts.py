@@ -32,9 +32,9 @@ def test_on_a_falling_day_the_gainers_have_fallen(spark):
 
 
 def test_a_null_volume_lowers_one_mean_and_not_the_other(spark):
-    history = typed(spark, quote(volume=100), quote(day="2024-01-06"))
-    assert rows_of(all_time.highest_volume(history), "avg_volume") == [(50,)]
-    assert rows_of(all_time.best_and_worst(history), "avg_volume") == [(100,), (100,)]
+    figures = all_time.company_figures(typed(spark, quote(volume=100), quote(day="2024-01-06")))
+    assert rows_of(all_time.most_traded(figures, "volume"), "avg_volume") == [(50,)]
+    assert rows_of(all_time.best_and_worst(figures), "avg_volume") == [(100,), (100,)]
 
 
 def test_volatility_needs_two_dates(spark):

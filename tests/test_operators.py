@@ -50,10 +50,12 @@ def test_both_ends_put_nulls_last_and_may_overlap(spark):
     assert rows_of(ranked, "side", "rank", "name") == [(s, n + 1, "abc"[n]) for s in ("high", "low") for n in range(3)]
 
 
-def test_numbering_has_no_gaps_across_ranges(spark):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_numbering_has_no_gaps_across_ranges(spark, configure, coalesce):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     keys = [-(2**63), *range(-50, 3000, 7), 2**62, 2**62 + 1, 2**63 - 1, None]
     shuffled = frame(spark, key=random.Random(0).sample(keys, len(keys))).repartition(5)
-    assert rows_of(number_rows(shuffled, "key", "number")) == list(zip(keys, itertools.count(1)))
+    assert rows_of(number_rows(shuffled, ascending("key"), "number")) == list(zip(keys, itertools.count(1)))
 
 
 def test_asof_join_takes_the_latest_row_at_or_before(spark):
