@@ -43,8 +43,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(_is_ragged(F.col("buy")), "ragged buyer table")
         .when(_is_ragged(F.col("sell")), "ragged seller table")
     )
-    judged = parts.drop("options").withColumn("problem", problem)
-    return judged.withColumn("html", F.when(F.col("problem").isNotNull(), F.col("html")))
+    examined = parts.drop("options").withColumn("problem", problem)
+    return examined.withColumn("html", F.when(F.col("problem").isNotNull(), F.col("html")))
 
 
 def rejected_pages(parsed: DataFrame) -> DataFrame:

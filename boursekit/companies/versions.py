@@ -95,17 +95,12 @@ def change_events(versions: DataFrame) -> DataFrame:
         fields = zip([F.col(at), F.lit(name), *values], ["changed_at", "event", "old_value", "new_value"])
         return F.when(happened, F.struct(*[value.alias(field) for value, field in fields]))
 
+    sector_changed = changed("sector_id") | changed("sector_name")
     events = F.array(
         event("listed", F.col("old").isNull(), "valid_from", None, "company_name"),
         event("relisted", ~continues, "valid_from", "old.company_name", "company_name"),
         event("renamed", changed("company_name"), "valid_from", "old.company_name", "company_name"),
-        event(
-            "reclassified",
-            changed("sector_id") | changed("sector_name"),
-            "valid_from",
-            "old.sector_name",
-            "sector_name",
-        ),
+        event("reclassified", sector_changed, "valid_from", "old.sector_name", "sector_name"),
         event("delisted", ~F.col("valid_to").eqNullSafe(F.col("next_from")), "valid_to", "company_name", None),
     )
     return linked.select("stock_symbol", F.inline(F.array_compact(events)))

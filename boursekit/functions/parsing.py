@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 
 from boursekit.schemas import DAY, MONEY, WALL_CLOCK, WHOLE
 
-ISO_DATE = r"\d{4}-\d\d-\d\d"
+ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 PATTERNS: dict[DataType, str] = {
     WHOLE: r"\A[-+0-9 ]*+\z",

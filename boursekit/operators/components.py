@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent")
     )
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract, links.schema), "components")
+        links = materialize(links.distinct().mapInArrow(_merge_locally, links.schema), "components")
         if _is_star_forest(links):
             return links.distinct().withColumnRenamed("parent", "component")
         links = _small_star(materialize(_large_star(links), "components"))
@@ -54,7 +54,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return roles.agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each batch of edges into stars by union-find, which saves passes over the cluster."""
     for batch in batches:
         parents: dict = {}

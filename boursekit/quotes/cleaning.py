@@ -48,7 +48,10 @@ def convert_numbers(raw: DataFrame) -> DataFrame:
 
 
 def stage_quotes(raw: DataFrame) -> DataFrame:
-    """The well-formed rows of the latest trade date, from each symbol's newest load, as text."""
+    """The well-formed rows of the latest trade date, from each symbol's newest load, as text.
+
+    That date's rows are cut out of `raw` right away, so nothing built on the result scans it again.
+    """
     return newest_per_key(_latest_session(raw), ["stock_symbol"], "loaded_at")
 
 
@@ -64,7 +67,7 @@ def newest_snapshot(staged: DataFrame, run_time: datetime | None = None) -> Data
 
 
 def _latest_session(raw: DataFrame) -> DataFrame:
-    """The well-formed rows of the greatest date that has any, stored so that `raw` is not read again.
+    """The well-formed rows of the greatest date that has any.
 
     The greatest date of all nearly always is that date, and finding it reads a single
     column. Only if all of its rows are malformed is every row examined.

@@ -6,7 +6,7 @@ finds elements and their text; what the text means is decided by DataFrame code.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -55,7 +55,11 @@ def extract_parts(pages: DataFrame, *kept: str) -> DataFrame:
 
 
 def _page_parts(html: str) -> dict:
-    page = _TreeParser().parse(html)
+    try:
+        page = _TreeParser().parse(html)
+    except ValueError:
+        # The tokenizer gives up on absurd character codes. Such a page has no parts.
+        return dict.fromkeys(PAGE_PARTS.names)
     period = next(_select(page, PERIOD), None)
     return {
         "options": ["".join(option.itertext()).strip() for option in _select(page, OPTIONS)],
@@ -82,7 +86,8 @@ def _cell_text(cell: Element) -> str:
 def _select(scope: Element, steps: Iterable[tuple]) -> Iterator[Element]:
     (tag, attribute, value), *deeper = steps
     for element in scope.iter(tag):
-        if element is not scope and (attribute is None or value in (element.get(attribute) or "").split()):
+        found = element.get(attribute)
+        if element is not scope and (value in (found or "").split() if attribute == "class" else value == found):
             yield from _select(element, deeper) if deeper else [element]
 
 
@@ -107,7 +112,8 @@ class _TreeParser(HTMLParser):
             self._close_from(len(self.open_tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        self._close_nearest((tag,), ("table",))
+        if tag in self.open_tags:
+            self._close_nearest((tag,), ("table",))
 
     def handle_data(self, data: str) -> None:
         if not (self.open_tags and self.open_tags[-1] in ("script", "style")):
@@ -117,7 +123,7 @@ class _TreeParser(HTMLParser):
         # A comment has no text, but it separates the pieces of text around it.
         self.handle_starttag("wbr", [])
 
-    def _close_nearest(self, tags: Iterable[str], limits: Iterable[str]) -> None:
+    def _close_nearest(self, tags: Container[str], limits: Container[str]) -> None:
         for depth in reversed(range(len(self.open_tags))):
             if self.open_tags[depth] in tags:
                 self._close_from(depth)

@@ -103,8 +103,8 @@ def _parse(responses: DataFrame, result: DataType, path: list[str], item: Struct
         .when(~F.coalesce(readable & body.isNotNull(), F.lit(False)), "not a JSON object of the expected shape")
         .when(F.exists(items, lambda entry: _is_misshapen(entry, item)), "an entry is not a flat object")
     )
-    judged = parsed.withColumn("problem", problem)
-    return judged.select(*responses.columns, F.when(F.col("problem").isNull(), items).alias("items"), "problem")
+    examined = parsed.withColumn("problem", problem)
+    return examined.select(*responses.columns, F.when(F.col("problem").isNull(), items).alias("items"), "problem")
 
 
 def _is_misshapen(entry: Column, item: StructType) -> Column:

@@ -130,6 +130,7 @@ def test_a_faulty_page_is_rejected_whole_with_its_reason(spark):
         page(4, buy=sideways(Broker=[1, 2], Quantity=[1])),
         page(5) | {"html": None},
         page(6, buy="", sell=sideways(Broker=[])),
+        page(7, before=f"&#{'9' * 5000};"),
     ]
     parsed = parse_pages(feed(spark, "broker_pages", pages))
     assert rows_of(holdings_from_pages(parsed), "type", "broker", "quantity", "period_range") == [
@@ -142,6 +143,7 @@ def test_a_faulty_page_is_rejected_whole_with_its_reason(spark):
         (3, "no period"),
         (4, "ragged buyer table"),
         (5, "no buyer table"),
+        (7, "no buyer table"),
     ]
 
 

@@ -65,7 +65,8 @@ def test_numbers_agree_with_python(spark, texts):
 
 
 def test_dates_and_times_must_be_real_and_complete(spark):
-    refused = ["2021", "2021-1-5", "2021-02-30", "2021-01-05T15:00", "2021-01-05T24:00:00", "2021-01-05T15:00:00Z"]
+    refused = ["2021", "2021-1-5", "2021-02-30", "0000-01-01"]
+    refused += ["2021-01-05T15:00", "2021-01-05T24:00:00", "2021-01-05T15:00:00Z"]
     assert_parses(spark, DAY, {" 2020-02-29 ": date(2020, 2, 29), "2021-01-05T15:00:00": None} | dict.fromkeys(refused))
     skipped_by_local_clocks = {"2021-03-14 02:30:00.25": datetime(2021, 3, 14, 2, 30, 0, 250000)}
     assert_parses(spark, WALL_CLOCK, skipped_by_local_clocks | dict.fromkeys([*refused, "2021-01-05T15:00:00.1234567"]))
