@@ -1,7 +1,7 @@
 """Loading of landed responses, pages and files into the raw layer.
 
-Each raw row records the response, page or file it came from, and every append is all or
-nothing. Input that was loaded before is recognised by that record and skipped.
+Each raw row records the id of the response, page or file it came from, and every append
+is all or nothing. Input whose id was loaded before is skipped, so ids must not be reused.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructType
 from boursekit.brokers.pages import holdings_from_pages, parse_pages, rejected_pages
 from boursekit.functions.parsing import parse
 from boursekit.operators.rows import conform, greatest_value
-from boursekit.schemas import DAY, FEEDS, INSTANT, TEXT, WALL_CLOCK, WHOLE, record
+from boursekit.schemas import DAY, FEEDS, INSTANT, WALL_CLOCK, WHOLE, record
 from boursekit.session import cached
 from boursekit.sources.csv_handover import holdings_from_files, read_files
 from boursekit.sources.incremental import unseen
@@ -29,7 +29,7 @@ from boursekit.sources.warehouse import Warehouse
 ORIGIN_COLUMNS = {
     "raw_companies": record(fetched_at=INSTANT),
     "raw_quotes": record(payload_id=WHOLE, position=IntegerType()),
-    "broker_holdings": record(source=TEXT),
+    "broker_holdings": record(page_id=WHOLE, file_id=WHOLE),
 }
 
 
@@ -43,10 +43,8 @@ def read_raw(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def import_feed(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Start the raw table `name` with `rows` that were loaded elsewhere, unless it exists."""
-    table = warehouse.table(name)
-    if not table.exists():
-        table.replace(conform(rows, _raw_schema(name)))
+    """Start the raw table `name` with `rows` that were loaded elsewhere."""
+    warehouse.replace(name, conform(rows, _raw_schema(name)))
 
 
 def load_company_responses(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -69,34 +67,37 @@ def load_company_responses(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def load_quote_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Append the quotes of new `responses` to the raw table as text; returns them, read back."""
-    # Ids mostly rise, so this bound lets Parquet's statistics skip nearly all that is stored.
-    least_id = responses.agg(F.min("payload_id")).scalar()
-    stored = read_raw(warehouse, "raw_quotes").where(F.col("payload_id") >= least_id)
-    with cached(parse_quote_responses(unseen(responses, stored, "payload_id"))) as parsed:
+    new = unseen(responses, read_raw(warehouse, "raw_quotes"), "payload_id")
+    with cached(parse_quote_responses(new)) as parsed:
         _quarantine(warehouse, "broken_quote_responses", broken_responses(parsed), "payload_id")
-        return warehouse.table("raw_quotes").append(quote_rows(parsed))
+        return _append(warehouse, "raw_quotes", quote_rows(parsed))
 
 
 def load_broker_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Hand the holdings of new `pages` over as dated CSV files and append those to the raw table.
 
-    Returns the appended rows, read back. Raises `NothingScraped` if no page gives a row.
+    Returns the appended rows, read back. Raises `NothingScraped` unless some page gives a
+    row or did so in an earlier run.
     """
     stored = read_raw(warehouse, "broker_holdings")
     handover = warehouse.backup("broker_holdings")
-    with cached(parse_pages(pages)) as parsed:
+    with cached(parse_pages(unseen(pages, stored, "page_id"))) as parsed:
         _quarantine(warehouse, "rejected_pages", rejected_pages(parsed), "page_id")
-        holdings = holdings_from_pages(parsed).withColumn("source", F.concat(F.lit("page "), "page_id")).drop("page_id")
-        if holdings.isEmpty():
-            raise NothingScraped("none of the pages holds a broker holding")
-        dates = handover.write(unseen(holdings, stored, "source"), parse("scraped_at", WALL_CLOCK).cast(DAY))
-    return warehouse.table("broker_holdings").append(handover.read(dates, stored.schema))
+        holdings = holdings_from_pages(parsed)
+        dates = handover.write(holdings, parse("scraped_at", WALL_CLOCK).cast(DAY))
+    if not dates and stored.join(pages, "page_id", "left_semi").isEmpty():
+        raise NothingScraped("none of the pages holds a broker holding")
+    return _append(warehouse, "broker_holdings", handover.read(dates, holdings.schema))
 
 
 def load_broker_files(warehouse: Warehouse, path: str) -> DataFrame:
     """Append the rows of new CSV files under `path` to the raw table; returns them, read back."""
-    files = unseen(read_files(warehouse.spark, path), read_raw(warehouse, "broker_holdings"), "source")
-    return warehouse.table("broker_holdings").append(holdings_from_files(files))
+    files = unseen(read_files(warehouse.spark, path), read_raw(warehouse, "broker_holdings"), "file_id")
+    return _append(warehouse, "broker_holdings", holdings_from_files(files))
+
+
+def _append(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    return warehouse.table(name).append(conform(rows, _raw_schema(name)))
 
 
 def _raw_schema(name: str) -> StructType:

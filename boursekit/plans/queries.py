@@ -17,7 +17,7 @@ from boursekit.plans.build import Build, row_counts
 from boursekit.plans.publish import export_from_database, publish_clean_dates, publish_live, publish_summary
 from boursekit.plans.runs import run_nightly, run_weekly
 from boursekit.quotes.cleaning import convert_numbers
-from boursekit.quotes.queries import live_quotes, read_history, quote_history_backfill
+from boursekit.quotes.queries import live_quotes, quote_history_backfill, read_history
 from boursekit.schemas import BROKER_HOLDINGS, RAW_COMPANIES, RAW_QUOTES
 from boursekit.session import materialize, run_together, shared_folder
 from boursekit.sources.csv_handover import land_files
@@ -139,6 +139,6 @@ def gated_history_publish(spark: SparkSession, data_dir: str, root: str | None =
 
 def _with_raw_tables(spark: SparkSession, data_dir: str, root: str | None, *names: str) -> Warehouse:
     warehouse = Warehouse.open(spark, root)
-    imports = [partial(ingest.import_feed, warehouse, name, read_feed(spark, data_dir, name)) for name in names]
-    run_together(spark, *imports)
+    absent = {name: read_feed(spark, data_dir, name) for name in names if not warehouse.table(name).exists()}
+    run_together(spark, *[partial(ingest.import_feed, warehouse, name, rows) for name, rows in absent.items()])
     return warehouse

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursekit.functions.parsing import parse
-from boursekit.schemas import BROKER_HOLDINGS, MONEY
+from boursekit.schemas import BROKER_HOLDINGS, MONEY, WHOLE
 
 QUOTED = r'"(?:[^"]++|"")*+"?'
 FIELD = rf"(?:{QUOTED})?+[^,\r\n]*+"
@@ -24,16 +24,20 @@ LINE = rf"(?=[ \t]*+[^ \t\r\n]){FIELD}(?:,{FIELD})*+"
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def land_files(contents: DataFrame, folder: str) -> None:
-    """Add one file to `folder` for each row's `content`, written by the executors."""
-    texts = contents.select(F.coalesce("content", F.lit("")))
-    texts.write.mode("append").option("maxRecordsPerFile", 1).text(folder)
+def land_files(files: DataFrame, folder: str) -> None:
+    """Have the executors write each row's `content` as a file under `file_id=<id>` in the new `folder`."""
+    files.select("file_id", F.coalesce("content", F.lit(""))).write.partitionBy("file_id").text(folder)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `source` path and `content` of each file under `path`, which must exist."""
+    """The `file_id` and `content` of each file under `path`, which must exist.
+
+    A file that `land_files` did not give an id is identified by a hash of its path.
+    """
+    location = F.col("_metadata.file_path")
+    given_id = F.regexp_extract(location, r"/file_id=(-?\d+)/[^/]+$", 1).try_cast(WHOLE)
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("content"))
+    return files.select(F.coalesce(given_id, F.xxhash64(location)).alias("file_id"), F.col("value").alias("content"))
 
 
 def header_names(content: Column) -> Column:
@@ -42,16 +46,16 @@ def header_names(content: Column) -> Column:
 
 
 def read_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per data line of each file, with its `source` and the named `columns` as text.
+    """One row per data line of each file, with its `file_id` and the named `columns` as text.
 
     A column that the file's header lacks is empty text. An empty field, or one that a
     short line lacks, is null. Of two columns with one name, the first counts.
     """
-    split = files.select("source", F.regexp_extract_all(_text(F.col("content")), F.lit(LINE), 0).alias("lines"))
+    split = files.select("file_id", F.regexp_extract_all(_text(F.col("content")), F.lit(LINE), 0).alias("lines"))
     headed = split.withColumn("header", _names(F.get("lines", 0)))
     places = F.array(*[F.array_position("header", column).cast("int") - 1 for column in columns])
     lines = headed.withColumn("places", places).select(
-        "source", "places", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")
+        "file_id", "places", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")
     )
     records = lines.withColumn("fields", _fields(F.col("line")))
 
@@ -59,11 +63,11 @@ def read_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         place = F.col("places")[index]
         return F.when(place < 0, "").otherwise(F.nullif(_unquoted(F.get("fields", place)), F.lit("")))
 
-    return records.select(*[value(index).alias(column) for index, column in enumerate(columns)], "source")
+    return records.select(*[value(index).alias(column) for index, column in enumerate(columns)], "file_id")
 
 
 def holdings_from_files(files: DataFrame) -> DataFrame:
-    """Raw broker holdings, with their `source`. A quantity that is no number is null."""
+    """Raw broker holdings, with their `file_id`. A quantity that is no number is null."""
     return read_columns(files, BROKER_HOLDINGS.names).withColumn("quantity", parse("quantity", MONEY))
 
 

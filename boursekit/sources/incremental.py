@@ -13,8 +13,13 @@ from boursekit.sources.tables import AtomicTable, Table
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose `key` does not occur in `stored`, of which only that column is read."""
-    return rows.join(stored.select(key).dropna().distinct(), key, "left_anti").select(rows.columns)
+    """The `rows` whose `key` does not occur in `stored`.
+
+    Keys mostly rise over time. Then Parquet's statistics rule out all that is stored, and
+    `rows`, which may hold whole documents, need not be joined at all.
+    """
+    candidates = stored.select(key).where(F.col(key) >= rows.agg(F.min(key)).scalar())
+    return rows if candidates.isEmpty() else rows.join(candidates.distinct(), key, "left_anti").select(rows.columns)
 
 
 def append_latest_slice(table: Table, source: DataFrame, column: str) -> None:

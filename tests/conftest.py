@@ -19,8 +19,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which optimising compilation does not pay.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

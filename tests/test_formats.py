@@ -40,8 +40,8 @@ def quote_responses(spark, *bodies):
 
 
 def holdings_in(spark, *contents):
-    files = spark.createDataFrame(pa.table({"source": [""] * len(contents), "content": contents}))
-    return rows_of(holdings_from_files(files).drop("source"))
+    files = spark.createDataFrame(pa.table({"file_id": range(len(contents)), "content": contents}))
+    return rows_of(holdings_from_files(files).drop("file_id"))
 
 
 @pytest.fixture
