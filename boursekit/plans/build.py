@@ -8,7 +8,7 @@ the waves; their results are always stored, and in a strict run a failure stops
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial, reduce
@@ -16,8 +16,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boursekit.brokers.positions import net_positions
-from boursekit.brokers.storage import append_broker_history, backfill_broker_history, store_staged_holdings
+from boursekit.brokers.positions import malformed_holdings, net_positions, stage_holdings
+from boursekit.brokers.storage import append_broker_history, backfill_broker_history
 from boursekit.brokers.summary import summarize_positions
 from boursekit.companies.cleaning import clean_companies, stage_companies
 from boursekit.companies.storage import backfill_company_history, merge_company_history, next_list_time, store_untraded
@@ -29,12 +29,20 @@ from boursekit.quotes.history import build_history
 from boursekit.quotes.storage import append_quote_history, store_staged_quotes
 from boursekit.schemas import FEEDS
 from boursekit.session import materialize, run_together
-from boursekit.sources.warehouse import BUILT_LAYERS, Warehouse
+from boursekit.sources.incremental import catch_up
+from boursekit.sources.warehouse import BUILT_LAYERS, LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
 RawTables = Mapping[str, DataFrame]
 
+# Tables that follow from a raw table row by row, so that a nightly run only adds to them.
+ROW_BY_ROW = {
+    "malformed_quotes": ("raw_quotes", malformed_quotes),
+    "malformed_holdings": ("broker_holdings", malformed_holdings),
+    "broker_staged": ("broker_holdings", stage_holdings),
+}
+
 
 @dataclass(frozen=True)
 class Build:
@@ -48,12 +56,16 @@ class Build:
         """Build every table, deriving the three histories from all raw rows and the archived lists."""
         warehouse = self.warehouse
         raw = self._check_sources(raw)
-        self._build_current_state(raw)
+
+        def rebuild(name: str) -> None:
+            source, derive = ROW_BY_ROW[name]
+            warehouse.replace(name, derive(raw[source]))
 
         def company_history() -> None:
             backfill_company_history(warehouse, company_lists)
             merge_company_history(warehouse, warehouse.read("companies_clean"), next_list_time(company_lists))
 
+        self._build_current_state(raw, rebuild)
         history, *_ = run_together(
             warehouse.spark,
             lambda: warehouse.replace("quote_history_backfill", build_history(type_quotes(raw["raw_quotes"]))),
@@ -64,10 +76,11 @@ class Build:
         self._check_history(history)
         self._build_marts(history)
 
-    def incrementally(self, raw: RawTables) -> None:
-        """Rebuild the current state and the marts, and advance the three histories by one run."""
+    def incrementally(self) -> None:
+        """Bring all tables up to date with the warehouse's own raw layer; the three histories advance by one run."""
         warehouse = self.warehouse
-        self._build_current_state(self._check_sources(raw))
+        raw = self._check_sources({name: warehouse.read(name) for name in LAYERS["raw"]})
+        self._build_current_state(raw, self.extend)
         history, *_ = run_together(
             warehouse.spark,
             lambda: append_quote_history(warehouse, warehouse.read("live_quotes")),
@@ -77,6 +90,12 @@ class Build:
         self._check_history(history)
         self._build_marts(history)
 
+    def extend(self, name: str) -> None:
+        """Add to one of the `ROW_BY_ROW` tables what its raw table has gained since the last time."""
+        source, derive = ROW_BY_ROW[name]
+        table = self.warehouse.table
+        catch_up(table(name), table(source), lambda rows: derive(conform(rows, FEEDS[source])))
+
     def derive_positions(self) -> DataFrame:
         """Replace the positions with those of the latest date in broker staging."""
         scrape = self.warehouse.table("broker_staged").read_latest()
@@ -115,7 +134,7 @@ class Build:
         for failure in failed:
             log.warning("failed check: %s", failure)
 
-    def _build_current_state(self, raw: RawTables) -> None:
+    def _build_current_state(self, raw: RawTables, update_row_by_row: Callable[[str], None]) -> None:
         warehouse = self.warehouse
 
         def companies() -> None:
@@ -126,14 +145,12 @@ class Build:
             staged = store_staged_quotes(warehouse, raw["raw_quotes"])
             warehouse.replace("live_quotes", newest_snapshot(staged, self.run_time))
 
-        def rejected_quotes() -> None:
-            warehouse.replace("malformed_quotes", malformed_quotes(raw["raw_quotes"]))
-
         def brokers() -> None:
-            store_staged_holdings(warehouse, raw["broker_holdings"])
+            update_row_by_row("broker_staged")
             self.derive_positions()
 
-        run_together(warehouse.spark, companies, quotes, rejected_quotes, brokers)
+        quarantines = [partial(update_row_by_row, name) for name in ("malformed_quotes", "malformed_holdings")]
+        run_together(warehouse.spark, companies, quotes, brokers, *quarantines)
         self.check({name: warehouse.read(name) for name in ("companies_clean", "live_quotes", "broker_net_positions")})
 
     def _build_marts(self, history: DataFrame) -> None:

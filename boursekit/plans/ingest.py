@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from boursekit.brokers.pages import holdings_from_pages, parse_pages, rejected_pages
 from boursekit.functions.parsing import parse
-from boursekit.operators.rows import conform, greatest_value
+from boursekit.operators.rows import conform, greatest_value, no_rows
 from boursekit.schemas import DAY, FEEDS, INSTANT, WALL_CLOCK, WHOLE, record
 from boursekit.session import cached
 from boursekit.sources.csv_handover import holdings_from_files, read_files
@@ -47,6 +47,13 @@ def import_feed(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     warehouse.replace(name, conform(rows, _raw_schema(name)))
 
 
+def create_raw_layer(warehouse: Warehouse) -> None:
+    """Create, without rows, the raw tables that do not exist yet."""
+    for name in ORIGIN_COLUMNS:
+        if not warehouse.table(name).exists():
+            warehouse.replace(name, no_rows(warehouse.spark, _raw_schema(name)))
+
+
 def load_company_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Let the newest usable list among `responses` replace the raw company table.
 

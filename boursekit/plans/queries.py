@@ -59,9 +59,15 @@ def broker_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
-    """Build and check all warehouse tables, histories included; returns their row counts."""
-    raw = {name: read_feed_as_stored(spark, data_dir, name) for name in LAYERS["raw"]}
+    """Build and check all warehouse tables, histories included; returns their row counts.
+
+    A raw table that the warehouse already has is used in place of the feed it started from.
+    """
     warehouse = Warehouse.open(spark, root)
+    raw = {
+        name: warehouse.read(name) if warehouse.table(name).exists() else read_feed_as_stored(spark, data_dir, name)
+        for name in LAYERS["raw"]
+    }
     Build(warehouse, strict=strict).from_scratch(raw, read_feed(spark, data_dir, "company_lists"))
     return row_counts(warehouse)
 

@@ -6,13 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from boursekit.brokers.positions import stage_latest_holdings
 from boursekit.brokers.storage import append_broker_history
 from boursekit.plans.build import Build
-from boursekit.plans.ingest import load_broker_pages, load_company_responses, load_quote_responses, read_raw
+from boursekit.plans.ingest import create_raw_layer, load_broker_pages, load_company_responses, load_quote_responses
 from boursekit.plans.publish import publish_live, publish_summary
 from boursekit.session import run_together
-from boursekit.sources.warehouse import LAYERS
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +22,7 @@ def run_nightly(build: Build, company_responses: DataFrame, quote_responses: Dat
     """
     warehouse = build.warehouse
     log.info("loading landed responses into %s", warehouse.root)
+    create_raw_layer(warehouse)
     run_together(
         warehouse.spark,
         lambda: load_company_responses(warehouse, company_responses),
@@ -31,7 +30,7 @@ def run_nightly(build: Build, company_responses: DataFrame, quote_responses: Dat
     )
 
     log.info("refreshing the warehouse")
-    build.incrementally({name: read_raw(warehouse, name) for name in LAYERS["raw"]})
+    build.incrementally()
 
     log.info("publishing")
     quotes, _ = run_together(
@@ -45,14 +44,14 @@ def run_nightly(build: Build, company_responses: DataFrame, quote_responses: Dat
 def run_weekly(build: Build, pages: DataFrame) -> DataFrame:
     """Load scraped broker pages, summarise the latest scrape date, extend the history and publish.
 
-    Only that one date is staged and published. Returns the whole published broker table.
+    Only that one date is published. Returns the whole published broker table.
     """
     warehouse = build.warehouse
     log.info("loading scraped pages into %s", warehouse.root)
     load_broker_pages(warehouse, pages)
 
     log.info("summarising the latest scrape")
-    warehouse.table("broker_staged").replace_partitions(stage_latest_holdings(read_raw(warehouse, "broker_holdings")))
+    run_together(warehouse.spark, lambda: build.extend("broker_staged"), lambda: build.extend("malformed_holdings"))
     build.check({"broker_net_positions": build.derive_positions()})
     summary = build.summarize_brokers()
     append_broker_history(warehouse, summary, build.run_time)

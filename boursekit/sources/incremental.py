@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boursekit.operators.rows import greatest_value, latest_slice
+from boursekit.operators.rows import greatest_value
 from boursekit.session import cached
 from boursekit.sources.tables import AtomicTable, Table
 
@@ -22,15 +22,29 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows if candidates.isEmpty() else rows.join(candidates.distinct(), key, "left_anti").select(rows.columns)
 
 
+def catch_up(target: AtomicTable, source: AtomicTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Make `target` hold `derive(all rows of source)`, where `derive` treats each row on its own.
+
+    Each write to `target` is marked with the last write of `source` that it covers. While
+    `source` only grows, just its later writes are read; otherwise `target` is rebuilt.
+    """
+    covered = next((write.mark for write in reversed(target.writes())), 0)
+    pending = [write for write in source.writes() if write.number > covered]
+    if not covered or any(write.mode != "append" for write in pending):
+        target.replace(derive(source.read()), pending[-1].number)
+    elif pending:
+        target.append(derive(source.read_writes(pending)), pending[-1].number)
+
+
 def append_latest_slice(table: Table, source: DataFrame, column: str) -> None:
     """Load all of `source` into an absent table; later, append only its latest `column` value.
 
     The stored rows are not consulted, so a rerun stores the latest slice once more.
     """
-    if table.exists():
-        table.append(latest_slice(source, column))
-    else:
+    if not table.exists():
         table.replace(source)
+    elif (latest := greatest_value(source, F.col(column))) is not None:
+        table.append(source.where(F.col(column) == latest))
 
 
 def append_newer(table: AtomicTable, rows: DataFrame, column: str) -> DataFrame:

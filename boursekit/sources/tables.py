@@ -133,31 +133,58 @@ class PlainTable(Table):
         return [self.path] if self.exists() else []
 
 
+@dataclass(frozen=True)
+class Write:
+    """One write to an `AtomicTable`. Its `mark` is a number that the writer may record with it, or 0."""
+
+    number: int
+    mode: str
+    mark: int = 0
+
+    @classmethod
+    def named(cls, folder: str) -> Write:
+        """The write to which a path inside the table belongs."""
+        number, mode, *mark = folder.partition("/")[0].removeprefix("write=").split("-")
+        return cls(int(number), mode, *map(int, mark))
+
+    @property
+    def folder(self) -> str:
+        return f"write={self.number:09d}-{self.mode}" + (f"-{self.mark}" if self.mark else "")
+
+
 class AtomicTable(Table):
-    """A table whose writes happen wholly or not at all, for rows that exist nowhere else.
+    """A table whose writes happen wholly or not at all, for state that is carried from run to run.
 
-    Each write goes to a new folder `write=<number>-<mode>`, counts once Spark has put its
-    success marker there, and returns the written rows, read back. No stored file is ever
-    changed, so a write may read the table it replaces, and a stopped write leaves the
-    table as it was. One job at a time may write.
+    Each write goes to a new, numbered folder, counts once Spark has put its success marker
+    there, and returns the written rows, read back. No stored file is ever changed, so a
+    write may read the table it replaces, and a stopped write leaves the table as it was.
+    One job at a time may write.
     """
 
     def exists(self) -> bool:
-        return bool(self._finished_writes())
+        return bool(self.writes())
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        return self._write(df, "replace")
+    def replace(self, df: DataFrame, mark: int = 0) -> DataFrame:
+        return self._write(df, "replace", mark)
 
-    def append(self, df: DataFrame) -> DataFrame:
-        return no_rows(self.spark, df.schema) if df.isEmpty() else self._write(df, "append")
+    def append(self, df: DataFrame, mark: int = 0) -> DataFrame:
+        return no_rows(self.spark, df.schema) if df.isEmpty() else self._write(df, "append", mark)
 
     def replace_partitions(self, df: DataFrame) -> DataFrame:
         self._require_partitions()
         return self._write(df, "partitions")
 
+    def writes(self) -> list[Write]:
+        """The finished writes, oldest first."""
+        return [Write.named(marker) for marker in find(self.spark, self.path, f"write=*/{SUCCESS_MARKER}")]
+
+    def read_writes(self, writes: Collection[Write]) -> DataFrame:
+        """The rows that some of the `writes` brought."""
+        return self._scan([f"{self.path}/{write.folder}" for write in writes], self.schema())
+
     def compact(self) -> None:
         """Rewrite the table as a single write, which supersedes the many small ones of a stream."""
-        self.replace(self.read())
+        self.replace(self.read(), self.writes()[-1].mark)
 
     def superseded_folders(self) -> list[str]:
         """Folders that later writes have replaced, for a retention job to clear away."""
@@ -165,37 +192,35 @@ class AtomicTable(Table):
         superseded = []
         for write, folders in list(self._folders_by_write().items())[:-1]:
             stale = [folder for folder in folders if folder not in current]
-            superseded += [f"{self.path}/{write}"] if stale == folders else stale
+            superseded += [f"{self.path}/{write.folder}"] if stale == folders else stale
         return superseded
 
-    def _write(self, df: DataFrame, mode: str) -> DataFrame:
-        begun = [int(name.removeprefix("write=").partition("-")[0]) for name in find(self.spark, self.path, "write=*")]
-        folder = f"{self.path}/write={max(begun, default=0) + 1:09d}-{mode}"
+    def _write(self, df: DataFrame, mode: str, mark: int = 0) -> DataFrame:
+        begun = [Write.named(folder).number for folder in find(self.spark, self.path, "write=*")]
+        write = Write(max(begun, default=0) + 1, mode, mark)
         self._note_schema(df.schema)
-        self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self._scan([folder], df.schema)
-
-    def _finished_writes(self) -> list[str]:
-        return [marker.partition("/")[0] for marker in find(self.spark, self.path, f"write=*/{SUCCESS_MARKER}")]
+        writer = self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{write.folder}")
+        return self.read_writes([write])
 
-    def _folders_by_write(self) -> dict[str, list[str]]:
+    def _folders_by_write(self) -> dict[Write, list[str]]:
         """The data folders of each finished write, oldest write first."""
         if not self.partition_by:
-            return {write: [f"{self.path}/{write}"] for write in self._finished_writes()}
-        folders: dict[str, list[str]] = {write: [] for write in self._finished_writes()}
+            return {write: [f"{self.path}/{write.folder}"] for write in self.writes()}
+        folders: dict[Write, list[str]] = {write: [] for write in self.writes()}
         for folder in find(self.spark, self.path, f"write=*/{self.partition_by}=*"):
-            if (write := folder.partition("/")[0]) in folders:
+            if (write := Write.named(folder)) in folders:
                 folders[write].append(f"{self.path}/{folder}")
         return folders
 
     def _data_folders(self) -> list[str]:
         by_partition: dict[str, list[str]] = {}
         for write, folders in self._folders_by_write().items():
-            if write.endswith("-replace"):
+            if write.mode == "replace":
                 by_partition.clear()
             for folder in folders:
-                partition = folder.rpartition(write)[2]
-                if write.endswith("-partitions"):
+                partition = folder.rpartition(write.folder)[2]
+                if write.mode == "partitions":
                     by_partition.pop(partition, None)
                 by_partition.setdefault(partition, []).append(folder)
         return [folder for folders in by_partition.values() for folder in folders]

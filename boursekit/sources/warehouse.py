@@ -75,6 +75,9 @@ ATOMIC = {
     *LAYERS["raw"],
     *LAYERS["current"],
     "companies_clean",
+    "broker_staged",
+    "malformed_holdings",
+    "malformed_quotes",
     "quote_history_backfill",
     "company_snapshot_merge",
     "broker_summary_backfill",

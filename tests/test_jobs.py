@@ -12,6 +12,7 @@ from boursekit.catalog import QUERIES
 from boursekit.definitions import statement
 from boursekit.plans import runs
 from boursekit.plans.build import Build, row_counts
+from boursekit.plans.ingest import import_feed
 from boursekit.plans.publish import export_from_database, publish_clean_dates, publish_live
 from boursekit.plans.queries import daily_market_run, warehouse_build, weekly_broker_run
 from boursekit.quality.assertions import CheckFailed
@@ -20,7 +21,19 @@ from boursekit.sources.sql_access import register_lake
 from tests import brute_force
 from tests.brute_force import stored
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.samples import company, feed, holding, quote, typed, utc, write_feeds
+from tests.samples import (
+    as_json_object,
+    company,
+    feed,
+    holding,
+    page,
+    quote,
+    quote_response,
+    response,
+    typed,
+    utc,
+    write_feeds,
+)
 
 
 class Stopped(Exception):
@@ -31,9 +44,10 @@ def stop(*_):
     raise Stopped
 
 
-def raw_layer(spark, *quotes):
+def start_raw_layer(warehouse, *quotes):
     rows = {"raw_quotes": quotes, "raw_companies": [company(1, "AAA")], "broker_holdings": [holding()]}
-    return {name: feed(spark, name, content) for name, content in rows.items()}
+    for name, content in rows.items():
+        import_feed(warehouse, name, feed(warehouse.spark, name, content))
 
 
 def test_the_nightly_run_survives_a_stop_after_each_stage(spark, market_dir, warehouse, tmp_path, monkeypatch):
@@ -62,7 +76,7 @@ def test_the_weekly_run_adds_only_the_newest_date_and_survives_a_stop(
         weekly_broker_run(spark, market_dir, warehouse.root)
     published = weekly_broker_run(spark, market_dir, warehouse.root)
 
-    scraped = [row for page in stored(market_dir, "broker_pages") for row in brute_force.page_holdings(page)]
+    scraped = [row for one in stored(market_dir, "broker_pages") for row in brute_force.page_holdings(one)]
     newest = run_sql(statement("broker_weekly_summary"), write_feeds(tmp_path / "scraped", broker_holdings=scraped))
     earlier = run_sql(statement("broker_summary_backfill"), market_dir)
     expected = rows_of(earlier, *published.columns) + rows_of(newest, *published.columns)
@@ -72,6 +86,23 @@ def test_the_weekly_run_adds_only_the_newest_date_and_survives_a_stop(
     assert warehouse.read("warehouse_checks").count() == 7
 
 
+def test_nights_and_weeks_add_up_in_one_warehouse(spark, warehouse):
+    def night(number, day, name):
+        companies = response(number, {"result": [as_json_object(company(1, "AAA", name))]}, day)
+        quotes = quote_response(number, quote(day=day, volume=number), quote("BAD", day, volume="n/a"), fetched=day)
+        landed = feed(spark, "company_payloads", [companies]), feed(spark, "quote_payloads", [quotes])
+        return runs.run_nightly(Build(warehouse, utc(day), strict=True), *landed)
+
+    night(1, "2024-01-04", "Old")
+    runs.run_weekly(Build(warehouse, strict=True), feed(spark, "broker_pages", [page(1)]))
+    assert rows_of(night(2, "2024-01-05", "New"), "volume") == [(1,), (2,)]
+
+    assert rows_of(warehouse.read("history_market_summary"), "no_of_day", "total_volume") == [(2, 3)]
+    assert rows_of(warehouse.read("dim_company")) == [("AAA", "New"), ("AAA", "Old")]
+    counts = {"malformed_quotes": 2, "quotes_staged": 2, "broker_staged": 2, "broker_summary_backfill": 1}
+    assert {name: warehouse.read(name).count() for name in counts} == counts
+
+
 def test_a_second_build_stores_the_same_defined_tables(spark, tiny_dir, warehouse):
     first = rows_of(warehouse_build(spark, tiny_dir, warehouse.root))
     assert rows_of(warehouse_build(spark, tiny_dir, warehouse.root)) == first
@@ -80,22 +111,24 @@ def test_a_second_build_stores_the_same_defined_tables(spark, tiny_dir, warehous
 
 
 def test_a_strict_build_stops_before_the_tables_that_depend_on_a_failure(spark, warehouse):
+    start_raw_layer(warehouse, quote(company_name=None))
     with pytest.raises(CheckFailed, match="company_name"):
-        Build(warehouse, strict=True).incrementally(raw_layer(spark, quote(company_name=None)))
+        Build(warehouse, strict=True).incrementally()
     assert warehouse.read("warehouse_checks").where("NOT passed").count() == 1
     assert not warehouse.table("quote_history_backfill").exists()
 
-    Build(warehouse, utc("2024-01-06"), strict=True).incrementally(raw_layer(spark, quote()))
+    start_raw_layer(warehouse, quote())
+    Build(warehouse, utc("2024-01-06"), strict=True).incrementally()
     assert row_counts(warehouse).count() == 26
     assert rows_of(warehouse.read("quote_history_backfill"), "loaded_at") == [(utc("2024-01-06"),)]
 
 
 def test_a_missing_raw_column_is_recorded_and_stops_only_a_strict_build(spark, warehouse, caplog):
-    raw = raw_layer(spark, quote())
-    raw["raw_quotes"] = raw["raw_quotes"].drop("ltv")
+    start_raw_layer(warehouse, quote())
+    warehouse.replace("raw_quotes", warehouse.read("raw_quotes").drop("ltv"))
     with pytest.raises(CheckFailed, match="ltv"):
-        Build(warehouse, strict=True).incrementally(raw)
-    Build(warehouse).incrementally(raw)
+        Build(warehouse, strict=True).incrementally()
+    Build(warehouse).incrementally()
     assert "ltv" in caplog.text
     assert rows_of(warehouse.read("live_quotes"), "ltv") == [(None,)]
     assert rows_of(warehouse.read("source_schema_check")) == [("raw_quotes", None, "ltv")]

@@ -35,8 +35,8 @@ def follower(warehouse, tmp_path):
 def deliver(follower, monkeypatch):
     """Land one file per batch and run the job on it. The last run is first stopped after its first write."""
 
-    def write_then_stop(table, df, mode, write=AtomicTable._write):
-        write(table, df, mode)
+    def write_then_stop(*arguments, write=AtomicTable._write):
+        write(*arguments)
         raise RuntimeError("stopped")
 
     def run(start, name, *batches):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from boursekit.sources.incremental import append_latest_slice, append_newer, merge_partitions
+from boursekit.sources.incremental import append_latest_slice, append_newer, catch_up, merge_partitions
 from boursekit.sources.tables import AtomicTable, PlainTable
 from tests.comparison import rows_of
 
@@ -125,3 +125,23 @@ def test_the_latest_partition_is_never_the_null_one(spark, table):
     rows = batch(spark, d1="a", d10="b", d2="c")
     table.replace(rows.union(rows.withColumn("day", F.lit(None))))
     assert content(table.read_latest()) == "10b"
+
+
+def test_catching_up_reads_only_what_was_appended(spark, atomic, tmp_path):
+    source, read = AtomicTable(spark, str(tmp_path / "source")), []
+
+    def in_capitals(rows):
+        read.append(content(rows))
+        return rows.withColumn("value", F.upper("value"))
+
+    def after(write, **days):
+        write(batch(spark, **days))
+        for _ in range(2):
+            catch_up(atomic, source, in_capitals)
+        return content(atomic.read())
+
+    assert after(source.append, d1="a") == "1A"
+    assert after(source.append, d1="b", d2="c") == "1A 1B 2C"
+    assert after(atomic.append, d9="z") == "1A 1B 2C"
+    assert after(source.replace, d3="d") == "3D"
+    assert read == ["1a", "1b 2c", "1a 1b 2c", "3d"]
