@@ -14,6 +14,7 @@ from boursekit.operators.ranking import first_per_key
 from boursekit.operators.temporal import asof_join
 from boursekit.quotes.bars import bars_in_order
 from boursekit.schemas import DAY, WHOLE
+from boursekit.session import materialize
 
 PERIOD = rf"\A({ISO_DATE}) to ({ISO_DATE})\z"
 
@@ -63,19 +64,20 @@ def concentration(weekly: DataFrame) -> DataFrame:
 def league_table(weekly: DataFrame, bars: DataFrame) -> DataFrame:
     """Brokers ranked each week by the value they traded, at the last close up to that Sunday.
 
-    A symbol has one weekly position per member of the exchange at most, and a week's
-    ranking has one row per member.
+    Prices are looked up once per symbol and week and joined back, so a widely held symbol
+    is never sorted whole. A week's ranking has one row per member of the exchange.
     """
+    weekly = materialize(weekly, "weekly-positions")
+    symbol_weeks = weekly.select("symbol", "week_start").distinct()
+    prices = _with_last_close(symbol_weeks, bars, F.date_add("week_start", 6), "last")
+    priced = weekly.join(prices, ["symbol", "week_start"])
+
     price = F.col("last.closing_price")
-    values = (
-        _with_last_close(weekly, bars, F.date_add("week_start", 6), "last")
-        .groupBy("week_start", "broker_id")
-        .agg(
-            F.count("*").alias("symbols"),
-            F.count_if(price.isNull()).alias("unpriced"),
-            money_total(price * (F.col("buy_qty") + F.col("sell_qty"))).alias("gross_value"),
-            money_total(price * F.col("net_qty")).alias("net_value"),
-        )
+    values = priced.groupBy("week_start", "broker_id").agg(
+        F.count("*").alias("symbols"),
+        F.count_if(price.isNull()).alias("unpriced"),
+        money_total(price * (F.col("buy_qty") + F.col("sell_qty"))).alias("gross_value"),
+        money_total(price * F.col("net_qty")).alias("net_value"),
     )
     week = Window.partitionBy("week_start")
     return values.withColumns(

@@ -33,7 +33,8 @@ def set_overlaps(memberships: DataFrame, tile_rows: int = TILE_ROWS) -> DataFram
     """
     owners, items = memberships.agg(F.approx_count_distinct("owner"), F.approx_count_distinct("item")).first()
     cores = memberships.sparkSession.sparkContext.defaultParallelism
-    tiles, shards = max(1, math.ceil(owners / tile_rows)), max(cores, math.ceil(items / SHARD_ITEMS))
+    tiles = max(1, math.ceil(owners / tile_rows))
+    shards = math.ceil(max(items / SHARD_ITEMS, cores / math.comb(tiles + 1, 2)))
 
     sharded = memberships.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)))
     blocks = _meet_every_tile(sharded, "owner", F.lit(tiles)).groupBy("low_tile", "high_tile", "shard")
