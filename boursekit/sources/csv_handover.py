@@ -61,7 +61,7 @@ def read_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def value(index: int) -> Column:
         place = F.col("places")[index]
-        return F.when(place < 0, "").otherwise(F.nullif(_unquoted(F.get("fields", place)), F.lit("")))
+        return F.when(place < 0, "").otherwise(F.nullif(F.get("fields", place), F.lit("")))
 
     return records.select(*[value(index).alias(column) for index, column in enumerate(columns)], "file_id")
 
@@ -72,13 +72,13 @@ def holdings_from_files(files: DataFrame) -> DataFrame:
 
 
 def _text(content: Column) -> Column:
-    return F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(
-        F.coalesce(content, F.lit(""))
-    )
+    text = F.coalesce(content, F.lit(""))
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _unquoted(field: Column) -> Column:
@@ -88,6 +88,6 @@ def _unquoted(field: Column) -> Column:
 
 def _names(header: Column) -> Column:
     def normalised(name: Column) -> Column:
-        return F.translate(F.lower(F.btrim(_unquoted(name), F.lit(string.whitespace))), " ", "_")
+        return F.translate(F.lower(F.btrim(name, F.lit(string.whitespace))), " ", "_")
 
     return F.transform(_fields(header), normalised)

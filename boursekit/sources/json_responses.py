@@ -64,8 +64,10 @@ def broken_responses(parsed: DataFrame) -> DataFrame:
 
 
 def quote_rows(parsed: DataFrame) -> DataFrame:
-    """One raw quote per object, with the `payload_id` and `position` it came from."""
-    quotes = parsed.select("payload_id", "fetched_at", F.posexplode("items").alias("index", "quote"))
+    """One raw quote per accepted object, with the `payload_id` and `position` it came from."""
+    quotes = parsed.select(
+        "payload_id", "fetched_at", F.posexplode(_if_accepted(F.col("items"))).alias("index", "quote")
+    )
     return quotes.select(
         *[F.col(f"quote.{field}").cast(TEXT).alias(column) for column, field in QUOTE_JSON_FIELDS.items()],
         F.col("fetched_at").alias("loaded_at"),
@@ -75,15 +77,15 @@ def quote_rows(parsed: DataFrame) -> DataFrame:
 
 
 def company_rows(parsed: DataFrame) -> DataFrame:
-    """One raw company per object."""
-    companies = parsed.select(F.inline("items"))
+    """One raw company per accepted object."""
+    companies = parsed.select(F.inline(_if_accepted(F.col("items"))))
     return companies.select([F.col(camel_case(f.name)).cast(f.dataType).alias(f.name) for f in RAW_COMPANIES])
 
 
 def quote_field_names(parsed: DataFrame) -> DataFrame:
     """One row per accepted quote object: its `fetched_at` and all `field_names` it has."""
     any_fields = record(result=record(stocks=ArrayType(MapType(TEXT, TEXT))))
-    stocks = F.when(F.col("problem").isNull(), F.from_json("body", any_fields)["result"]["stocks"])
+    stocks = _if_accepted(F.from_json("body", any_fields)["result"]["stocks"])
     quotes = parsed.select("fetched_at", F.explode(stocks).alias("quote"))
     return quotes.select("fetched_at", F.array_distinct(F.map_keys("quote")).alias("field_names"))
 
@@ -103,8 +105,11 @@ def _parse(responses: DataFrame, result: DataType, path: list[str], item: Struct
         .when(~F.coalesce(readable & body.isNotNull(), F.lit(False)), "not a JSON object of the expected shape")
         .when(F.exists(items, lambda entry: _is_misshapen(entry, item)), "an entry is not a flat object")
     )
-    examined = parsed.withColumn("problem", problem)
-    return examined.select(*responses.columns, F.when(F.col("problem").isNull(), items).alias("items"), "problem")
+    return parsed.select(*responses.columns, items.alias("items"), problem.alias("problem"))
+
+
+def _if_accepted(value: Column) -> Column:
+    return F.when(F.col("problem").isNull(), value)
 
 
 def _is_misshapen(entry: Column, item: StructType) -> Column:
