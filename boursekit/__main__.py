@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     follow = commands.add_parser("follow", help="keep a table current from a landing folder")
     follow.add_argument("name", choices=STREAMS)
-    follow.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    follow.add_argument("--landing", required=True, help="folder in which the files arrive")
     follow.add_argument("--root", required=True, help="warehouse to keep the table in")
     follow.add_argument("--interval", help='such as "30 seconds"; without it the job ends when it has caught up')
     follow.set_defaults(command=_follow)

@@ -82,13 +82,12 @@ def adjust_for_splits(bars: DataFrame, least_percent: int = 5) -> DataFrame:
     stated, observed = F.col("previous_closing"), F.col("prior_close")
     is_event = (F.col("missed_sessions") == 0) & (F.abs(stated - observed) * 100 >= observed * least_percent)
     ratio = F.when(is_event & (stated > 0) & (observed > 0), stated.cast("double") / observed.cast("double"))
-    later_bars = Window.partitionBy("stock_symbol").orderBy(F.desc("trade_date")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    factor = F.coalesce(F.product("event_ratio").over(later_bars), F.lit(1.0))
     events = with_prior_bar(bars).select(
         "stock_symbol", "trade_date", "closing_price", "volume", ratio.alias("event_ratio")
     )
+    backwards = Window.partitionBy("stock_symbol").orderBy(F.desc("trade_date"))
+    later_bars = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product("event_ratio").over(later_bars), F.lit(1.0))
     return events.withColumns(
         {"adjusted_close": F.col("closing_price") * factor, "adjusted_volume": F.try_divide("volume", factor)}
     )

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from boursekit.functions.parsing import parse
 from boursekit.schemas import BROKER_HOLDINGS, MONEY, WHOLE
 
-QUOTED = r'"(?:[^"]++|"")*+"?'
-FIELD = rf"(?:{QUOTED})?+[^,\r\n]*+"
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+# A quote that is never closed is ordinary text, so that it cannot swallow the rest of the file.
+FIELD = rf'(?:"{INSIDE_QUOTES}")?+[^,\r\n]*+'
 # A line that is not blank; line breaks inside quotes belong to their field.
 LINE = rf"(?=[ \t]*+[^ \t\r\n]){FIELD}(?:,{FIELD})*+"
 BYTE_ORDER_MARK = "\ufeff"
@@ -82,8 +83,9 @@ def _fields(line: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = rf'\A"({INSIDE_QUOTES})"'
+    content = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.concat(content, F.regexp_replace(field, quoted, ""))
 
 
 def _names(header: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.brokers.positions import latest_scrapes, quantities_by_side, stage_holdings
@@ -66,23 +66,22 @@ def update_price_alerts(warehouse: Warehouse, raw: DataFrame, threshold: int = 5
     An alert holds its first time and its largest move, and a correction never withdraws it.
     """
     change = F.col("percent_change")
-    moves = type_quotes(raw).dropna(subset=["trade_date", "as_of_date"]).where(F.abs(change) >= threshold)
-    companies = first_per_key(warehouse.read("companies_clean"), ["stock_symbol"], [F.asc("company_id")])
-    alerts = moves.join(companies.select("stock_symbol", "sector_name"), "stock_symbol").select(
+    quotes = type_quotes(raw).dropna(subset=["trade_date", "as_of_date"])
+    moves = quotes.where(F.abs(change) >= threshold).select(
         "stock_symbol",
         "trade_date",
         F.when(change > 0, "up").otherwise("down").alias("direction"),
         F.col("as_of_date").alias("first_as_of"),
         change.alias("peak_change"),
-        "sector_name",
     )
-    merge_partitions(warehouse.table("price_alerts"), alerts, _combine_alerts)
+    companies = first_per_key(warehouse.read("companies_clean"), ["stock_symbol"], [F.asc("company_id")])
+    alerts = _one_per_alert(moves).join(companies.select("stock_symbol", "sector_name"), "stock_symbol")
+    first_sector = F.min_by("sector_name", "first_as_of").alias("sector_name")
+    merge_partitions(warehouse.table("price_alerts"), alerts, lambda rows: _one_per_alert(rows, first_sector))
 
 
-def _combine_alerts(alerts: DataFrame) -> DataFrame:
+def _one_per_alert(moves: DataFrame, *more_aggregates: Column) -> DataFrame:
     peak = F.when(F.col("direction") == "up", F.max("peak_change")).otherwise(F.min("peak_change"))
-    return alerts.groupBy("stock_symbol", "trade_date", "direction").agg(
-        F.min("first_as_of").alias("first_as_of"),
-        peak.alias("peak_change"),
-        F.min_by("sector_name", "first_as_of").alias("sector_name"),
+    return moves.groupBy("stock_symbol", "trade_date", "direction").agg(
+        F.min("first_as_of").alias("first_as_of"), peak.alias("peak_change"), *more_aggregates
     )

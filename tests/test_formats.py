@@ -166,6 +166,10 @@ def test_each_csv_file_is_read_by_its_own_header(spark):
     ]
 
 
+def test_a_quote_that_is_never_closed_loses_no_line(spark):
+    assert [row[0] for row in holdings_in(spark, 'Broker,Type\n"7,Buy\n8,Buy\n')] == ['"7', "8"]
+
+
 def test_a_very_long_csv_field_is_read_whole(spark):
     assert holdings_in(spark, 'Broker\n"' + 'a"",\n' * 100_000 + '"')[0][0] == 'a",\n' * 100_000
 
