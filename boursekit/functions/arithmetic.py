@@ -28,6 +28,11 @@ def exact_mean(value: Column, places: int) -> Column:
     return rounded_ratio(F.sum(value), F.count(value).cast(WHOLE_DECIMAL), DecimalType(24, places))
 
 
+def unrounded_mean(value: Column) -> Column:
+    """Aggregate: the mean of a decimal's non-null values as a double, whatever order they are added in."""
+    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+
+
 def total(column: str) -> Column:
     """Aggregate: the sum of a whole-number column, 0 if all values are null."""
     return F.coalesce(F.sum(column), F.lit(0))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boursekit.functions.arithmetic import percent_change, percent_of, total
+from boursekit.functions.arithmetic import percent_change, percent_of, total, unrounded_mean
 from boursekit.marts.all_time import COMPANY, top_companies
 from boursekit.quotes.bars import bars_in_order
 
@@ -15,7 +15,7 @@ def market_by_day(bars: DataFrame) -> DataFrame:
     return bars.groupBy("trade_date").agg(
         F.count("*").alias("companies_traded"),
         total("volume").alias("total_volume"),
-        F.avg(F.col("closing_price").cast("double")).alias("avg_closing_price"),
+        unrounded_mean(F.col("closing_price")).alias("avg_closing_price"),
     )
 
 
@@ -32,12 +32,19 @@ def momentum(bars: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
 
 def rolling_volatility(bars: DataFrame) -> DataFrame:
     """Count, mean and sample standard deviation of the returns of the last 30 bars."""
+
+    def sum_up_to(offset: int) -> Column:
+        so_far = bars_in_order().rowsBetween(Window.unboundedPreceding, offset)
+        return F.zeroifnull(F.sum("percent_change").over(so_far))
+
     month = _last_bars(30)
+    # Two running decimal sums give the window's sum exactly, so returns that cancel out average 0.
+    mean = F.try_divide((sum_up_to(0) - sum_up_to(-30)).cast("double"), F.count("change").over(month))
     return bars.withColumn("change", F.col("percent_change").cast("double")).select(
         "stock_symbol",
         "trade_date",
         F.count("change").over(month).alias("observations"),
-        F.avg("change").over(month).alias("avg_return_30d"),
+        mean.alias("avg_return_30d"),
         F.stddev_samp("change").over(month).alias("stddev_pct_change_30d"),
     )
 
@@ -79,7 +86,7 @@ def widest_mean_ranges(bars: DataFrame, k: int = 10) -> DataFrame:
     ranged = bars.where(true_range.isNotNull())
     ranges = ranged.groupBy(*COMPANY).agg(
         F.count("*").alias("no_of_day"),
-        F.avg(true_range.cast("double")).alias("avg_true_range"),
+        unrounded_mean(true_range).alias("avg_true_range"),
         F.avg(volatility).alias("avg_volatility_pct"),
         F.max(volatility).alias("max_volatility_pct"),
     )

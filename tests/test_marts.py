@@ -81,3 +81,9 @@ def test_momentum_counts_bars_and_not_days(spark):
         bars(spark, *[quote(day=day, closing_price=close) for day, close in closes]), spans=(1, 3)
     )
     assert rows_of(found, "trade_date", "pct_change_1d", "pct_change_3d")[-1][1:] == (None, 50.0)
+
+
+def test_returns_that_cancel_out_average_exactly_zero(spark):
+    changes = zip(days_from("2024-01-01", 31), [99, *["0.1", "0.2", "-0.3"] * 10])
+    found = indicators.rolling_volatility(bars(spark, *[quote(day=day, percent_change=c) for day, c in changes]))
+    assert rows_of(found, "trade_date", "observations", "avg_return_30d")[-1][1:] == (30, 0.0)
