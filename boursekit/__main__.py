@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from boursekit.catalog import QUERIES
+from boursekit.plans.publish import export_from_database
 from boursekit.session import build_session
+from boursekit.sources.database import Database
 from boursekit.sources.sql_access import create_views
 from boursekit.sources.warehouse import Warehouse
 from boursekit.streaming.jobs import Follower
@@ -47,6 +51,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     follow.add_argument("--interval", help='such as "30 seconds"; without it the job ends when it has caught up')
     follow.set_defaults(command=_follow)
 
+    export = commands.add_parser("export", help="publish the live quotes and broker summary that a database holds")
+    export.add_argument("--url", required=True, help="JDBC URL of the database")
+    export.add_argument("--options", type=Path, help="JSON file of connector options, such as user and password")
+    export.add_argument("--quote-table", default="live_quotes")
+    export.add_argument("--summary-table", default="broker_weekly_summary")
+    export.add_argument("--root", required=True, help="warehouse whose lake to publish to")
+    export.set_defaults(command=_export)
+
     sql = commands.add_parser("sql", help="run Spark SQL on the stored tables")
     sql.add_argument("statement")
     sql.add_argument("--root", required=True, help="warehouse that holds the tables")
@@ -79,6 +91,13 @@ def _follow(arguments: argparse.Namespace) -> None:
     getattr(follower, arguments.name)().awaitTermination()
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    database = Database(spark, arguments.url, json.loads(arguments.options.read_text()) if arguments.options else {})
+    warehouse = Warehouse.open(spark, arguments.root)
+    export_from_database(warehouse, database, arguments.quote_table, arguments.summary_table).show(truncate=False)
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     create_views(Warehouse.open(spark, arguments.root))

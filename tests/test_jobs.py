@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from boursekit.__main__ import main
+from boursekit import __main__ as command_line
 from boursekit.brokers.queries import broker_weekly_summary
 from boursekit.catalog import QUERIES
 from boursekit.definitions import statement
@@ -172,8 +172,31 @@ def test_one_bad_row_holds_back_its_whole_date(spark, warehouse):
     assert {path.parent.name for path in Path(warehouse.root).rglob("*.csv")} == {"date=2024-01-01"}
 
 
-def test_the_command_line(spark, tiny_dir, warehouse, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr("boursekit.__main__.build_session", lambda master: spark)
+@pytest.fixture
+def main(spark, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    return command_line.main
+
+
+def test_the_export_command(spark, tiny_dir, warehouse, tmp_path, main):
+    options = tmp_path / "options.json"
+    options.write_text('{"queryTimeout": "60"}')
+    quotes = typed(spark, quote(at="15:00:00.000001", company_name=""))
+    with embedded_database(spark) as database:
+        database.write(quotes, "prices")
+        database.write(broker_weekly_summary(spark, tiny_dir), "broker_weekly_summary")
+        source = ["--url", database.url, "--options", str(options), "--quote-table", "prices"]
+        main(["export", *source, "--root", warehouse.root])
+    assert rows_of(warehouse.read("live_share")) == rows_of(quotes)
+
+
+def test_the_follow_command(spark, warehouse, tmp_path, main):
+    feed(spark, "raw_quotes", [quote()]).write.parquet(str(tmp_path / "landing"))
+    main(["follow", "latest_quotes", "--landing", str(tmp_path / "landing"), "--root", warehouse.root])
+    assert rows_of(warehouse.read("latest_quotes"), "stock_symbol") == [("AAA",)]
+
+
+def test_the_list_run_and_sql_commands(spark, tiny_dir, warehouse, tmp_path, capsys, main):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     main(["run", "top_movers", "--data", tiny_dir, "--root", warehouse.root, "--output", str(tmp_path / "result")])
