@@ -8,6 +8,10 @@ and fits its type.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -15,6 +19,7 @@ from pyspark.sql.types import DataType
 from boursekit.schemas import DAY, MONEY, WALL_CLOCK, WHOLE
 
 ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+MOST_DAYS_PUSHED_DOWN = 50
 
 PATTERNS: dict[DataType, str] = {
     WHOLE: r"\A[-+0-9 ]*+\z",
@@ -41,6 +46,23 @@ def is_malformed(column: str, parsed: str) -> Column:
     return F.expr(f"`{parsed}` IS NULL AND `{column}` IS NOT NULL AND trim(`{column}`) != ''")
 
 
+def leading_date(column: str) -> Column:
+    """The text that stands where a well-formed date or time has its date."""
+    return F.substring(F.trim(column), 1, len("yyyy-MM-dd"))
+
+
+def is_on_days(column: str, days: Collection[str]) -> Column:
+    """Whether the date or time text `column` begins with one of the ISO `days`.
+
+    For a few days this adds substring tests, which unlike the exact test reach the Parquet
+    reader and let it skip the row groups of other days.
+    """
+    exact = leading_date(column).isin(*days)
+    if not 0 < len(days) <= MOST_DAYS_PUSHED_DOWN:
+        return exact
+    return exact & reduce(operator.or_, [F.col(column).contains(day) for day in days])
+
+
 def folded(text: Column) -> Column:
     """`text` without outer spaces and in lower case, for comparing free-form labels."""
     return F.lower(F.trim(text))

@@ -12,6 +12,7 @@ from boursekit.operators.ranking import top_per_key
 from boursekit.operators.rows import latest_slice
 from boursekit.schemas import DAY
 
+# The nightly job's name in the scheduler's log, the states of a finished run, and the status if there is none.
 DAILY_WORKFLOW = "master_workflow"
 FINISHED_STATES = ("success", "failed")
 NO_RUN = "UNKNOWN"

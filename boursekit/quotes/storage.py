@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boursekit.functions.parsing import parse
+from boursekit.functions.parsing import is_on_days, leading_date, parse
 from boursekit.quotes.bars import bars_by_day
 from boursekit.quotes.cleaning import stage_quotes, type_quotes
 from boursekit.quotes.history import add_calendar_labels, build_history, merge_loads
@@ -67,9 +67,8 @@ def _bars_on(raw: DataFrame, dates: list[str]) -> DataFrame:
 
     A later load can move a snapshot to another trade date, so filtering `raw` by date
     could revive a superseded row. It is narrowed to the snapshot days that those dates
-    ever had instead, which keeps every load of their keys and leaves the rest unparsed.
+    ever had instead, which keeps every load of their keys and leaves the rest unread.
     """
-    snapshot_day = F.substring(F.trim("as_of_date"), 1, len("yyyy-MM-dd"))
-    days = distinct_dates(raw.where(F.trim("trade_date").isin(dates)), snapshot_day.try_cast(DAY))
-    history = build_history(type_quotes(raw.where(snapshot_day.isin(days))))
+    days = distinct_dates(raw.where(is_on_days("trade_date", dates)), leading_date("as_of_date").try_cast(DAY))
+    history = build_history(type_quotes(raw.where(is_on_days("as_of_date", days))))
     return bars_by_day(history.where(F.col("trade_date").cast("string").isin(dates)))

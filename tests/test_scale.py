@@ -13,6 +13,7 @@ from boursekit.brokers.summary import summarize_positions
 from boursekit.catalog import QUERIES
 from boursekit.companies.cleaning import without_quotes
 from boursekit.companies.queries import read_companies
+from boursekit.functions.parsing import is_on_days
 from boursekit.marts import latest
 from boursekit.quotes.bars import bars_by_day
 from boursekit.quotes.cleaning import type_quotes
@@ -20,6 +21,7 @@ from boursekit.quotes.history import build_history
 from boursekit.session import materialize, shared_folder
 from boursekit.sources.feeds import read_feed
 from boursekit.sources.tables import PlainTable
+from tests.samples import days_from
 
 PYTHON_QUERIES = {"page_table_cells", "page_symbols", "price_trend_averages"}
 UNSTORED_QUERIES = [
@@ -80,6 +82,13 @@ def test_the_latest_scrape_date_reaches_the_scan(spark, tiny_dir, plan_of):
     assert re.search(r"PushedFilters: .*StringContains\(scraped_at,\d{4}-", plan)
 
 
+def test_a_few_refreshed_days_reach_the_scan_and_many_still_work(raw_quotes, plan_of):
+    week, ages = days_from("2020-10-04", 7), days_from("2017-10-11", 1096)
+    few, many = (raw_quotes.where(is_on_days("as_of_date", days)) for days in (week, ages))
+    assert re.search(r"PushedFilters: .*StringContains\(as_of_date,2020-10-04", plan_of(few, "formatted"))
+    assert 0 < few.count() == many.count()
+
+
 def test_a_top_ten_sorts_nothing_whole(raw_quotes, plan_of):
     plan = plan_of(latest.most_traded(type_quotes(raw_quotes), "amount"))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
