@@ -8,13 +8,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boursekit.llm.chosen_path import similar_documents
 from boursekit.llm.decontamination import find_overlaps, words_covered
+from boursekit.llm.grid_join import similar_vectors
+from boursekit.llm.interpolation import score_documents
 from boursekit.llm.language import identify_language, learn_profiles
 from boursekit.llm.main_text import main_text
 from boursekit.llm.personal_data import KINDS, find_personal_data
+from boursekit.llm.stages import pack_sequences
+from boursekit.llm.warc import header, page_records, read_records, write_archives
+from boursekit.llm.warc_normaliser import normalise_archives, read_index
+from boursekit.session import shared_folder
 from boursekit.sources.feeds import read_feed_as_stored
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, give each record its own gzip member, and describe what the index then leads to.
+
+    A response is measured on the payload read back. A revisit has none, and states that of its response.
+    """
+    folder = shared_folder(spark, "warc")
+    streams = write_archives(page_records(read_feed_as_stored(spark, data_dir, "pages")), f"{folder}/streams")
+    if damaged := normalise_archives(streams, f"{folder}/indexed").where("problem IS NOT NULL").first():
+        raise OSError(f"{damaged.source}: {damaged.problem}")
+    record_type = header("warc_head", "WARC-Type")
+    size = F.when(record_type == "revisit", header("http_head", "Content-Length").cast("long"))
+    digest = F.when(record_type == "revisit", F.substring_index(header("warc_head", "WARC-Payload-Digest"), ":", -1))
+    return read_records(read_index(spark, f"{folder}/indexed")).select(
+        header("warc_head", "Page-ID").cast("long").alias("page_id"),
+        size.otherwise(F.length("payload")).alias("payload_bytes"),
+        digest.otherwise(F.sha1("payload")).alias("payload_digest"),
+        record_type.alias("record_type"),
+        header("warc_head", "Refers-To-Page-ID").cast("long").alias("refers_to"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    return pack_sequences(spark, read_feed_as_stored(spark, data_dir, "documents"), data_dir)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a trigram model. A tenth is held out of its training."""
+    scoring = score_documents(read_feed_as_stored(spark, data_dir, "documents"), _fold("doc_id", 10) != 0)
+    return scoring.scores.select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(scoring.training.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every embedding within its label, and which one of each stays."""
+    classes = similar_vectors(read_feed_as_stored(spark, data_dir, "embeddings"))
+    return classes.withColumnRenamed("class_id", "component_id")
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of exact and near copies of every document, and its number of links."""
+    return similar_documents(read_feed_as_stored(spark, data_dir, "documents"))
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
     pages = read_feed_as_stored(spark, data_dir, "pages")
