@@ -7,6 +7,7 @@ An article shows as a surge of that sum, and it lasts until the sum dives to not
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -25,6 +26,7 @@ class LineBlocks:
     A block is `window` lines. It surges with `surge` characters, or if it has the most of a page
     that never gets so far. Text under a headline or in a declared article counts `emphasis` times
     for each. A stretch from a surge to a dive is kept if it weighs at least `share` of the heaviest.
+    At its ends, lines set apart by a blank are part of it only with `edge_share` of its longest passage.
     A line of which more than `most_linked` is link text belongs to a menu.
     """
 
@@ -32,6 +34,7 @@ class LineBlocks:
     surge: int = 80
     emphasis: int = 4
     share: float = 0.5
+    edge_share: float = 0.2
     most_linked: float = 0.8
 
 
@@ -64,17 +67,25 @@ def extract(page: str, settings: LineBlocks = LineBlocks()) -> str:
     if any(weight(stretch) == heaviest for stretch in articles):
         stretches = articles
     kept = (stretch for stretch in stretches if weight(stretch) >= settings.share * heaviest)
-    return "\n".join(line.text for stretch in kept for line in lines[stretch] if line)
+    return "\n".join(line.text for stretch in kept for line in _between_edges(lines[stretch], settings))
 
 
 def _spaced(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines with None for each blank one. A declared article has a dive at its edges and none inside."""
+    """The lines with None for each blank one.
+
+    A declared article has a dive at its edges and none inside. Nor has the box with the most text,
+    however deeply a figure or a table is nested in it.
+    """
+    sizes: Counter[int] = Counter()
+    for line in lines:
+        sizes[line.box] += len(line.text)
+    fullest = max(sizes, key=sizes.get, default=0)
     spaced: list[Line | None] = []
-    article = 0
+    article = seen = 0
     for line in lines:
-        most = window - 1 if article else window
+        most = window - 1 if article or 0 < seen < sizes[fullest] else window
         spaced += [None] * (min(line.blanks_before, most) if line.article == article else window) + [line]
-        article = line.article
+        article, seen = line.article, seen + len(line.text) * (line.box == fullest)
     return spaced
 
 
@@ -92,3 +103,16 @@ def _surges(blocks: list[int], surge: int) -> Iterator[slice]:
         if has_text and max(heights) >= threshold:
             yield slice(foot, foot + len(heights))
         foot += len(heights)
+
+
+def _between_edges(stretch: list[Line | None], settings: LineBlocks) -> list[Line]:
+    """The lines of a stretch without the stray ones that the window's width drew in at either end."""
+    passages = [list(group) for has_text, group in groupby(stretch, bool) if has_text]
+    sizes = [sum(len(line.text) for line in passage) for passage in passages]
+    least = min(max(settings.surge, settings.edge_share * max(sizes)), max(sizes))
+    solid = [
+        number
+        for number, passage in enumerate(passages)
+        if sizes[number] >= least or any(line.article or line.is_headline for line in passage)
+    ]
+    return [line for passage in passages[solid[0] : solid[-1] + 1] for line in passage]

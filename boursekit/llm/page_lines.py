@@ -1,8 +1,8 @@
 """Stripping of markup: a web page as lines of text, with blank lines where the layout keeps them apart.
 
 Most pages are served without meaningful line breaks, so the lines come from the markup. Each block
-of text is one line, and each layout box that closes or opens between two blocks is a blank line.
-What the markup itself declares to be no part of the article is stripped along with the tags.
+of text is one line, and each layout box that closes or opens between two blocks is a blank line,
+as is a menu. What the markup declares to be no part of the article is stripped along with the tags.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-BOXES = frozenset("article aside body center div footer form header main nav section table".split())
+BOXES = frozenset("article aside body center div footer form header main nav section table td".split())
 BLOCKS = BOXES | frozenset(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr "
-    "html legend li menu ol p pre summary tbody td tfoot th thead tr ul".split()
+    "html legend li menu ol p pre summary tbody tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be left out, and which the next of their kind then ends.
@@ -49,19 +49,29 @@ LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A block's `text`, the blank lines before it, and the number of the declared article it is in, or 0."""
+    """A block's `text`, the blank lines before it, and the numbers of its box and its declared article, or 0."""
 
     text: str
     blanks_before: int
+    box: int
     article: int
     is_headline: bool
 
 
+class Box(NamedTuple):
+    """A layout box. Boxes of one `kind` side by side are parts of one text, with no blank lines between."""
+
+    number: int = 0
+    depth: int = 0
+    kind: str = ""
+
+
 class Element(NamedTuple):
     """An open element, with what it inherits. `furniture` is the tag that put it outside the article."""
 
     tag: str = ""
-    depth: int = 0
+    block: str = ""
+    box: Box = Box()
     furniture: str = ""
     article: int = 0
     in_link: bool = False
@@ -91,7 +101,8 @@ class _Layout:
         self.stack = [Element()]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.linked = self.articles = self.last_depth = self.least_depth = 0
+        self.linked = self.n_boxes = self.least_depth = 0
+        self.last_box, self.last_block, self.passed_menu = Box(), "", False
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1].furniture:
@@ -110,16 +121,20 @@ class _Layout:
             self.close(tag)
         if tag in VOID or (attributes.endswith("/") and tag not in BLOCKS and tag != "a"):
             return
-        _, depth, furniture, article, in_link, in_headline = self.stack[-1]
+        _, block, box, furniture, article, in_link, in_headline = self.stack[-1]
         # Some sites wrap the whole page in a form, or leave a menu unclosed.
         if tag == "main" or (tag == "article" and furniture == "form"):
             furniture = ""
         elif not furniture and tag not in ("html", "body") and _is_furniture(tag, attributes, article > 0):
             furniture = tag
+        if tag in BOXES:
+            self.n_boxes += 1
+            box = Box(self.n_boxes, box.depth + 1, tag + attributes)
         if tag in ("article", "main"):
-            article = self.articles = self.articles + 1
+            article = box.number
         in_link |= tag == "a" and "href" in attributes.lower()
-        self.stack.append(Element(tag, depth + (tag in BOXES), furniture, article, in_link, in_headline or tag == "h1"))
+        in_headline |= tag == "h1"
+        self.stack.append(Element(tag, tag if tag in BLOCKS else block, box, furniture, article, in_link, in_headline))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -128,19 +143,29 @@ class _Layout:
         if still_open := self.open_tags.get(tag):
             while self.open_tags[tag] == still_open:
                 self.open_tags[self.stack.pop().tag] -= 1
-            self.least_depth = min(self.least_depth, self.stack[-1].depth)
+            self.least_depth = min(self.least_depth, self.stack[-1].box.depth)
 
     def end_line(self) -> None:
         if not self.pieces:
             return
         text, element = " ".join("".join(self.pieces).split()), self.stack[-1]
         is_menu = self.linked and self.linked > self.most_linked * sum(map(str.isalnum, text))
-        if text and (element.in_headline or not is_menu):
-            blanks = self.last_depth + element.depth - 2 * self.least_depth
-            self.lines.append(Line(text, blanks, element.article, element.in_headline))
-            self.last_depth = self.least_depth = element.depth
+        if is_menu and not element.in_headline:
+            self.passed_menu = True
+        elif text:
+            line = Line(text, self._blanks_before(element), element.box.number, element.article, element.in_headline)
+            self.lines.append(line)
+            self.last_box, self.last_block, self.passed_menu = element.box, element.block, False
+            self.least_depth = element.box.depth
         self.pieces, self.linked = [], 0
 
+    def _blanks_before(self, element: Element) -> int:
+        closed, opened = self.last_box.depth - self.least_depth, element.box.depth - self.least_depth
+        # A bare div or cell says nothing about its content, unless it is itself the paragraph.
+        is_telling = element.box.kind not in ("div", "td") or element.block == self.last_block == element.box.kind
+        is_twin = closed == opened == 1 and element.box.kind == self.last_box.kind and is_telling
+        return (0 if is_twin else closed + opened) + self.passed_menu
+
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE_TAGS or (tag == "header" and not in_article):
