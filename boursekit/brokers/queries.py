@@ -26,7 +26,7 @@ from boursekit.sources.warehouse import Warehouse
 
 def read_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged holdings of all dates, for other queries to build on."""
-    return stage_holdings(read_feed(spark, data_dir, "broker_holdings", spread=True))
+    return stage_holdings(read_feed(spark, data_dir, "broker_holdings"))
 
 
 def read_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def read_weekly_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sideways buyer and seller tables of every stored page, as named cells."""
-    return table_cells(read_feed(spark, data_dir, "broker_pages", spread=True))
+    return table_cells(read_feed(spark, data_dir, "broker_pages"))
 
 
 def page_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that the stored pages offer, showing which were never scraped."""
-    return offered_symbols(read_feed(spark, data_dir, "broker_pages", spread=True))
+    return offered_symbols(read_feed(spark, data_dir, "broker_pages"))
 
 
 def broker_staged(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

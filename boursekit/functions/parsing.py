@@ -8,9 +8,7 @@ and fits its type.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +17,6 @@ from pyspark.sql.types import DataType
 from boursekit.schemas import DAY, MONEY, WALL_CLOCK, WHOLE
 
 ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-MOST_DAYS_PUSHED_DOWN = 50
 
 PATTERNS: dict[DataType, str] = {
     WHOLE: r"\A[-+0-9 ]*+\z",
@@ -54,13 +51,12 @@ def leading_date(column: str) -> Column:
 def is_on_days(column: str, days: Collection[str]) -> Column:
     """Whether the date or time text `column` begins with one of the ISO `days`.
 
-    For a few days this adds substring tests, which unlike the exact test reach the Parquet
-    reader and let it skip the row groups of other days.
+    The exact test cannot reach the Parquet reader. A test of the range can, and lets it skip
+    the row groups of other days unless they hold padded text.
     """
-    exact = leading_date(column).isin(*days)
-    if not 0 < len(days) <= MOST_DAYS_PUSHED_DOWN:
-        return exact
-    return exact & reduce(operator.or_, [F.col(column).contains(day) for day in days])
+    text = F.col(column)
+    in_range = text.between(min(days, default=""), max(days, default="") + "~") | text.startswith(" ")
+    return in_range & leading_date(column).isin(*days)
 
 
 def folded(text: Column) -> Column:

@@ -44,7 +44,11 @@ def calendar(
 ) -> DataFrame:
     """One row per day from `start` to `end`. `day_of_week` and `weekend` count Monday as 1."""
     day = F.date_add(F.lit(start), F.col("id").cast("int"))
-    return spark.range(0, (end - start).days + 1, numPartitions=1).select(
+    return _describe_days(spark.range(0, (end - start).days + 1, numPartitions=1), day, weekend)
+
+
+def _describe_days(days: DataFrame, day: Column, weekend: Collection[int]) -> DataFrame:
+    return days.select(
         F.date_format(day, "yyyyMMdd").cast("int").alias("date_key"),
         day.alias("trade_date"),
         F.year(day).alias("year"),
@@ -69,18 +73,18 @@ def price_band_key(price: Column) -> Column:
     return F.coalesce(*[F.when(price.between(low, high), key) for key, _, low, high in PRICE_BANDS])
 
 
-def sessions_on_calendar(bars: DataFrame, days: DataFrame) -> DataFrame:
-    """The calendar `days` from the first session to the last, with what the exchange really did on each.
+def sessions_on_calendar(bars: DataFrame, weekend: Collection[int] = WEEKEND) -> DataFrame:
+    """Every day from the first session to the last, with what the exchange really did on each.
 
     `day_type` is `session`, `weekend session`, `holiday` or `weekend`.
     """
     sessions = bars.groupBy("trade_date").agg(F.count("*").alias("stocks_traded"))
-    first, last = (sessions.agg(end("trade_date")).scalar() for end in (F.min, F.max))
+    span = sessions.agg(F.sequence(F.min("trade_date"), F.max("trade_date")).alias("days"))
+    days = _describe_days(span.select(F.explode("days").alias("day")), F.col("day"), weekend)
     is_open = F.col("stocks_traded") > 0
     day_type = F.when(F.col("is_weekend"), F.when(is_open, "weekend session").otherwise("weekend")).otherwise(
         F.when(is_open, "session").otherwise("holiday")
     )
-    spanned = days.where(F.col("trade_date").between(first, last)).join(sessions, "trade_date", "left")
-    return spanned.select(
+    return days.join(sessions, "trade_date", "left").select(
         *days.columns, F.zeroifnull("stocks_traded").alias("stocks_traded"), day_type.alias("day_type")
     )

@@ -142,4 +142,4 @@ def stock_history_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension with the sessions, holidays and weekend sessions that the quotes reveal."""
-    return dimensions.sessions_on_calendar(daily_bars(spark, data_dir), dimensions.calendar(spark))
+    return dimensions.sessions_on_calendar(daily_bars(spark, data_dir))

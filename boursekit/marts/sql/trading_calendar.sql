@@ -11,4 +11,3 @@ SELECT CAST(strftime(trade_date, '%Y%m%d') AS INTEGER) AS date_key, trade_date,
        if(stocks_traded > 0, if(is_weekend, 'weekend session', 'session'), if(is_weekend, 'weekend', 'holiday'))
            AS day_type
 FROM days LEFT JOIN kpi_market_daily USING (trade_date)
-WHERE year(trade_date) BETWEEN 2020 AND 2030

@@ -42,27 +42,27 @@ def centred_matrix(series: pa.RecordBatch | pa.Table, axis: np.ndarray) -> np.nd
 
 
 def leading_factors(
-    series: DataFrame, axis: np.ndarray, count: int, width: int = BLOCK_WIDTH, tolerance: float = 1e-5
+    series: DataFrame, axis: np.ndarray, count: int, width: int = BLOCK_WIDTH, tolerance: float = 1e-4
 ) -> np.ndarray:
     """The `count` orthonormal series over `axis` that explain most of the centred `series`.
 
     This is subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass multiplies the
     Gram matrix with a block of `width` trial series, and only that small product leaves
-    the executors. One pass is exact when the axis has at most `width` days. Factors
-    beyond the number of days are 0.
+    the executors. It ends when the factors are eigenvectors up to residuals that add up to
+    `tolerance` times what they explain. Factors beyond the number of days are 0.
     """
     factors = np.zeros((len(axis), count))
     if not len(axis):
         return factors
     block = np.random.default_rng(0).standard_normal((len(axis), min(width, len(axis))))
-    explained = 0.0
     while True:
         basis = np.linalg.qr(block).Q
         block = _gram_times(series, axis, basis)
         strengths, rotation = np.linalg.eigh(basis.T @ block)
-        before, explained = explained, strengths[-count:].sum()
-        if len(axis) <= width or explained - before <= tolerance * explained:
-            strongest = (basis @ rotation)[:, ::-1][:, :count]
+        strengths, rotation = strengths[::-1][:count], rotation[:, ::-1][:, :count]
+        strongest = basis @ rotation
+        residuals = np.linalg.norm(block @ rotation - strongest * strengths, axis=0)
+        if residuals.sum() <= tolerance * strengths.sum():
             factors[:, : strongest.shape[1]] = strongest
             return factors
 

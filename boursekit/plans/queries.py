@@ -36,14 +36,14 @@ def company_list_ingest(spark: SparkSession, data_dir: str, root: str | None = N
 def quote_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the landed quote responses to the raw table; returns the new rows with typed numbers."""
     warehouse = _with_raw_tables(spark, data_dir, root, "raw_quotes")
-    appended = ingest.load_quote_responses(warehouse, read_feed(spark, data_dir, "quote_payloads", spread=True))
+    appended = ingest.load_quote_responses(warehouse, read_feed(spark, data_dir, "quote_payloads"))
     return convert_numbers(appended.select(RAW_QUOTES.names))
 
 
 def broker_page_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the holdings on the stored pages to the raw table, through CSV files; returns the new rows."""
     warehouse = _with_raw_tables(spark, data_dir, root, "broker_holdings")
-    appended = ingest.load_broker_pages(warehouse, read_feed(spark, data_dir, "broker_pages", spread=True))
+    appended = ingest.load_broker_pages(warehouse, read_feed(spark, data_dir, "broker_pages"))
     return appended.select(BROKER_HOLDINGS.names)
 
 
@@ -53,7 +53,7 @@ def broker_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
     warehouse, _ = run_together(
         spark,
         lambda: _with_raw_tables(spark, data_dir, root, "broker_holdings"),
-        lambda: land_files(read_feed(spark, data_dir, "broker_csv_files", spread=True), landing),
+        lambda: land_files(read_feed(spark, data_dir, "broker_csv_files"), landing),
     )
     return ingest.load_broker_files(warehouse, landing).select(BROKER_HOLDINGS.names)
 
@@ -86,7 +86,7 @@ def daily_market_run(spark: SparkSession, data_dir: str, root: str | None = None
         ],
     )
     companies = read_feed(spark, data_dir, "company_payloads")
-    quotes = read_feed(spark, data_dir, "quote_payloads", spread=True)
+    quotes = read_feed(spark, data_dir, "quote_payloads")
     return run_nightly(Build(warehouse, strict=strict), companies, quotes)
 
 
@@ -99,7 +99,7 @@ def weekly_broker_run(spark: SparkSession, data_dir: str, root: str | None = Non
             publish_summary(warehouse, broker_summary_backfill(spark, data_dir, warehouse.root))
 
     run_together(spark, partial(_with_raw_tables, spark, data_dir, warehouse.root, "broker_holdings"), start_history)
-    return run_weekly(Build(warehouse, strict=strict), read_feed(spark, data_dir, "broker_pages", spread=True))
+    return run_weekly(Build(warehouse, strict=strict), read_feed(spark, data_dir, "broker_pages"))
 
 
 def publish_quotes(spark: SparkSession, data_dir: str, root: str | None = None, reruns: int = 1) -> DataFrame:

@@ -55,12 +55,12 @@ def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the fields that the quote feed dropped, renamed or added."""
-    return feed_reports.field_drift(parse_quote_responses(read_feed(spark, data_dir, "quote_payloads", spread=True)))
+    return feed_reports.field_drift(parse_quote_responses(read_feed(spark, data_dir, "quote_payloads")))
 
 
 def quote_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the malformed raw quotes and report which values broke which columns."""
-    rejected = malformed_quotes(read_feed(spark, data_dir, "raw_quotes", spread=True))
+    rejected = malformed_quotes(read_feed(spark, data_dir, "raw_quotes"))
     return feed_reports.malformed_values(Warehouse.open(spark, root).replace("malformed_quotes", rejected))
 
 
@@ -92,7 +92,7 @@ def landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
         "broker_pages": parse_pages,
     }
     return feed_reports.landing_outcomes(
-        {name: parser(read_feed(spark, data_dir, name, spread=True)) for name, parser in parsers.items()}
+        {name: parser(read_feed(spark, data_dir, name)) for name, parser in parsers.items()}
     )
 
 

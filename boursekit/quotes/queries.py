@@ -18,7 +18,7 @@ from boursekit.sources.warehouse import Warehouse
 
 def read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed quotes, for other queries to build on."""
-    return type_quotes(read_feed(spark, data_dir, "raw_quotes", spread=True))
+    return type_quotes(read_feed(spark, data_dir, "raw_quotes"))
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quotes_typed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every well-formed raw quote, typed and keyed. Malformed rows go to quarantine."""
-    raw = read_feed(spark, data_dir, "raw_quotes", spread=True)
+    raw = read_feed(spark, data_dir, "raw_quotes")
     Warehouse.open(spark, root).replace("malformed_quotes", malformed_quotes(raw))
     return type_quotes(raw)
 

@@ -37,7 +37,7 @@ def score_weeks(signals: DataFrame, threshold: float = 3.5, fewest_weeks: int =
 
     A symbol's normal is the median and the median absolute deviation of its own weeks,
     which the unusual weeks themselves barely move (Iglewicz and Hoaglin, 1993). A signal
-    with fewer than `fewest_weeks` values is not scored.
+    with fewer than `fewest_weeks` values is not scored, and a week without any score is null throughout.
     """
     own_weeks = Window.partitionBy("stock_symbol")
 
@@ -53,6 +53,6 @@ def score_weeks(signals: DataFrame, threshold: float = 3.5, fewest_weeks: int =
         {
             "score": score,
             "leading_signal": F.coalesce(*[F.when(F.abs(f"{signal}_z") == score, signal) for signal in SIGNALS]),
-            "is_unusual": F.coalesce(score >= threshold, F.lit(False)),
+            "is_unusual": score >= threshold,
         }
     )

@@ -67,7 +67,7 @@ def area_under_roc(forecasts: DataFrame) -> float | None:
     """The chance that a stock that rose was rated above one that did not; None without both kinds."""
     if forecasts.select("went_up").distinct().count() < 2:
         return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="up_probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="up_probability", numBins=0)
     return evaluator.evaluate(forecasts.withColumn("label", F.col("went_up").cast("double")))
 
 

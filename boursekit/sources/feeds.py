@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boursekit.schemas import FEEDS
 
@@ -13,18 +12,9 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The feed `name` with its declared schema.
-
-    With `spread`, a feed that has fewer splits than the cluster has cores is dealt out
-    over all of them, which pays off ahead of heavy work per row. A large feed has
-    splits enough and is never shuffled for this.
-    """
-    feed = spark.read.schema(FEEDS[name]).parquet(feed_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and feed.rdd.getNumPartitions() * 2 <= cores:
-        return feed.repartition(cores, F.col("_metadata.row_index"))
-    return feed
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The feed `name` with its declared schema."""
+    return spark.read.schema(FEEDS[name]).parquet(feed_path(data_dir, name))
 
 
 def read_feed_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -82,10 +82,11 @@ def test_the_latest_scrape_date_reaches_the_scan(spark, tiny_dir, plan_of):
     assert re.search(r"PushedFilters: .*StringContains\(scraped_at,\d{4}-", plan)
 
 
-def test_a_few_refreshed_days_reach_the_scan_and_many_still_work(raw_quotes, plan_of):
+def test_refreshed_days_reach_the_scan_however_many_they_are(raw_quotes, plan_of):
     week, ages = days_from("2020-10-04", 7), days_from("2017-10-11", 1096)
     few, many = (raw_quotes.where(is_on_days("as_of_date", days)) for days in (week, ages))
-    assert re.search(r"PushedFilters: .*StringContains\(as_of_date,2020-10-04", plan_of(few, "formatted"))
+    for rows in (few, many):
+        assert re.search(r"PushedFilters: .*LessThanOrEqual\(as_of_date,2020-10-10", plan_of(rows, "formatted"))
     assert 0 < few.count() == many.count()
 
 
