@@ -9,41 +9,48 @@ with very many neighbours does not have to fit in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boursekit.operators.rows import join_back
 from boursekit.session import materialize
 
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def connected_components(edges: DataFrame, one_end: str, other_end: str, edges_per_task: int = 2**18) -> DataFrame:
     """Each linked `node` with its `component`, which is the smallest node it is connected to.
 
-    The smallest node of a component has no row, just as an unlinked node has none.
+    The smallest node of a component has no row, just as an unlinked node has none. Before each
+    pass, tasks contract `edges_per_task` edges each by union-find, which saves most of the passes.
     """
     # Throughout, an edge points from its larger `node` to its smaller `parent`.
     links = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent")
     )
     while True:
-        links = materialize(links.distinct().mapInArrow(_merge_locally, links.schema), "components")
+        links = materialize(links, "components")
+        shares = links.coalesce(links.count() // edges_per_task + 1)
+        links = materialize(shares.mapInArrow(partial(_merge_locally, most=edges_per_task), links.schema), "components")
         if _is_star_forest(links):
             return links.distinct().withColumnRenamed("parent", "component")
-        links = _small_star(materialize(_large_star(links), "components"))
+        links = _small_star(materialize(_large_star(links), "components")).distinct()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest neighbour."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest")).withColumnRenamed("node", "parent")
-    return links.join(smallest, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
+    joined = join_back(links, smallest, "parent", "left")
+    return joined.select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Move each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("parent"))
+    return join_back(links, smallest, "node").select(moved.alias("node"), F.col("smallest").alias("parent"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -54,16 +61,19 @@ def _is_star_forest(links: DataFrame) -> bool:
     return roles.agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()
 
 
-def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of edges into stars by union-find, which saves passes over the cluster."""
-    for batch in batches:
+def _merge_locally(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Turn edges into stars by union-find, `most` of them at a time."""
+    if (first := next(batches, None)) is None:
+        return
+    edges = (ends for batch in chain([first], batches) for ends in zip(*batch.to_pydict().values()))
+    while share := list(islice(edges, most)):
         parents: dict = {}
-        for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
+        for ends in share:
             smaller, larger = sorted(_root(parents, end) for end in ends)
             if smaller != larger:
                 parents[larger] = smaller
         nodes = list(parents)
-        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=batch.schema)
+        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=first.schema)
 
 
 def _root(parents: dict, node: object) -> object:

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+# The size of the filter that `narrow_to` broadcasts, in words of 64 bits.
+FILTER_WORDS = 2**20
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -53,3 +56,25 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def join_back(df: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `df` with a `summary` that was aggregated by `key`, however many rows one key has.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A plain join would
+    reuse the partitioning of the aggregate; a null-safe one shuffles the small summary once more.
+    """
+    return join_null_safe(df, summary, [key], how)
+
+
+def narrow_to(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of `df` whose `key` is in `wanted`, and some others, without shuffling `df`.
+
+    This keeps wide rows out of a join that would drop them. The keys are broadcast as a Bloom filter
+    of fixed size, which lets more rows through as it fills, but never holds back a wanted one.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return df.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")

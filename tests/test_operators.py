@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boursekit.operators.components import connected_components
 from boursekit.operators.pagerank import bipartite_pagerank
 from boursekit.operators.ranking import ascending, both_ends, newest_per_key, number_rows
-from boursekit.operators.rows import greatest_value, latest_slice
+from boursekit.operators.rows import greatest_value, latest_slice, narrow_to
 from boursekit.operators.series import day_axis, leading_factors, to_series
 from boursekit.operators.similarity import correlated_pairs, set_overlaps
 from boursekit.operators.temporal import asof_join, with_previous
@@ -73,11 +73,11 @@ def test_previous_row_is_found_across_periods(spark):
     assert rows_of(lagged) == [*zip(["a"] * 90, times, [None, *times]), ("b", 7, None)]
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+@pytest.mark.parametrize("per_task", [1, 1000])
+def test_components_of_a_long_chain_and_a_hub(spark, per_task):
     chain = random.Random(2).sample(range(100), 100)
     edges = [*itertools.pairwise(chain), *((300, leaf) for leaf in range(200, 240)), (500, 500), (7, None)]
-    found = connected_components(frame(spark, a=[a for a, _ in edges], b=[b for _, b in edges]), "a", "b")
+    found = connected_components(frame(spark, a=[a for a, _ in edges], b=[b for _, b in edges]), "a", "b", per_task)
     assert rows_of(found) == [(node, 0) for node in range(1, 100)] + [(node, 200) for node in [*range(201, 240), 300]]
 
 
@@ -132,3 +132,9 @@ def test_factors_converge_when_the_axis_is_wider_than_the_block(spark):
     centred = matrix - matrix.mean(1, keepdims=True)
     assert factors.T @ factors == pytest.approx(np.eye(3))
     assert ((centred @ factors) ** 2).sum(0) == pytest.approx(np.linalg.svd(centred).S[:3] ** 2, rel=1e-3)
+
+
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
+    wanted = frame(spark, key=[*range(0, 100_000, 10), None])
+    kept = {key for (key,) in rows_of(narrow_to(frame(spark, key=[*range(100_000), None]), wanted, "key"))}
+    assert kept >= {*range(0, 100_000, 10), None} and len(kept) < 10_100
