@@ -20,6 +20,8 @@ from boursekit.llm.texts import map_texts
 KINDS = ("email", "ip", "card", "phone")
 # A kind, a start and an exclusive end, in code points.
 Span = tuple[str, int, int]
+SPANS = "array<struct<kind: string, start: long, end: long, is_plain: boolean>>"
+SLICE_BYTES = 2**23
 
 MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -43,7 +45,7 @@ def find_personal_data(text: Column | str) -> Column:
             found[row] = [(*where, is_plain) for where, is_plain in all_spans(texts[row].as_py()).items()]
         return pa.array(found, pa.list_(span))
 
-    return map_texts(text, lambda: find, "array<struct<kind: string, start: long, end: long, is_plain: boolean>>", 2**23)
+    return map_texts(text, lambda: find, SPANS, SLICE_BYTES)
 
 
 def masked_text(text: Column | str) -> Column:
@@ -58,7 +60,7 @@ def masked_text(text: Column | str) -> Column:
             masked[row] = _mask(texts[row].as_py())
         return pa.array(masked, texts.type)
 
-    return map_texts(text, lambda: mask_all, "string", 2**23)
+    return map_texts(text, lambda: mask_all, "string", SLICE_BYTES)
 
 
 def plain_spans(text: str) -> Iterator[Span]:

@@ -1,15 +1,7 @@
-"""Intermediate tables, and files that tasks read and write themselves."""
+"""Intermediate tables of the corpus jobs."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 
 from boursekit.session import materialize
@@ -29,27 +21,3 @@ def settle(df: DataFrame, label: str) -> DataFrame:
         return materialize(df, label)
     finally:
         settings.set(RELEASE_SHUFFLES, before)
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a fully qualified path for reading at any position."""
-    file_system, location = _locate(path)
-    return file_system.open_input_file(location)
-
-
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name that it loses once it is whole, so a lost task leaves no half file."""
-    file_system, location = _locate(path)
-    folder = location.rpartition("/")[0]
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
-    file_system.move(draft, location)
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    if path.startswith("file:"):
-        return LocalFileSystem(), re.sub("^file:/+", "/", path)
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))

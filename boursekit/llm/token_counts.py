@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boursekit.llm.storage import open_file, settle
+from boursekit.llm.storage import settle
+from boursekit.sources.task_files import open_file
 
 BLOCKS_PER_TASK = 64
 

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.llm.arrays import bounded_slices
-from boursekit.llm.storage import create_file, open_file, settle
+from boursekit.llm.storage import settle
 from boursekit.llm.texts import text_slices, utf8
-from boursekit.operators.rows import join_null_safe
+from boursekit.operators.rows import join_back, join_null_safe
 from boursekit.sources.files import qualified
+from boursekit.sources.task_files import create_file, open_file
 
 END_OF_HEAD = b"\r\n\r\n"
 # Tells zlib to use the gzip container.
@@ -39,7 +40,7 @@ def page_records(pages: DataFrame, captured_at: datetime | None = None, least_sh
     large = pages.where(F.length("payload") >= least_shared_bytes).select("page_id", "content")
     large = settle(large, "payloads")
     owners = large.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
-    copies = large.join(owners.where("copies > 1").drop("copies"), "content")
+    copies = join_back(large, owners.where("copies > 1").drop("copies"), "content")
     revisits = settle(copies.where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).distinct(), "revisits")
     pages = join_null_safe(pages, revisits, ["page_id", "content"], "left").withColumn("digest", F.sha1("payload"))
 

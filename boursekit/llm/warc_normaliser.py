@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boursekit.llm.storage import create_file, open_file, settle
+from boursekit.llm.storage import settle
 from boursekit.llm.warc import END_OF_HEAD, GZIP
 from boursekit.operators.rows import no_rows
 from boursekit.sources.files import exists, qualified
+from boursekit.sources.task_files import create_file, open_file
 
 INDEX_SUFFIX = ".index.jsonl"
 INDEX = "archive string, offset long, length long, record_id string, record_type string, url string"
