@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from boursekit.catalog import QUERIES
+from boursekit.marts.refresh import MARTS, refresh_marts
+from boursekit.plans.build import Build
 from boursekit.plans.publish import export_from_database
+from boursekit.plans.runs import run_folder
 from boursekit.session import build_session
+from boursekit.sources.compaction import MOST_ROWS_PER_FILE, compact_files
 from boursekit.sources.database import Database
 from boursekit.sources.sql_access import create_views
-from boursekit.sources.warehouse import Warehouse
+from boursekit.sources.warehouse import LAYER_OF, Warehouse
 from boursekit.streaming.jobs import Follower
 
 STREAMS = [
@@ -51,6 +55,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     follow.add_argument("--interval", help='such as "30 seconds"; without it the job ends when it has caught up')
     follow.set_defaults(command=_follow)
 
+    load = commands.add_parser("load-files", help="load a folder of broker CSV files and publish the dates they touch")
+    load.add_argument("folder")
+    load.add_argument("--root", required=True, help="warehouse to load into")
+    load.set_defaults(command=_load_files)
+
+    refresh = commands.add_parser("refresh", help="refresh marts from the stored tables, in the order given")
+    refresh.add_argument("names", nargs="+", choices=MARTS, metavar="MART")
+    refresh.add_argument("--root", required=True, help="warehouse that holds the tables")
+    refresh.set_defaults(command=_refresh)
+
+    compact = commands.add_parser("compact", help="merge the small files of a stored table")
+    compact.add_argument("name", choices=LAYER_OF, metavar="TABLE")
+    compact.add_argument("--root", required=True, help="warehouse that holds the table")
+    compact.add_argument("--most-rows", type=int, default=MOST_ROWS_PER_FILE, help="rows to a file")
+    compact.set_defaults(command=_compact)
+
     export = commands.add_parser("export", help="publish the live quotes and broker summary that a database holds")
     export.add_argument("--url", required=True, help="JDBC URL of the database")
     export.add_argument("--options", type=Path, help="JSON file of connector options, such as user and password")
@@ -91,6 +111,22 @@ def _follow(arguments: argparse.Namespace) -> None:
     getattr(follower, arguments.name)().awaitTermination()
 
 
+def _load_files(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse.open(build_session(arguments.master), arguments.root)
+    run_folder(Build(warehouse), arguments.folder)
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse.open(build_session(arguments.master), arguments.root)
+    for name in arguments.names:
+        refresh_marts(warehouse, name)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    table = Warehouse.open(build_session(arguments.master), arguments.root).table(arguments.name)
+    print(f"partitions rewritten: {len(compact_files(table, arguments.most_rows))}")
+
+
 def _export(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     database = Database(spark, arguments.url, json.loads(arguments.options.read_text()) if arguments.options else {})

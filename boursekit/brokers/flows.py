@@ -64,15 +64,9 @@ def concentration(weekly: DataFrame) -> DataFrame:
 def league_table(weekly: DataFrame, bars: DataFrame) -> DataFrame:
     """Brokers ranked each week by the value they traded, at the last close up to that Sunday.
 
-    Prices are looked up once per symbol and week and joined back, so a widely held symbol
-    is never sorted whole. A week's ranking has one row per member of the exchange.
+    A week's ranking has one row per member of the exchange.
     """
-    weekly = materialize(weekly, "weekly-positions")
-    symbol_weeks = weekly.select("symbol", "week_start").distinct()
-    prices = _with_last_close(symbol_weeks, bars, F.date_add("week_start", 6), "last")
-    priced = weekly.join(prices, ["symbol", "week_start"])
-
-    price = F.col("last.closing_price")
+    priced, price = _with_weekly_price(weekly, bars), F.col("price")
     values = priced.groupBy("week_start", "broker_id").agg(
         F.count("*").alias("symbols"),
         F.count_if(price.isNull()).alias("unpriced"),
@@ -88,6 +82,39 @@ def league_table(weekly: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def trading_profit(weekly: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each broker's realised and unrealised profit per symbol, with weekly net trades matched first in, first out.
+
+    Long or short, that rule pairs the n-th share bought with the n-th share sold. The closed shares are thus
+    the first ones of either side, and two running sums tell them without replaying a queue of lots.
+    """
+    bars = materialize(bars.select("stock_symbol", "trade_date", "closing_price").where("closing_price > 0"), "closes")
+    quantity, price = F.col("net_qty"), F.col("price")
+    trades = _with_weekly_price(weekly.where(quantity != 0), bars).where(price.isNotNull())
+
+    holder = Window.partitionBy("symbol", "broker_id")
+    earlier = holder.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    bought, sold = F.greatest(quantity, F.lit(0)), F.greatest(-quantity, F.lit(0))
+    paired = F.least(F.sum(bought).over(holder), F.sum(sold).over(holder))
+
+    def closed_part(side: Column) -> Column:
+        return F.least(side, F.greatest(paired - F.zeroifnull(F.sum(side).over(earlier)), F.lit(0)))
+
+    closed = F.col("closed")
+    books = trades.withColumn("closed", closed_part(bought) - closed_part(sold)).groupBy("broker_id", "symbol")
+    books = books.agg(
+        F.count("*").alias("trades"),
+        F.sum(F.greatest(closed, F.lit(0))).alias("closed_qty"),
+        money_total(-closed * price).alias("realised_profit"),
+        F.sum(quantity).alias("open_qty"),
+        money_total((quantity - closed) * price).alias("open_cost"),
+    )
+    by_symbol = bars.groupBy(F.col("stock_symbol").alias("symbol"))
+    last = by_symbol.agg(F.max_by("closing_price", "trade_date").alias("last"))
+    unrealised = (F.col("open_qty") * F.col("last") - F.col("open_cost")).cast(DecimalType(38, 4))
+    return books.join(last, "symbol").select(*books.columns, unrealised.alias("unrealised_profit"))
+
+
 def forward_returns(summaries: DataFrame, bars: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Each sentiment signal beside the last close up to its date and the return over the days after."""
     signals = summaries.where(F.col("symbol").isNotNull()).select(
@@ -130,6 +157,18 @@ def volume_coverage(summaries: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def _with_weekly_price(weekly: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add `price`: the last close up to the week's Sunday.
+
+    It is looked up once per symbol and week and joined back, so a widely held symbol is never sorted whole.
+    """
+    weekly = materialize(weekly, "weekly-positions")
+    symbol_weeks = weekly.select("symbol", "week_start").distinct()
+    closes = _with_last_close(symbol_weeks, bars, F.date_add("week_start", 6), "last")
+    prices = closes.select("symbol", "week_start", F.col("last.closing_price").alias("price"))
+    return weekly.join(prices, ["symbol", "week_start"])
+
+
 def _with_last_close(rows: DataFrame, bars: DataFrame, day: Column, name: str) -> DataFrame:
     """Add `name`: the date and price of the symbol's last positive close up to `day`."""
     closes = bars.where(F.col("closing_price") > 0).withColumnRenamed("stock_symbol", "symbol")

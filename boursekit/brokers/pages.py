@@ -18,7 +18,7 @@ SIDES = {"Buy": "buy", "Sell": "sell"}
 
 def table_cells(pages: DataFrame) -> DataFrame:
     """One row per page, `side`, `header` and `position`. A ragged table gives none."""
-    tables = _one_row_per_table(_with_columns(extract_parts(pages, "page_id")), "page_id")
+    tables = _one_row_per_table(_with_columns(extract_parts(pages, [*SIDES.values()], "page_id")), "page_id")
     columns = tables.select("page_id", "side", F.inline(F.when(~_is_ragged(F.col("columns")), F.col("columns"))))
     cells = columns.select("page_id", "side", "header", F.posexplode("cells").alias("position", "cell_text"))
     return cells.withColumn("position", F.col("position") + 1)
@@ -26,7 +26,7 @@ def table_cells(pages: DataFrame) -> DataFrame:
 
 def offered_symbols(pages: DataFrame) -> DataFrame:
     """Each symbol in a dropdown, with the number of pages that list it and that were scraped for it."""
-    options = extract_parts(pages).select(F.explode(F.array_distinct("options")).alias("symbol"))
+    options = extract_parts(pages, ["options"]).select(F.explode(F.array_distinct("options")).alias("symbol"))
     symbols = options.where((F.col("symbol") != "") & ~F.col("symbol").contains(PLACEHOLDER_OPTION))
     listed = symbols.groupBy("symbol").agg(F.count("*").alias("listing_pages"))
     scraped = pages.groupBy("symbol").agg(F.count("*").alias("scraped_pages"))
@@ -35,7 +35,7 @@ def offered_symbols(pages: DataFrame) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each page's period and tables. A page that is not usable has a `problem` and keeps its `html`."""
-    parts = _with_columns(extract_parts(pages, *PAGE_COLUMNS))
+    parts = _with_columns(extract_parts(pages, ["period", *SIDES.values()], *PAGE_COLUMNS))
     problem = (
         F.when(F.col("buy").isNull(), "no buyer table")
         .when(F.col("sell").isNull(), "no seller table")
@@ -43,7 +43,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(_is_ragged(F.col("buy")), "ragged buyer table")
         .when(_is_ragged(F.col("sell")), "ragged seller table")
     )
-    examined = parts.drop("options").withColumn("problem", problem)
+    examined = parts.withColumn("problem", problem)
     return examined.withColumn("html", F.when(F.col("problem").isNotNull(), F.col("html")))
 
 

@@ -1,4 +1,8 @@
-"""Broker queries over a folder of raw feeds; `root` is the warehouse to store tables in."""
+"""Broker queries over a folder of raw feeds.
+
+Given the `root` of a warehouse, a query builds on the tables stored there and stores its own there.
+Only what the warehouse lacks is derived from the feeds.
+"""
 
 from __future__ import annotations
 
@@ -20,31 +24,31 @@ from boursekit.brokers.positions import (
 from boursekit.brokers.storage import backfill_broker_history
 from boursekit.brokers.summary import market_pressure, summarize_positions
 from boursekit.quotes.queries import daily_bars
-from boursekit.sources.feeds import read_feed
-from boursekit.sources.warehouse import Warehouse
+from boursekit.sources.feeds import read_feed, read_loaded
+from boursekit.sources.warehouse import Warehouse, stored_or
 
 
-def read_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_holdings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The staged holdings of all dates, for other queries to build on."""
-    return stage_holdings(read_feed(spark, data_dir, "broker_holdings"))
+    return stage_holdings(read_loaded(spark, data_dir, root, "broker_holdings"))
 
 
-def read_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_latest_positions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The positions of the latest scrape date, for other queries to build on."""
-    return net_positions(stage_latest_holdings(read_feed(spark, data_dir, "broker_holdings")))
+    return stored_or(spark, root, "broker_net_positions", lambda: _derive_positions(spark, data_dir, root))
 
 
-def read_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_pressure(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Totals, pressures and sentiment of all dates, for other queries to build on.
 
     Summing the scrapes directly saves the shuffle that would first sum them per broker.
     """
-    return market_pressure(quantities_by_side(latest_scrapes(read_holdings(spark, data_dir))))
+    return market_pressure(quantities_by_side(latest_scrapes(read_holdings(spark, data_dir, root))))
 
 
-def read_weekly_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_weekly_positions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One position per broker, symbol and week, for other queries to build on."""
-    return flows.weekly_positions(net_positions(read_holdings(spark, data_dir), PER_HOLDER))
+    return flows.weekly_positions(net_positions(read_holdings(spark, data_dir, root), PER_HOLDER))
 
 
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,67 +63,76 @@ def page_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broker_staged(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The typed holdings of all dates. Rows with a malformed scrape time go to quarantine."""
-    raw = read_feed(spark, data_dir, "broker_holdings")
+    raw = read_loaded(spark, data_dir, root, "broker_holdings")
     Warehouse.open(spark, root).replace("malformed_holdings", malformed_holdings(raw))
     return stage_holdings(raw)
 
 
 def broker_net_positions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the table of each broker's bought, sold and net quantity in the latest scrape."""
-    return Warehouse.open(spark, root).replace("broker_net_positions", read_latest_positions(spark, data_dir))
+    return Warehouse.open(spark, root).replace("broker_net_positions", _derive_positions(spark, data_dir, root))
 
 
-def broker_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_ranks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every broker of a symbol, ranked as net buyer and as net seller in the latest scrape."""
-    return rank_brokers(read_latest_positions(spark, data_dir)).drop("buy_qty", "sell_qty")
+    return rank_brokers(read_latest_positions(spark, data_dir, root)).drop("buy_qty", "sell_qty")
 
 
 def broker_weekly_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the table of pressure, sentiment and leading brokers in the latest scrape."""
-    summary = summarize_positions(read_latest_positions(spark, data_dir))
+    summary = summarize_positions(read_latest_positions(spark, data_dir, root))
     return Warehouse.open(spark, root).replace("broker_weekly_summary", summary)
 
 
-def broker_positions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_positions_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each broker's bought, sold and net quantity per symbol, for every scrape date."""
-    return net_positions(read_holdings(spark, data_dir))
+    return net_positions(read_holdings(spark, data_dir, root))
 
 
 def broker_summary_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the whole history of pressure, sentiment and leading brokers at once."""
-    return backfill_broker_history(Warehouse.open(spark, root), read_holdings(spark, data_dir)).drop("loaded_at")
+    return backfill_broker_history(Warehouse.open(spark, root), read_holdings(spark, data_dir, root)).drop("loaded_at")
 
 
-def broker_running_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_running_holdings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each broker's accumulated net quantity and buying streak in each symbol, week by week."""
-    return flows.running_holdings(read_weekly_positions(spark, data_dir))
+    return flows.running_holdings(read_weekly_positions(spark, data_dir, root))
 
 
-def broker_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_concentration(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How far each stock's weekly buying and selling is concentrated in a few brokers."""
-    return flows.concentration(read_weekly_positions(spark, data_dir))
+    return flows.concentration(read_weekly_positions(spark, data_dir, root))
 
 
-def broker_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_league_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The brokers ranked each week by the value they traded, with their market share."""
-    return flows.league_table(read_weekly_positions(spark, data_dir), daily_bars(spark, data_dir))
+    return flows.league_table(read_weekly_positions(spark, data_dir, root), daily_bars(spark, data_dir, root))
+
+
+def broker_trading_profit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each broker's cost basis and its realised and unrealised profit in each stock, first in, first out."""
+    return flows.trading_profit(read_weekly_positions(spark, data_dir, root), daily_bars(spark, data_dir, root))
 
 
-def broker_volume_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_volume_coverage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How much of each stock's quoted volume the listed brokers account for."""
-    return flows.volume_coverage(read_pressure(spark, data_dir), daily_bars(spark, data_dir))
+    return flows.volume_coverage(read_pressure(spark, data_dir, root), daily_bars(spark, data_dir, root))
 
 
-def sentiment_forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_forward_return(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A backtest: each weekly sentiment beside the stock's return over the following week."""
-    return flows.forward_returns(read_pressure(spark, data_dir), daily_bars(spark, data_dir))
+    return flows.forward_returns(read_pressure(spark, data_dir, root), daily_bars(spark, data_dir, root))
 
 
-def broker_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_influence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Brokers and stocks scored by how central they are in the flow of shares."""
-    return influence(net_positions(read_holdings(spark, data_dir), PER_HOLDER))
+    return influence(net_positions(read_holdings(spark, data_dir, root), PER_HOLDER))
 
 
-def broker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_groups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Groups of brokers that deal in the same stocks."""
-    return group_brokers(stage_holdings(read_feed(spark, data_dir, "broker_holdings")))
+    return group_brokers(read_holdings(spark, data_dir, root))
+
+
+def _derive_positions(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    return net_positions(stage_latest_holdings(read_loaded(spark, data_dir, root, "broker_holdings")))

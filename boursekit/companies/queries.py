@@ -1,40 +1,51 @@
-"""Company queries over a folder of raw feeds; `root` is the warehouse to store tables in."""
+"""Company queries over a folder of raw feeds.
+
+Given the `root` of a warehouse, a query builds on the tables stored there and stores its own there.
+Only what the warehouse lacks is derived from the feeds.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boursekit.companies.cleaning import clean_companies, ordinary_companies, stage_companies
 from boursekit.companies.lineage import link_symbols
-from boursekit.companies.storage import backfill_company_history, merge_company_history, next_list_time, store_untraded
+from boursekit.companies.storage import backfill_company_history, snapshot_companies, store_untraded
 from boursekit.companies.versions import backfill_versions, change_events
 from boursekit.quotes.queries import read_live
 from boursekit.session import run_together
-from boursekit.sources.feeds import read_feed
-from boursekit.sources.warehouse import Warehouse
+from boursekit.sources.feeds import read_feed, read_loaded
+from boursekit.sources.warehouse import Warehouse, stored_or
 
 
-def read_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_companies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The cleaned company list, for other queries to build on."""
-    return clean_companies(stage_companies(read_feed(spark, data_dir, "raw_companies")))
+    return stored_or(spark, root, "companies_clean", lambda: clean_companies(_staged(spark, data_dir, root)))
+
+
+def read_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored company versions, or else those of the archived lists, for other queries to build on."""
+    lists = partial(read_feed, spark, data_dir, "company_lists")
+    return stored_or(spark, root, "company_snapshot_merge", lambda: backfill_versions(lists()))
 
 
 def companies_staged(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the staged company list with the raw one's five known columns."""
-    staged = stage_companies(read_feed(spark, data_dir, "raw_companies"))
-    return Warehouse.open(spark, root).replace("companies_staged", staged)
+    return Warehouse.open(spark, root).replace("companies_staged", _staged(spark, data_dir, root))
 
 
 def companies_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the company table: no funds or bonds, one row per source id, gap-free keys."""
-    return Warehouse.open(spark, root).replace("companies_clean", read_companies(spark, data_dir))
+    return Warehouse.open(spark, root).replace("companies_clean", clean_companies(_staged(spark, data_dir, root)))
 
 
 def untraded_companies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the tables of ordinary companies that have no quote in the newest snapshot."""
-    companies, live = run_together(spark, lambda: read_companies(spark, data_dir), lambda: read_live(spark, data_dir))
+    companies, live = run_together(
+        spark, partial(read_companies, spark, data_dir, root), partial(read_live, spark, data_dir, root)
+    )
     untraded, _ = store_untraded(Warehouse.open(spark, root), companies, live)
     return untraded
 
@@ -47,31 +58,32 @@ def untraded_short(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def company_history_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Derive the versioned company history from all archived lists."""
-    return backfill_company_history(Warehouse.open(spark, root), read_feed(spark, data_dir, "company_lists"))
+    """Derive the versioned company history from all archived lists.
 
+    It is stored only if the warehouse has none yet, since a stored one also knows the nightly lists.
+    """
+    warehouse, lists = Warehouse.open(spark, root), read_feed(spark, data_dir, "company_lists")
+    if warehouse.table("company_snapshot_merge").exists():
+        return backfill_versions(lists)
+    return backfill_company_history(warehouse, lists)
 
-def company_snapshot_merge(spark: SparkSession, data_dir: str, root: str | None = None, nights: int = 2) -> DataFrame:
-    """Backfill the company history, then merge the current list into it on successive `nights`.
 
-    The first night is the one on which the next weekly list is due.
-    """
-    warehouse = Warehouse.open(spark, root)
-    lists = read_feed(spark, data_dir, "company_lists")
-    companies = ordinary_companies(stage_companies(read_feed(spark, data_dir, "raw_companies")))
-    versions = backfill_company_history(warehouse, lists)
-    first_night = next_list_time(lists)
-    for night in range(nights):
-        versions = merge_company_history(warehouse, companies, first_night + timedelta(days=night))
-    return versions
+def company_snapshot_merge(spark: SparkSession, data_dir: str, root: str | None = None, nights: int = 2) -> DataFrame:
+    """Merge the current list into the stored company versions; a new history takes it on successive `nights`."""
+    companies, lists = ordinary_companies(_staged(spark, data_dir, root)), read_feed(spark, data_dir, "company_lists")
+    return snapshot_companies(Warehouse.open(spark, root), companies, lists, nights)
 
 
-def company_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings, renamings, changes of sector and delistings in the archived lists."""
-    return change_events(backfill_versions(read_feed(spark, data_dir, "company_lists")))
+def company_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The listings, renamings, changes of sector and delistings in the company history."""
+    return change_events(read_versions(spark, data_dir, root))
 
 
-def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_lineage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Link the symbols that one company has used, so that its history can be joined up."""
     archived = stage_companies(read_feed(spark, data_dir, "company_lists"))
-    return link_symbols(archived.unionByName(read_feed(spark, data_dir, "raw_companies")))
+    return link_symbols(archived.unionByName(read_loaded(spark, data_dir, root, "raw_companies")))
+
+
+def _staged(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    return stage_companies(read_loaded(spark, data_dir, root, "raw_companies"))

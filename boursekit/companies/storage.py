@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.companies.cleaning import IDENTITY_COLUMNS, ordinary_companies, without_quotes
-from boursekit.companies.versions import VERSIONS, backfill_versions, merge_list, unkeyed_rows
+from boursekit.companies.versions import VERSIONS, backfill_versions, changed_symbols, merge_list, unkeyed_rows
 from boursekit.functions.dates import instant, utc_date
 from boursekit.session import run_together
 from boursekit.sources.warehouse import Warehouse
@@ -37,14 +37,32 @@ def merge_company_history(warehouse: Warehouse, companies: DataFrame, run_time:
     """Merge the cleaned list `companies` into the stored versions; returns all versions.
 
     History only moves forward: if it already holds a change at or after `run_time`, as it
-    does when a run is repeated, it is left alone.
+    does when a run is repeated, it is left alone. Nor is it written if the list changes nothing.
     """
     table = warehouse.table("company_snapshot_merge")
     stored = table.read(VERSIONS)
-    _quarantine(warehouse, companies.withColumn("loaded_at", instant(run_time)))
-    if stored.where(F.greatest("valid_from", "valid_to") >= instant(run_time)).isEmpty():
-        return table.replace(merge_list(stored, companies, run_time))
-    return stored
+    is_recent = F.greatest("valid_from", "valid_to") >= instant(run_time)
+    _, is_forward, is_unchanged = run_together(
+        warehouse.spark,
+        lambda: _quarantine(warehouse, companies.withColumn("loaded_at", instant(run_time))),
+        stored.where(is_recent).isEmpty,
+        lambda: table.exists() and changed_symbols(stored, companies).isEmpty(),
+    )
+    return table.replace(merge_list(stored, companies, run_time)) if is_forward and not is_unchanged else stored
+
+
+def snapshot_companies(warehouse: Warehouse, companies: DataFrame, lists: DataFrame, nights: int = 1) -> DataFrame:
+    """Merge `companies` into the stored versions as of now; returns all versions.
+
+    Only if there are none yet do they start from the archived `lists`. The merge is then dated
+    on successive `nights`, from the one on which the next weekly list was due.
+    """
+    if warehouse.table("company_snapshot_merge").exists():
+        return merge_company_history(warehouse, companies, datetime.now(timezone.utc))
+    versions, first_night = backfill_company_history(warehouse, lists), next_list_time(lists)
+    for night in range(nights):
+        versions = merge_company_history(warehouse, companies, first_night + timedelta(days=night))
+    return versions
 
 
 def store_untraded(warehouse: Warehouse, companies: DataFrame, live: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -75,6 +75,14 @@ def merge_list(versions: DataFrame, companies: DataFrame, run_time: datetime) ->
     return closed.unionByName(updated.select(versions.columns)).unionByName(opened)
 
 
+def changed_symbols(versions: DataFrame, companies: DataFrame) -> DataFrame:
+    """The symbols for which merging the cleaned list `companies` would open or close a version."""
+    held = versions.where(F.col("valid_to").isNull()).select("stock_symbol", F.struct(*TRACKED).alias("held"))
+    listed = _entries(companies).select("stock_symbol", "is_unique", F.struct(*TRACKED).alias("listed"))
+    differs = F.col("listed").isNull() | (F.col("is_unique") & ~F.col("listed").eqNullSafe(F.col("held")))
+    return held.join(listed, "stock_symbol", "full").where(differs).select("stock_symbol")
+
+
 def change_events(versions: DataFrame) -> DataFrame:
     """The versions as a log: one row per `event`, with the `old_value` and `new_value` it concerns.
 

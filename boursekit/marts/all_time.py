@@ -1,7 +1,8 @@
 """Summaries and rankings over the whole quote history.
 
 Every snapshot counts, also several of one day. A company is a symbol and a name, so
-one that was renamed appears twice.
+one that was renamed appears twice. All marts follow from one row of totals per company,
+into which a night's snapshots can be merged without reading the history again.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from boursekit.functions.arithmetic import WHOLE_DECIMAL, exact_mean, money_total, total
+from boursekit.functions.arithmetic import WHOLE_DECIMAL, money_total, rounded_ratio, total
 from boursekit.marts.latest import MOVER_SIDES
 from boursekit.operators.ranking import ascending, both_ends, top_k
 
 COMPANY = ("stock_symbol", "company_name")
 TRADING_DAYS_PER_YEAR = 252
+AVERAGED = ("volume", "percent_change", "difference_rs")
 
 
 def snapshot_facts(history: DataFrame) -> DataFrame:
@@ -25,69 +27,88 @@ def snapshot_facts(history: DataFrame) -> DataFrame:
     return history.select("stock_date_key", *COMPANY, "trade_date", "percent_change", "volume", "amount")
 
 
-def market_totals(history: DataFrame) -> DataFrame:
-    """One row of totals. `gain_stocks` and `loss_stocks` count snapshots, not symbols."""
+def company_totals(history: DataFrame) -> DataFrame:
+    """Each company's counts, sums, maxima and trade dates, from one pass. The calendar bounds the dates."""
     change = F.col("percent_change")
-    return history.agg(
-        F.count_distinct("stock_symbol").alias("total_stocks"),
-        _trading_days(),
-        F.sum(F.zeroifnull("volume")).alias("total_volume"),
-        F.sum(F.zeroifnull("amount")).cast(DecimalType(38, 4)).alias("total_amount"),
-        exact_mean(change, 6).alias("avg_return"),
-        F.sum(F.when(change > 0, 1).otherwise(0)).alias("gain_stocks"),
-        F.sum(F.when(change < 0, 1).otherwise(0)).alias("loss_stocks"),
+    return history.groupBy(*COMPANY).agg(
+        F.collect_set("trade_date").alias("days_quoted"),
+        F.collect_set(F.when(change.isNotNull(), F.col("trade_date"))).alias("days_with_return"),
+        F.count("*").alias("n_snapshots"),
+        *[F.count(name).alias(f"n_{name}") for name in AVERAGED],
+        F.count_if(change > 0).alias("n_gains"),
+        F.count_if(change < 0).alias("n_losses"),
+        total("volume").alias("total_volume"),
+        *[money_total(name).alias(f"total_{name}") for name in ("amount", "percent_change", "difference_rs")],
+        *[F.max(F.zeroifnull(name)).alias(f"max_{name}") for name in ("amount", "volume")],
+        F.max(change).alias("max_percent_change"),
+        F.zeroifnull(F.var_pop(change) * F.count(change)).alias("scatter"),
     )
 
 
-def company_figures(history: DataFrame) -> DataFrame:
-    """One row per company with all that the turnover, volume and mover rankings need, from one pass.
-
-    The means of turnover and volume count a null as 0. `avg_known_volume` and the two
-    mean changes skip nulls.
-    """
-    amount, volume, change = F.zeroifnull("amount"), F.zeroifnull("volume"), F.col("percent_change")
-    return history.groupBy(*COMPANY).agg(
-        _trading_days(),
-        money_total("amount").alias("total_amount"),
-        exact_mean(amount, 2).alias("avg_amount"),
-        F.max(amount).alias("max_amount"),
-        total("volume").alias("total_volume"),
-        exact_mean(volume.cast(WHOLE_DECIMAL), 2).alias("avg_volume"),
-        F.max(volume).alias("max_volume"),
-        exact_mean(F.col("volume").cast(WHOLE_DECIMAL), 2).alias("avg_known_volume"),
-        exact_mean(change, 6).alias("avg_percent_change"),
-        exact_mean(F.col("difference_rs"), 6).alias("change_rs"),
-        F.count_if(change > 0).alias("gain_days"),
-        F.count_if(change < 0).alias("loss_days"),
+def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The `company_totals` of a history, from those of two parts of it."""
+    size = F.col("n_percent_change")
+    mean = F.try_divide(F.col("total_percent_change").cast("double"), size)
+    # The squared deviations of two parts add up, with a term for the distance between their means.
+    between = F.try_divide((F.max(mean) - F.min(mean)) ** 2 * F.min(size) * F.max(size), F.sum(size))
+    by_prefix = {
+        "days": lambda name: F.array_distinct(F.flatten(F.collect_list(name))),
+        "n": F.sum,
+        "total": F.sum,
+        "max": F.max,
+        "scatter": lambda name: F.sum(name) + F.zeroifnull(between),
+    }
+    merged = [by_prefix[name.partition("_")[0]](name).alias(name) for name in earlier.columns if name not in COMPANY]
+    return earlier.unionByName(later).groupBy(*COMPANY).agg(*merged)
+
+
+def market_totals(totals: DataFrame) -> DataFrame:
+    """One row from stored `company_totals`. `gain_stocks` and `loss_stocks` count snapshots, not symbols."""
+    days = totals.select(F.explode("days_quoted").alias("day")).agg(F.count_distinct("day")).scalar()
+    return totals.agg(
+        F.count_distinct("stock_symbol").alias("total_stocks"),
+        days.alias("no_of_day"),
+        F.sum("total_volume").alias("total_volume"),
+        F.sum("total_amount").alias("total_amount"),
+        _mean(F.sum("total_percent_change"), F.sum("n_percent_change"), 6).alias("avg_return"),
+        F.sum("n_gains").alias("gain_stocks"),
+        F.sum("n_losses").alias("loss_stocks"),
     )
 
 
-def most_traded(figures: DataFrame, measure: str, k: int = 10) -> DataFrame:
-    """Of the `company_figures`, the `k` with the greatest total `measure`, which is `amount` or `volume`."""
-    shown = figures.select(*COMPANY, "no_of_day", f"total_{measure}", f"avg_{measure}", f"max_{measure}")
-    return top_companies(shown, F.col(f"total_{measure}"), k)
+def most_traded(totals: DataFrame, measure: str, k: int = 10) -> DataFrame:
+    """The `k` companies with the greatest total `measure`, `amount` or `volume`. Its mean counts a null as 0."""
+    whole = F.col(f"total_{measure}")
+    mean = _mean(whole, F.col("n_snapshots"), 2).alias(f"avg_{measure}")
+    return top_companies(totals.select(*COMPANY, _trading_days(), whole, mean, f"max_{measure}"), whole, k)
 
 
-def best_and_worst(figures: DataFrame, k: int = 100) -> DataFrame:
-    """Of the `company_figures`, the `k` best and the `k` worst by mean return."""
-    returns = ["no_of_day", "avg_percent_change", "gain_days", "loss_days", "change_rs"]
-    shown = figures.select(*COMPANY, *returns, F.col("avg_known_volume").alias("avg_volume"))
+def best_and_worst(totals: DataFrame, k: int = 100) -> DataFrame:
+    """The `k` best and the `k` worst companies by mean return. These means skip nulls."""
+    shown = totals.select(
+        *COMPANY,
+        _trading_days(),
+        _known_mean("percent_change", 6).alias("avg_percent_change"),
+        F.col("n_gains").alias("gain_days"),
+        F.col("n_losses").alias("loss_days"),
+        _known_mean("difference_rs", 6).alias("change_rs"),
+        _known_mean("volume", 2).alias("avg_volume"),
+    )
     return both_ends(shown, "avg_percent_change", ascending(*COMPANY), k, MOVER_SIDES)
 
 
-def highest_volatility(history: DataFrame, k: int = 10, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+def highest_volatility(totals: DataFrame, k: int = 10, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
     """The `k` companies whose returns vary most, annualised over `periods`; one day is too few."""
-    change = F.col("percent_change")
-    deviation = F.stddev_samp(change)
-    returns = history.where(change.isNotNull())
-    spreads = returns.groupBy(*COMPANY).agg(
-        F.count_distinct("trade_date").alias("total_trading_days"),
+    deviation = F.sqrt(F.try_divide("scatter", F.col("n_percent_change") - 1))
+    spreads = totals.where(F.size("days_with_return") > 1).select(
+        *COMPANY,
+        F.size("days_with_return").cast("long").alias("total_trading_days"),
         F.round(deviation, 6).alias("daily_volatility_sd"),
         F.round(deviation * math.sqrt(periods), 6).alias("annualized_volatility_sd"),
-        exact_mean(change, 6).alias("avg_daily_return_pct"),
-        F.max(change).alias("max_single_day_gain_pct"),
+        _known_mean("percent_change", 6).alias("avg_daily_return_pct"),
+        F.col("max_percent_change").alias("max_single_day_gain_pct"),
     )
-    return top_companies(spreads.where(F.col("total_trading_days") > 1), F.col("annualized_volatility_sd"), k)
+    return top_companies(spreads, F.col("annualized_volatility_sd"), k)
 
 
 def top_companies(figures: DataFrame, measure: Column, k: int) -> DataFrame:
@@ -96,4 +117,12 @@ def top_companies(figures: DataFrame, measure: Column, k: int) -> DataFrame:
 
 
 def _trading_days() -> Column:
-    return F.count_distinct("trade_date").alias("no_of_day")
+    return F.size("days_quoted").cast("long").alias("no_of_day")
+
+
+def _known_mean(name: str, places: int) -> Column:
+    return _mean(F.col(f"total_{name}"), F.col(f"n_{name}"), places)
+
+
+def _mean(whole: Column, count: Column, places: int) -> Column:
+    return rounded_ratio(whole.cast(DecimalType(30, 4)), count.cast(WHOLE_DECIMAL), DecimalType(24, places))

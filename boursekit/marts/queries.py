@@ -1,145 +1,153 @@
-"""Mart queries over a folder of raw feeds; `root` is the warehouse to store tables in."""
+"""Mart queries over a folder of raw feeds.
+
+Given the `root` of a warehouse, a query builds on the tables stored there and stores its own there.
+Only what the warehouse lacks is derived from the feeds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boursekit.companies.queries import company_snapshot_merge
-from boursekit.companies.versions import backfill_versions
+from boursekit.companies.queries import company_snapshot_merge, read_versions
 from boursekit.marts import all_time, breakdowns, dimensions, indicators, latest
 from boursekit.quotes.queries import daily_bars, read_history, read_live
-from boursekit.sources.feeds import read_feed
+from boursekit.session import materialize
 from boursekit.sources.warehouse import Warehouse
 
 
 def daily_market_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Totals, mean return and the number of gainers and losers in the latest session."""
-    summary = latest.market_summary(read_live(spark, data_dir))
+    summary = latest.market_summary(read_live(spark, data_dir, root))
     return Warehouse.open(spark, root).replace("daily_market_summary", summary)
 
 
 def top_turnover(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten stocks with the highest turnover in the latest session."""
-    ranking = latest.most_traded(read_live(spark, data_dir), "amount")
+    ranking = latest.most_traded(read_live(spark, data_dir, root), "amount")
     return Warehouse.open(spark, root).replace("top_turnover", ranking)
 
 
 def top_volume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten stocks with the highest traded volume in the latest session."""
-    ranking = latest.most_traded(read_live(spark, data_dir), "volume")
+    ranking = latest.most_traded(read_live(spark, data_dir, root), "volume")
     return Warehouse.open(spark, root).replace("top_volume", ranking)
 
 
 def top_intraday_volatility(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten stocks with the widest range, relative to the prior close, in the latest session."""
-    ranking = latest.widest_ranges(read_live(spark, data_dir))
+    ranking = latest.widest_ranges(read_live(spark, data_dir, root))
     return Warehouse.open(spark, root).replace("top_intraday_volatility", ranking)
 
 
 def top_movers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten top gainers and the ten top losers of the latest session."""
-    return Warehouse.open(spark, root).replace("top_movers", latest.movers(read_live(spark, data_dir)))
+    return Warehouse.open(spark, root).replace("top_movers", latest.movers(read_live(spark, data_dir, root)))
 
 
 def history_market_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One row of totals over the whole quote history."""
-    totals = all_time.market_totals(read_history(spark, data_dir))
+    totals = all_time.market_totals(materialize(_totals(spark, data_dir, root), "company-totals"))
     return Warehouse.open(spark, root).replace("history_market_summary", totals)
 
 
 def history_top_turnover(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten stocks with the highest total turnover over the whole history."""
-    ranking = all_time.most_traded(all_time.company_figures(read_history(spark, data_dir)), "amount")
+    ranking = all_time.most_traded(_totals(spark, data_dir, root), "amount")
     return Warehouse.open(spark, root).replace("history_top_turnover", ranking)
 
 
 def history_top_volume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten stocks with the highest total traded volume over the whole history."""
-    ranking = all_time.most_traded(all_time.company_figures(read_history(spark, data_dir)), "volume")
+    ranking = all_time.most_traded(_totals(spark, data_dir, root), "volume")
     return Warehouse.open(spark, root).replace("history_top_volume", ranking)
 
 
 def history_top_volatility(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten stocks with the highest annualised volatility over the whole history."""
-    ranking = all_time.highest_volatility(read_history(spark, data_dir))
+    ranking = all_time.highest_volatility(_totals(spark, data_dir, root))
     return Warehouse.open(spark, root).replace("history_top_volatility", ranking)
 
 
 def history_top_movers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The hundred best and hundred worst stocks by mean daily return over the whole history."""
-    ranking = all_time.best_and_worst(all_time.company_figures(read_history(spark, data_dir)))
+    ranking = all_time.best_and_worst(_totals(spark, data_dir, root))
     return Warehouse.open(spark, root).replace("history_top_movers", ranking)
 
 
 def dim_company(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The company dimension: every name that each symbol has ever had."""
     warehouse = Warehouse.open(spark, root)
-    versions = company_snapshot_merge(spark, data_dir, warehouse.root, nights=1)
-    return warehouse.replace("dim_company", dimensions.company_names(versions))
+    if not warehouse.table("company_snapshot_merge").exists():
+        company_snapshot_merge(spark, data_dir, warehouse.root, nights=1)
+    return warehouse.replace("dim_company", dimensions.company_names(warehouse.read("company_snapshot_merge")))
 
 
 def dim_market(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The market session dimension: the labels of the newest snapshot, with hashed keys."""
-    return Warehouse.open(spark, root).replace("dim_market", dimensions.market_sessions(read_live(spark, data_dir)))
+    sessions = dimensions.market_sessions(read_live(spark, data_dir, root))
+    return Warehouse.open(spark, root).replace("dim_market", sessions)
 
 
-def kpi_market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_market_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Companies traded, total volume and mean close for every trade date."""
-    return indicators.market_by_day(daily_bars(spark, data_dir))
+    return indicators.market_by_day(daily_bars(spark, data_dir, root))
 
 
-def kpi_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_momentum(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each stock's price change over 1, 7 and 30 trading days, for every day."""
-    return indicators.momentum(daily_bars(spark, data_dir))
+    return indicators.momentum(daily_bars(spark, data_dir, root))
 
 
-def kpi_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_volatility(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each stock's rolling 30-day volatility and mean return, for every day."""
-    return indicators.rolling_volatility(daily_bars(spark, data_dir))
+    return indicators.rolling_volatility(daily_bars(spark, data_dir, root))
 
 
-def kpi_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_liquidity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each stock's 7-day and 30-day mean volume, and the day's gap to the latter."""
-    return indicators.liquidity(daily_bars(spark, data_dir))
+    return indicators.liquidity(daily_bars(spark, data_dir, root))
 
 
-def kpi_latest_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_latest_board(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Last price, change and turnover of every stock in the latest session."""
-    return latest.quote_board(read_live(spark, data_dir))
+    return latest.quote_board(read_live(spark, data_dir, root))
 
 
-def kpi_period_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_period_movers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Weekly and monthly gain or loss of every stock traded on the latest day."""
-    return indicators.period_movers(daily_bars(spark, data_dir))
+    return indicators.period_movers(daily_bars(spark, data_dir, root))
 
 
-def kpi_range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_range_volatility(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten stocks with the widest mean intraday range over the whole history."""
-    return indicators.widest_mean_ranges(daily_bars(spark, data_dir))
+    return indicators.widest_mean_ranges(daily_bars(spark, data_dir, root))
 
 
-def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_daily_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily turnover, return and breadth per sector, by the sector each company had at the time."""
-    versions = backfill_versions(read_feed(spark, data_dir, "company_lists"))
-    return breakdowns.by_sector(daily_bars(spark, data_dir), versions)
+    return breakdowns.by_sector(daily_bars(spark, data_dir, root), read_versions(spark, data_dir, root))
 
 
 def price_band_monthly(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Trading per month and price band; the bands are stored as a dimension table."""
     bands = Warehouse.open(spark, root).replace("dim_price_band", dimensions.price_bands(spark))
-    return breakdowns.by_month_and_band(daily_bars(spark, data_dir), dimensions.calendar(spark), bands)
+    return breakdowns.by_month_and_band(daily_bars(spark, data_dir, root), dimensions.calendar(spark), bands)
 
 
-def daily_leaders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_leaders_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The top ten by turnover, volume, gain and loss for every past trade date."""
-    return breakdowns.daily_leaders(daily_bars(spark, data_dir))
+    return breakdowns.daily_leaders(daily_bars(spark, data_dir, root))
 
 
-def stock_history_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_history_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Return, volume and turnover of every snapshot in the history."""
-    return all_time.snapshot_facts(read_history(spark, data_dir))
+    return all_time.snapshot_facts(read_history(spark, data_dir, root))
 
 
-def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def trading_calendar(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The date dimension with the sessions, holidays and weekend sessions that the quotes reveal."""
-    return dimensions.sessions_on_calendar(daily_bars(spark, data_dir))
+    return dimensions.sessions_on_calendar(daily_bars(spark, data_dir, root))
+
+
+def _totals(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    return all_time.company_totals(read_history(spark, data_dir, root))

@@ -20,16 +20,23 @@ from boursekit.brokers.positions import malformed_holdings, net_positions, stage
 from boursekit.brokers.storage import append_broker_history, backfill_broker_history
 from boursekit.brokers.summary import summarize_positions
 from boursekit.companies.cleaning import clean_companies, stage_companies
-from boursekit.companies.storage import backfill_company_history, merge_company_history, next_list_time, store_untraded
-from boursekit.marts import all_time, dimensions, latest
+from boursekit.companies.storage import merge_company_history, snapshot_companies, store_untraded
+from boursekit.marts import dimensions
+from boursekit.marts.refresh import MARTS, refresh_marts
 from boursekit.operators.rows import conform
-from boursekit.quality.assertions import CheckFailed, check_tables, missing_table_columns, reconcile_latest_counts
-from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, type_quotes
+from boursekit.quality.assertions import (
+    CheckFailed,
+    add_results,
+    check_tables,
+    missing_table_columns,
+    reconcile_latest_counts,
+)
+from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, split_quotes
 from boursekit.quotes.history import build_history
-from boursekit.quotes.storage import append_quote_history, store_staged_quotes
+from boursekit.quotes.storage import advance_staged_quotes, append_quote_history, store_staged_quotes
 from boursekit.schemas import FEEDS
-from boursekit.session import materialize, run_together
-from boursekit.sources.incremental import catch_up
+from boursekit.session import run_together
+from boursekit.sources.incremental import catch_up, fold_in
 from boursekit.sources.warehouse import BUILT_LAYERS, LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,42 +60,51 @@ class Build:
     strict: bool = False
 
     def from_scratch(self, raw: RawTables, company_lists: DataFrame) -> None:
-        """Build every table, deriving the three histories from all raw rows and the archived lists."""
+        """Build every table from all raw rows. Stored company versions are kept; only absent ones are backfilled."""
         warehouse = self.warehouse
         raw = self._check_sources(raw)
-
-        def rebuild(name: str) -> None:
-            source, derive = ROW_BY_ROW[name]
-            warehouse.replace(name, derive(raw[source]))
-
-        def company_history() -> None:
-            backfill_company_history(warehouse, company_lists)
-            merge_company_history(warehouse, warehouse.read("companies_clean"), next_list_time(company_lists))
-
-        self._build_current_state(raw, rebuild)
-        history, *_ = run_together(
-            warehouse.spark,
-            lambda: warehouse.replace("quote_history_backfill", build_history(type_quotes(raw["raw_quotes"]))),
-            lambda: backfill_broker_history(warehouse, warehouse.read("broker_staged"), self.run_time),
-            company_history,
-            self.summarize_brokers,
-        )
-        self._check_history(history)
-        self._build_marts(history)
+        with split_quotes(raw["raw_quotes"]) as (typed, malformed):
+
+            def rebuild(name: str) -> None:
+                source, derive = ROW_BY_ROW[name]
+                warehouse.replace(name, malformed if name == "malformed_quotes" else derive(raw[source]))
+
+            self._build_current_state(raw, partial(store_staged_quotes, warehouse, raw["raw_quotes"]), rebuild)
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.replace("quote_history_backfill", build_history(typed)),
+                lambda: backfill_broker_history(warehouse, warehouse.read("broker_staged"), self.run_time),
+                lambda: snapshot_companies(warehouse, warehouse.read("companies_clean"), company_lists),
+                self.summarize_brokers,
+            )
+        self._check_history()
+        self._build_marts()
 
     def incrementally(self) -> None:
-        """Bring all tables up to date with the warehouse's own raw layer; the three histories advance by one run."""
+        """Bring all tables up to date with the warehouse's own raw layer; the three histories advance by one run.
+
+        After the first run, only what the raw tables and the quote history have gained is read.
+        """
         warehouse = self.warehouse
         raw = self._check_sources({name: warehouse.read(name) for name in LAYERS["raw"]})
-        self._build_current_state(raw, self.extend)
-        history, *_ = run_together(
+        self._build_current_state(raw, partial(advance_staged_quotes, warehouse), self.extend)
+        run_together(
             warehouse.spark,
             lambda: append_quote_history(warehouse, warehouse.read("live_quotes")),
             lambda: append_broker_history(warehouse, self.summarize_brokers(), self.run_time),
             lambda: merge_company_history(warehouse, warehouse.read("companies_clean"), self.run_time),
         )
-        self._check_history(history)
-        self._build_marts(history)
+        self._check_history()
+        self._build_marts()
+
+    def refresh_companies(self, raw: DataFrame) -> DataFrame:
+        """Replace the staged and the cleaned company list; returns the latter."""
+        staged = self.warehouse.replace("companies_staged", stage_companies(raw))
+        return self.warehouse.replace("companies_clean", clean_companies(staged, self.run_time))
+
+    def refresh_live(self, staged: DataFrame) -> DataFrame:
+        """Replace the live quotes with the newest snapshot among the `staged` ones."""
+        return self.warehouse.replace("live_quotes", newest_snapshot(staged, self.run_time))
 
     def extend(self, name: str) -> None:
         """Add to one of the `ROW_BY_ROW` tables what its raw table has gained since the last time."""
@@ -108,9 +124,12 @@ class Build:
 
     def check(self, tables: Mapping[str, DataFrame]) -> None:
         """Run the assertions on the named `tables`, and store the results in place of their earlier ones."""
-        results = self.warehouse.table("warehouse_checks")
-        results.replace_partitions(check_tables(tables))
-        self._report(results.read_partitions(tables).where(~F.col("passed")))
+        self._store_results(check_tables(tables), *tables)
+
+    def _store_results(self, results: DataFrame, *checked: str) -> None:
+        table = self.warehouse.table("warehouse_checks")
+        table.replace_partitions(results)
+        self._report(table.read_partitions(checked).where(~F.col("passed")))
 
     def _check_sources(self, raw: RawTables) -> RawTables:
         """Record the columns that raw tables lack; returns the tables with nulls in their place."""
@@ -118,13 +137,19 @@ class Build:
         self._report(self.warehouse.replace("source_schema_check", missing))
         return {name: conform(df, FEEDS[name]) for name, df in raw.items()}
 
-    def _check_history(self, history: DataFrame) -> None:
-        mismatch = reconcile_latest_counts(self.warehouse.read("live_quotes"), history)
-        run_together(
-            self.warehouse.spark,
-            lambda: self.check({"quote_history_backfill": history}),
-            lambda: self._report(self.warehouse.replace("history_count_check", mismatch)),
-        )
+    def _check_history(self) -> None:
+        """Appended snapshots are newer than all stored ones and so repeat no key. Their failures just add up."""
+        warehouse, name = self.warehouse, "quote_history_backfill"
+        history, so_far = warehouse.table(name), warehouse.table("history_checks")
+
+        def assertions() -> None:
+            self._store_results(fold_in(so_far, history, lambda rows: check_tables({name: rows}), add_results), name)
+
+        def counts() -> None:
+            mismatch = reconcile_latest_counts(warehouse.read("live_quotes"), history.read_latest())
+            self._report(warehouse.replace("history_count_check", mismatch))
+
+        run_together(warehouse.spark, assertions, counts)
 
     def _report(self, failures: DataFrame) -> None:
         """Log or raise the `failures`, of which there is at most one per assertion."""
@@ -134,56 +159,35 @@ class Build:
         for failure in failed:
             log.warning("failed check: %s", failure)
 
-    def _build_current_state(self, raw: RawTables, update_row_by_row: Callable[[str], None]) -> None:
+    def _build_current_state(
+        self, raw: RawTables, stage_quotes: Callable[[], DataFrame], update_row_by_row: Callable[[str], None]
+    ) -> None:
         warehouse = self.warehouse
 
-        def companies() -> None:
-            staged = warehouse.replace("companies_staged", stage_companies(raw["raw_companies"]))
-            warehouse.replace("companies_clean", clean_companies(staged, self.run_time))
-
-        def quotes() -> None:
-            staged = store_staged_quotes(warehouse, raw["raw_quotes"])
-            warehouse.replace("live_quotes", newest_snapshot(staged, self.run_time))
-
         def brokers() -> None:
             update_row_by_row("broker_staged")
             self.derive_positions()
 
-        quarantines = [partial(update_row_by_row, name) for name in ("malformed_quotes", "malformed_holdings")]
-        run_together(warehouse.spark, companies, quotes, brokers, *quarantines)
+        run_together(
+            warehouse.spark,
+            lambda: self.refresh_companies(raw["raw_companies"]),
+            lambda: self.refresh_live(stage_quotes()),
+            brokers,
+            *[partial(update_row_by_row, name) for name in ("malformed_quotes", "malformed_holdings")],
+        )
         self.check({name: warehouse.read(name) for name in ("companies_clean", "live_quotes", "broker_net_positions")})
 
-    def _build_marts(self, history: DataFrame) -> None:
-        warehouse, live = self.warehouse, self.warehouse.read("live_quotes")
-
-        def company_rankings() -> None:
-            figures = materialize(all_time.company_figures(history), "company-figures")
-            self._replace_together(
-                history_top_turnover=all_time.most_traded(figures, "amount"),
-                history_top_volume=all_time.most_traded(figures, "volume"),
-                history_top_movers=all_time.best_and_worst(figures),
-            )
-
-        def other_marts() -> None:
-            self._replace_together(
-                history_market_summary=all_time.market_totals(history),
-                history_top_volatility=all_time.highest_volatility(history),
-                daily_market_summary=latest.market_summary(live),
-                top_turnover=latest.most_traded(live, "amount"),
-                top_volume=latest.most_traded(live, "volume"),
-                top_intraday_volatility=latest.widest_ranges(live),
-                top_movers=latest.movers(live),
-                dim_company=dimensions.company_names(warehouse.read("company_snapshot_merge")),
-                dim_date=dimensions.calendar(warehouse.spark),
-                dim_market=dimensions.market_sessions(live),
-                dim_price_band=dimensions.price_bands(warehouse.spark),
-            )
-
-        untraded = partial(store_untraded, warehouse, warehouse.read("companies_clean"), live)
-        run_together(warehouse.spark, company_rankings, other_marts, untraded)
-
-    def _replace_together(self, **tables: DataFrame) -> None:
-        run_together(self.warehouse.spark, *[partial(self.warehouse.replace, *table) for table in tables.items()])
+    def _build_marts(self) -> None:
+        warehouse = self.warehouse
+        current = [name for layer in ("gold_dim", "daily_fct") for name in BUILT_LAYERS[layer] if name in MARTS]
+        run_together(
+            warehouse.spark,
+            lambda: refresh_marts(warehouse, *BUILT_LAYERS["historical_fct"]),
+            lambda: refresh_marts(warehouse, *current),
+            lambda: store_untraded(warehouse, warehouse.read("companies_clean"), warehouse.read("live_quotes")),
+            lambda: warehouse.replace("dim_date", dimensions.calendar(warehouse.spark)),
+            lambda: warehouse.replace("dim_price_band", dimensions.price_bands(warehouse.spark)),
+        )
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:

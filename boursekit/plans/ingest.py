@@ -1,7 +1,8 @@
 """Loading of landed responses, pages and files into the raw layer.
 
 Each raw row records the id of the response, page or file it came from, and every append
-is all or nothing. Input whose id was loaded before is skipped, so ids must not be reused.
+is all or nothing. A ledger per feed holds the ids seen so far. Their input is not read
+again, so ids must not be reused.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from boursekit.functions.parsing import parse
 from boursekit.operators.rows import conform, greatest_value, no_rows
 from boursekit.schemas import DAY, FEEDS, INSTANT, WALL_CLOCK, WHOLE, record
 from boursekit.session import cached
+from boursekit.sources.csv_backup import CsvBackup
 from boursekit.sources.csv_handover import holdings_from_files, read_files
-from boursekit.sources.incremental import unseen
+from boursekit.sources.incremental import taking_new
 from boursekit.sources.json_responses import (
     broken_responses,
     company_rows,
@@ -47,9 +49,9 @@ def import_feed(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     warehouse.replace(name, conform(rows, _raw_schema(name)))
 
 
-def create_raw_layer(warehouse: Warehouse) -> None:
-    """Create, without rows, the raw tables that do not exist yet."""
-    for name in ORIGIN_COLUMNS:
+def create_raw_layer(warehouse: Warehouse, *names: str) -> None:
+    """Create, without rows, the named raw tables, or all of them, unless they exist."""
+    for name in names or ORIGIN_COLUMNS:
         if not warehouse.table(name).exists():
             warehouse.replace(name, no_rows(warehouse.spark, _raw_schema(name)))
 
@@ -59,10 +61,15 @@ def load_company_responses(warehouse: Warehouse, responses: DataFrame) -> None:
 
     Responses with one `fetched_at` are the pages of one list. A list with a broken page or
     without a company replaces nothing, and neither does one older than the stored list.
+    A list is judged again only if it gains a page.
     """
     fetched = F.col("fetched_at")
-    with cached(parse_company_responses(responses)) as parsed:
-        _quarantine(warehouse, "broken_company_responses", broken_responses(parsed), "payload_id")
+    with (
+        taking_new(warehouse.table("seen_company_responses"), responses, "payload_id") as new,
+        cached(parse_company_responses(responses.join(new.select(fetched), "fetched_at", "left_semi"))) as parsed,
+    ):
+        broken = broken_responses(parsed).select(*responses.columns, "problem")
+        _quarantine(warehouse, "broken_company_responses", broken, "payload_id")
         is_usable = (F.count("problem") == 0) & (F.sum(F.array_size("items")) > 0)
         lists = parsed.groupBy("fetched_at").agg(is_usable.alias("is_usable")).where("is_usable")
         stored = read_raw(warehouse, "raw_companies").agg(F.max(fetched)).scalar()
@@ -74,8 +81,8 @@ def load_company_responses(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def load_quote_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Append the quotes of new `responses` to the raw table as text; returns them, read back."""
-    new = unseen(responses, read_raw(warehouse, "raw_quotes"), "payload_id")
-    with cached(parse_quote_responses(new)) as parsed:
+    ledger, raw = warehouse.table("seen_quote_responses"), warehouse.table("raw_quotes")
+    with taking_new(ledger, responses, "payload_id", raw) as new, cached(parse_quote_responses(new)) as parsed:
         _quarantine(warehouse, "broken_quote_responses", broken_responses(parsed), "payload_id")
         return _append(warehouse, "raw_quotes", quote_rows(parsed))
 
@@ -83,24 +90,25 @@ def load_quote_responses(warehouse: Warehouse, responses: DataFrame) -> DataFram
 def load_broker_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Hand the holdings of new `pages` over as dated CSV files and append those to the raw table.
 
-    Returns the appended rows, read back. Raises `NothingScraped` unless some page gives a
-    row or did so in an earlier run.
+    Each load has files of its own, which only its own retry replaces. Returns the appended rows, read
+    back. Raises `NothingScraped` if there are no pages, or if some are new and none of those gives a row.
     """
-    stored = read_raw(warehouse, "broker_holdings")
-    handover = warehouse.backup("broker_holdings")
-    with cached(parse_pages(unseen(pages, stored, "page_id"))) as parsed:
+    ledger, raw = warehouse.table("seen_pages"), warehouse.table("broker_holdings")
+    handover = CsvBackup(warehouse.spark, f"{warehouse.backup('broker_holdings').path}/load={raw.state().last + 1}")
+    with taking_new(ledger, pages, "page_id", raw) as new, cached(parse_pages(new)) as parsed:
         _quarantine(warehouse, "rejected_pages", rejected_pages(parsed), "page_id")
         holdings = holdings_from_pages(parsed)
         dates = handover.write(holdings, parse("scraped_at", WALL_CLOCK).cast(DAY))
-    if not dates and stored.join(pages, "page_id", "left_semi").isEmpty():
-        raise NothingScraped("none of the pages holds a broker holding")
-    return _append(warehouse, "broker_holdings", handover.read(dates, holdings.schema))
+        if not dates and (not parsed.isEmpty() or pages.isEmpty()):
+            raise NothingScraped("none of the new pages holds a broker holding")
+        return _append(warehouse, "broker_holdings", handover.read(dates, holdings.schema))
 
 
 def load_broker_files(warehouse: Warehouse, path: str) -> DataFrame:
-    """Append the rows of new CSV files under `path` to the raw table; returns them, read back."""
-    files = unseen(read_files(warehouse.spark, path), read_raw(warehouse, "broker_holdings"), "file_id")
-    return _append(warehouse, "broker_holdings", holdings_from_files(files))
+    """Append the rows of new and rewritten CSV files under `path` to the raw table; returns them, read back."""
+    ledger, raw = warehouse.table("seen_files"), warehouse.table("broker_holdings")
+    with taking_new(ledger, read_files(warehouse.spark, path), "file_id", raw) as new:
+        return _append(warehouse, "broker_holdings", holdings_from_files(new))
 
 
 def _append(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -113,4 +121,4 @@ def _raw_schema(name: str) -> StructType:
 
 def _quarantine(warehouse: Warehouse, name: str, rejected: DataFrame, key: str) -> None:
     table = warehouse.table(name)
-    table.append(unseen(rejected, table.read(rejected.schema), key))
+    table.append(rejected.join(table.read(rejected.schema).select(key), key, "left_anti").select(rejected.columns))

@@ -10,12 +10,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boursekit.brokers.queries import broker_summary_backfill, broker_weekly_summary
+from boursekit.brokers.queries import broker_weekly_summary
 from boursekit.companies.queries import company_history_backfill
+from boursekit.marts.refresh import refresh_dashboard
 from boursekit.plans import ingest
 from boursekit.plans.build import Build, row_counts
 from boursekit.plans.publish import export_from_database, publish_clean_dates, publish_live, publish_summary
-from boursekit.plans.runs import run_nightly, run_weekly
+from boursekit.plans.runs import replay_nights, run_nightly, run_weekly, start_broker_history
 from boursekit.quotes.cleaning import convert_numbers
 from boursekit.quotes.queries import live_quotes, quote_history_backfill, read_history
 from boursekit.schemas import BROKER_HOLDINGS, RAW_COMPANIES, RAW_QUOTES
@@ -23,7 +24,7 @@ from boursekit.session import materialize, run_together, shared_folder
 from boursekit.sources.csv_handover import land_files
 from boursekit.sources.database import embedded_database
 from boursekit.sources.feeds import read_feed, read_feed_as_stored
-from boursekit.sources.warehouse import LAYERS, Warehouse
+from boursekit.sources.warehouse import LAYERS, Warehouse, stored_or
 
 
 def company_list_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     warehouse = Warehouse.open(spark, root)
     raw = {
-        name: warehouse.read(name) if warehouse.table(name).exists() else read_feed_as_stored(spark, data_dir, name)
+        name: stored_or(spark, root, name, partial(read_feed_as_stored, spark, data_dir, name))
         for name in LAYERS["raw"]
     }
     Build(warehouse, strict=strict).from_scratch(raw, read_feed(spark, data_dir, "company_lists"))
@@ -74,32 +75,35 @@ def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None,
 
 def daily_market_run(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
     """The nightly job: load responses, refresh the warehouse and publish; returns the published quotes."""
-    warehouse = Warehouse.open(spark, root)
-    backfills = {"quote_history_backfill": quote_history_backfill, "company_snapshot_merge": company_history_backfill}
-    run_together(
-        spark,
-        partial(_with_raw_tables, spark, data_dir, warehouse.root, *LAYERS["raw"]),
-        *[
-            partial(backfill, spark, data_dir, warehouse.root)
-            for name, backfill in backfills.items()
-            if not warehouse.table(name).exists()
-        ],
-    )
-    companies = read_feed(spark, data_dir, "company_payloads")
-    quotes = read_feed(spark, data_dir, "quote_payloads")
+    warehouse = _with_histories(spark, data_dir, root, *LAYERS["raw"])
+    companies, quotes = (read_feed(spark, data_dir, name) for name in ("company_payloads", "quote_payloads"))
     return run_nightly(Build(warehouse, strict=strict), companies, quotes)
 
 
-def weekly_broker_run(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
-    """The weekly job: load pages, summarise, extend the history and publish; returns the published table."""
+def nightly_catch_up(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replay each missed night in order, keeping its session and its company changes; returns one row per night."""
+    warehouse = _with_histories(spark, data_dir, root, "raw_companies", "raw_quotes")
+    companies, quotes = (read_feed(spark, data_dir, name) for name in ("company_payloads", "quote_payloads"))
+    return replay_nights(Build(warehouse), companies, quotes)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh bars and indicators from the stored warehouse alone; returns one overview row per stock.
+
+    A warehouse that lacks an input is an error. Without a `root`, the nightly job first fills a new one.
+    """
     warehouse = Warehouse.open(spark, root)
+    if not root:
+        daily_market_run(spark, data_dir, warehouse.root)
+    refresh_dashboard(warehouse)
+    return warehouse.read("stock_overview")
 
-    def start_history() -> None:
-        if not warehouse.table("weekly_broker_summary").exists():
-            publish_summary(warehouse, broker_summary_backfill(spark, data_dir, warehouse.root))
 
-    run_together(spark, partial(_with_raw_tables, spark, data_dir, warehouse.root, "broker_holdings"), start_history)
-    return run_weekly(Build(warehouse, strict=strict), read_feed(spark, data_dir, "broker_pages"))
+def weekly_broker_run(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """The weekly job: load pages, summarise, extend the history and publish; returns the published table."""
+    build = Build(_with_raw_tables(spark, data_dir, root, "broker_holdings"), strict=strict)
+    start_broker_history(build)
+    return run_weekly(build, read_feed(spark, data_dir, "broker_pages"))
 
 
 def publish_quotes(spark: SparkSession, data_dir: str, root: str | None = None, reruns: int = 1) -> DataFrame:
@@ -140,7 +144,8 @@ def publish_from_database(spark: SparkSession, data_dir: str, root: str | None =
 
 def gated_history_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the dates of the quote history that pass their check and hold back the others."""
-    return publish_clean_dates(Warehouse.open(spark, root), materialize(read_history(spark, data_dir), "history"))
+    history = materialize(read_history(spark, data_dir, root), "history")
+    return publish_clean_dates(Warehouse.open(spark, root), history)
 
 
 def _with_raw_tables(spark: SparkSession, data_dir: str, root: str | None, *names: str) -> Warehouse:
@@ -148,3 +153,18 @@ def _with_raw_tables(spark: SparkSession, data_dir: str, root: str | None, *name
     absent = {name: read_feed(spark, data_dir, name) for name in names if not warehouse.table(name).exists()}
     run_together(spark, *[partial(ingest.import_feed, warehouse, name, rows) for name, rows in absent.items()])
     return warehouse
+
+
+def _with_histories(spark: SparkSession, data_dir: str, root: str | None, *raw_tables: str) -> Warehouse:
+    warehouse = Warehouse.open(spark, root)
+    backfills = {"quote_history_backfill": quote_history_backfill, "company_snapshot_merge": company_history_backfill}
+    run_together(
+        spark,
+        partial(_with_raw_tables, spark, data_dir, warehouse.root, *raw_tables),
+        *[
+            partial(backfill, spark, data_dir, warehouse.root)
+            for name, backfill in backfills.items()
+            if not warehouse.table(name).exists()
+        ],
+    )
+    return warehouse

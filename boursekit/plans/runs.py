@@ -1,16 +1,34 @@
-"""The two scheduled jobs. Any scheduler can call them; a stopped one is simply started again."""
+"""The scheduled jobs. Any scheduler can call them; a stopped one is simply started again."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from boursekit.brokers.storage import append_broker_history
+from boursekit.brokers.positions import net_positions, stage_holdings
+from boursekit.brokers.storage import append_broker_history, backfill_broker_history
+from boursekit.brokers.summary import SUMMARY_KEY, summarize_positions
+from boursekit.companies.storage import merge_company_history
+from boursekit.functions.dates import instant, utc_date
+from boursekit.marts.refresh import refresh_marts
+from boursekit.operators.rows import join_null_safe
 from boursekit.plans.build import Build
-from boursekit.plans.ingest import create_raw_layer, load_broker_pages, load_company_responses, load_quote_responses
+from boursekit.plans.ingest import (
+    create_raw_layer,
+    load_broker_files,
+    load_broker_pages,
+    load_company_responses,
+    load_quote_responses,
+)
 from boursekit.plans.publish import publish_live, publish_summary
+from boursekit.quality.audit import NIGHT_AUDIT, night_row
+from boursekit.quotes.storage import advance_staged_quotes, append_quote_history
 from boursekit.session import run_together
+from boursekit.sources.incremental import distinct_dates
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +59,33 @@ def run_nightly(build: Build, company_responses: DataFrame, quote_responses: Dat
     return quotes
 
 
+def replay_nights(build: Build, company_responses: DataFrame, quote_responses: DataFrame) -> DataFrame:
+    """Run every night of the responses that has no audit row yet, oldest first; returns the audit table.
+
+    One nightly run after an outage would keep only the last session and the last company list. A night is
+    a UTC date of `fetched_at`, and is run as of the following midnight. Its audit row is written last.
+    """
+    audit, fetched = build.warehouse.table("night_audit"), F.col("fetched_at")
+    create_raw_layer(build.warehouse)
+    landed = distinct_dates(company_responses.select(fetched).union(quote_responses.select(fetched)), utc_date(fetched))
+    for night in map(date.fromisoformat, sorted({*landed} - {*distinct_dates(audit.read(NIGHT_AUDIT), "night")})):
+        log.info("replaying the night of %s", night)
+        midnight = datetime.combine(night + timedelta(days=1), time())
+        is_due = fetched < instant(midnight)
+        _replay_night(replace(build, run_time=midnight), company_responses.where(is_due), quote_responses.where(is_due))
+        audit.append(night_row(build.warehouse, night))
+    return audit.read(NIGHT_AUDIT)
+
+
+def start_broker_history(build: Build) -> None:
+    """Summarise and publish all scrape dates of the raw table, once in the life of a warehouse."""
+    warehouse = build.warehouse
+    if not warehouse.note("broker_backfill"):
+        build.extend("broker_staged")
+        publish_summary(warehouse, backfill_broker_history(warehouse, warehouse.read("broker_staged"), build.run_time))
+        warehouse.keep_note("broker_backfill", build.run_time.isoformat())
+
+
 def run_weekly(build: Build, pages: DataFrame) -> DataFrame:
     """Load scraped broker pages, summarise the latest scrape date, extend the history and publish.
 
@@ -51,10 +96,66 @@ def run_weekly(build: Build, pages: DataFrame) -> DataFrame:
     load_broker_pages(warehouse, pages)
 
     log.info("summarising the latest scrape")
-    run_together(warehouse.spark, lambda: build.extend("broker_staged"), lambda: build.extend("malformed_holdings"))
-    build.check({"broker_net_positions": build.derive_positions()})
-    summary = build.summarize_brokers()
+    summary = _summarize_latest_scrape(build)
     append_broker_history(warehouse, summary, build.run_time)
 
     log.info("publishing")
     return publish_summary(warehouse, summary)
+
+
+def run_folder(build: Build, folder: str) -> DataFrame:
+    """Load the new and rewritten CSV files in `folder`, and publish anew each date that gained rows, however old.
+
+    Nothing is written if nothing is new. Returns the published broker table with the `raw_rows` behind each row.
+    """
+    warehouse, raw = build.warehouse, build.warehouse.table("broker_holdings")
+    load_broker_files(warehouse, folder)
+    create_raw_layer(warehouse, "broker_holdings")
+
+    # The note names the last raw write that was published, so a run that stopped after loading is made up for.
+    covered, last = int(warehouse.note("published_files") or 0), raw.state().last
+    if covered != last:
+        gained = raw.read_since(covered)
+        from_files = (raw.read() if gained is None else gained).dropna(subset="file_id")
+        _summarize_latest_scrape(build)
+        _republish_dates(build, distinct_dates(stage_holdings(from_files), "scraped_date"))
+        warehouse.keep_note("published_files", str(last))
+
+    published = publish_summary(warehouse, warehouse.read("broker_weekly_summary").limit(0))
+    counts = warehouse.read("broker_staged").groupBy(*SUMMARY_KEY).agg(F.count("*").alias("raw_rows"))
+    return join_null_safe(published, counts, SUMMARY_KEY, "left")
+
+
+def _replay_night(build: Build, company_responses: DataFrame, quote_responses: DataFrame) -> None:
+    warehouse = build.warehouse
+
+    def companies() -> None:
+        load_company_responses(warehouse, company_responses)
+        # Merging the same list again would change nothing.
+        if (version := str(warehouse.table("raw_companies").state().last)) != warehouse.note("merged_company_list"):
+            merge_company_history(warehouse, build.refresh_companies(warehouse.read("raw_companies")), build.run_time)
+            refresh_marts(warehouse, "dim_company")
+            warehouse.keep_note("merged_company_list", version)
+
+    def quotes() -> None:
+        load_quote_responses(warehouse, quote_responses)
+        live = build.refresh_live(advance_staged_quotes(warehouse))
+        run_together(
+            warehouse.spark, lambda: append_quote_history(warehouse, live), lambda: publish_live(warehouse, live)
+        )
+
+    run_together(warehouse.spark, companies, quotes)
+
+
+def _summarize_latest_scrape(build: Build) -> DataFrame:
+    spark = build.warehouse.spark
+    run_together(spark, lambda: build.extend("broker_staged"), lambda: build.extend("malformed_holdings"))
+    build.check({"broker_net_positions": build.derive_positions()})
+    return build.summarize_brokers()
+
+
+def _republish_dates(build: Build, dates: list[str]) -> None:
+    warehouse = build.warehouse
+    summaries = summarize_positions(net_positions(warehouse.table("broker_staged").read_partitions(dates)))
+    stamped = summaries.withColumn("loaded_at", instant(build.run_time))
+    publish_summary(warehouse, warehouse.table("broker_summary_backfill").replace_partitions(stamped))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,16 @@ UNIQUE = {
     "live_quotes": ["stock_date_key"],
     "quote_history_backfill": ["stock_date_key"],
 }
+# What identifies a violating row, and the names under which the checked tables have it.
+IDENTIFIERS = {
+    "company_id": ["company_id"],
+    "stock_date_key": ["stock_date_key"],
+    "symbol": ["stock_symbol", "symbol"],
+    "row_date": ["trade_date", "scraped_date"],
+    "broker_id": ["broker_id"],
+    "period_range": ["period_range"],
+}
+ASSERTION = ["table_name", "column_name", "check_name"]
 
 
 class CheckFailed(RuntimeError):
@@ -55,9 +66,38 @@ def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
         for result in [check_not_null(df, NOT_NULL[name]), *[check_unique(df, key) for key in UNIQUE.get(name, [])]]
     ]
-    return reduce(DataFrame.unionByName, results).select(
-        "table_name", "column_name", "check_name", "failures", (F.col("failures") == 0).alias("passed")
-    )
+    return _with_verdict(reduce(DataFrame.unionByName, results))
+
+
+def add_results(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The results for a table, from those for two parts of it that share no key."""
+    return _with_verdict(earlier.union(later).groupBy(ASSERTION).agg(F.sum("failures").alias("failures")))
+
+
+def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per assertion and row that breaks it. That row is kept whole, in a column named after its table."""
+    found = []
+    for name, df in tables.items():
+        row, table = F.struct(*df.columns).alias(name), F.lit(name).alias("table_name")
+        nulls = [F.when(F.isnull(column), column) for column in NOT_NULL[name]]
+        incomplete = df.where(reduce(operator.or_, map(F.isnull, NOT_NULL[name])))
+        broken = [(incomplete, F.explode(F.array_compact(F.array(*nulls))), "not_null")]
+        for key in UNIQUE.get(name, []):
+            broken.append((df.join(repeated_values(df, key), key, "left_semi"), F.lit(key), "unique"))
+        for rows, column, check in broken:
+            found.append(rows.select(table, column.alias("column_name"), F.lit(check).alias("check_name"), row))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+
+
+def identify_violations(found: DataFrame) -> DataFrame:
+    """The `violations` with the `IDENTIFIERS` in place of the whole rows; null where a table has none."""
+    rows = [field for field in found.schema if field.name not in ASSERTION]
+
+    def identifier(names: list[str]) -> Column:
+        present = [F.col(row.name)[name] for row in rows for name in names if name in row.dataType.names]
+        return F.coalesce(*present, F.lit(None))
+
+    return found.select(*ASSERTION, *[identifier(names).alias(column) for column, names in IDENTIFIERS.items()])
 
 
 def reconcile_latest_counts(source: DataFrame, target: DataFrame, column: str = "trade_date") -> DataFrame:
@@ -86,6 +126,10 @@ def missing_file_columns(files: DataFrame) -> DataFrame:
     return _missing(files, "broker_csv_files", BROKER_HOLDINGS.names, header_names(F.col("content")))
 
 
+def _with_verdict(results: DataFrame) -> DataFrame:
+    return results.select(*ASSERTION, "failures", (F.col("failures") == 0).alias("passed"))
+
+
 def _missing(inputs: DataFrame, source: str, expected: list[str], present: Column) -> DataFrame:
     missing = F.explode(F.array_except(F.lit(expected), present))
     return inputs.select(F.lit(source).alias("source"), "file_id", missing.alias("missing_column"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,28 @@ from pyspark.sql import functions as F
 from boursekit.functions.parsing import parse
 from boursekit.operators.ranking import top_per_key
 from boursekit.operators.rows import latest_slice
-from boursekit.schemas import DAY
+from boursekit.schemas import DAY, TEXT, WHOLE, record
+from boursekit.session import run_together
+from boursekit.sources.warehouse import Warehouse
 
 # The nightly job's name in the scheduler's log, the states of a finished run, and the status if there is none.
 DAILY_WORKFLOW = "master_workflow"
 FINISHED_STATES = ("success", "failed")
 NO_RUN = "UNKNOWN"
 
+NIGHT_AUDIT = record(
+    night=DAY,
+    raw_rows=WHOLE,
+    staged_symbols=WHOLE,
+    live_date=DAY,
+    live_rows=WHOLE,
+    history_rows=WHOLE,
+    published_rows=WHOLE,
+    versions=WHOLE,
+    open_versions=WHOLE,
+    dimension_rows=WHOLE,
+)
+
 
 def last_finished_runs(runs: DataFrame, lookback: int = 10) -> DataFrame:
     """Per workflow, the first finished run among its `lookback` newest; unfinished ones count as newest."""
@@ -57,3 +73,20 @@ def audit_row(runs: DataFrame, staged: DataFrame, live: DataFrame, workflow: str
         F.max("live_date").alias("current_intermediate_trade_date"),
         F.coalesce(F.max("status"), F.lit(NO_RUN)).alias("status"),
     )
+
+
+def night_row(warehouse: Warehouse, night: date) -> DataFrame:
+    """One row of `NIGHT_AUDIT` that describes the stored tables after a `night`."""
+    rows, dated = F.count("*"), record(trade_date=DAY, stock_date_key=TEXT)
+    measurements = [
+        warehouse.read("raw_quotes").agg(rows),
+        warehouse.table("quotes_staged").read_latest().select("stock_symbol").distinct().agg(rows),
+        warehouse.read("live_quotes").agg(F.max("trade_date"), rows),
+        *[warehouse.table(name).read(dated).agg(rows) for name in ("quote_history_backfill", "live_share")],
+        warehouse.read("company_snapshot_merge").agg(rows, F.count_if(F.isnull("valid_to"))),
+        warehouse.read("dim_company").agg(rows),
+    ]
+    results = run_together(warehouse.spark, *[measurement.first for measurement in measurements])
+    values = zip([night, *(value for result in results for value in result)], NIGHT_AUDIT)
+    one_row = warehouse.spark.range(0, 1, numPartitions=1)
+    return one_row.select([F.lit(value).cast(field.dataType).alias(field.name) for value, field in values])

@@ -1,7 +1,13 @@
-"""Quality queries over a folder of raw feeds; `root` is the warehouse to store tables in."""
+"""Quality queries over a folder of raw feeds.
+
+Given the `root` of a warehouse, a query builds on the tables stored there and stores its own there.
+Only what the warehouse lacks is derived from the feeds.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boursekit.brokers.pages import parse_pages
@@ -10,40 +16,35 @@ from boursekit.companies.queries import read_companies
 from boursekit.quality import feed_reports
 from boursekit.quality.assertions import (
     check_tables,
+    identify_violations,
     missing_file_columns,
     missing_table_columns,
     reconcile_latest_counts,
+    violations,
 )
 from boursekit.quality.audit import audit_row, last_finished_runs
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot
 from boursekit.quotes.queries import daily_bars, read_history, read_live, read_staged, read_typed
 from boursekit.session import materialize, run_together
-from boursekit.sources.feeds import read_feed, read_feed_as_stored
+from boursekit.sources.feeds import read_feed, read_feed_as_stored, read_loaded
 from boursekit.sources.json_responses import parse_company_responses, parse_quote_responses
-from boursekit.sources.warehouse import LAYERS, Warehouse
+from boursekit.sources.warehouse import LAYERS, Warehouse, stored_or
 
 
-def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_checks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The warehouse's not-null and uniqueness assertions, with the failures of each."""
-    companies, live, positions = run_together(
-        spark,
-        lambda: read_companies(spark, data_dir),
-        lambda: read_live(spark, data_dir),
-        lambda: read_latest_positions(spark, data_dir),
-    )
-    return check_tables(
-        {
-            "companies_clean": companies,
-            "live_quotes": live,
-            "quote_history_backfill": read_history(spark, data_dir),
-            "broker_net_positions": positions,
-        }
-    )
+    return check_tables(_checked_tables(spark, data_dir, root))
+
 
+def check_violations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store every row that breaks an assertion, in place of the last run's; returns what identifies each."""
+    found = violations(_checked_tables(spark, data_dir, root))
+    return identify_violations(Warehouse.open(spark, root).replace("check_violations", found))
 
-def history_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def history_count_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One row if the live table and the history differ in size on their latest trade date."""
-    return reconcile_latest_counts(read_live(spark, data_dir), read_history(spark, data_dir))
+    return reconcile_latest_counts(read_live(spark, data_dir, root), read_history(spark, data_dir, root))
 
 
 def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,28 +61,29 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the malformed raw quotes and report which values broke which columns."""
-    rejected = malformed_quotes(read_feed(spark, data_dir, "raw_quotes"))
+    rejected = malformed_quotes(read_loaded(spark, data_dir, root, "raw_quotes"))
     return feed_reports.malformed_values(Warehouse.open(spark, root).replace("malformed_quotes", rejected))
 
 
-def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_freshness(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each day's loads against the last business day, to find stale feeds and late rows."""
-    return feed_reports.freshness(read_typed(spark, data_dir))
+    return feed_reports.freshness(read_typed(spark, data_dir, root))
 
 
-def quote_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_continuity_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sessions missing from a stock's history, and prior closes that don't match the close before."""
-    return feed_reports.continuity_breaks(daily_bars(spark, data_dir))
+    return feed_reports.continuity_breaks(daily_bars(spark, data_dir, root))
 
 
-def quote_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_consistency_check(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per trade date, the snapshots whose prices, changes or volumes contradict each other."""
-    return feed_reports.contradictions(read_history(spark, data_dir))
+    return feed_reports.contradictions(read_history(spark, data_dir, root))
 
 
-def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_symbols(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Symbols that are quoted but missing from the company list, with their likely listed spelling."""
-    return feed_reports.quoted_but_unlisted(daily_bars(spark, data_dir), read_feed(spark, data_dir, "raw_companies"))
+    listed = read_loaded(spark, data_dir, root, "raw_companies")
+    return feed_reports.quoted_but_unlisted(daily_bars(spark, data_dir, root), listed)
 
 
 def landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +105,19 @@ def latest_completed_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append one row on the last daily run and the quote layers; returns the audit table."""
-    staged = read_staged(spark, data_dir)
-    row = materialize(audit_row(read_feed(spark, data_dir, "workflow_runs"), staged, newest_snapshot(staged)), "audit")
+    staged = read_staged(spark, data_dir, root)
+    live = stored_or(spark, root, "live_quotes", lambda: newest_snapshot(staged))
+    row = materialize(audit_row(read_feed(spark, data_dir, "workflow_runs"), staged, live), "audit")
     table = Warehouse.open(spark, root).table("load_audit")
     table.append(row)
     return table.read(row.schema)
+
+
+def _checked_tables(spark: SparkSession, data_dir: str, root: str | None) -> dict[str, DataFrame]:
+    readers = {
+        "companies_clean": read_companies,
+        "live_quotes": read_live,
+        "quote_history_backfill": read_history,
+        "broker_net_positions": read_latest_positions,
+    }
+    return dict(zip(readers, run_together(spark, *[partial(read, spark, data_dir, root) for read in readers.values()])))

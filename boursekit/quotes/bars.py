@@ -37,11 +37,15 @@ def bars_in_order() -> WindowSpec:
     return Window.partitionBy("stock_symbol").orderBy("trade_date")
 
 
+def latest_snapshot_first() -> list[Column]:
+    """The order in which the snapshots of a symbol and date compete to be its bar."""
+    return [F.desc("as_of_date"), F.desc("loaded_at"), F.asc("stock_date_key")]
+
+
 def bars_by_day(history: DataFrame) -> DataFrame:
     """Each symbol's last snapshot of each trade date; nothing is filled in from other snapshots."""
     placed = history.dropna(subset=["stock_symbol", "trade_date"])
-    order = [F.desc("as_of_date"), F.desc("loaded_at"), F.asc("stock_date_key")]
-    return first_per_key(placed, ["stock_symbol", "trade_date"], order).select(BAR_COLUMNS)
+    return first_per_key(placed, ["stock_symbol", "trade_date"], latest_snapshot_first()).select(BAR_COLUMNS)
 
 
 def bars_by_week(bars: DataFrame) -> DataFrame:
@@ -93,6 +97,26 @@ def adjust_for_splits(bars: DataFrame, least_percent: int = 5) -> DataFrame:
     )
 
 
+def adjust_for_actions(bars: DataFrame, notices: DataFrame) -> DataFrame:
+    """Closes and volumes restated in today's shares by the exchange's `notices` of splits and consolidations.
+
+    The last notice for a symbol and ex-date counts, and withdraws the action unless both its share counts
+    are positive. An action applies to the bars before its ex-date, once the market has reached that date.
+    """
+    newest_first = [F.desc("announced_at"), F.desc("notice_id")]
+    actions = first_per_key(notices.dropna(subset="stock_symbol"), ["stock_symbol", "ex_date"], newest_first)
+    is_due = F.col("ex_date") <= bars.agg(F.max("trade_date")).scalar()
+    ratios = actions.where(is_due & (F.col("old_shares") > 0) & (F.col("new_shares") > 0)).select(
+        "stock_symbol", F.col("ex_date").alias("trade_date"), (F.col("old_shares") / F.col("new_shares")).alias("ratio")
+    )
+    timeline = bars.select("stock_symbol", "trade_date", "closing_price", "volume").unionByName(ratios, True)
+    backwards = Window.partitionBy("stock_symbol").orderBy(F.desc("trade_date"), F.asc_nulls_first("ratio"))
+    factored = timeline.withColumn("price_factor", F.coalesce(F.product("ratio").over(backwards), F.lit(1.0)))
+    factor = F.col("price_factor")
+    adjusted = {"adjusted_close": F.col("closing_price") * factor, "adjusted_volume": F.try_divide("volume", factor)}
+    return factored.where(F.isnull("ratio")).drop("ratio").withColumns(adjusted)
+
+
 def price_ticks(typed: DataFrame) -> DataFrame:
     """The symbol, time and price of each quote that has all three; repeats stay."""
     return typed.select(TICK_COLUMNS).dropna()

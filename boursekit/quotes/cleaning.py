@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 
@@ -15,7 +17,7 @@ from boursekit.functions.parsing import is_malformed, parse
 from boursekit.operators.ranking import ascending, first_per_key, newest_per_key
 from boursekit.operators.rows import greatest_value, keep_computed, latest_slice
 from boursekit.schemas import DAY, QUOTE_FIELDS, TEXT, WALL_CLOCK
-from boursekit.session import materialize
+from boursekit.session import cached, materialize
 
 PARSED_FIELDS = {name: kind for name, kind in QUOTE_FIELDS.items() if kind != TEXT}
 NUMERIC_FIELDS = {name: kind for name, kind in PARSED_FIELDS.items() if kind not in (DAY, WALL_CLOCK)}
@@ -27,19 +29,21 @@ def type_quotes(raw: DataFrame) -> DataFrame:
     `stock_date_key` hashes the symbol and the raw text of the snapshot time, so two
     spellings of one instant make two keys.
     """
-    return _parsed_well_formed(raw).select(
-        surrogate_key(F.col("stock_symbol"), F.col("as_of_date")).alias("stock_date_key"),
-        *[F.col(f"parsed_{name}").alias(name) if name in PARSED_FIELDS else name for name in QUOTE_FIELDS],
-        "loaded_at",
-    )
+    return _parsed_well_formed(raw).select(_typed_columns())
 
 
 def malformed_quotes(raw: DataFrame) -> DataFrame:
     """The rows that `type_quotes` leaves out, unchanged, with their `bad_columns`."""
-    flags = _malformed_flags()
-    rejected = keep_computed(_with_parsed(raw), reduce(operator.or_, flags.values()))
-    bad_columns = F.array_compact(F.array(*[F.when(flag, name) for name, flag in flags.items()]))
-    return rejected.select(*raw.columns, bad_columns.alias("bad_columns"))
+    return keep_computed(_with_parsed(raw), _is_malformed_row()).select(*raw.columns, _bad_columns())
+
+
+@contextmanager
+def split_quotes(raw: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """`type_quotes` and `malformed_quotes` from one pass over `raw`, which is cached meanwhile."""
+    rejected = F.when(_is_malformed_row(), F.struct(*raw.columns, _bad_columns())).alias("rejected")
+    with cached(_with_parsed(raw).select(*_typed_columns(), rejected)) as both:
+        is_sound = F.isnull("rejected")
+        yield both.where(is_sound).drop("rejected"), both.where(~is_sound).select("rejected.*")
 
 
 def convert_numbers(raw: DataFrame) -> DataFrame:
@@ -91,5 +95,22 @@ def _malformed_flags() -> dict[str, Column]:
     return {name: is_malformed(name, f"parsed_{name}") for name in PARSED_FIELDS}
 
 
+def _is_malformed_row() -> Column:
+    return reduce(operator.or_, _malformed_flags().values())
+
+
+def _bad_columns() -> Column:
+    names = [F.when(flag, name) for name, flag in _malformed_flags().items()]
+    return F.split(F.concat_ws(",", *names), ",").alias("bad_columns")
+
+
+def _typed_columns() -> list[Column | str]:
+    return [
+        surrogate_key(F.col("stock_symbol"), F.col("as_of_date")).alias("stock_date_key"),
+        *[F.col(f"parsed_{name}").alias(name) if name in PARSED_FIELDS else name for name in QUOTE_FIELDS],
+        "loaded_at",
+    ]
+
+
 def _parsed_well_formed(raw: DataFrame) -> DataFrame:
-    return keep_computed(_with_parsed(raw), ~reduce(operator.or_, _malformed_flags().values()))
+    return keep_computed(_with_parsed(raw), ~_is_malformed_row())

@@ -1,78 +1,93 @@
 """Quote queries over a folder of raw feeds.
 
-Those that store a table take the `root` of the warehouse to store it in. Without one
-they use a new warehouse in the session's shared folder.
+Given the `root` of a warehouse, a query builds on the tables stored there and stores its own there.
+Only what the warehouse lacks is derived from the feeds. Without a root, it uses a new warehouse in the
+session's shared folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boursekit.quotes.bars import adjust_for_splits, bars_by_day, bars_by_week
+from boursekit.quotes.bars import adjust_for_actions, adjust_for_splits, bars_by_day, bars_by_week
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, stage_quotes, type_quotes
 from boursekit.quotes.history import build_history, find_revisions
 from boursekit.quotes.storage import store_staged_quotes
-from boursekit.sources.feeds import read_feed
-from boursekit.sources.warehouse import Warehouse
+from boursekit.quotes.time_travel import bar_spans
+from boursekit.sources.feeds import read_feed, read_loaded
+from boursekit.sources.warehouse import Warehouse, stored_or
 
 
-def read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_typed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The typed quotes, for other queries to build on."""
-    return type_quotes(read_feed(spark, data_dir, "raw_quotes"))
+    return type_quotes(read_loaded(spark, data_dir, root, "raw_quotes"))
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_staged(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The staged quotes, for other queries to build on."""
-    return stage_quotes(read_feed(spark, data_dir, "raw_quotes"))
+    if root and (table := Warehouse.open(spark, root).table("quotes_staged")).exists():
+        return table.read_latest().drop("session_date")
+    return stage_quotes(read_loaded(spark, data_dir, root, "raw_quotes"))
 
 
-def read_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_live(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The live quotes, for other queries to build on."""
-    return newest_snapshot(read_staged(spark, data_dir))
+    return stored_or(spark, root, "live_quotes", lambda: newest_snapshot(read_staged(spark, data_dir, root)))
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The quote history, for other queries to build on."""
-    return build_history(read_typed(spark, data_dir))
+    return stored_or(spark, root, "quote_history_backfill", lambda: build_history(read_typed(spark, data_dir, root)))
 
 
 def quotes_typed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every well-formed raw quote, typed and keyed. Malformed rows go to quarantine."""
-    raw = read_feed(spark, data_dir, "raw_quotes")
+    raw = read_loaded(spark, data_dir, root, "raw_quotes")
     Warehouse.open(spark, root).replace("malformed_quotes", malformed_quotes(raw))
     return type_quotes(raw)
 
 
 def quotes_staged(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the latest trade date from each symbol's newest load; earlier dates stay stored."""
-    return store_staged_quotes(Warehouse.open(spark, root), read_feed(spark, data_dir, "raw_quotes"))
+    return store_staged_quotes(Warehouse.open(spark, root), read_loaded(spark, data_dir, root, "raw_quotes"))
 
 
 def live_quotes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the live table with the market's newest snapshot."""
-    return Warehouse.open(spark, root).replace("live_quotes", read_live(spark, data_dir))
+    return Warehouse.open(spark, root).replace("live_quotes", newest_snapshot(read_staged(spark, data_dir, root)))
 
 
 def quote_history_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the whole quote history at once: every snapshot, as it was last loaded."""
-    return Warehouse.open(spark, root).replace("quote_history_backfill", read_history(spark, data_dir))
+    history = build_history(read_typed(spark, data_dir, root))
+    return Warehouse.open(spark, root).replace("quote_history_backfill", history)
 
 
-def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each symbol's last snapshot of each trade date."""
-    return bars_by_day(read_history(spark, data_dir))
+    return bars_by_day(read_history(spark, data_dir, root))
 
 
-def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Open, high, low, close, volume and turnover per symbol and week."""
-    return bars_by_week(daily_bars(spark, data_dir))
+    return bars_by_week(daily_bars(spark, data_dir, root))
 
 
-def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily closes and volumes adjusted for the splits and bonus issues that restated prior closes reveal."""
-    return adjust_for_splits(daily_bars(spark, data_dir))
+    return adjust_for_splits(daily_bars(spark, data_dir, root))
 
 
-def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_adjusted_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily closes and volumes adjusted by the exchange's notices of splits, bonus issues and consolidations."""
+    return adjust_for_actions(daily_bars(spark, data_dir, root), read_feed(spark, data_dir, "corporate_actions"))
+
+
+def point_in_time_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every state that each daily bar has had, with the load times between which it was known so."""
+    return bar_spans(read_typed(spark, data_dir, root))
+
+
+def quote_revisions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every time a later load changed the close, volume or turnover of a snapshot."""
-    return find_revisions(read_typed(spark, data_dir))
+    return find_revisions(read_typed(spark, data_dir, root))

@@ -6,21 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.functions.parsing import is_on_days, leading_date, parse
+from boursekit.operators.rows import conform
 from boursekit.quotes.bars import bars_by_day
 from boursekit.quotes.cleaning import stage_quotes, type_quotes
 from boursekit.quotes.history import add_calendar_labels, build_history, merge_loads
-from boursekit.schemas import DAY
+from boursekit.schemas import DAY, RAW_QUOTES
 from boursekit.session import materialize
-from boursekit.sources.incremental import append_newer, distinct_dates, merge_partitions
+from boursekit.sources.incremental import append_newer, distinct_dates, merge_keys
 from boursekit.sources.warehouse import Warehouse
 
 
-def store_staged_quotes(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Let the latest session replace its own date in staging; returns that session's rows."""
-    staged = stage_quotes(raw)
-    dated = staged.withColumn("session_date", parse("trade_date", DAY))
-    warehouse.table("quotes_staged").replace_partitions(dated)
-    return staged
+def store_staged_quotes(warehouse: Warehouse, raw: DataFrame, mark: int = 0) -> DataFrame:
+    """Let the latest session replace its own date in staging; returns that session's rows, read back."""
+    dated = stage_quotes(raw).withColumn("session_date", parse("trade_date", DAY))
+    return warehouse.table("quotes_staged").replace_partitions(dated, mark).drop("session_date")
+
+
+def advance_staged_quotes(warehouse: Warehouse) -> DataFrame:
+    """`store_staged_quotes` for the warehouse's raw table, reading only what that has gained.
+
+    A raw row that once lost to a later date or a newer load can never win again, so the
+    staged session stands in for all rows that came before.
+    """
+    raw, staging = warehouse.table("raw_quotes"), warehouse.table("quotes_staged")
+    covered, last = staging.state().mark, raw.state().last
+    if (gained := raw.read_since(covered)) is None:
+        return store_staged_quotes(warehouse, conform(raw.read(), RAW_QUOTES), last)
+    session = staging.read_latest().drop("session_date")
+    if covered == last:
+        return session
+    return store_staged_quotes(warehouse, conform(session, RAW_QUOTES).union(conform(gained, RAW_QUOTES)), last)
 
 
 def append_quote_history(warehouse: Warehouse, live: DataFrame) -> DataFrame:
@@ -32,14 +47,14 @@ def append_quote_history(warehouse: Warehouse, live: DataFrame) -> DataFrame:
 
 
 def upsert_quote_history(warehouse: Warehouse, typed: DataFrame) -> DataFrame:
-    """Merge a batch of typed quotes into the merged history by key; returns the rewritten days.
+    """Merge a batch of typed quotes into the merged history by key; returns the rows of its keys.
 
-    A key belongs to one snapshot day for good, so only the days in the batch are read
-    and rewritten. A newer load always wins, whatever order the batches come in.
+    A key belongs to one snapshot day for good, so only the days in the batch are read.
+    A newer load always wins, whatever order the batches come in.
     """
     day = F.col("as_of_date").cast(DAY)
     loads = add_calendar_labels(typed.where(F.col("as_of_date").isNotNull()))
-    return merge_partitions(
+    return merge_keys(
         warehouse.table("merged_quote_history"),
         loads.withColumns({"first_loaded_at": F.col("loaded_at"), "snapshot_day": day}),
         lambda rows: merge_loads(rows).withColumn("snapshot_day", day),

@@ -1,4 +1,8 @@
-"""Research queries over a folder of raw feeds; `root` is the warehouse to store tables in."""
+"""Research queries over a folder of raw feeds.
+
+Given the `root` of a warehouse, a query builds on the tables stored there and stores its own there.
+Only what the warehouse lacks is derived from the feeds.
+"""
 
 from __future__ import annotations
 
@@ -20,41 +24,41 @@ from boursekit.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def stock_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_risk_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each stock's beta, correlation with the market and worst fall from a peak."""
-    return risk_profile(daily_bars(spark, data_dir))
+    return risk_profile(daily_bars(spark, data_dir, root))
 
 
-def price_trend_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_trend_averages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Exponential moving averages and volatility over each stock's whole history."""
-    return trend_averages(daily_bars(spark, data_dir))
+    return trend_averages(daily_bars(spark, data_dir, root))
 
 
-def approx_broker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_broker_reach(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """About how many different stocks each broker dealt in, per month and overall."""
-    return broker_reach(read_holdings(spark, data_dir))
+    return broker_reach(read_holdings(spark, data_dir, root))
 
 
-def approx_market_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_market_quantiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The approximate spread of returns and turnover across stocks, per day and overall."""
-    return market_quantiles(daily_bars(spark, data_dir))
+    return market_quantiles(daily_bars(spark, data_dir, root))
 
 
-def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_correlated_pairs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pairs of stocks whose daily returns move almost alike."""
-    return lookalike_stocks(daily_bars(spark, data_dir))
+    return lookalike_stocks(daily_bars(spark, data_dir, root))
 
 
 def return_factors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each stock's exposure to three common factors of daily returns; the factors are stored."""
-    factors, exposures = common_factors(daily_bars(spark, data_dir))
+    factors, exposures = common_factors(daily_bars(spark, data_dir, root))
     Warehouse.open(spark, root).replace("return_factors", factors)
     return exposures
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Next-day volume forecasts for the last 20 sessions; their error is stored and logged."""
-    forecasts = forecast_volume(daily_bars(spark, data_dir))
+    forecasts = forecast_volume(daily_bars(spark, data_dir, root))
     scores = Warehouse.open(spark, root).replace("volume_forecast_scores", forecast_errors(forecasts))
     log.info("volume forecast: %s", scores.first().asDict())
     return forecasts
@@ -62,7 +66,7 @@ def volume_forecast(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def weekly_direction_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The chance of a rise in the coming week, for the last four weeks; the ROC area is stored and logged."""
-    forecasts = forecast_direction(sentiment_forward_return(spark, data_dir))
+    forecasts = forecast_direction(sentiment_forward_return(spark, data_dir, root))
     area = area_under_roc(forecasts)
     scores = forecasts.agg(F.count("*").alias("test_examples"), F.lit(area).cast("double").alias("area_under_roc"))
     Warehouse.open(spark, root).replace("weekly_direction_scores", scores)
@@ -70,11 +74,11 @@ def weekly_direction_model(spark: SparkSession, data_dir: str, root: str | None
     return forecasts
 
 
-def stock_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Four segments of stocks by volatility, turnover and how often they trade."""
-    return segment_stocks(daily_bars(spark, data_dir))
+    return segment_stocks(daily_bars(spark, data_dir, root))
 
 
-def unusual_trading(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_trading(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every stock's weeks, scored against its own normal pattern, with the unusual ones flagged."""
-    return score_weeks(weekly_signals(daily_bars(spark, data_dir), read_weekly_positions(spark, data_dir)))
+    return score_weeks(weekly_signals(daily_bars(spark, data_dir, root), read_weekly_positions(spark, data_dir, root)))

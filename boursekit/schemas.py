@@ -62,4 +62,7 @@ FEEDS: dict[str, StructType] = {
     "broker_pages": record(page_id=WHOLE, symbol=TEXT, html=TEXT, scraped_at=TEXT),
     "broker_csv_files": record(file_id=WHOLE, file_name=TEXT, content=TEXT),
     "workflow_runs": record(dag_run_id=TEXT, workflow=TEXT, start_date=INSTANT, end_date=INSTANT, state=TEXT),
+    "corporate_actions": record(
+        notice_id=WHOLE, stock_symbol=TEXT, ex_date=DAY, old_shares=WHOLE, new_shares=WHOLE, announced_at=INSTANT
+    ),
 }

@@ -9,13 +9,17 @@ layouts there are.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursekit.functions.parsing import parse
-from boursekit.schemas import BROKER_HOLDINGS, MONEY, WHOLE
+from boursekit.schemas import BROKER_HOLDINGS, MONEY
+from boursekit.sources.files import qualified, write_text
+from boursekit.sources.tables import SUCCESS_MARKER
+from boursekit.sources.task_files import create_file
 
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 # A quote that is never closed is ordinary text, so that it cannot swallow the rest of the file.
@@ -26,19 +30,30 @@ BYTE_ORDER_MARK = "\ufeff"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write each row's `content` as a file under `file_id=<id>` in the new `folder`."""
-    files.select("file_id", F.coalesce("content", F.lit(""))).write.partitionBy("file_id").text(folder)
+    """Have the executors write each row's `content` as the file `<file_id>.csv` in `folder`."""
+    folder = qualified(files.sparkSession, folder)
+
+    def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+                with create_file(f"{folder}/{file_id}.csv") as file:
+                    file.write(content.as_buffer() or b"")
+            yield batch.select(["file_id"])
+
+    files.select("file_id", "content").mapInArrow(land, "file_id long").write.format("noop").mode("append").save()
+    write_text(files.sparkSession, f"{folder}/{SUCCESS_MARKER}", "")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_id` and `content` of each file under `path`, which must exist.
 
-    A file that `land_files` did not give an id is identified by a hash of its path.
+    The id is a hash of the file's name below `path` and its content, so a rewritten file is a new one.
     """
-    location = F.col("_metadata.file_path")
-    given_id = F.regexp_extract(location, r"/file_id=(-?\d+)/[^/]+$", 1).try_cast(WHOLE)
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below = F.regexp_extract(location, rf"\A\Q{qualified(spark, path)}/\E(.*)", 1)
+    name = F.coalesce(F.nullif(below, F.lit("")), "_metadata.file_name")
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.coalesce(given_id, F.xxhash64(location)).alias("file_id"), F.col("value").alias("content"))
+    return files.select(F.xxhash64(name, "value").alias("file_id"), F.col("value").alias("content"))
 
 
 def header_names(content: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boursekit.schemas import FEEDS
+from boursekit.sources.warehouse import Warehouse
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -20,3 +21,10 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_feed_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The feed `name` with the columns that its files really have, for checking them."""
     return spark.read.parquet(feed_path(data_dir, name))
+
+
+def read_loaded(spark: SparkSession, data_dir: str, root: str | None, name: str) -> DataFrame:
+    """All rows loaded so far: the raw table `name` of the warehouse at `root`, or else the feed that starts it."""
+    if root and (table := Warehouse.open(spark, root).table(name)).exists():
+        return table.read(FEEDS[name])
+    return read_feed(spark, data_dir, name)

@@ -50,6 +50,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, with its files."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -6,12 +6,13 @@ finds elements and their text; what the text means is decided by DataFrame code.
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator, Sequence
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, TreeBuilder
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
@@ -37,36 +38,34 @@ SIDEWAYS_TABLE = ArrayType(record(header=TEXT, cells=ArrayType(TEXT)))
 PAGE_PARTS = record(options=ArrayType(TEXT), period=TEXT, buy=SIDEWAYS_TABLE, sell=SIDEWAYS_TABLE)
 
 
-def extract_parts(pages: DataFrame, *kept: str) -> DataFrame:
-    """For each page, its `kept` columns and the parts of its `html`.
+def extract_parts(pages: DataFrame, parts: Sequence[str], *kept: str) -> DataFrame:
+    """For each page, its `kept` columns and the named `parts` of its `html`; only these come back from Python.
 
     `options` are the dropdown's entries and `period` is the heading. `buy` and `sell`
     list each table's headed rows in page order. A part that the page lacks is null.
     """
-    parts_type = to_arrow_type(PAGE_PARTS)
+    schema = StructType([PAGE_PARTS[name] for name in parts])
+    parts_type = to_arrow_type(schema)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = pa.array([_page_parts(html.as_py() or "") for html in batch["html"]], parts_type)
-            yield pa.record_batch([*batch.select(kept).columns, *parts.flatten()], [*kept, *PAGE_PARTS.names])
+    def extract(htmls: pa.Array) -> pa.Array:
+        return pa.array([_page_parts(html.as_py() or "", parts) for html in htmls], parts_type)
 
-    schema = StructType([*pages.select(*kept).schema, *PAGE_PARTS])
-    return pages.select(*dict.fromkeys([*kept, "html"])).mapInArrow(extract, schema)
+    return pages.select(*kept, F.inline(F.array(F.arrow_udf(extract, schema)("html"))))
 
 
-def _page_parts(html: str) -> dict:
+def _page_parts(html: str, parts: Sequence[str]) -> dict:
     try:
         page = _TreeParser().parse(html)
     except ValueError:
         # The tokenizer gives up on absurd character codes. Such a page has no parts.
-        return dict.fromkeys(PAGE_PARTS.names)
-    period = next(_select(page, PERIOD), None)
-    return {
-        "options": ["".join(option.itertext()).strip() for option in _select(page, OPTIONS)],
-        "period": None if period is None else "".join(period.itertext()).strip(),
-        "buy": _headed_rows(next(_select(page, BUY_TABLE), None)),
-        "sell": _headed_rows(next(_select(page, SELL_TABLE), None)),
+        return {}
+    readers = {
+        "options": lambda: ["".join(option.itertext()).strip() for option in _select(page, OPTIONS)],
+        "period": lambda: next(("".join(period.itertext()).strip() for period in _select(page, PERIOD)), None),
+        "buy": lambda: _headed_rows(next(_select(page, BUY_TABLE), None)),
+        "sell": lambda: _headed_rows(next(_select(page, SELL_TABLE), None)),
     }
+    return {name: readers[name]() for name in parts}
 
 
 def _headed_rows(table: Element | None) -> list[dict] | None:

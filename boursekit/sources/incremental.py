@@ -2,24 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boursekit.operators.rows import greatest_value
-from boursekit.session import cached
-from boursekit.sources.tables import AtomicTable, Table
+from boursekit.operators.rows import greatest_value, join_null_safe, no_rows
+from boursekit.schemas import WALL_CLOCK
+from boursekit.session import cached, materialize
+from boursekit.sources.tables import AtomicTable, KeyedTable, Table
 
+MOST_LEDGER_WRITES = 64
 
-def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose `key` does not occur in `stored`.
 
-    Keys mostly rise over time. Then Parquet's statistics rule out all that is stored, and
-    `rows`, which may hold whole documents, need not be joined at all.
+@contextmanager
+def taking_new(
+    ledger: AtomicTable, rows: DataFrame, key: str, loaded: AtomicTable | None = None
+) -> Iterator[DataFrame]:
+    """Give the `rows` whose `key` is not in the `ledger`, and enter them there once the block has succeeded.
+
+    Only the key column is compared, so the documents in old rows are not read, and keys may come in any order.
+    If the block appends to a table `loaded` that has the key too, what that gained after the ledger's last
+    entry counts as seen. A run that stops between the two writes therefore loads nothing twice.
     """
-    candidates = stored.select(key).where(F.col(key) >= rows.agg(F.min(key)).scalar())
-    return rows if candidates.isEmpty() else rows.join(candidates.distinct(), key, "left_anti").select(rows.columns)
+    schema = rows.select(key).schema
+    seen, unentered, enter = ledger.read(schema), no_rows(rows.sparkSession, schema), ledger.append
+    if loaded:
+        if ledger.state().mark > loaded.state().last:
+            # The table was started anew, and has none of what the ledger lists.
+            seen, enter = unentered, ledger.replace
+        gained = loaded.read_since(ledger.state().mark)
+        unentered = (loaded.read(schema) if gained is None else gained).select(key).dropna().distinct()
+
+    new = materialize(rows.select(key).join(seen.union(unentered), key, "left_anti"), "new-keys")
+    least, greatest = new.agg(F.min(key), F.max(key)).first()
+    yield rows.where(F.col(key).between(least, greatest)).join(new, key, "left_semi").select(rows.columns)
+
+    mark = loaded.state().last if loaded else 0
+    if least is not None or mark != ledger.state().mark:
+        enter(new.union(unentered), mark)
+        if len(ledger.state().folders) > MOST_LEDGER_WRITES:
+            ledger.compact()
 
 
 def catch_up(target: AtomicTable, source: AtomicTable, derive: Callable[[DataFrame], DataFrame]) -> None:
@@ -28,12 +52,24 @@ def catch_up(target: AtomicTable, source: AtomicTable, derive: Callable[[DataFra
     Each write to `target` is marked with the last write of `source` that it covers. While
     `source` only grows, just its later writes are read; otherwise `target` is rebuilt.
     """
-    covered = next((write.mark for write in reversed(target.writes())), 0)
-    pending = [write for write in source.writes() if write.number > covered]
-    if not covered or any(write.mode != "append" for write in pending):
-        target.replace(derive(source.read()), pending[-1].number)
-    elif pending:
-        target.append(derive(source.read_writes(pending)), pending[-1].number)
+    covered, last = target.state().mark, source.state().last
+    if (gained := source.read_since(covered)) is None:
+        target.replace(derive(source.read()), last)
+    elif covered < last:
+        target.append(derive(gained), last)
+
+
+def fold_in(
+    target: AtomicTable,
+    source: AtomicTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Like `catch_up`, for a summary of `source` into which that of later rows can be merged; returns it."""
+    covered, last = target.state().mark, source.state().last
+    if (gained := source.read_since(covered)) is None:
+        return target.replace(summarize(source.read()), last)
+    return target.replace(merge(target.read(), summarize(gained)), last) if covered < last else target.read()
 
 
 def append_latest_slice(table: Table, source: DataFrame, column: str) -> None:
@@ -52,10 +88,22 @@ def append_newer(table: AtomicTable, rows: DataFrame, column: str) -> DataFrame:
 
     An absent or empty table takes every row. The append is all or nothing: half of one
     would raise the high-water mark, and a repeated run would then skip the other half.
+    The mark is recorded with the write, so the stored rows are scanned for it only once.
     """
-    stored = table.read(rows.schema)
-    mark = greatest_value(stored, F.col(column))
-    return stored.unionByName(table.append(rows if mark is None else rows.where(F.col(column) > mark)))
+    # Marks are positive, so dates and times are counted in microseconds from before the year 1.
+    position = F.timestamp_diff("MICROSECOND", F.lit("0000-01-01").cast(WALL_CLOCK), F.col(column).cast(WALL_CLOCK))
+
+    def high_water(df: DataFrame) -> int:
+        return df.agg(F.max(column).alias(column)).select(position).first()[0] or 0
+
+    stored, recorded = table.read(rows.schema), table.state().mark
+    before = recorded or high_water(stored)
+    after = max(before, high_water(rows))
+    if not table.exists():
+        return table.replace(rows, after)
+    if recorded and after == recorded:
+        return stored
+    return stored.unionByName(table.append(rows.where(position > before) if before else rows, after))
 
 
 def merge_whole(table: AtomicTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -63,15 +111,23 @@ def merge_whole(table: AtomicTable, batch: DataFrame, combine: Callable[[DataFra
     return table.replace(combine(table.read(batch.schema).unionByName(batch)))
 
 
-def merge_partitions(table: AtomicTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rewrite the partitions that `batch` touches as `combine(their stored rows and the batch)`.
+def merge_keys(table: KeyedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give each key of `batch` the row that `combine` makes of its stored row and its new ones.
 
-    Returns the new rows of those partitions. The partition column is a date that is never
-    null. If `combine` is indifferent to repeated rows, a batch can safely be merged twice.
+    Only those rows are written, and returned. The partition column, if any, is a date that is
+    never null. If `combine` is indifferent to repeated rows, a batch can safely be merged twice.
     """
     with cached(batch):
+        return table.upsert(combine(rows_beside(table, batch, table.key).unionByName(batch)))
+
+
+def rows_beside(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that have the `keys` of some row of `batch`, from the partitions of `batch` only."""
+    if table.partition_by:
         stored = table.read_partitions(distinct_dates(batch, table.partition_by), batch.schema)
-        return table.replace_partitions(combine(stored.unionByName(batch)))
+    else:
+        stored = table.read(batch.schema)
+    return join_null_safe(stored, batch.select(*keys), keys, "left_semi")
 
 
 def distinct_dates(df: DataFrame, date: Column | str) -> list[str]:

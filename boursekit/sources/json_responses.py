@@ -7,6 +7,7 @@ objects that the body holds, and `problem`, which is null unless the body is bro
 from __future__ import annotations
 
 import operator
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -21,6 +22,8 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A field name that no body can know, and therefore cannot forge.
+SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def camel_case(column: str) -> str:
@@ -91,15 +94,16 @@ def quote_field_names(parsed: DataFrame) -> DataFrame:
 
 
 def _parse(responses: DataFrame, result: DataType, path: list[str], item: StructType) -> DataFrame:
-    # Spark's parser stops after the first value. Inside a wrapper, anything that
-    # trails the body shows up as a syntax error or as a second body.
-    wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"end":1}'))
-    wrapper = record(bodies=ArrayType(record(result=result)), end=WHOLE, corrupt=TEXT)
+    # Spark's parser stops after the first value. In a list that must end with the seal,
+    # anything that trails the body shows up as a syntax error or as another entry.
+    wrapped = F.concat(F.lit(f'{{"{SEAL}":['), F.col("body"), F.lit(f',{{"{SEAL}":1}}]}}'))
+    wrapper = record(**{SEAL: ArrayType(record(result=result, **{SEAL: WHOLE}))}, corrupt=TEXT)
     parsed = responses.withColumn("json", F.from_json(wrapped, wrapper, STRICT_JSON))
 
-    body = F.get("json.bodies", 0)
+    entries = F.col("json")[SEAL]
+    body = F.get(entries, 0)
     items = reduce(operator.getitem, path, body)
-    readable = F.col("json.corrupt").isNull() & (F.col("json.end") == 1) & (F.size("json.bodies") == 1)
+    readable = F.col("json.corrupt").isNull() & (F.size(entries) == 2) & (F.get(entries, 1)[SEAL] == 1)
     problem = (
         F.when(F.col("body").isNull(), "no body")
         .when(~F.coalesce(readable & body.isNotNull(), F.lit(False)), "not a JSON object of the expected shape")

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boursekit.operators.ranking import first_per_key
 from boursekit.operators.rows import no_rows
-from boursekit.sources.files import find, read_text, write_text
+from boursekit.sources.files import exists, find, read_text, remove_folder, write_text
 
 SUCCESS_MARKER = "_SUCCESS"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet files do not hold a partition column's type or place, and an empty table has no files.
 SCHEMA_NOTE = "_schema.json"
+STATE_NOTE = "_state.json"
 
 
 def partitioned_writer(df: DataFrame, column: str) -> DataFrameWriter:
@@ -51,6 +57,10 @@ class Table(ABC):
     def replace_partitions(self, df: DataFrame) -> DataFrame | None:
         """Replace the partitions that occur in `df` and no others. An empty `df` writes no data file."""
 
+    @abstractmethod
+    def rearrange(self, df: DataFrame, most_rows: int) -> None:
+        """Replace the partitions that occur in `df` with its rows as its tasks hold them, `most_rows` to a file."""
+
     def schema(self) -> StructType:
         """The schema of the last write."""
         note = read_text(self.spark, f"{self.path}/{SCHEMA_NOTE}")
@@ -68,16 +78,19 @@ class Table(ABC):
 
     def read_latest(self) -> DataFrame:
         """The stored rows of the greatest date, which the folder names tell without a scan."""
-        dates = {folder.rpartition("=")[2] for folder in self._data_folders()} - {NULL_PARTITION}
+        dates = set(map(self.partition_of, self._data_folders())) - {NULL_PARTITION}
         return self.read_partitions(sorted(dates)[-1:])
 
+    def partition_of(self, folder: str) -> str:
+        """The partition value in the name of a data folder; empty if the table has no partitions."""
+        return folder.rpartition("=")[2] if self.partition_by else ""
+
     @abstractmethod
     def _data_folders(self) -> list[str]:
         """The folders whose files are the table's rows."""
 
     def _folders_of(self, values: Collection[str]) -> list[str]:
-        wanted = tuple(f"/{self.partition_by}={value}" for value in values)
-        return [folder for folder in self._data_folders() if folder.endswith(wanted)]
+        return [folder for folder in self._data_folders() if self.partition_of(folder) in values]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -87,6 +100,10 @@ class Table(ABC):
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         return partitioned_writer(df, self.partition_by) if self.partition_by else df.write
 
+    def _writer_by_task(self, df: DataFrame, most_rows: int) -> DataFrameWriter:
+        writer = df.write.option("maxRecordsPerFile", most_rows)
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+
     def _require_partitions(self) -> None:
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partition column")
@@ -122,6 +139,11 @@ class PlainTable(Table):
         self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         self._note_schema(df.schema)
 
+    def rearrange(self, df: DataFrame, most_rows: int) -> None:
+        writer = self._writer_by_task(df, most_rows)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._note_schema(df.schema)
+
     def empty_partitions(self, values: Collection[str]) -> None:
         """Replace the stored partitions among `values` with no rows."""
         for folder in self._folders_of(values):
@@ -152,75 +174,148 @@ class Write:
         return f"write={self.number:09d}-{self.mode}" + (f"-{self.mark}" if self.mark else "")
 
 
+@dataclass(frozen=True)
+class State:
+    """Where an `AtomicTable` stands after its `last` write, which has a `mark`; both are 0 if there is none.
+
+    `folders` hold the rows, and `rewritten` is the last write that did more than add some.
+    """
+
+    last: int = 0
+    mark: int = 0
+    rewritten: int = 0
+    folders: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
 class AtomicTable(Table):
     """A table whose writes happen wholly or not at all, for state that is carried from run to run.
 
     Each write goes to a new, numbered folder, counts once Spark has put its success marker
     there, and returns the written rows, read back. No stored file is ever changed, so a
     write may read the table it replaces, and a stopped write leaves the table as it was.
-    One job at a time may write.
+    One job at a time may write. `own_writes` collects the folders that this run has made.
     """
 
+    own_writes: set[str] = field(default_factory=set, compare=False, repr=False)
+
     def exists(self) -> bool:
-        return bool(self.writes())
+        return self.state().last > 0
 
     def replace(self, df: DataFrame, mark: int = 0) -> DataFrame:
         return self._write(df, "replace", mark)
 
     def append(self, df: DataFrame, mark: int = 0) -> DataFrame:
-        return no_rows(self.spark, df.schema) if df.isEmpty() else self._write(df, "append", mark)
+        """A `mark` is recorded even without rows."""
+        if not df.isEmpty():
+            return self._write(df, "append", mark)
+        if mark:
+            write_text(self.spark, f"{self._begin(df.schema, 'mark', mark)}/{SUCCESS_MARKER}", "")
+        return no_rows(self.spark, df.schema)
 
-    def replace_partitions(self, df: DataFrame) -> DataFrame:
+    def replace_partitions(self, df: DataFrame, mark: int = 0) -> DataFrame:
         self._require_partitions()
-        return self._write(df, "partitions")
-
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        return [Write.named(marker) for marker in find(self.spark, self.path, f"write=*/{SUCCESS_MARKER}")]
-
-    def read_writes(self, writes: Collection[Write]) -> DataFrame:
-        """The rows that some of the `writes` brought."""
-        return self._scan([f"{self.path}/{write.folder}" for write in writes], self.schema())
+        return self._write(df, "partitions", mark)
+
+    def rearrange(self, df: DataFrame, most_rows: int) -> None:
+        """Superseded folders are then removed if this run made them. Those of other runs are left alone."""
+        self._finish(self._writer_by_task(df, most_rows), self._begin(df.schema, "partitions", self.state().mark))
+        for folder in self.superseded_folders():
+            if not self.own_writes.isdisjoint((folder, folder.rpartition("/")[0])):
+                remove_folder(self.spark, folder)
+
+    def state(self) -> State:
+        """The present state. Each write first notes the state before it, so only that write is looked at."""
+        try:
+            note = json.loads(read_text(self.spark, f"{self.path}/{STATE_NOTE}"))
+        except (json.JSONDecodeError, Py4JJavaError):
+            # The note is absent or half written. The folders tell the same, only more slowly.
+            return reduce(self._after, find(self.spark, self.path, "write=*"), State())
+        return self._after(State(**note["before"]), note["write"])
+
+    def read_since(self, write: int) -> DataFrame | None:
+        """The rows added after the `write` with that number; None if it is 0 or the table was rewritten since."""
+        state = self.state()
+        if not max(state.rewritten, 1) <= write <= state.last:
+            return None
+        later = [f"{self.path}/{folder}" for folder in state.folders if Write.named(folder).number > write]
+        return self._scan(later, self.schema())
 
     def compact(self) -> None:
         """Rewrite the table as a single write, which supersedes the many small ones of a stream."""
-        self.replace(self.read(), self.writes()[-1].mark)
+        self.replace(self.read(), self.state().mark)
 
     def superseded_folders(self) -> list[str]:
         """Folders that later writes have replaced, for a retention job to clear away."""
-        current = set(self._data_folders())
+        state = self.state()
+        current, in_use = set(state.folders), {Write.named(folder).folder for folder in state.folders}
         superseded = []
-        for write, folders in list(self._folders_by_write().items())[:-1]:
-            stale = [folder for folder in folders if folder not in current]
-            superseded += [f"{self.path}/{write.folder}"] if stale == folders else stale
-        return superseded
+        for write in find(self.spark, self.path, "write=*"):
+            if write in in_use:
+                superseded += [folder for folder in self._folders_in(write) if folder not in current]
+            elif Write.named(write).number < state.last:
+                superseded.append(write)
+        return [f"{self.path}/{folder}" for folder in superseded]
 
     def _write(self, df: DataFrame, mode: str, mark: int = 0) -> DataFrame:
-        begun = [Write.named(folder).number for folder in find(self.spark, self.path, "write=*")]
-        write = Write(max(begun, default=0) + 1, mode, mark)
-        self._note_schema(df.schema)
-        writer = self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{write.folder}")
-        return self.read_writes([write])
-
-    def _folders_by_write(self) -> dict[Write, list[str]]:
-        """The data folders of each finished write, oldest write first."""
-        if not self.partition_by:
-            return {write: [f"{self.path}/{write.folder}"] for write in self.writes()}
-        folders: dict[Write, list[str]] = {write: [] for write in self.writes()}
-        for folder in find(self.spark, self.path, f"write=*/{self.partition_by}=*"):
-            if (write := Write.named(folder)) in folders:
-                folders[write].append(f"{self.path}/{folder}")
-        return folders
+        folder = self._begin(df.schema, mode, mark)
+        self._finish(self._writer(df), folder)
+        return self._scan([folder], df.schema)
+
+    def _begin(self, schema: StructType, mode: str, mark: int) -> str:
+        """Note that a write starts; returns its folder."""
+        before = self.state()
+        write = Write(before.last + 1, mode, mark)
+        while exists(self.spark, f"{self.path}/{write.folder}"):
+            write = Write(write.number + 1, mode, mark)
+        self._note_schema(schema)
+        note = json.dumps({"before": asdict(before), "write": write.folder})
+        write_text(self.spark, f"{self.path}/{STATE_NOTE}", note)
+        self.own_writes.add(f"{self.path}/{write.folder}")
+        return f"{self.path}/{write.folder}"
+
+    def _finish(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+    def _after(self, state: State, folder: str) -> State:
+        """The state after the write to `folder`, which changes nothing unless it has finished."""
+        if not exists(self.spark, f"{self.path}/{folder}/{SUCCESS_MARKER}"):
+            return state
+        write = Write.named(folder)
+        added = [] if write.mode == "mark" else self._folders_in(folder)
+        if write.mode in ("append", "mark"):
+            return State(write.number, write.mark, state.rewritten, [*state.folders, *added])
+        replaced = set(map(self.partition_of, added if write.mode == "partitions" else state.folders))
+        kept = [folder for folder in state.folders if self.partition_of(folder) not in replaced]
+        return State(write.number, write.mark, write.number, kept + added)
+
+    def _folders_in(self, write: str) -> list[str]:
+        return find(self.spark, self.path, f"{write}/{self.partition_by}=*") if self.partition_by else [write]
 
     def _data_folders(self) -> list[str]:
-        by_partition: dict[str, list[str]] = {}
-        for write, folders in self._folders_by_write().items():
-            if write.mode == "replace":
-                by_partition.clear()
-            for folder in folders:
-                partition = folder.rpartition(write.folder)[2]
-                if write.mode == "partitions":
-                    by_partition.pop(partition, None)
-                by_partition.setdefault(partition, []).append(folder)
-        return [folder for folders in by_partition.values() for folder in folders]
+        return [f"{self.path}/{folder}" for folder in self.state().folders]
+
+
+@dataclass(frozen=True)
+class KeyedTable(AtomicTable):
+    """An `AtomicTable` with one row per `key`, to which a change is appended; the latest write counts.
+
+    A key must stay in its partition. A partition is rewritten only once it has over `most_writes`.
+    """
+
+    key: Sequence[str] = ()
+    most_writes: int = 32
+
+    def upsert(self, df: DataFrame) -> DataFrame:
+        """Add or change the rows of `df`, which has one per key; returns them, read back."""
+        written = self._write(df, "append")
+        writes = Counter(map(self.partition_of, self._data_folders()))
+        if crowded := [partition for partition, count in writes.items() if count > self.most_writes]:
+            self._write(self.read_partitions(crowded), "partitions")
+        return written
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if len(set(map(self.partition_of, folders))) == len(folders):
+            return super()._scan(folders, schema)
+        versions = super()._scan(folders, StructType(list(schema)).add("write", "string"))
+        return first_per_key(versions, self.key, [F.desc("write")]).drop("write")

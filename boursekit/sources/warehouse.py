@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boursekit.session import shared_folder
 from boursekit.sources.csv_backup import CsvBackup
-from boursekit.sources.tables import AtomicTable, PlainTable, Table
+from boursekit.sources.files import read_text, write_text
+from boursekit.sources.tables import AtomicTable, KeyedTable, PlainTable, Table
 
 # What a build derives from the raw layer.
 BUILT_LAYERS = {
@@ -54,7 +56,9 @@ LAYERS = {
         "latest_scrapes",
         "broker_pressure",
     ],
-    "quality": ["source_schema_check", "warehouse_checks", "history_count_check"],
+    "dashboard": ["stock_bars", "kpi_momentum", "kpi_volatility", "kpi_liquidity", "stock_overview"],
+    "archive": ["quote_loads"],
+    "quality": ["source_schema_check", "warehouse_checks", "history_count_check", "check_violations"],
     "quarantine": [
         "broken_company_responses",
         "broken_quote_responses",
@@ -64,7 +68,16 @@ LAYERS = {
         "unkeyed_companies",
         "held_quote_history",
     ],
-    "tracking": ["load_audit"],
+    "tracking": [
+        "load_audit",
+        "night_audit",
+        "seen_company_responses",
+        "seen_quote_responses",
+        "seen_pages",
+        "seen_files",
+        "history_totals",
+        "history_checks",
+    ],
     "models": ["return_factors", "volume_forecast_scores", "weekly_direction_scores"],
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
@@ -74,6 +87,9 @@ LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 ATOMIC = {
     *LAYERS["raw"],
     *LAYERS["current"],
+    *LAYERS["archive"],
+    *LAYERS["tracking"],
+    "quotes_staged",
     "companies_clean",
     "broker_staged",
     "malformed_holdings",
@@ -84,11 +100,22 @@ ATOMIC = {
     "broken_company_responses",
     "broken_quote_responses",
     "rejected_pages",
-    "load_audit",
+}
+
+# Tables that a stream changes a few rows at a time, with their keys.
+KEYED_BY = {
+    "merged_quote_history": ["stock_date_key"],
+    "latest_quotes": ["stock_symbol"],
+    "ticks": ["stock_symbol", "as_of_date", "closing_price"],
+    "intraday_bars": ["stock_symbol", "window_start"],
+    "price_alerts": ["stock_symbol", "trade_date", "direction"],
+    "latest_scrapes": ["scraped_date", "symbol", "broker_id", "period_range", "transaction_type"],
+    "broker_pressure": ["scraped_date", "symbol", "period_range"],
 }
 
 PARTITIONED_BY = {
     "quotes_staged": "session_date",
+    "quote_loads": "trade_date",
     "broker_staged": "scraped_date",
     "quote_history_backfill": "trade_date",
     "broker_summary_backfill": "scraped_date",
@@ -113,6 +140,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    own_writes: set[str] = field(default_factory=set, compare=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -121,13 +149,23 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table `name`, whether or not it was written yet."""
-        kind = AtomicTable if name in ATOMIC else PlainTable
-        return kind(self.spark, f"{self.root}/{LAYER_OF[name]}/{name}", PARTITIONED_BY.get(name))
+        place = self.spark, f"{self.root}/{LAYER_OF[name]}/{name}", PARTITIONED_BY.get(name)
+        if name in KEYED_BY:
+            return KeyedTable(*place, self.own_writes, KEYED_BY[name])
+        return AtomicTable(*place, self.own_writes) if name in ATOMIC else PlainTable(*place)
 
     def backup(self, name: str) -> CsvBackup:
         """The dated CSV files that accompany the table `name`."""
         return CsvBackup(self.spark, f"{self.root}/csv/{name}")
 
+    def note(self, name: str) -> str:
+        """What a job has noted of its progress under `name`; empty if nothing. A lost note only costs a repeat."""
+        return read_text(self.spark, f"{self.root}/tracking/_{name}")
+
+    def keep_note(self, name: str, text: str) -> None:
+        """Replace the note `name`."""
+        write_text(self.spark, f"{self.root}/tracking/_{name}", text)
+
     def read(self, name: str) -> DataFrame:
         """The stored rows of the table `name`."""
         return self.table(name).read()
@@ -135,3 +173,10 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make `df` the content of the table `name`; returns the table, read back."""
         return self.table(name).replace(df)
+
+
+def stored_or(spark: SparkSession, root: str | None, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+    """The table `name` if there is a warehouse at `root` that has it; otherwise what `derive` returns."""
+    if root and (table := Warehouse.open(spark, root).table(name)).exists():
+        return table.read()
+    return derive()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.brokers.positions import latest_scrapes, quantities_by_side, stage_holdings
-from boursekit.brokers.summary import market_pressure
+from boursekit.brokers.summary import SUMMARY_KEY, market_pressure
 from boursekit.marts.latest import market_summary
 from boursekit.operators.ranking import first_per_key
 from boursekit.quotes.bars import bars_by_day, bars_by_interval, price_ticks
@@ -14,13 +14,13 @@ from boursekit.quotes.cleaning import type_quotes
 from boursekit.quotes.history import most_recent_quotes
 from boursekit.quotes.storage import upsert_quote_history
 from boursekit.schemas import DAY
-from boursekit.sources.incremental import distinct_dates, merge_partitions, merge_whole
+from boursekit.sources.incremental import distinct_dates, merge_keys, merge_whole, rows_beside
 from boursekit.sources.warehouse import Warehouse
 
 
 def update_latest_quotes(warehouse: Warehouse, raw: DataFrame) -> None:
     """Keep each symbol's most recent quote. A correction replaces it; an older snapshot does not."""
-    merge_whole(warehouse.table("latest_quotes"), type_quotes(raw), most_recent_quotes)
+    merge_keys(warehouse.table("latest_quotes"), most_recent_quotes(type_quotes(raw)), most_recent_quotes)
 
 
 def update_market_summary(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -48,16 +48,19 @@ def update_market_summary(warehouse: Warehouse, raw: DataFrame) -> None:
 def update_intraday_bars(warehouse: Warehouse, raw: DataFrame) -> None:
     """Keep 15-minute bars. The distinct ticks are stored too, so that a repeated one counts once."""
     ticks = price_ticks(type_quotes(raw)).withColumn("snapshot_day", F.col("as_of_date").cast(DAY))
-    bars = bars_by_interval(merge_partitions(warehouse.table("ticks"), ticks, DataFrame.distinct))
-    dated = bars.withColumn("snapshot_day", F.col("window_start").cast(DAY))
-    warehouse.table("intraday_bars").replace_partitions(dated)
+    table, key = warehouse.table("ticks"), ["stock_symbol", "window_start"]
+    merged = table.upsert(ticks.distinct())
+    bars = bars_by_interval(rows_beside(table, merged, ["stock_symbol"]))
+    touched = bars.join(bars_by_interval(merged).select(key), key, "left_semi")
+    warehouse.table("intraday_bars").upsert(touched.withColumn("snapshot_day", F.col("window_start").cast(DAY)))
 
 
 def update_broker_pressure(warehouse: Warehouse, raw: DataFrame) -> None:
     """Keep pressure and sentiment. A newer scrape replaces the earlier quantity instead of adding to it."""
     staged = stage_holdings(raw).dropna(subset=["scraped_date"])
-    scrapes = merge_partitions(warehouse.table("latest_scrapes"), staged, latest_scrapes)
-    warehouse.table("broker_pressure").replace_partitions(market_pressure(quantities_by_side(scrapes)))
+    table = warehouse.table("latest_scrapes")
+    scrapes = rows_beside(table, merge_keys(table, staged, latest_scrapes), SUMMARY_KEY)
+    warehouse.table("broker_pressure").upsert(market_pressure(quantities_by_side(scrapes)))
 
 
 def update_price_alerts(warehouse: Warehouse, raw: DataFrame, threshold: int = 5) -> None:
@@ -77,7 +80,7 @@ def update_price_alerts(warehouse: Warehouse, raw: DataFrame, threshold: int = 5
     companies = first_per_key(warehouse.read("companies_clean"), ["stock_symbol"], [F.asc("company_id")])
     alerts = _one_per_alert(moves).join(companies.select("stock_symbol", "sector_name"), "stock_symbol")
     first_sector = F.min_by("sector_name", "first_as_of").alias("sector_name")
-    merge_partitions(warehouse.table("price_alerts"), alerts, lambda rows: _one_per_alert(rows, first_sector))
+    merge_keys(warehouse.table("price_alerts"), alerts, lambda rows: _one_per_alert(rows, first_sector))
 
 
 def _one_per_alert(moves: DataFrame, *more_aggregates: Column) -> DataFrame:

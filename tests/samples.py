@@ -194,10 +194,21 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
             "state": state,
         }
 
+    def notice(number: int) -> dict:
+        return {
+            "notice_id": number,
+            "stock_symbol": pick([*symbols[:5], None]),
+            "ex_date": pick([*map(date.fromisoformat, days), date(2021, 3, 7), date(2021, 5, 1), None]),
+            "old_shares": pick([1, 1, 5, 0, None]),
+            "new_shares": pick([1, 2, 3, 10, 0]),
+            "announced_at": utc(pick(days[:2])),
+        }
+
     return {
         "raw_quotes": [raw_quote() for _ in range(1500)],
         "broker_holdings": [raw_holding() for _ in range(1500)],
         "raw_companies": listed() + listed(),
         "company_lists": [row for day in days[1:-2] for row in listed(loaded_at=utc(f"{day}T15:00:00"))],
         "workflow_runs": [run(number) for number in range(80)],
+        "corporate_actions": [notice(number) for number in range(80)],
     }

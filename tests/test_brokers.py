@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from decimal import Decimal
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from boursekit.brokers.flows import forward_returns, running_holdings, volume_coverage, weekly_positions
 from boursekit.brokers.positions import malformed_holdings, net_positions, stage_holdings
-from boursekit.brokers.queries import broker_influence
+from boursekit.brokers.queries import broker_influence, broker_trading_profit
 from boursekit.brokers.storage import append_broker_history, append_staged_holdings
 from boursekit.brokers.summary import market_pressure, summarize_positions
 from boursekit.definitions import statement
@@ -129,3 +130,28 @@ def test_influence_is_within_one_percent_of_the_exact_scores(spark, request, dat
     assert [row[:2] for row in scores] == list(index)
     assert [row[2] for row in scores] == pytest.approx(exact, rel=0.01)
     assert sum(row[2] for row in scores) == pytest.approx(1)
+
+
+def test_profit_agrees_with_replaying_a_queue_of_lots(spark, market_dir):
+    closes, books = defaultdict(list), defaultdict(lambda: ([0, 0, 0], deque()))
+    all_bars = rows_of(run_sql(statement("daily_bars"), market_dir), "stock_symbol", "trade_date", "closing_price")
+    for symbol, day, close in all_bars:
+        if close and close > 0:
+            closes[symbol].append((day, close))
+    weekly = run_sql(statement("broker_running_holdings"), market_dir)
+    for week, broker, symbol, left in rows_of(weekly, "week_start", "broker_id", "symbol", "net_qty"):
+        if left and (known := [close for day, close in closes[symbol] if (day - week).days <= 6]):
+            (totals, lots), price = books[broker, symbol], known[-1]
+            totals[0] += 1
+            while lots and lots[0][0] * left < 0:
+                closed = min(lots[0][0], -left, key=abs)
+                totals[1:] = totals[1] + abs(closed), totals[2] + closed * (price - lots[0][1])
+                lots[0][0], left = lots[0][0] - closed, left + closed
+                if not lots[0][0]:
+                    lots.popleft()
+            lots.extend([[left, price]] if left else [])
+    expected = []
+    for (broker, symbol), (totals, lots) in books.items():
+        shares, cost = sum(size for size, _ in lots), sum(size * price for size, price in lots)
+        expected.append((broker, symbol, *totals, shares, cost, shares * closes[symbol][-1][1] - cost))
+    assert rows_of(broker_trading_profit(spark, market_dir)) == sorted(expected)

@@ -32,7 +32,7 @@ def test_on_a_falling_day_the_gainers_have_fallen(spark):
 
 
 def test_a_null_volume_lowers_one_mean_and_not_the_other(spark):
-    figures = all_time.company_figures(typed(spark, quote(volume=100), quote(day="2024-01-06")))
+    figures = all_time.company_totals(typed(spark, quote(volume=100), quote(day="2024-01-06")))
     assert rows_of(all_time.most_traded(figures, "volume"), "avg_volume") == [(50,)]
     assert rows_of(all_time.best_and_worst(figures), "avg_volume") == [(100,), (100,)]
 
@@ -40,7 +40,7 @@ def test_a_null_volume_lowers_one_mean_and_not_the_other(spark):
 def test_volatility_needs_two_dates(spark):
     quotes = [quote("A", percent_change=1), quote("A", day="2024-01-06", percent_change=3)]
     quotes += [quote("B", percent_change=1), quote("B", at="12:00:00", percent_change=9)]
-    ranking = all_time.highest_volatility(typed(spark, *quotes))
+    ranking = all_time.highest_volatility(all_time.company_totals(typed(spark, *quotes)))
     assert rows_of(ranking) == [("A", "A Ltd", 2, 1.414214, 22.449944, 2, 3, 1)]
 
 

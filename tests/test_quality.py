@@ -4,10 +4,18 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from boursekit.quality.assertions import check_tables, reconcile_latest_counts
+from boursekit.quality.assertions import check_tables, identify_violations, reconcile_latest_counts, violations
 from boursekit.quality.audit import last_finished_runs
 from boursekit.quality.feed_reports import field_drift
-from boursekit.quality.queries import feed_schema_drift, landing_health, load_audit, quote_rejects, source_schema_check
+from boursekit.quality.queries import (
+    check_violations,
+    feed_schema_drift,
+    landing_health,
+    load_audit,
+    quote_rejects,
+    source_schema_check,
+    warehouse_checks,
+)
 from boursekit.quotes.queries import read_typed
 from boursekit.schemas import BROKER_HOLDINGS
 from boursekit.sources.json_responses import QUOTE_JSON_FIELDS, parse_quote_responses
@@ -110,3 +118,21 @@ def test_ten_unfinished_runs_hide_an_older_finished_one(spark):
 
 def test_each_audit_adds_a_row(spark, tiny_dir, warehouse):
     assert [load_audit(spark, tiny_dir, warehouse.root).count() for _ in range(2)] == [1, 2]
+
+
+def test_violations_hold_each_faulty_row_once_per_assertion(spark):
+    live = typed(spark, quote("A"), quote("A", volume=7), quote("B", company_name=None, trade_date=""), quote(""))
+    found = violations({"live_quotes": live})
+    assert rows_of(identify_violations(found), "symbol", "column_name", "check_name") == [
+        ("A", "stock_date_key", "unique"),
+        ("A", "stock_date_key", "unique"),
+        ("B", "company_name", "not_null"),
+        ("B", "trade_date", "not_null"),
+    ]
+    assert set(rows_of(found.select("live_quotes.*"))) == set(rows_of(live.where("stock_symbol != ''")))
+
+
+def test_violations_reconcile_with_the_checks_and_are_replaced(spark, awkward_dir, empty_dir, warehouse):
+    counts = check_violations(spark, awkward_dir, warehouse.root).groupBy("table_name", "column_name", "check_name")
+    assert rows_of(counts.count()) == rows_of(warehouse_checks(spark, awkward_dir).where("NOT passed").drop("passed"))
+    assert check_violations(spark, empty_dir, warehouse.root).isEmpty()

@@ -19,7 +19,7 @@ from boursekit.quotes.queries import daily_bars
 from boursekit.research import queries
 from boursekit.research.anomalies import score_weeks, weekly_signals
 from boursekit.research.comovement import common_factors
-from boursekit.research.forecasts import forecast_direction, forecast_volume
+from boursekit.research.forecasts import area_under_roc, forecast_direction, forecast_volume
 from boursekit.research.segments import TRAITS, segment_stocks
 from boursekit.research.sketches import QUANTILES, market_quantiles
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -220,8 +220,17 @@ def test_planted_weeks_are_flagged_and_ordinary_ones_are_not(spark):
     assert len(scored) == 23
     flagged = {week: signal for week, (_, _, is_unusual, signal) in enumerate(scored) if is_unusual}
     assert flagged == {4: "log_volume", 9: "return_pct", 14: "buy_pressure_pct"}
+    assert [is_unusual for symbol, _, is_unusual, _ in scored if symbol == "NEW"] == [None] * 3
 
 
 def test_few_weeks_of_the_market_are_unusual(spark, market_dir):
     share = queries.unusual_trading(spark, market_dir).agg(F.avg(F.col("is_unusual").cast("int"))).first()[0]
     assert 0 < share < 0.1
+
+
+def test_the_roc_area_is_exact_for_many_distinct_scores(spark):
+    chance = np.random.default_rng(1)
+    scores = chance.random(5000)
+    rose = chance.random(5000) < scores
+    forecasts = spark.createDataFrame(pd.DataFrame({"up_probability": scores, "went_up": rose}))
+    assert area_under_roc(forecasts) == pytest.approx(np.greater.outer(scores[rose], scores[~rose]).mean(), abs=1e-12)

@@ -15,12 +15,15 @@ from boursekit.companies.cleaning import without_quotes
 from boursekit.companies.queries import read_companies
 from boursekit.functions.parsing import is_on_days
 from boursekit.marts import latest
+from boursekit.operators.rows import join_back
 from boursekit.quotes.bars import bars_by_day
 from boursekit.quotes.cleaning import type_quotes
 from boursekit.quotes.history import build_history
 from boursekit.session import materialize, shared_folder
+from boursekit.sources.database import embedded_database
 from boursekit.sources.feeds import read_feed
 from boursekit.sources.tables import PlainTable
+from tests.comparison import rows_of
 from tests.samples import days_from
 
 PYTHON_QUERIES = {"page_table_cells", "page_symbols", "price_trend_averages"}
@@ -115,6 +118,25 @@ def test_a_date_is_one_file_until_it_outgrows_a_task(spark, tmp_path, configure)
     assert sum("/day=0/" in file for file in table.replace(rows).inputFiles()) >= 4
 
 
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        configure(f"spark.sql.adaptive.{size}", "16k")
+    rows = spark.range(0, 50_000, numPartitions=8).withColumn("key", F.expr("if(id % 10 = 0, id, 1)"))
+    joined = join_back(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 50_000 and "skew=true" in plan_of(joined)
+
+
+def test_a_database_table_is_read_in_even_parts_however_its_keys_are_spread(spark):
+    rows = spark.range(800).select(F.expr("id * id * id").alias("number"), F.expr("'K' || nullif(id, 0)").alias("text"))
+    with embedded_database(spark) as database:
+        database.write(rows, "things")
+        for key in rows.columns:
+            parts = database.read_table("things", key).groupBy(F.spark_partition_id()).count()
+            sizes = [size for _, size in rows_of(parts)]
+            assert sum(sizes) == 800 and max(sizes) <= 101
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(0, 1, numPartitions=1), "one-row").inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

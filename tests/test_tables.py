@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from boursekit.sources.incremental import append_latest_slice, append_newer, catch_up, merge_partitions
-from boursekit.sources.tables import AtomicTable, PlainTable
+from boursekit.sources import files
+from boursekit.sources.compaction import compact_files, files_per_partition
+from boursekit.sources.incremental import append_latest_slice, append_newer, catch_up, merge_keys
+from boursekit.sources.tables import STATE_NOTE, AtomicTable, KeyedTable, PlainTable
 from tests.comparison import rows_of
 
 
@@ -104,14 +106,53 @@ def test_the_first_load_takes_all_dates_and_later_ones_the_latest(spark, table):
     assert content(table.read()) == "1a 2b 2b"
 
 
-def test_a_merge_rewrites_only_touched_partitions(spark, atomic):
-    merge_partitions(atomic, batch(spark, d1="a", d2="b"), lambda rows: rows.distinct())
-    rewritten = merge_partitions(atomic, batch(spark, d2="bc"), lambda rows: rows.distinct())
-    assert content(rewritten) == "2b 2c"
+def test_replacing_a_partition_supersedes_only_its_folder(spark, atomic):
+    atomic.replace_partitions(batch(spark, d1="a", d2="b"))
+    assert content(atomic.replace_partitions(batch(spark, d2="bc"))) == "2b 2c"
     assert content(atomic.read()) == "1a 2b 2c"
     assert atomic.superseded_folders() == [f"{atomic.path}/write=000000001-partitions/day=2024-01-02"]
 
 
+def test_a_merge_writes_only_its_keys_and_a_crowded_partition_is_folded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), "day", key=["day", "value"], most_writes=3)
+
+    def count(**days):
+        ones = batch(spark, **days).withColumn("n", F.lit(1).cast("long"))
+        return merge_keys(table, ones, lambda rows: rows.groupBy("day", "value").agg(F.sum("n").alias("n")))
+
+    count(d1="a", d2="bc")
+    for times, folders in [(2, 3), (3, 4), (4, 2)]:
+        assert rows_of(count(d2="b"), "value", "n") == [("b", times)]
+        assert rows_of(table.read(), "value", "n") == [("a", 1), ("b", times), ("c", 1)]
+        assert len(table.state().folders) == folders
+
+
+def test_a_read_looks_at_as_many_paths_after_many_writes_as_after_two(spark, atomic, monkeypatch):
+    def paths_for_a_read():
+        paths, locate = [], files._locate
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "_locate", lambda *place: paths.append(place[1]) or locate(*place))
+            assert content(atomic.read()) == "1a"
+        assert not any("write=*" in path for path in paths)
+        return len(paths)
+
+    atomic.replace(batch(spark, d1="a"))
+    nothing = batch(spark).limit(0)
+    atomic.append(nothing, mark=1)
+    early = paths_for_a_read()
+    for mark in range(2, 40):
+        atomic.append(nothing, mark)
+    assert paths_for_a_read() == early
+
+
+def test_a_half_written_note_loses_nothing(spark, atomic):
+    atomic.append(batch(spark, d1="a", d2="b"))
+    atomic.replace_partitions(batch(spark, d2="c"), mark=7)
+    whole = atomic.state()
+    Path(atomic.path, STATE_NOTE).write_text('{"before": {"la')
+    assert atomic.state() == whole and whole.mark == 7
+
+
 def test_compacting_supersedes_all_earlier_writes(spark, atomic):
     for _ in range(2):
         atomic.append(batch(spark, d1="a"))
@@ -145,3 +186,36 @@ def test_catching_up_reads_only_what_was_appended(spark, atomic, tmp_path):
     assert after(atomic.append, d9="z") == "1A 1B 2C"
     assert after(source.replace, d3="d") == "3D"
     assert read == ["1a", "1b 2c", "1a 1b 2c", "3d"]
+
+
+def test_catching_up_advances_even_if_nothing_is_derived(spark, atomic, tmp_path):
+    source, read = AtomicTable(spark, str(tmp_path / "source")), []
+    for value in "abc":
+        source.append(batch(spark, d1=value))
+        catch_up(atomic, source, lambda rows: read.append(content(rows)) or rows.limit(0))
+    assert read == ["1a", "1b", "1c"]
+
+
+def test_compaction_rewrites_only_dates_with_surplus_files(spark, table):
+    table.replace(batch(spark, d3="ab"))
+    for _ in range(4):
+        table.append(batch(spark, d1="aa", d2="b").withColumn("day", F.nullif("day", F.lit(date(2024, 1, 2)))))
+    rows, untouched = rows_of(table.read()), {k: v for k, v in data_files(table.path).items() if "01-03" in str(k)}
+
+    assert len(compact_files(table, most_rows=3)) == 2
+    assert rows_of(table.read()) == rows and sorted(files_per_partition(table).values()) == [1, 2, 3]
+    compacted = data_files(table.path)
+    assert len(compacted) == 6 and untouched.items() <= compacted.items()
+    assert max(size for _, size in rows_of(table.read().groupBy(F.input_file_name()).count())) == 3
+    assert compact_files(table, most_rows=3) == [] and data_files(table.path) == compacted
+    table.append(batch(spark, d1="z"))
+    assert table.read().count() == len(rows) + 1
+
+
+def test_compaction_leaves_the_folders_of_other_runs_to_retention(spark, tmp_path):
+    for _ in range(2):
+        AtomicTable(spark, str(tmp_path)).append(batch(spark, d1="a"))
+    table, before = AtomicTable(spark, str(tmp_path)), data_files(tmp_path)
+    compact_files(table)
+    assert content(table.read()) == "1a 1a" and len(table.read().inputFiles()) == 1
+    assert before.items() <= data_files(tmp_path).items() and len(table.superseded_folders()) == 2
