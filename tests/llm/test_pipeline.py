@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from boursekit.llm import __main__ as command_line
 from boursekit.llm.stages import keep_known_languages
 from boursekit.session import materialize
 from tests.comparison import rows_of
@@ -47,3 +48,10 @@ def test_an_empty_corpus_gives_no_sequences(spark, corpus_dir):
 def test_an_unlabelled_corpus_loses_only_texts_without_letters(spark):
     docs = frame(spark, [(1, "words", None, None, None), (2, "?", None, None, None)], DOCUMENTS)
     assert rows_of(keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
+
+
+def test_the_command_line_writes_a_result(spark, corpus_dir, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    frame(spark, [(1, PASSAGE, None, None, None)], DOCUMENTS).write.parquet(f"{corpus_dir}/documents.parquet")
+    command_line.main(["benchmark_overlap", "--data", corpus_dir, "--output", f"{corpus_dir}/result"])
+    assert rows_of(spark.read.parquet(f"{corpus_dir}/result"), "doc_id", "n_hit") == [(1, 25)]
