@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-# The size of the filter that `narrow_to` broadcasts, in words of 64 bits.
+# The size of the filter that `sift` broadcasts, in words of 64 bits.
 FILTER_WORDS = 2**20
 
 
@@ -68,13 +68,19 @@ def join_back(df: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
 
 
 def narrow_to(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of `df` whose `key` is in `wanted`, and some others, without shuffling `df`.
+    """The rows of `df` whose `key` is in `wanted`, and some others; see `sift`."""
+    return sift(df, wanted, key)[0]
 
-    This keeps wide rows out of a join that would drop them. The keys are broadcast as a Bloom filter
-    of fixed size, which lets more rows through as it fills, but never holds back a wanted one.
+
+def sift(df: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `df` whose `key` may be in `wanted`, and those whose key surely is not, without shuffling `df`.
+
+    This keeps wide rows out of a join that does not concern them. The keys are broadcast as a Bloom
+    filter of fixed size, which lets more rows through as it fills, but never holds back a wanted one.
     """
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    return df.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return df.join(words, is_set, "left_semi"), df.join(words, is_set, "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boursekit.operators.components import connected_components
 from boursekit.operators.pagerank import bipartite_pagerank
 from boursekit.operators.ranking import ascending, both_ends, newest_per_key, number_rows
-from boursekit.operators.rows import greatest_value, latest_slice, narrow_to
+from boursekit.operators.rows import greatest_value, latest_slice, sift
 from boursekit.operators.series import day_axis, leading_factors, to_series
 from boursekit.operators.similarity import correlated_pairs, set_overlaps
 from boursekit.operators.temporal import asof_join, with_previous
@@ -134,7 +134,9 @@ def test_factors_converge_when_the_axis_is_wider_than_the_block(spark):
     assert ((centred @ factors) ** 2).sum(0) == pytest.approx(np.linalg.svd(centred).S[:3] ** 2, rel=1e-3)
 
 
-def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
+def test_sifting_keeps_every_wanted_row_and_few_others(spark):
     wanted = frame(spark, key=[*range(0, 100_000, 10), None])
-    kept = {key for (key,) in rows_of(narrow_to(frame(spark, key=[*range(100_000), None]), wanted, "key"))}
+    sides = sift(frame(spark, key=[*range(100_000), None]), wanted, "key")
+    kept, others = ({key for (key,) in rows_of(side)} for side in sides)
     assert kept >= {*range(0, 100_000, 10), None} and len(kept) < 10_100
+    assert others == set(range(100_000)) - kept
