@@ -22,12 +22,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each stretch over which no column changes."""
-    is_start = np.zeros(len(columns[0]), bool)
-    is_start[:1] = True
+    is_edge = np.zeros(len(columns[0]) + 1, bool)
+    is_edge[[0, -1]] = True
     for column in columns:
-        is_start[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(is_start)
-    return starts, np.diff(starts, append=len(is_start))
+        is_edge[1:-1] |= column[1:] != column[:-1]
+    edges = np.flatnonzero(is_edge)
+    return edges[:-1], np.diff(edges)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -55,14 +55,21 @@ def extend_hash(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
     return mix(hashes * 0x9E3779B97F4A7C15 + items)
 
 
-def order_of_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A stable argsort of 64-bit hashes.
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in order, and where each came from. The sort is stable.
 
     Sorting values is several times faster than sorting indices, so each index rides in the low
-    bits of its hash. That leaves a few hashes out of order, which a merge sort mends in one sweep.
+    bits of its hash. The rare hashes that differ in those bits only are put in order afterwards.
     """
     low = np.uint64(2 ** len(hashes).bit_length() - 1)
-    tagged = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
-    order = (tagged & low).view(np.int64)
-    return order[np.argsort(hashes[order], kind="stable")]
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = hashes[order]
+    for high in np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~low):
+        alike = slice(np.searchsorted(ordered, high), np.searchsorted(ordered, high | low, "right"))
+        order[alike] = order[alike][np.argsort(ordered[alike], kind="stable")]
+        ordered[alike].sort()
+    return ordered, order

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boursekit.llm.arrays import bounded_slices, offsets_of
+from boursekit.llm.arrays import offsets_of
 from boursekit.llm.ngram_counts import Block, count_ngrams
 from boursekit.llm.storage import settle
 from boursekit.llm.texts import whole_text
@@ -28,7 +28,7 @@ from boursekit.llm.texts import whole_text
 # The last octave stands for 0. The number of cells is bounded by the order, and not by the corpus.
 OCTAVES = 64
 HIGHEST_ORDER = 4
-SLICE_TOKENS = 2**16
+SCORES = "is_training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 class Training(NamedTuple):
@@ -78,8 +78,7 @@ def score_documents(
     cells = settle(cells.groupBy("cell").agg(F.sum("n").alias("n")), "cells").toArrow().sort_by("cell")
     weights = fit_weights(*_read_cells(cells["cell"].to_numpy(), order, training), cells["n"].to_numpy())
 
-    schema = f"id {rows.dtypes[0][1]}, is_training boolean, n_tokens long, n_known long, base_score double, score double"
-    scores = corpus.map_blocks(partial(_score, training, weights, base_smoothing), schema)
+    scores = corpus.map_blocks(partial(_score, training, weights, base_smoothing), f"id {rows.dtypes[0][1]}, {SCORES}")
     return Scoring(scores.withColumnRenamed("id", key), weights, training)
 
 
@@ -126,16 +125,15 @@ def _estimates(
     return buckets, estimates
 
 
-def _slices(lengths: np.ndarray, counts: list[np.ndarray]) -> Iterator[tuple[slice, list[np.ndarray]]]:
+def _slices(block: Block, counts: list[np.ndarray]) -> Iterator[tuple[slice, list[np.ndarray]]]:
     """A few documents at a time, with the counts at their tokens."""
-    offsets = offsets_of(lengths)
-    for part in bounded_slices(lengths, SLICE_TOKENS):
-        yield part, [count[offsets[part.start] : offsets[part.stop]] for count in counts]
+    for documents, positions in block.slices():
+        yield documents, [count[positions].astype(np.int64) for count in counts]
 
 
 def _held_out_cells(training: Training, block: Block, deleted_counts: list[np.ndarray]) -> pa.Table:
     found = []
-    for part, counts in _slices(block.lengths, deleted_counts):
+    for part, counts in _slices(block, deleted_counts):
         is_training = np.repeat(block.is_training[part], block.lengths[part])
         lengths, counts = block.lengths[part][block.is_training[part]], [count[is_training] for count in counts]
         cells, estimates = _estimates(counts, lengths, training.n_documents - 1, training.n_tokens - lengths)
@@ -159,7 +157,7 @@ def _score(
 ) -> pa.Table:
     by_component = weights.reshape(-1, len(weights)).T
     sums = []
-    for part, counts in _slices(block.lengths, all_counts):
+    for part, counts in _slices(block, all_counts):
         lengths = block.lengths[part]
         buckets, estimates = _estimates(counts, lengths, training.n_documents, np.full(len(lengths), training.n_tokens))
         components = zip(by_component, [1 / (training.n_types + 1), *estimates])

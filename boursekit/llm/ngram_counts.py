@@ -12,19 +12,21 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boursekit.llm.arrays import extend_hash, offsets_of, order_of_hashes, runs
+from boursekit.llm.arrays import bounded_slices, extend_hash, offsets_of, runs, sort_hashes
 from boursekit.llm.storage import settle
 from boursekit.llm.texts import BY_WHITE_SPACE, Words, text_slices
 
 # Arbitrary hashes for the context of a document's first token, and for the token that ends it.
 START, END = 0x243F6A8885A308D3, 0x13198A2E03707344
+SLICE_TOKENS = 2**16
 
 
 class Block:
@@ -37,31 +39,40 @@ class Block:
         self.lengths = row["lengths"][0].values.to_numpy()
         self.offsets = offsets_of(self.lengths)
 
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1 to `order`, the sorted hashes of the n-grams, and the token at which each ends."""
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the n-grams, and the token at which each ends."""
         words = np.frombuffer(self.row["words"][0].as_buffer(), np.uint64)
-        hashes = tokens = words[_unpack(self.row["tokens"][0], self.offsets[-1], np.int32)]
-        for n in range(1, order + 1):
-            if n > 1:
-                hashes = np.roll(hashes, 1)
-                hashes[self.offsets[:-1]] = START
-                hashes = extend_hash(hashes, tokens)
-            positions = order_of_hashes(hashes)
-            yield hashes[positions], positions
-
-    def spread(self, totals: list[np.ndarray], without_own: bool) -> list[np.ndarray]:
-        """Per n and token, the count of the n-gram that ends there, from the `totals` of the distinct ones."""
+        numbers = _unpack(self.row["tokens"][0], self.offsets[-1])
+        hashes = np.empty(len(numbers), np.uint64)
+        for documents, positions in self.slices():
+            grams = tokens = words[numbers[positions]]
+            for _ in range(1, n):
+                contexts = np.roll(grams, 1)
+                contexts[self.offsets[documents] - positions.start] = START
+                grams = extend_hash(contexts, tokens)
+            hashes[positions] = grams
+        return sort_hashes(hashes)
+
+    def spread(self, n: int, totals: np.ndarray, without_own: bool) -> np.ndarray:
+        """Per token, the count of the n-gram that ends there, from the `totals` of the distinct ones."""
+        hashes, positions = self.ngrams(n)
         documents = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
-        counts = []
-        for total, (hashes, positions) in zip(totals, self.ngrams(len(totals))):
-            in_order = np.repeat(total, runs(hashes)[1])
+        counts, done = np.empty(len(hashes), totals.dtype), 0
+        cuts = np.unique(np.searchsorted(hashes, hashes[::SLICE_TOKENS]))[1:]
+        for some, places in zip(np.split(hashes, cuts), np.split(positions, cuts)):
+            _, repeats = runs(some)
+            found = np.repeat(totals[done : done + len(repeats)].astype(np.int64), repeats)
             if without_own:
-                _, own = runs(hashes, documents[positions])
-                in_order -= np.repeat(own, own)
-            counts.append(np.empty_like(in_order))
-            counts[-1][positions] = in_order
+                _, own = runs(some, documents[places])
+                found -= np.repeat(own, own)
+            counts[places], done = found, done + len(repeats)
         return counts
 
+    def slices(self) -> Iterator[tuple[slice, slice]]:
+        """A few documents at a time, with the positions of their tokens. This keeps temporary arrays small."""
+        for documents in bounded_slices(self.lengths, SLICE_TOKENS):
+            yield documents, slice(self.offsets[documents.start], self.offsets[documents.stop])
+
 
 @dataclass(frozen=True)
 class CountedCorpus:
@@ -84,12 +95,11 @@ class CountedCorpus:
         order = self.order
 
         def apply(row: pa.Table, replies: pa.Table) -> pa.Table:
-            block, totals = Block(row), [[] for _ in range(order)]
-            replies = replies.sort_by("shard")
-            for n, size, packed in zip(replies["n"].to_pylist(), replies["size"].to_pylist(), replies["totals"]):
-                totals[n - 1].append(_unpack(packed, size, np.int64))
-            totals = [np.concatenate(parts) for parts in totals]
-            return work(block, block.spread(totals, without_own))
+            block, counts = Block(row), []
+            for n in range(1, order + 1):
+                own = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")
+                counts.append(block.spread(n, np.concatenate(_unpack_all(own, "totals")), without_own))
+            return work(block, counts)
 
         return self.blocks.groupBy("block").cogroup(self.totals.groupBy("block")).applyInArrow(apply, schema)
 
@@ -106,7 +116,7 @@ def count_ngrams(docs: DataFrame, order: int, block_bytes: int, shard_tokens: in
 
     n_shards = max(math.ceil(size / shard_tokens), docs.sparkSession.sparkContext.defaultParallelism)
     requests = blocks.mapInArrow(
-        partial(_request, order=order, n_shards=n_shards),
+        partial(_requests, order=order, n_shards=n_shards),
         "block long, n long, shard long, size long, gaps binary, counts binary",
     )
     replies = requests.groupBy("n", "shard").applyInArrow(
@@ -124,7 +134,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[
     for batch in batches:
         for part in text_slices(batch["text"], block_bytes):
             docs = batch[part]
-            pieces = [_tokens(docs["text"][piece]) for piece in text_slices(docs["text"], 2**19)]
+            pieces = (_tokens(docs["text"][piece]) for piece in text_slices(docs["text"], 2**19))
             tokens, lengths = map(np.concatenate, zip(*pieces))
             encoded = pa.array(tokens).dictionary_encode()
             is_training = docs["is_training"].to_numpy(zero_copy_only=False)
@@ -141,42 +151,37 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], END), np.diff(words.offsets) + 1
 
 
-def _request(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _requests(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     lowest = np.array([shard * 2**64 // n_shards for shard in range(n_shards)], np.uint64)
     for batch in batches:
-        for row in range(len(batch)):
-            block = Block(batch[row : row + 1])
-            is_counted = np.repeat(block.is_training, block.lengths)
-            for n, (hashes, positions) in enumerate(block.ngrams(order), start=1):
-                starts, _ = runs(hashes)
-                distinct, counts = hashes[starts], _run_sums(is_counted[positions], starts).astype(np.int32)
-                bounds = np.append(np.searchsorted(distinct, lowest), len(distinct))
-                shards = np.flatnonzero(np.diff(bounds))
-                parts = [slice(bounds[shard], bounds[shard + 1]) for shard in shards]
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(batch["block"][row], len(shards)),
-                        "n": np.full(len(shards), n),
-                        "shard": shards,
-                        "size": np.diff(bounds)[shards],
-                        "gaps": [_pack(np.diff(distinct[part], prepend=np.uint64(0))) for part in parts],
-                        "counts": [_pack(counts[part]) for part in parts],
-                    }
-                )
+        for row, n in product(range(len(batch)), range(1, order + 1)):
+            yield _request(Block(batch[row : row + 1]), n, lowest)
+
+
+def _request(block: Block, n: int, lowest: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard, given by its `lowest` hash, that owns some of the block's n-grams."""
+    hashes, positions = block.ngrams(n)
+    is_counted = np.repeat(block.is_training, block.lengths)
+    bounds = np.append(np.searchsorted(hashes, lowest), len(hashes))
+    sender, rows = {"block": block.row["block"][0].as_py(), "n": n}, []
+    for shard in np.flatnonzero(np.diff(bounds)):
+        part = slice(bounds[shard], bounds[shard + 1])
+        starts, _ = runs(hashes[part])
+        gaps = _pack(np.diff(hashes[part][starts], prepend=np.uint64(0)))
+        counts = _pack(_run_sums(is_counted[positions[part]], starts))
+        rows.append(sender | {"shard": shard, "size": len(starts), "gaps": gaps, "counts": counts})
+    return pa.RecordBatch.from_pylist(rows)
 
 
 def _reply(requests: pa.Table) -> pa.Table:
     """Each request's totals. The first reply also says how many distinct n-grams the shard has in training."""
-    sizes = requests["size"].to_numpy()
-    hashes = np.concatenate([_unpack(gaps, size, np.uint64).cumsum() for gaps, size in zip(requests["gaps"], sizes)])
-    counts = np.concatenate([_unpack(packed, size, np.int32) for packed, size in zip(requests["counts"], sizes)])
-    order = order_of_hashes(hashes)
-    starts, lengths = runs(hashes[order])
-    sums = _run_sums(counts[order], starts)
+    hashes, order = sort_hashes(np.concatenate([gaps.cumsum() for gaps in _unpack_all(requests, "gaps")]))
+    starts, lengths = runs(hashes)
+    sums = _run_sums(np.concatenate(_unpack_all(requests, "counts"))[order], starts)
     totals = np.empty(len(hashes), np.int64)
     totals[order] = np.repeat(sums, lengths)
-    packed = [_pack(totals[start:stop]) for start, stop in pairwise(offsets_of(sizes))]
-    n_types = [np.count_nonzero(sums)] + [0] * (len(sizes) - 1)
+    packed = [_pack(totals[start:stop]) for start, stop in pairwise(offsets_of(requests["size"].to_numpy()))]
+    n_types = [np.count_nonzero(sums)] + [0] * (len(requests) - 1)
     replies = requests.drop_columns(["gaps", "counts"]).append_column("totals", pa.array(packed))
     return replies.append_column("n_types", pa.array(n_types, pa.int64()))
 
@@ -187,11 +192,21 @@ def _run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress integers with their bytes sorted by significance, so that unused high bytes cost nothing."""
-    planes = values.view(np.uint8).reshape(len(values), -1).T
-    return pa.compress(planes.copy(), "zstd", asbytes=True)
+    """Compress integers from 0 up: the number of bytes in use, then each of those bytes of all values in turn."""
+    width = max((int(values.max()).bit_length() + 7) // 8, 1)
+    planes = values.view(np.uint8).reshape(len(values), -1).T[:width].copy()
+    return b"".join([bytes([width]), *(pa.compress(plane, "zstd", asbytes=True) for plane in planes)])
+
+
+def _unpack(packed: pa.Scalar, size: int) -> np.ndarray:
+    """The values in the narrowest unsigned type that holds them."""
+    data = packed.as_buffer()
+    values = np.zeros(size, np.min_scalar_type(256 ** data[0] - 1))
+    planes = np.frombuffer(pa.decompress(data[1:], size * data[0], "zstd", asbytes=True), np.uint8)
+    for place, plane in enumerate(planes.reshape(-1, size)):
+        values.view(np.uint8)[place :: values.itemsize] = plane
+    return values
 
 
-def _unpack(packed: pa.Scalar, size: int, dtype: type) -> np.ndarray:
-    planes = pa.decompress(packed.as_buffer(), size * np.dtype(dtype).itemsize, "zstd")
-    return np.stack(np.frombuffer(planes, np.uint8).reshape(-1, size), axis=1).view(dtype).ravel()
+def _unpack_all(messages: pa.Table, column: str) -> list[np.ndarray]:
+    return list(map(_unpack, messages[column], messages["size"].to_pylist()))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from boursekit.llm.arrays import extend_hash, mix, offsets_of, order_of_hashes, ranges, runs
+from boursekit.llm.arrays import extend_hash, mix, offsets_of, ranges, runs, sort_hashes
 from boursekit.llm.texts import BY_WHITE_SPACE, Words, binary_array, map_texts, text_slices
 
 N_TOKENS = 128
@@ -51,8 +51,8 @@ def jaccard_matrix(texts: pa.Array, width: int, left: slice, right: slice) -> np
     """The Jaccard similarity of each text in `left` with each later text in `right`. All must have a word."""
     parts = [shingle_hashes(texts[part], width) for part in text_slices(texts, SLICE_BYTES)]
     hashes, counts = map(np.concatenate, zip(*parts))
-    order = order_of_hashes(hashes)
-    hashes, owners = hashes[order], np.repeat(np.arange(len(texts)), counts)[order]
+    hashes, order = sort_hashes(hashes)
+    owners = np.repeat(np.arange(len(texts)), counts)[order]
     distinct, _ = runs(hashes, owners)
     owners, (firsts, n_owners) = owners[distinct], runs(hashes[distinct])
     sizes = np.bincount(owners)

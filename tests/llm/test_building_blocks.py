@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boursekit.llm.arrays import bounded_slices, order_of_hashes
+from boursekit.llm.arrays import bounded_slices, sort_hashes
 from boursekit.llm.links import unite
 from boursekit.llm.texts import BY_PUNCTUATION, BY_WHITE_SPACE, Words
 from tests.llm.corpus import classes_of, words_of
@@ -28,7 +28,8 @@ def test_long_words_that_differ_only_in_the_order_of_their_chunks_hash_apart():
 @given(st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1)))
 def test_the_order_of_hashes_is_a_stable_sort(values):
     hashes = np.array(values, np.uint64)
-    assert order_of_hashes(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+    ordered, order = sort_hashes(hashes)
+    assert ordered.tolist() == sorted(values) and order.tolist() == np.argsort(hashes, kind="stable").tolist()
 
 
 def test_slices_respect_their_limit_but_never_drop_a_large_item():
