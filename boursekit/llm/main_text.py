@@ -54,7 +54,7 @@ def main_text(html: Column | str, settings: LineBlocks = LineBlocks()) -> Column
 
 def extract(page: str, settings: LineBlocks = LineBlocks()) -> str:
     """The main text of one page."""
-    lines = _spaced(lines_of(page, settings.most_linked), settings.window)
+    lines = _spaced(lines_of(page, settings.most_linked, settings.surge), settings.window)
     lengths = [len(line.text) * (settings.emphasis if line.article else 1) if line else 0 for line in lines]
     stretches = list(_surges(_block_lengths(lengths, settings.window), settings.surge))
     articles = [stretch for stretch in stretches if lines[stretch.stop - 1].article]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
 BOXES = frozenset("article aside body center div footer form header main nav section table td".split())
@@ -41,6 +42,7 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+POST_WORD = re.compile(r"\b(?:article|entry|post|story)\b")
 HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 # Class names such as "has-sidebar" or "tag-social" describe an element's content, not its part in the page.
 DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -64,10 +66,11 @@ class Box(NamedTuple):
     number: int = 0
     depth: int = 0
     kind: str = ""
+    is_post: bool = False
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits. `furniture` is the tag that put it outside the article."""
+    """An open element, with what it inherits. `furniture` says what put it outside the article."""
 
     tag: str = ""
     block: str = ""
@@ -78,9 +81,22 @@ class Element(NamedTuple):
     in_headline: bool = False
 
 
-def lines_of(page: str, most_linked: float) -> list[Line]:
-    """The lines of `page`, without those of which more than the share `most_linked` is link text."""
-    layout, done = _Layout(most_linked), 0
+def lines_of(page: str, most_linked: float, prose_length: int) -> list[Line]:
+    """The lines of `page`, without those of which more than the share `most_linked` is link text.
+
+    A form or a class such as "sidebar-right" may wrap the article itself. If no line of `prose_length`
+    is left, but one appears when the boxes around the headline are spared, then they are.
+    """
+    layout = _lay_out(page, _Layout(most_linked))
+    if layout.around_headline and all(len(line.text) < prose_length for line in layout.lines):
+        lines = _lay_out(page, _Layout(most_linked, layout.around_headline)).lines
+        if any(len(line.text) >= prose_length for line in lines):
+            return lines
+    return layout.lines
+
+
+def _lay_out(page: str, layout: _Layout) -> _Layout:
+    done = 0
     for markup in MARKUP.finditer(page):
         if markup.start() > done:
             layout.add_text(page[done : markup.start()])
@@ -91,12 +107,13 @@ def lines_of(page: str, most_linked: float) -> list[Line]:
             layout.open(markup["tag"].lower(), markup["attributes"])
     layout.add_text(page[done:])
     layout.end_line()
-    return layout.lines
+    return layout
 
 
 class _Layout:
-    def __init__(self, most_linked: float) -> None:
-        self.most_linked = most_linked
+    def __init__(self, most_linked: float, spared: Container[int] = ()) -> None:
+        self.most_linked, self.spared = most_linked, spared
+        self.around_headline: set[int] = set()
         self.lines: list[Line] = []
         self.stack = [Element()]
         self.open_tags: Counter[str] = Counter()
@@ -125,11 +142,13 @@ class _Layout:
         # Some sites wrap the whole page in a form, or leave a menu unclosed.
         if tag == "main" or (tag == "article" and furniture == "form"):
             furniture = ""
-        elif not furniture and tag not in ("html", "body") and _is_furniture(tag, attributes, article > 0):
-            furniture = tag
+        elif not furniture and tag not in ("html", "body") and not (tag in BOXES and self.n_boxes + 1 in self.spared):
+            furniture = _furniture_kind(tag, attributes, article > 0 or box.is_post)
+        if tag == "h1" and furniture in ("form", "class") and not self.around_headline:
+            self.around_headline = {element.box.number for element in self.stack}
         if tag in BOXES:
             self.n_boxes += 1
-            box = Box(self.n_boxes, box.depth + 1, tag + attributes)
+            box = Box(self.n_boxes, box.depth + 1, tag + attributes, bool(POST_WORD.search(attributes)))
         if tag in ("article", "main"):
             article = box.number
         in_link |= tag == "a" and "href" in attributes.lower()
@@ -167,15 +186,19 @@ class _Layout:
         return (0 if is_twin else closed + opened) + self.passed_menu
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _furniture_kind(tag: str, attributes: str, in_article: bool) -> str:
+    """Why an element is no part of the article: its tag, `hidden`, `role` or `class`. Empty if it may be one."""
     if tag in FURNITURE_TAGS or (tag == "header" and not in_article):
-        return True
+        return tag
     if not attributes:
-        return False
+        return ""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or HIDDEN_STYLE.search(values.get("style", "")):
-        return True
+        return "hidden"
+    if values.get("role") in FURNITURE_ROLES:
+        return "role"
     names = DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {values.get('id', '')}")
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    is_page_header = "header" in words and not in_article and words.isdisjoint(("article", "entry", "post"))
-    return is_page_header or values.get("role") in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
+    if "header" in words and not in_article and not POST_WORD.search(" ".join(words)):
+        return "header"
+    return "" if words.isdisjoint(FURNITURE_WORDS) else "class"
