@@ -32,9 +32,10 @@ REPEATS = {"double": 2, "triple": 3}
 DIGIT_WORD = f"(?:{'|'.join(DIGITS)})"
 
 OPEN, CLOSE = r"[\[({<] ?", r" ?[\])}>]"
+GAP = r"[ \t\n]{0,3}"
 MARKED_AT = f"{OPEN}(?:at|@|arroba){CLOSE}|_at_"
 MARKED_DOT = rf"{OPEN}(?:dot|\.|punkt|point|punto){CLOSE}|_dot_|-dot-"
-DISGUISED_DOT = rf"(?: ?(?:{MARKED_DOT}) ?| dot | \. )"
+DISGUISED_DOT = rf"(?:{GAP}(?:{MARKED_DOT}){GAP}| dot | \. )"
 # Anything but ASCII and the accented letters of Latin-1, none of which is a disguise.
 UNUSUAL = r"[^\x00-\x7F\xC0-\xFF]"
 # A text without a match of this holds no address or number, plain or disguised. RE2 can run it.
@@ -44,12 +45,12 @@ CLUE = (
 )
 
 _UNUSUAL = re.compile(UNUSUAL)
-_AT = re.compile(f"(?P<marked> ?(?:{MARKED_AT}) ?| @ )| at |-at-", re.IGNORECASE)
+_AT = re.compile(f"(?P<marked>{GAP}(?:{MARKED_AT}){GAP}| @ )| at |-at-", re.IGNORECASE)
 _DOMAIN = re.compile(rf"(?:[a-z0-9-]{{1,63}}?(?:({DISGUISED_DOT})|\.)){{1,8}}[a-z]{{2,24}}(?![^\W_]|@)", re.IGNORECASE)
 _MAILBOX = re.compile(r"[a-z](?:[._+][a-z0-9]+|[0-9]+)\Z", re.IGNORECASE)
 _DOT = re.compile(f"(?<=[a-z0-9]){DISGUISED_DOT}(?=[a-z0-9])", re.IGNORECASE)
 _SPELLED = f"(?:(?:{'|'.join(REPEATS)}) )?{DIGIT_WORD}" + r"(?![^\W\d])"
-_SPELLED_RUN = re.compile(rf"(?<![^\W\d]){_SPELLED}(?:(?:, |[ -]){_SPELLED})*+", re.IGNORECASE)
+_SPELLED_RUN = re.compile(rf"(?<![^\W\d]){_SPELLED}(?:(?:, | - |[ -]){_SPELLED})*+", re.IGNORECASE)
 _NUMBER_BEFORE = re.compile(rf"(?:[0-9+]|\b{DIGIT_WORD})[ ().-]{{0,3}}\Z", re.IGNORECASE)
 _NUMBER_AFTER = re.compile(f"[ ().-]{{0,3}}(?:[0-9]|{_SPELLED})", re.IGNORECASE)
 _PLUS = re.compile(rf"(?:\bplus|\+) (?=[0-9]{{1,3}}[ (-]|{_SPELLED})", re.IGNORECASE)
