@@ -25,14 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boursekit.llm.arrays import bounded_slices, runs
+from boursekit.llm.arrays import bounded_slices
 from boursekit.llm.links import TALLY, Tally, classify, distinct_contents, fingerprint, unite
 from boursekit.llm.shingles import N_TOKENS, jaccard_matrix, minhash
 from boursekit.llm.storage import settle
 from boursekit.llm.texts import utf8, whole_text
 from boursekit.operators.components import connected_components
 from boursekit.operators.ranking import first_per_key
-from boursekit.operators.rows import join_null_safe
+from boursekit.operators.rows import join_back, join_null_safe, narrow_to
 
 
 @dataclass(frozen=True)
@@ -112,13 +112,14 @@ def candidate_clusters(contents: DataFrame, settings: ChosenPath) -> DataFrame:
     for levels in settings.levels:
         members = _descend(open_paths, levels, settings.threshold)
         sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("root"))
-        members = settle(members.join(sizes.where("size > 1"), "path"), "buckets")
+        members = settle(join_back(members, sizes.where("size > 1"), "path"), "buckets")
         finished.append(members.where(F.col("size") <= settings.small_bucket))
         large = members.where(F.col("size") > settings.small_bucket)
         if large.isEmpty():
             break
         paths = large.groupBy("node").agg(F.collect_list("path").alias("paths"))
-        open_paths = contents.join(paths, "node").select("node", "tokens", F.explode("paths").alias("path"))
+        unfinished = narrow_to(contents, large, "node").join(paths, "node")
+        open_paths = unfinished.select("node", "tokens", F.explode("paths").alias("path"))
 
     small = reduce(DataFrame.union, finished).join(contents.select("node", "sketch"), "node")
     buckets = small.groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("members")).drop("path")
@@ -135,9 +136,10 @@ def _classes(docs: DataFrame, key: str, text: str, settings: ChosenPath) -> Data
 
     members = contents.join(candidate_clusters(contents, settings), "node")
     load = F.greatest(F.count("*") / settings.tile_texts, F.sum("n_shingles") / settings.tile_shingles)
-    members = members.join(members.groupBy("cluster").agg(F.ceil(load).alias("n_parts")), "cluster")
+    members = join_back(members, members.groupBy("cluster").agg(F.ceil(load).alias("n_parts")), "cluster")
     members = members.select(F.col("first_id").alias("id"), "fingerprint", "node", "copies", "cluster", "n_parts")
-    members = join_null_safe(texts, settle(members, "members"), ["id", "fingerprint"]).dropDuplicates(["node"])
+    members = settle(members, "members")
+    members = join_null_safe(narrow_to(texts, members, "id"), members, ["id", "fingerprint"]).dropDuplicates(["node"])
     tiles = (
         members.withColumn("part", F.pmod(F.col("fingerprint.low"), "n_parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))

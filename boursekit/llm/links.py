@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from boursekit.llm.storage import settle
 from boursekit.operators.components import connected_components
+from boursekit.operators.rows import join_back
 
 TALLY = "node long, root long, n_links long"
 
@@ -45,7 +46,7 @@ def classify(rows: DataFrame, contents: DataFrame, tallies: DataFrame) -> DataFr
     )
     nodes = settle(nodes, "nodes")
     leader = F.min(F.struct(F.isnull("first_id"), "first_id", "fingerprint")).alias("leader")
-    labelled = nodes.join(nodes.groupBy("component").agg(leader), "component")
+    labelled = join_back(nodes, nodes.groupBy("component").agg(leader), "component")
     leads = F.col("id").eqNullSafe(F.col("leader.first_id")) & (F.col("fingerprint") == F.col("leader.fingerprint"))
     return rows.select("id", "fingerprint").join(labelled, "fingerprint", "left").select(
         "id",
