@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from boursekit.llm.arrays import offsets_of, ranges
 from boursekit.llm.storage import settle
 from boursekit.llm.texts import binary_array, map_texts
-from boursekit.llm.tokens import SLICE_BYTES, Encoder, read_tokenizer
+from boursekit.llm.tokens import SLICE_BYTES, Encoder, shared_encoder
 from boursekit.operators.ranking import number_rows
 
 CAPACITY = 1024
@@ -43,9 +43,9 @@ def cut_pieces(
     little-endian 32-bit numbers. A null or empty text is the end id alone. Rows with a null or
     repeated key are cut like any other, and other columns are ignored.
     """
-    definition = read_tokenizer(tokenizer_path)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
     returns = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
-    pieces = map_texts(text, lambda: partial(_cut, Encoder(definition, end_id), capacity), returns, SLICE_BYTES)
+    pieces = map_texts(text, lambda: partial(_cut, encoder(), capacity), returns, SLICE_BYTES)
     return docs.select(key, F.inline(pieces))
 
 

@@ -4,27 +4,43 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from boursekit.llm.arrays import offsets_of
 from boursekit.llm.texts import SPACE, binary_array, utf8
 
-# The more text is encoded at once, the more of its words are repeats.
-SLICE_BYTES = 2**24
-CALL_BYTES = 2**16
+SLICE_BYTES = 2**23
+CALL_BYTES = 2**14
+# An encoder remembers the ids of the words it met last, up to this much of their text.
+REMEMBERED_BYTES = 2**23
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The definition in the file `path`, by default `byte_bpe_50k.json` in the folder `$TOKENIZER_DIR`.
+    """The definition in the file `path`, by default `byte_bpe_50k.json` in the folder `$TOKENIZER_DIR`."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+
+
+def shared_encoder(spark: SparkSession, path: str | None, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives a task the `Encoder` of the tokenizer file `path`, which executors need not see.
 
-    It travels with the tasks, so executors need not see the file.
+    A Python worker keeps a broadcast value from task to task, and with it the encoder and the words it knows.
     """
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class Encoder:
@@ -43,6 +59,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = end_id in self.tokenizer.get_added_tokens_decoder()
         self.token_bytes = _token_bytes(json.loads(definition))
+        self.known_words, self.known_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` as unsigned 32-bit numbers, and the offset of each text, followed by their total."""
@@ -69,15 +86,30 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
+        in_place = self._ids_of(words.dictionary).take(words.indices)
+        return in_place.flatten().to_numpy(), in_place.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-        spelled, edges = utf8(words.dictionary)
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct `words`, which move to the front of those remembered."""
+        places = pc.index_in(self.known_words, words)
+        is_met, met = places.is_valid(), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), met)
+        found = pa.concat_arrays([self.known_ids.filter(is_met), self._encode_new(words.take(new))])
+        ids = found.take(pc.inverse_permutation(np.concatenate([met, new])))
+
+        others = pc.indices_nonzero(places.is_null())
+        sizes = pc.binary_length(self.known_words).take(others).to_numpy()
+        others = others[: np.searchsorted(np.cumsum(sizes), REMEMBERED_BYTES - len(utf8(words)[0]))]
+        self.known_words = pa.concat_arrays([words, self.known_words.take(others)])
+        self.known_ids = pa.concat_arrays([ids, self.known_ids.take(others)])
+        return ids
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        spelled, edges = utf8(words)
         ends_call = np.ones(len(edges), bool)
         ends_call[1:-1] = ~_is_safe_cut(spelled, edges[1:-1]) | (np.diff(edges[:-1] // CALL_BYTES) > 0)
         ids, _ = self._encode_each(spelled, edges[ends_call])
-        firsts = np.searchsorted(offsets_of(self.token_bytes[ids]), edges)
-
-        in_place = pa.LargeListArray.from_arrays(firsts, ids).take(words.indices)
-        return in_place.flatten().to_numpy(), in_place.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self.token_bytes[ids]), edges), ids)
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
