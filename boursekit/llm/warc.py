@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boursekit.llm.arrays import bounded_slices
 from boursekit.llm.storage import settle
 from boursekit.llm.texts import text_slices, utf8
-from boursekit.operators.rows import join_back, join_null_safe
+from boursekit.operators.rows import join_back, join_null_safe, sift
 from boursekit.sources.files import qualified
 from boursekit.sources.task_files import create_file, open_file
 
@@ -36,13 +36,15 @@ def page_records(pages: DataFrame, captured_at: datetime | None = None, least_sh
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
-    # Copies are matched without their payloads, which then join by page and so spread evenly.
+    # Copies are matched without their payloads. Only likely revisits are then shuffled, by page and so evenly.
     large = pages.where(F.length("payload") >= least_shared_bytes).select("page_id", "content")
     large = settle(large, "payloads")
     owners = large.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
     copies = join_back(large, owners.where("copies > 1").drop("copies"), "content")
     revisits = settle(copies.where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).distinct(), "revisits")
-    pages = join_null_safe(pages, revisits, ["page_id", "content"], "left").withColumn("digest", F.sha1("payload"))
+    suspects, originals = sift(pages, revisits, "page_id")
+    pages = join_null_safe(suspects, revisits, ["page_id", "content"], "left").unionByName(originals, True)
+    pages = pages.withColumn("digest", F.sha1("payload"))
 
     is_revisit = F.col("refers_to").isNotNull()
     http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
