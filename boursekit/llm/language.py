@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from boursekit.llm.arrays import offsets_of, ranges, runs
 from boursekit.llm.texts import map_texts, padded, text_slices, utf8, whole_text
-from boursekit.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
 # Every task holds all profiles, so their number is checked.
 MOST_LANGUAGES = 1000
+# A language's n-grams are ranked in this many parts, and only the best of each meet in one task.
+RANKED_PARTS = 256
 SLICE_BYTES = 2**18
 
 
@@ -50,8 +51,9 @@ def learn_profiles(
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
     counts = labelled.mapInArrow(partial(_count_grams, longest=longest), "lang string, gram long, n long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    ranked = top_per_key(totals, ["lang"], [F.desc("n"), F.asc("gram")], size)
-    lists = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"])
+    entries = F.collect_list(F.struct(-F.col("n"), "gram"))
+    parts = totals.groupBy("lang", F.col("gram") % RANKED_PARTS).agg(_first(entries, size).alias("best"))
+    lists = parts.groupBy("lang").agg(_first(F.flatten(F.collect_list("best")), size)["gram"])
     rows = lists.orderBy("lang").limit(MOST_LANGUAGES + 1).collect()
     if len(rows) > MOST_LANGUAGES:
         raise ValueError(f"the column {lang} names more than {MOST_LANGUAGES} languages")
@@ -69,6 +71,10 @@ def identify_language(text: Column | str, profiles: Profiles, most_frequent: int
     return map_texts(text, lambda: classify, "lang string, score double, has_letters boolean", SLICE_BYTES)
 
 
+def _first(entries: Column, size: int) -> Column:
+    return F.slice(F.sort_array(entries), 1, size)
+
+
 def _grams(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the n-grams at each character, 0 where one would leave its word, and each text's offset."""
     texts = padded(texts)
