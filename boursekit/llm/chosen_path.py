@@ -7,14 +7,14 @@ are split until they are small, and then compared by brute force on sketches. Th
 repeated as often as the target recall needs.
 
 Passing pairs are not listed, since a large group of near copies has too many. They connect texts into
-clusters, and so does a bucket that will not get small. Within a cluster, every pair is then checked on
-its whole shingle sets, once, in tiles of bounded size.
+clusters, and so does a bucket that will not get small. Within a cluster, pairs are then checked exactly:
+all of them where links are counted, and as few as give the same classes where copies are dropped.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -26,32 +26,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.llm.arrays import bounded_slices
-from boursekit.llm.links import TALLY, Tally, classify, distinct_contents, fingerprint, unite
-from boursekit.llm.shingles import N_TOKENS, jaccard_matrix, minhash
+from boursekit.llm.cluster_checks import ExactCheck, all_links, connecting_links
+from boursekit.llm.links import classify, distinct_contents, fingerprint, unite
+from boursekit.llm.shingles import N_TOKENS, minhash
 from boursekit.llm.storage import settle
 from boursekit.llm.texts import utf8, whole_text
 from boursekit.operators.components import connected_components
 from boursekit.operators.ranking import first_per_key
-from boursekit.operators.rows import join_back, join_null_safe, narrow_to
+from boursekit.operators.rows import join_back, narrow_to
+
+LinkFinder = Callable[[DataFrame, DataFrame, ExactCheck], DataFrame]
 
 
 @dataclass(frozen=True)
-class ChosenPath:
-    """The settings of the join.
+class ChosenPath(ExactCheck):
+    """The settings of the join, beside those of its exact check.
 
-    Texts link if the Jaccard similarity of their shingles of `width` words is at least `threshold`. A pair
-    right at it, in buckets that are split to the last level, is found with the probability `recall`; any
-    other more surely. Buckets are measured after each number of `levels` more, and are small with up to
-    `small_bucket` texts. Either side of a tile has about `tile_texts` texts or `tile_shingles` shingles.
+    A pair right at the threshold, in buckets that are split to the last level, is found with the probability
+    `recall`; any other more surely. Buckets are measured after each number of `levels` more, and are small
+    with up to `small_bucket` texts.
     """
 
-    width: int = 5
-    threshold: float = 0.8
     recall: float = 0.99
     levels: tuple[int, ...] = (2, 3, 3)
     small_bucket: int = 256
-    tile_texts: int = 1024
-    tile_shingles: int = 2**20
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -92,14 +90,19 @@ def similar_documents(
     no word links with nothing. Rows with a null or repeated key link like any other, and a null key comes
     last. Other columns are ignored.
     """
-    return _classes(docs, key, text, settings).select(F.col("id").alias(key), "class_id", "n_links", "kept")
+    classes = _classes(docs, key, text, settings, all_links)
+    return classes.select(F.col("id").alias(key), "class_id", "n_links", "kept")
 
 
 def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", settings: ChosenPath = ChosenPath()
 ) -> DataFrame:
-    """One row of each class of `similar_documents`, with all its columns. Rows with equal key and text are one."""
-    kept = _classes(docs, key, text, settings).where("kept").select(fingerprint("id", "fingerprint").alias("identity"))
+    """One row of each class of `similar_documents`, with all its columns. Rows with equal key and text are one.
+
+    No links are counted, so a large group of near copies costs in proportion to its size, and not to its pairs.
+    """
+    classes = _classes(docs, key, text, settings, connecting_links)
+    kept = classes.where("kept").select(fingerprint("id", "fingerprint").alias("identity"))
     identity = fingerprint(key, fingerprint(whole_text(text))).alias("identity")
     rows = first_per_key(docs.select(F.struct("*").alias("row"), identity), ["identity"], [F.col("identity")])
     return rows.join(kept.distinct(), "identity", "left_semi").select("row.*")
@@ -128,26 +131,14 @@ def candidate_clusters(contents: DataFrame, settings: ChosenPath) -> DataFrame:
     return settle(linked.union(linked.select("component", "component").distinct()).toDF("node", "cluster"), "clusters")
 
 
-def _classes(docs: DataFrame, key: str, text: str, settings: ChosenPath) -> DataFrame:
+def _classes(docs: DataFrame, key: str, text: str, settings: ChosenPath, find_links: LinkFinder) -> DataFrame:
     texts = docs.select(key, whole_text(text)).toDF("id", "text").withColumn("fingerprint", fingerprint("text"))
     signed = texts.select("id", "fingerprint", minhash("text", settings.width).alias("minhash"))
     rows = settle(signed.select("id", "fingerprint", "minhash.*"), "signatures")
     contents = distinct_contents(rows.where("n_shingles > 0"), "n_shingles", "tokens", "sketch")
 
-    members = contents.join(candidate_clusters(contents, settings), "node")
-    load = F.greatest(F.count("*") / settings.tile_texts, F.sum("n_shingles") / settings.tile_shingles)
-    members = join_back(members, members.groupBy("cluster").agg(F.ceil(load).alias("n_parts")), "cluster")
-    members = members.select(F.col("first_id").alias("id"), "fingerprint", "node", "copies", "cluster", "n_parts")
-    members = settle(members, "members")
-    members = join_null_safe(narrow_to(texts, members, "id"), members, ["id", "fingerprint"]).dropDuplicates(["node"])
-    tiles = (
-        members.withColumn("part", F.pmod(F.col("fingerprint.low"), "n_parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")})
-        .select("cluster", "left", "right", "part", "node", "copies", "text")
-        .groupBy("cluster", "left", "right")
-    )
-    return classify(rows, contents, tiles.applyInArrow(lambda tile: _check_tile(tile, settings), TALLY))
+    members = contents.join(candidate_clusters(contents, settings), "node").withColumnRenamed("first_id", "id")
+    return classify(rows, contents, find_links(members, texts, settings))
 
 
 def _descend(paths: DataFrame, levels: int, threshold: float) -> DataFrame:
@@ -178,15 +169,3 @@ def _compare_sketches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator
                 agreeing = np.bitwise_count((sketches[first] == sketches[second]).view(np.uint64)).sum(axis=1)
                 unite(roots, numbers[first[agreeing >= least]], numbers[second[agreeing >= least]])
             yield pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
-
-
-def _check_tile(tile: pa.Table, settings: ChosenPath) -> pa.Table:
-    """The links between the two parts of a tile, or within its only one."""
-    tile = tile.sort_by("part")
-    tally = Tally(tile)
-    parts = tile["part"].to_numpy()
-    sides = (tile[side][0].as_py() for side in ("left", "right"))
-    left, right = (slice(*np.searchsorted(parts, [part, part + 1]).tolist()) for part in sides)
-    similarity = jaccard_matrix(tile["text"].combine_chunks(), settings.width, left, right)
-    tally.add(left, right, similarity >= settings.threshold)
-    return tally.table()

@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from boursekit.llm import chosen_path
 from boursekit.llm.chosen_path import ChosenPath, drop_near_duplicates, similar_documents
+from boursekit.llm.cluster_checks import ExactCheck, connecting_links
 from boursekit.llm.grid_join import grid_order, near_blocks, principal_axes, similar_vectors
+from boursekit.llm.links import classify, fingerprint
 from boursekit.llm.queries import document_duplicates, embedding_duplicates
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import classes_of, documents, frame, prose, table_rows, words_of
@@ -60,6 +63,32 @@ def test_large_groups_and_shared_passages_are_split_without_losing_a_link(spark)
     assert rows_of(found, "doc_id", "n_links", "class_id") == text_classes(texts)
 
 
+def test_connecting_links_reach_the_strays_of_a_cluster(spark):
+    words = prose(1, 400).split()
+    texts = [f"{' '.join(words[:100])} end{number}" for number in range(120)]
+    texts += [" ".join(words[start : start + 100]) for start in range(8, 300, 8)]
+    texts += [prose(seed, n_words) for seed in range(2, 22) for n_words in (100, 99)] + [prose(30, 100)]
+    rows = frame(spark, list(enumerate(texts)), "id long, text string")
+    rows = rows.select("id", "text", fingerprint("text").alias("fingerprint"))
+    one_cluster = {"node": F.col("id"), "copies": F.lit(1), "n_shingles": F.lit(97), "cluster": F.lit(0)}
+    tallies = connecting_links(rows.withColumns(one_cluster), rows, ExactCheck(tile_texts=8))
+    found = classes_of(len(texts), set(rows_of(tallies, "node", "root")))
+    assert [smallest for *_, smallest in found] == [smallest for *_, smallest in text_classes(texts)]
+
+
+def test_dropping_a_hot_group_of_near_copies_checks_each_in_few_tiles(spark, monkeypatch):
+    tiles_per_text = []
+
+    def count_and_classify(rows, contents, tallies):
+        tiles_per_text.extend(n_tiles for _, n_tiles in rows_of(tallies.groupBy("node").count()))
+        return classify(rows, contents, tallies)
+
+    monkeypatch.setattr(chosen_path, "classify", count_and_classify)
+    docs = documents(spark, [*(f"{prose(1, 100)} end{number}" for number in range(600)), prose(2, 100)])
+    assert rows_of(drop_near_duplicates(docs, settings=ChosenPath(tile_texts=20)), "doc_id") == [(0,), (600,)]
+    assert len(tiles_per_text) == 600 and max(tiles_per_text) <= 4
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_it_are_not(spark):
     def words(family, n_words):
         return " ".join(f"f{family}w{number}" for number in range(n_words))
