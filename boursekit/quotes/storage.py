@@ -19,7 +19,7 @@ from boursekit.sources.warehouse import Warehouse
 def store_staged_quotes(warehouse: Warehouse, raw: DataFrame, mark: int = 0) -> DataFrame:
     """Let the latest session replace its own date in staging; returns that session's rows, read back."""
     dated = stage_quotes(raw).withColumn("session_date", parse("trade_date", DAY))
-    return warehouse.table("quotes_staged").replace_partitions(dated, mark).drop("session_date")
+    return warehouse.table("quotes_staged").for_one_partition().replace_partitions(dated, mark).drop("session_date")
 
 
 def advance_staged_quotes(warehouse: Warehouse) -> DataFrame:

@@ -80,7 +80,7 @@ def append_latest_slice(table: Table, source: DataFrame, column: str) -> None:
     if not table.exists():
         table.replace(source)
     elif (latest := greatest_value(source, F.col(column))) is not None:
-        table.append(source.where(F.col(column) == latest))
+        table.for_one_partition().append(source.where(F.col(column) == latest))
 
 
 def append_newer(table: AtomicTable, rows: DataFrame, column: str) -> DataFrame:

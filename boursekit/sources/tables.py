@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -40,6 +42,7 @@ class Table(ABC):
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    gathers: bool = field(default=True, kw_only=True)
 
     @abstractmethod
     def exists(self) -> bool:
@@ -61,6 +64,13 @@ class Table(ABC):
     def rearrange(self, df: DataFrame, most_rows: int) -> None:
         """Replace the partitions that occur in `df` with its rows as its tasks hold them, `most_rows` to a file."""
 
+    def for_one_partition(self) -> Self:
+        """This table for writes whose rows share one partition value, which each task writes as it holds them.
+
+        Gathering them would cost a shuffle, and copies compress so well that few tasks would get them all.
+        """
+        return dataclasses.replace(self, gathers=False)
+
     def schema(self) -> StructType:
         """The schema of the last write."""
         note = read_text(self.spark, f"{self.path}/{SCHEMA_NOTE}")
@@ -98,7 +108,9 @@ class Table(ABC):
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
-        return partitioned_writer(df, self.partition_by) if self.partition_by else df.write
+        if not self.partition_by:
+            return df.write
+        return partitioned_writer(df, self.partition_by) if self.gathers else df.write.partitionBy(self.partition_by)
 
     def _writer_by_task(self, df: DataFrame, most_rows: int) -> DataFrameWriter:
         writer = df.write.option("maxRecordsPerFile", most_rows)

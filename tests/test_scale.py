@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boursekit.brokers.positions import net_positions, stage_holdings, stage_latest_holdings
+from boursekit.brokers.storage import append_staged_holdings
 from boursekit.brokers.summary import summarize_positions
 from boursekit.catalog import QUERIES
 from boursekit.companies.cleaning import without_quotes
@@ -17,8 +18,9 @@ from boursekit.functions.parsing import is_on_days
 from boursekit.marts import latest
 from boursekit.operators.rows import join_back
 from boursekit.quotes.bars import bars_by_day
-from boursekit.quotes.cleaning import type_quotes
+from boursekit.quotes.cleaning import stage_quotes, type_quotes
 from boursekit.quotes.history import build_history
+from boursekit.quotes.storage import store_staged_quotes
 from boursekit.session import materialize, shared_folder
 from boursekit.sources.database import embedded_database
 from boursekit.sources.feeds import read_feed
@@ -118,6 +120,25 @@ def test_a_date_is_one_file_until_it_outgrows_a_task(spark, tmp_path, configure)
     assert sum("/day=0/" in file for file in table.replace(rows).inputFiles()) >= 4
 
 
+def rows_per_file(df):
+    return [size for _, size in rows_of(df.select(F.input_file_name().alias("file")).groupBy("file").count())]
+
+
+def test_copies_of_one_quote_are_staged_by_all_tasks(spark, warehouse, raw_quotes, configure):
+    configure("spark.sql.files.minPartitionNum", 8)
+    staged = stage_quotes(raw_quotes)
+    quote = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(staged.first(), staged.schema)]
+    copies = spark.range(0, 8000, numPartitions=8).select(quote)
+    assert rows_per_file(store_staged_quotes(warehouse, copies)) == [1000] * 8
+
+
+def test_copies_of_one_holding_are_appended_by_all_tasks(spark, warehouse):
+    copies = spark.range(0, 8000, numPartitions=8).selectExpr("'A' AS symbol", "DATE '2021-01-03' AS scraped_date")
+    append_staged_holdings(warehouse, copies.limit(0))
+    append_staged_holdings(warehouse, copies)
+    assert rows_per_file(warehouse.read("broker_staged")) == [1000] * 8
+
+
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, plan_of, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
