@@ -2,7 +2,8 @@
 
 The method is that of Chen, "General Web Page Text Extraction Based on the Line-Block Distribution
 Function" (2010). With the markup stripped, the lengths of the lines in a sliding window are added up.
-An article shows as a surge of that sum, and it lasts until the sum dives to nothing.
+An article shows as a surge of that sum, and it lasts until the sum dives to nothing. The blank lines
+that make it dive come from the layout: one for each box that closes or opens, and one for a menu.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 
-from boursekit.llm.page_lines import Line, lines_of
+from boursekit.llm.page_furniture import NOTICE, blank_furniture
+from boursekit.llm.page_lines import HEADINGS, Line, read_page
 from boursekit.llm.texts import map_texts
 
 
@@ -23,7 +26,7 @@ from boursekit.llm.texts import map_texts
 class LineBlocks:
     """The settings of the extraction.
 
-    A block is `window` lines. It surges with `surge` characters, or if it has the most of a page
+    A block is `window` lines. It surges with `surge` characters, or if it has the most of an article
     that never gets so far. Text under a headline or in a declared article counts `emphasis` times
     for each. A stretch from a surge to a dive is kept if it weighs at least `share` of the heaviest.
     At its ends, lines set apart by a blank are part of it only with `edge_share` of its longest passage.
@@ -38,6 +41,16 @@ class LineBlocks:
     most_linked: float = 0.8
 
 
+class Row(NamedTuple):
+    """A line of the distribution; by default a blank one. A `firm` row is never trimmed off a stretch."""
+
+    text: str = ""
+    is_headline: bool = False
+    is_declared: bool = False
+    is_framed: bool = False
+    is_firm: bool = False
+
+
 def main_text(html: Column | str, settings: LineBlocks = LineBlocks()) -> Column:
     """The article of each whole page: its blocks in page order, one to a line.
 
@@ -54,39 +67,90 @@ def main_text(html: Column | str, settings: LineBlocks = LineBlocks()) -> Column
 
 def extract(page: str, settings: LineBlocks = LineBlocks()) -> str:
     """The main text of one page."""
-    lines = _spaced(lines_of(page, settings.most_linked, settings.surge), settings.window)
-    lengths = [len(line.text) * (settings.emphasis if line.article else 1) if line else 0 for line in lines]
-    stretches = list(_surges(_block_lengths(lengths, settings.window), settings.surge))
-    articles = [stretch for stretch in stretches if lines[stretch.stop - 1].article]
+    rows = _spaced(blank_furniture(read_page(page, settings.surge), settings.most_linked, settings.surge), settings)
+    lengths = [len(row.text) * (settings.emphasis if row.is_declared else 1) for row in rows]
+    blocks = _block_lengths(lengths, settings.window)
+    peak = max([block for block, row in zip(blocks, rows) if row.is_framed] or blocks, default=0)
+    stretches = list(_surges(blocks, min(settings.surge, peak)))
+    stretches = [stretch for stretch in stretches if rows[stretch.stop - 1].is_framed] or stretches
+    articles = [stretch for stretch in stretches if rows[stretch.stop - 1].is_declared]
 
     def weight(stretch: slice) -> int:
-        has_headline = any(line and line.is_headline for line in lines[stretch])
-        return sum(lengths[stretch]) * (settings.emphasis if has_headline else 1)
+        return sum(lengths[stretch]) * (settings.emphasis if any(row.is_headline for row in rows[stretch]) else 1)
 
     heaviest = max(map(weight, stretches), default=0)
     if any(weight(stretch) == heaviest for stretch in articles):
         stretches = articles
     kept = (stretch for stretch in stretches if weight(stretch) >= settings.share * heaviest)
-    return "\n".join(line.text for stretch in kept for line in _between_edges(lines[stretch], settings))
+    return "\n".join(row.text for stretch in kept for row in _between_edges(rows[stretch], settings))
 
 
-def _spaced(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines with None for each blank one.
+def _outline(lines: list[Line], settings: LineBlocks) -> tuple[range, range]:
+    """The page's core, which has no dive inside, and its frame, which has one at either edge.
 
-    A declared article has a dive at its edges and none inside. Nor has the box with the most text,
-    however deeply a figure or a table is nested in it.
+    The core is the family of boxes with the most text, from its headline on. The frame is the
+    declared article of that headline, or its box if the core lies in it. Either may be empty.
     """
     sizes: Counter[int] = Counter()
     for line in lines:
-        sizes[line.box] += len(line.text)
+        sizes[line.box.family] += len(line.text) * (settings.emphasis if line.article else 1) * (not line.is_headline)
+    paragraphs = Counter(line.box for line in lines if len(line.text) >= settings.surge and not line.is_headline)
+    for family in {line.box.family for line in lines if line.is_headline and paragraphs[line.box] > 1}:
+        sizes[family] *= settings.emphasis
     fullest = max(sizes, key=sizes.get, default=0)
-    spaced: list[Line | None] = []
-    article = seen = 0
-    for line in lines:
-        most = window - 1 if article or 0 < seen < sizes[fullest] else window
-        spaced += [None] * (min(line.blanks_before, most) if line.article == article else window) + [line]
-        article, seen = line.article, seen + len(line.text) * (line.box == fullest)
-    return spaced
+    body = [at for at, line in enumerate(lines) if line.text and line.box.family == fullest and not line.is_headline]
+    if not body:
+        return range(0), range(0)
+
+    core, opening = range(body[0], body[-1] + 1), lines[body[0]]
+    headlines = [at for at, line in enumerate(lines) if line.is_headline]
+    for at in sorted(headlines, key=lambda at: (at > core.start, abs(core.start - at))):
+        box = lines[at].article if _is_in_article(lines[at]) else lines[at].box
+        if box.tag != "body" and box.first <= core.start and core.stop <= box.stop:
+            return range(min(at, core.start), core.stop), range(box.first, box.stop)
+        if box.tag == "article" and not _is_in_article(opening):
+            return range(0), range(box.first, box.stop)
+
+    above = max((at for at in headlines if at < core.start), default=core.start)
+    is_its_own = opening.block not in HEADINGS and all(line.text for line in lines[above : core.start])
+    return range(above if is_its_own else core.start, core.stop), range(0)
+
+
+def _is_in_article(line: Line) -> bool:
+    return line.article is not None and line.article.tag == "article"
+
+
+def _spaced(lines: list[Line], settings: LineBlocks) -> list[Row]:
+    """The lines that have text, with the blank ones between them. Legal notices count only within the article."""
+    core, frame = _outline(lines, settings)
+    rows: list[Row] = []
+    last, floor = 0, 0
+    for at, line in enumerate(lines):
+        floor = min(floor, line.floor)
+        is_outside = not line.article and at not in frame and (at not in core or _stands_alone(line))
+        if not line.text or (is_outside and at not in core[1:-1] and NOTICE.search(line.text)):
+            continue
+        if line.article is not lines[last].article or (at in frame) != (last in frame):
+            blanks = settings.window
+        else:
+            most = settings.window - 1 if line.article or at in core[1:] else settings.window
+            blanks = min(_boxes_between(lines[last], line, floor) + (at > last + 1), most)
+        is_firm = bool(line.article) or line.is_headline or at in core
+        rows += [Row()] * blanks + [Row(line.text, line.is_headline, bool(line.article), at in frame, is_firm)]
+        last, floor = at, line.box.depth
+    return rows
+
+
+def _stands_alone(line: Line) -> bool:
+    return line.box.tag == "body" or line.box.stop - line.box.first == 1
+
+
+def _boxes_between(before: Line, line: Line, floor: int) -> int:
+    """How many boxes close and open between two lines. Boxes of one kind side by side are parts of one text."""
+    closed, opened = before.box.depth - floor, line.box.depth - floor
+    # A bare div or cell says nothing about its content, unless it is itself the paragraph.
+    is_telling = line.box.kind not in ("div", "td") or line.block == before.block == line.box.kind
+    return 0 if closed == opened == 1 and line.box.kind == before.box.kind and is_telling else closed + opened
 
 
 def _block_lengths(lengths: list[int], window: int) -> list[int]:
@@ -95,9 +159,9 @@ def _block_lengths(lengths: list[int], window: int) -> list[int]:
     return [sums[line + window] - sums[line] for line in range(len(lengths))]
 
 
-def _surges(blocks: list[int], surge: int) -> Iterator[slice]:
+def _surges(blocks: list[int], threshold: int) -> Iterator[slice]:
     """The lines from the foot of each surge to the dive after it."""
-    threshold, foot = min(surge, max(blocks, default=0)), 0
+    foot = 0
     for has_text, group in groupby(blocks, bool):
         heights = list(group)
         if has_text and max(heights) >= threshold:
@@ -105,14 +169,10 @@ def _surges(blocks: list[int], surge: int) -> Iterator[slice]:
         foot += len(heights)
 
 
-def _between_edges(stretch: list[Line | None], settings: LineBlocks) -> list[Line]:
+def _between_edges(stretch: list[Row], settings: LineBlocks) -> list[Row]:
     """The lines of a stretch without the stray ones that the window's width drew in at either end."""
-    passages = [list(group) for has_text, group in groupby(stretch, bool) if has_text]
-    sizes = [sum(len(line.text) for line in passage) for passage in passages]
+    passages = [list(group) for has_text, group in groupby(stretch, lambda row: bool(row.text)) if has_text]
+    sizes = [sum(len(row.text) for row in passage) for passage in passages]
     least = min(max(settings.surge, settings.edge_share * max(sizes)), max(sizes))
-    solid = [
-        number
-        for number, passage in enumerate(passages)
-        if sizes[number] >= least or any(line.article or line.is_headline for line in passage)
-    ]
-    return [line for passage in passages[solid[0] : solid[-1] + 1] for line in passage]
+    solid = [at for at, passage in enumerate(passages) if sizes[at] >= least or any(row.is_firm for row in passage)]
+    return [row for passage in passages[solid[0] : solid[-1] + 1] for row in passage]

@@ -1,8 +1,7 @@
-"""Stripping of markup: a web page as lines of text, with blank lines where the layout keeps them apart.
+"""Stripping of markup: a web page as lines of text, and the layout boxes that hold them.
 
-Most pages are served without meaningful line breaks, so the lines come from the markup. Each block
-of text is one line, and each layout box that closes or opens between two blocks is a blank line,
-as is a menu. What the markup declares to be no part of the article is stripped along with the tags.
+Most pages are served without meaningful line breaks, so the lines come from the markup: each block of
+text is one. What the markup declares to be no part of the article is stripped along with the tags.
 """
 
 from __future__ import annotations
@@ -11,12 +10,15 @@ import html
 import re
 from collections import Counter
 from collections.abc import Container
+from dataclasses import dataclass
 from typing import NamedTuple
 
 BOXES = frozenset("article aside body center div footer form header main nav section table td".split())
-BLOCKS = BOXES | frozenset(
-    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr "
-    "html legend li menu ol p pre summary tbody tfoot th thead tr ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = BOXES.union(
+    HEADINGS,
+    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr "
+    "html legend li menu ol p pre summary tbody tfoot th thead tr ul".split(),
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be left out, and which the next of their kind then ends.
@@ -27,11 +29,12 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disclaimer disqus foot footer gdpr login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense banner comment commentlist comments consent copyright disclaimer disqus foot gdpr login "
+    "masthead menu modal nav notice pager pagination popup promo related replies reply respond share sharing "
+    "signup social subscribe toolbar topbar widget".split()
 )
+# These mark it even as part of a longer word, such as "leftsidebar".
+FURNITURE_STEM = re.compile("advert|breadcrumb|cookie|footer|navbar|navigation|newsletter|sidebar|sponsor")
 
 # Every alternative also ends at the end of the page, so that broken markup is read only once.
 MARKUP = re.compile(
@@ -42,84 +45,108 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-POST_WORD = re.compile(r"\b(?:article|entry|post|story)\b")
-HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
+POST_WORD = re.compile(r"\b(?:article|content|entry|post|story)\b")
+HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
 # Class names such as "has-sidebar" or "tag-social" describe an element's content, not its part in the page.
 DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 # Python refuses to convert very long numbers; none of them names a character.
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(eq=False, slots=True)
+class Box:
+    """A layout box around the lines from `first` up to `stop`. Its `kind` is its tag and its attributes.
+
+    Boxes with the same kinds all the way up are one `family`, like the sections of one text.
+    """
+
+    number: int = 0
+    parent: int = 0
+    depth: int = 0
+    tag: str = "body"
+    kind: str = ""
+    family: int = 0
+    is_post: bool = False
+    first: int = 0
+    stop: int = 0
+    has_text: bool = False
+
+
 class Line(NamedTuple):
-    """A block's `text`, the blank lines before it, and the numbers of its box and its declared article, or 0."""
+    """The `text` of a `block`, with its box, its declared article, and the share of it that is `linked`.
+
+    `floor` is the least depth that the layout passed through since the line before.
+    """
 
     text: str
-    blanks_before: int
-    box: int
-    article: int
+    block: str
+    box: Box
+    article: Box | None
+    linked: float
+    floor: int
     is_headline: bool
 
 
-class Box(NamedTuple):
-    """A layout box. Boxes of one `kind` side by side are parts of one text, with no blank lines between."""
+class Page(NamedTuple):
+    """The lines of a page and its boxes, both in page order."""
 
-    number: int = 0
-    depth: int = 0
-    kind: str = ""
-    is_post: bool = False
+    lines: list[Line]
+    boxes: list[Box]
 
 
 class Element(NamedTuple):
     """An open element, with what it inherits. `furniture` says what put it outside the article."""
 
-    tag: str = ""
-    block: str = ""
-    box: Box = Box()
+    tag: str
+    block: str
+    box: Box
     furniture: str = ""
-    article: int = 0
+    article: Box | None = None
     in_link: bool = False
     in_headline: bool = False
 
 
-def lines_of(page: str, most_linked: float, prose_length: int) -> list[Line]:
-    """The lines of `page`, without those of which more than the share `most_linked` is link text.
+def read_page(markup: str, prose_length: int) -> Page:
+    """The page without its markup and its declared furniture.
 
-    A form or a class such as "sidebar-right" may wrap the article itself. If no line of `prose_length`
-    is left, but one appears when the boxes around the headline are spared, then they are.
+    A form or a class such as "sidebar-right" may wrap the article itself. The boxes around the headline
+    are spared if they hold more text in lines of `prose_length` than the rest of the page does.
     """
-    layout = _lay_out(page, _Layout(most_linked))
-    if layout.around_headline and all(len(line.text) < prose_length for line in layout.lines):
-        lines = _lay_out(page, _Layout(most_linked, layout.around_headline)).lines
-        if any(len(line.text) >= prose_length for line in lines):
-            return lines
-    return layout.lines
-
-
-def _lay_out(page: str, layout: _Layout) -> _Layout:
-    done = 0
-    for markup in MARKUP.finditer(page):
-        if markup.start() > done:
-            layout.add_text(page[done : markup.start()])
-        done = markup.end()
-        if markup["end"]:
-            layout.close(markup["tag"].lower())
-        elif markup["tag"]:
-            layout.open(markup["tag"].lower(), markup["attributes"])
-    layout.add_text(page[done:])
-    layout.end_line()
-    return layout
+
+    def prose(layout: _Layout) -> int:
+        return sum(len(line.text) for line in layout.lines if len(line.text) >= prose_length)
+
+    layout = _Layout(markup)
+    if layout.around_headline and not any(line.is_headline for line in layout.lines):
+        lenient = _Layout(markup, layout.around_headline)
+        if prose(lenient) > 2 * prose(layout):
+            layout = lenient
+    return Page(layout.lines, layout.boxes)
 
 
 class _Layout:
-    def __init__(self, most_linked: float, spared: Container[int] = ()) -> None:
-        self.most_linked, self.spared = most_linked, spared
+    def __init__(self, markup: str, spared: Container[int] = ()) -> None:
+        self.spared = spared
         self.around_headline: set[int] = set()
         self.lines: list[Line] = []
-        self.stack = [Element()]
+        self.boxes = [Box()]
+        self.families: dict[tuple[int, str, int], int] = {}
+        self.stack = [Element("", "", self.boxes[0])]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.linked = self.n_boxes = self.least_depth = 0
-        self.last_box, self.last_block, self.passed_menu = Box(), "", False
+        self.linked = self.floor = done = 0
+        for match in MARKUP.finditer(markup):
+            if match.start() > done:
+                self.add_text(markup[done : match.start()])
+            done = match.end()
+            if match["end"]:
+                self.close(match["tag"].lower())
+            elif match["tag"]:
+                self.open(match["tag"].lower(), match["attributes"])
+        self.add_text(markup[done:])
+        self.end_line()
+        for element in self.stack:
+            element.box.stop = len(self.lines)
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1].furniture:
@@ -138,19 +165,17 @@ class _Layout:
             self.close(tag)
         if tag in VOID or (attributes.endswith("/") and tag not in BLOCKS and tag != "a"):
             return
-        _, block, box, furniture, article, in_link, in_headline = self.stack[-1]
-        # Some sites wrap the whole page in a form, or leave a menu unclosed.
-        if tag == "main" or (tag == "article" and furniture == "form"):
-            furniture = ""
-        elif not furniture and tag not in ("html", "body") and not (tag in BOXES and self.n_boxes + 1 in self.spared):
-            furniture = _furniture_kind(tag, attributes, article > 0 or box.is_post)
+        _, block, box, _, article, in_link, in_headline = self.stack[-1]
+        # A table amid text holds data, and lays nothing out.
+        is_box = tag in BOXES and not (tag in ("table", "td") and box.has_text and box.tag != "body")
+        furniture = self._furniture(tag, attributes)
         if tag == "h1" and furniture in ("form", "class") and not self.around_headline:
             self.around_headline = {element.box.number for element in self.stack}
         if tag in BOXES:
-            self.n_boxes += 1
-            box = Box(self.n_boxes, box.depth + 1, tag + attributes, bool(POST_WORD.search(attributes)))
+            self.boxes.append(self._new_box(box, tag, attributes))
+            box = self.boxes[-1] if is_box else box
         if tag in ("article", "main"):
-            article = box.number
+            article = box
         in_link |= tag == "a" and "href" in attributes.lower()
         in_headline |= tag == "h1"
         self.stack.append(Element(tag, tag if tag in BLOCKS else block, box, furniture, article, in_link, in_headline))
@@ -161,29 +186,43 @@ class _Layout:
             self.end_line()
         if still_open := self.open_tags.get(tag):
             while self.open_tags[tag] == still_open:
-                self.open_tags[self.stack.pop().tag] -= 1
-            self.least_depth = min(self.least_depth, self.stack[-1].box.depth)
+                element = self.stack.pop()
+                element.box.stop = len(self.lines)
+                self.open_tags[element.tag] -= 1
+            self.floor = min(self.floor, self.stack[-1].box.depth)
 
     def end_line(self) -> None:
         if not self.pieces:
             return
-        text, element = " ".join("".join(self.pieces).split()), self.stack[-1]
-        is_menu = self.linked and self.linked > self.most_linked * sum(map(str.isalnum, text))
-        if is_menu and not element.in_headline:
-            self.passed_menu = True
-        elif text:
-            line = Line(text, self._blanks_before(element), element.box.number, element.article, element.in_headline)
-            self.lines.append(line)
-            self.last_box, self.last_block, self.passed_menu = element.box, element.block, False
-            self.least_depth = element.box.depth
+        if text := " ".join("".join(self.pieces).split()):
+            _, block, box, _, article, _, in_headline = self.stack[-1]
+            linked = self.linked and self.linked / sum(map(str.isalnum, text))
+            self.lines.append(Line(text, block, box, article, linked, self.floor, in_headline))
+            box.has_text, self.floor = True, box.depth
         self.pieces, self.linked = [], 0
 
-    def _blanks_before(self, element: Element) -> int:
-        closed, opened = self.last_box.depth - self.least_depth, element.box.depth - self.least_depth
-        # A bare div or cell says nothing about its content, unless it is itself the paragraph.
-        is_telling = element.box.kind not in ("div", "td") or element.block == self.last_block == element.box.kind
-        is_twin = closed == opened == 1 and element.box.kind == self.last_box.kind and is_telling
-        return (0 if is_twin else closed + opened) + self.passed_menu
+    def _new_box(self, parent: Box, tag: str, attributes: str) -> Box:
+        number, kind = len(self.boxes), tag + attributes
+        # A bare div or cell says nothing about its content, so only its place in its parent can identify it.
+        place = number - parent.number if kind in ("div", "td") else 0
+        family = self.families.setdefault((parent.family, kind, place), number)
+        is_post, here = bool(POST_WORD.search(attributes)), len(self.lines)
+        return Box(number, parent.number, parent.depth + 1, tag, kind, family, is_post, here, here)
+
+    def _furniture(self, tag: str, attributes: str) -> str:
+        outer = self.stack[-1]
+        # Some sites wrap the whole page in a form, or leave a menu unclosed.
+        if tag == "main" or (tag == "article" and outer.furniture == "form"):
+            return ""
+        if outer.furniture or tag in ("html", "body") or (tag in BOXES and len(self.boxes) in self.spared):
+            return outer.furniture
+        # The classes within a listing name parts of its code, such as a comment.
+        if outer.block == "pre" and tag in ("code", "span"):
+            return ""
+        # HTML defines an article within an article as a comment on it, or a related piece.
+        if outer.article and tag == outer.article.tag == "article" and len(self.lines) > outer.article.first + 2:
+            return "comment"
+        return _furniture_kind(tag, attributes, bool(outer.article) or outer.box.is_post)
 
 
 def _furniture_kind(tag: str, attributes: str, in_article: bool) -> str:
@@ -197,8 +236,9 @@ def _furniture_kind(tag: str, attributes: str, in_article: bool) -> str:
         return "hidden"
     if values.get("role") in FURNITURE_ROLES:
         return "role"
-    names = DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+    # The id of a heading is made from its words, as in "market-share".
+    names = DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}")
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     if "header" in words and not in_article and not POST_WORD.search(" ".join(words)):
         return "header"
-    return "" if words.isdisjoint(FURNITURE_WORDS) else "class"
+    return "class" if words & FURNITURE_WORDS or FURNITURE_STEM.search(names.lower()) else ""
