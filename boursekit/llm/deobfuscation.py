@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -20,6 +21,8 @@ LOOKALIKES = {
     **dict(zip("ΑΒΕΗΙΚΜΝΟΡΤΧΥΖ", "ABEHIKMNOPTXYZ")),
     **dict(zip("−。｡", "-..")),
 }
+# What becomes of formatting characters, combining and enclosing marks, and dashes.
+BY_CATEGORY = {"Cf": "", "Mn": "", "Me": "", "Pd": "-"}
 # The digits from 0 to 9 in English, German, French and Spanish.
 DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -29,35 +32,64 @@ DIGIT_NAMES = (
 )
 DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 REPEATS = {"double": 2, "triple": 3}
+# The English numbers above 9 that have a word of their own.
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+UNITS = DIGIT_NAMES[0].split()[1:]
+VALUES = dict(zip(UNITS + TEENS + TENS, [*range(1, 20), *range(20, 100, 10)]))
+# Letters that pass for digits, and the spoken names of the signs within an address or a number.
+DIGIT_LETTERS = str.maketrans("OoIl", "0011")
+SIGNS = {"underscore": "_", "dash": "-", "hyphen": "-"}
 DIGIT_WORD = f"(?:{'|'.join(DIGITS)})"
+NUMBER_WORD = f"(?:{'|'.join([*DIGITS, *TEENS, *TENS])})"
 
 OPEN, CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 GAP = r"[ \t\n]{0,3}"
-MARKED_AT = f"{OPEN}(?:at|@|arroba){CLOSE}|_at_"
+MARKED_AT = f"{OPEN}(?:at|@|arroba){CLOSE}|_at_| at[ -]sign "
 MARKED_DOT = rf"{OPEN}(?:dot|\.|punkt|point|punto){CLOSE}|_dot_|-dot-"
 DISGUISED_DOT = rf"(?:{GAP}(?:{MARKED_DOT}){GAP}| dot | \. )"
 # Anything but ASCII and the accented letters of Latin-1, none of which is a disguise.
 UNUSUAL = r"[^\x00-\x7F\xC0-\xFF]"
 # A text without a match of this holds no address or number, plain or disguised. RE2 can run it.
 CLUE = (
-    f"{UNUSUAL}|[0-9@]|(?i:{MARKED_AT}|{DISGUISED_DOT}|[ -]at[ -][a-z-]+[.][a-z-]"
-    rf"|\b{DIGIT_WORD}[ ,.()-]+(?:{DIGIT_WORD}|{'|'.join(REPEATS)})\b)"
+    f"{UNUSUAL}|[0-9@]|&(?:#|commat;|period;)|(?i:{MARKED_AT}|{DISGUISED_DOT}|[ -]at[ -][a-z-]+[.][a-z-]"
+    rf"|\b{NUMBER_WORD}[ ,.()-]+(?:{NUMBER_WORD}|hundred|{'|'.join(REPEATS)})\b| (?:{'|'.join(SIGNS)}) )"
 )
 
 _UNUSUAL = re.compile(UNUSUAL)
-_AT = re.compile(f"(?P<marked>{GAP}(?:{MARKED_AT}){GAP}| @ )| at |-at-", re.IGNORECASE)
+_ESCAPE = re.compile("&(?:#[0-9]{2,7}|#[xX][0-9a-fA-F]{2,6}|commat|period);|%(?:40|2[BEbe])")
+_SPACED_OUT = re.compile(r"(?<!\S)\w(?: [\w.@+-](?!\w)){6,}+")
+_AT = re.compile(f"(?P<marked>{GAP}(?:{MARKED_AT}){GAP}| ?@ )| at |-at-| @", re.IGNORECASE)
 _DOMAIN = re.compile(rf"(?:[a-z0-9-]{{1,63}}?(?:({DISGUISED_DOT})|\.)){{1,8}}[a-z]{{2,24}}(?![^\W_]|@)", re.IGNORECASE)
 _MAILBOX = re.compile(r"[a-z](?:[._+][a-z0-9]+|[0-9]+)\Z", re.IGNORECASE)
 _DOT = re.compile(f"(?<=[a-z0-9]){DISGUISED_DOT}(?=[a-z0-9])", re.IGNORECASE)
+_SIGN = re.compile(f" (?<=[a-z0-9] )({'|'.join(SIGNS)}) (?=[a-z0-9])", re.IGNORECASE | re.ASCII)
+_UNIT = f"(?:{'|'.join(UNITS)})"
+_TWO_FIGURES = rf"(?:{'|'.join(TEENS)}|(?:{'|'.join(TENS)})(?:[ -]{_UNIT}\b)?)"
+_COMPOUND = re.compile(
+    rf"\b(?:{_UNIT} hundred(?:(?: and)? (?:{_TWO_FIGURES}|{_UNIT}))?|{_TWO_FIGURES})\b", re.IGNORECASE | re.ASCII
+)
 _SPELLED = f"(?:(?:{'|'.join(REPEATS)}) )?{DIGIT_WORD}" + r"(?![^\W\d])"
 _SPELLED_RUN = re.compile(rf"(?<![^\W\d]){_SPELLED}(?:(?:, | - |[ -]){_SPELLED})*+", re.IGNORECASE)
 _NUMBER_BEFORE = re.compile(rf"(?:[0-9+]|\b{DIGIT_WORD})[ ().-]{{0,3}}\Z", re.IGNORECASE)
 _NUMBER_AFTER = re.compile(f"[ ().-]{{0,3}}(?:[0-9]|{_SPELLED})", re.IGNORECASE)
 _PLUS = re.compile(rf"(?:\bplus|\+) (?=[0-9]{{1,3}}[ (-]|{_SPELLED})", re.IGNORECASE)
+_LETTERED = re.compile(r"(?<!\w)[OoIl]*+[0-9][0-9OoIl]*+(?!\w)")
+_CARD_GROUPS = re.compile(r"(?<![0-9])[0-9]{4}([._/*]| - | {2,3})[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
+_AROUND_AT = re.compile(r"(?<!\S)[^\s@]*+@\S++")
+
+
+def decode_escapes(text: str) -> Iterator[Edit]:
+    """Turn the escapes of HTML and of URLs, such as `&#64;` and `%40`, into their characters."""
+    for match in _ESCAPE.finditer(text):
+        yield *match.span(), chr(int(match[0][1:], 16)) if match[0].startswith("%") else html.unescape(match[0])
 
 
 def fold_homoglyphs(text: str) -> Iterator[Edit]:
-    """Turn wide, styled and look-alike characters and the digits of any script into ASCII; drop invisible ones."""
+    """Turn wide, styled and look-alike characters and the digits of any script into ASCII.
+
+    Invisible characters are dropped, and so are combining marks, which strike out or box the one before.
+    """
     folded = {char: plain for char in set(_UNUSUAL.findall(text)) if (plain := _to_ascii(char)) is not None}
     if folded:
         for match in _UNUSUAL.finditer(text):
@@ -65,11 +97,18 @@ def fold_homoglyphs(text: str) -> Iterator[Edit]:
                 yield match.start(), match.end(), folded[match[0]]
 
 
+def close_up_characters(text: str) -> Iterator[Edit]:
+    """Drop the spaces from an address that is written one character at a time."""
+    for match in _SPACED_OUT.finditer(text):
+        if "." in match[0]:
+            yield from ((space, space + 1, "") for space in range(match.start() + 1, match.end(), 2))
+
+
 def restore_at_signs(text: str) -> Iterator[Edit]:
     """Turn `[at]` and its kin into `@` before a domain.
 
-    A bare "at" is an ordinary word, as in "look at example.com". It counts only in capitals,
-    before a domain with a disguised dot, or after something shaped like a mailbox.
+    A bare "at" is an ordinary word, as in "look at example.com", and "follow @example.com" names a handle. They
+    count only in capitals, before a domain with a disguised dot, or after something shaped like a mailbox.
     """
     for match in _AT.finditer(text):
         start, end = match.span()
@@ -84,6 +123,20 @@ def restore_dots(text: str) -> Iterator[Edit]:
     return ((*match.span(), ".") for match in _DOT.finditer(text))
 
 
+def restore_signs(text: str) -> Iterator[Edit]:
+    """Turn `underscore` and `dash` between two letters or digits into their signs."""
+    return ((*match.span(), SIGNS[match[1].lower()]) for match in _SIGN.finditer(text))
+
+
+def restore_numbers(text: str) -> Iterator[Edit]:
+    """Turn English numbers from ten to 999 into figures."""
+    for match in _COMPOUND.finditer(text):
+        value = 0
+        for word in re.findall("[a-z]+", match[0].lower()):
+            value = value * 100 if word == "hundred" else value + VALUES.get(word, 0)
+        yield *match.span(), str(value)
+
+
 def restore_plus_signs(text: str) -> Iterator[Edit]:
     """Turn `plus` before a country code into its sign."""
     return ((*match.span(), "+") for match in _PLUS.finditer(text))
@@ -103,7 +156,40 @@ def restore_digits(text: str) -> Iterator[Edit]:
             yield start, end, "".join(figures)
 
 
-TRANSDUCERS = (fold_homoglyphs, restore_at_signs, restore_dots, restore_plus_signs, restore_digits)
+def fold_digit_letters(text: str) -> Iterator[Edit]:
+    """Turn the letters O and l into 0 and 1 where a word has only those and digits."""
+    for match in _LETTERED.finditer(text):
+        if not match[0].isdigit():
+            yield *match.span(), match[0].translate(DIGIT_LETTERS)
+
+
+def join_card_groups(text: str) -> Iterator[Edit]:
+    """Close up four groups of four digits that some unusual separator keeps apart."""
+    return ((*match.span(), match[0].replace(match[1], "")) for match in _CARD_GROUPS.finditer(text))
+
+
+def fold_accents(text: str) -> Iterator[Edit]:
+    """Take the accents off the letters around an `@`, which would otherwise end an address midway."""
+    for match in _AROUND_AT.finditer(text) if "@" in text else ():
+        for position, char in enumerate(match[0], match.start()):
+            if not char.isascii() and (base := unicodedata.normalize("NFD", char)[0]).isascii():
+                yield position, position + 1, base
+
+
+TRANSDUCERS = (
+    decode_escapes,
+    fold_homoglyphs,
+    close_up_characters,
+    restore_signs,
+    restore_at_signs,
+    restore_dots,
+    restore_numbers,
+    restore_plus_signs,
+    restore_digits,
+    fold_digit_letters,
+    join_card_groups,
+    fold_accents,
+)
 
 
 @dataclass(frozen=True)
@@ -149,5 +235,5 @@ def _to_ascii(char: str) -> str | None:
     category = unicodedata.category(char)
     if category == "Nd":
         return str(unicodedata.decimal(char))
-    plain = {"Cf": "", "Pd": "-"}.get(category, LOOKALIKES.get(char) or unicodedata.normalize("NFKC", char))
+    plain = BY_CATEGORY.get(category, LOOKALIKES.get(char) or unicodedata.normalize("NFKC", char))
     return plain if plain.isascii() else None
