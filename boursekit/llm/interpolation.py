@@ -57,6 +57,7 @@ def score_documents(
     base_smoothing: float = 0.1,
     block_bytes: int = 2**24,
     shard_tokens: int = 2**20,
+    most_fan_out: int = 2**12,
 ) -> Scoring:
     """Learn a model from the rows where `is_training` holds, and score every whole text with it.
 
@@ -71,7 +72,7 @@ def score_documents(
     if not 1 <= order <= HIGHEST_ORDER:
         raise ValueError(f"the order must be from 1 to {HIGHEST_ORDER}")
     rows = docs.select(key, F.coalesce(is_training, F.lit(False)), whole_text(text)).toDF("id", "is_training", "text")
-    corpus = count_ngrams(rows, order, block_bytes, shard_tokens)
+    corpus = count_ngrams(rows, order, block_bytes, shard_tokens, most_fan_out)
     training = Training(corpus.n_documents, corpus.n_tokens, corpus.n_types)
 
     cells = corpus.map_blocks(partial(_held_out_cells, training), "cell long, n long", without_own=True)

@@ -4,6 +4,10 @@ The corpus is held as blocks of tokens. Each block sends its distinct n-grams, a
 its own counts, to the shards that own their ranges of hashes. A shard adds them up and returns the
 totals in the order they came, so no key travels back. A frequent n-gram is sent once per block
 and makes no shard larger than the others. Nothing is pruned, and no one holds the whole model.
+
+If every block wrote to every shard, the messages would grow with the square of the corpus. So a sender
+addresses a bounded number of ranges. A range that is too much for one task is served by several relays,
+each of which adds up what some senders sent, and asks the parts of that range in turn.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from boursekit.llm.texts import BY_WHITE_SPACE, Words, text_slices
 # Arbitrary hashes for the context of a document's first token, and for the token that ends it.
 START, END = 0x243F6A8885A308D3, 0x13198A2E03707344
 SLICE_TOKENS = 2**16
+REQUESTS = "sender long, n long, shard long, size long, gaps binary, counts binary"
+REPLIES = "sender long, n long, shard long, size long, totals binary, n_types long"
 
 
 class Block:
@@ -97,15 +103,17 @@ class CountedCorpus:
         def apply(row: pa.Table, replies: pa.Table) -> pa.Table:
             block, counts = Block(row), []
             for n in range(1, order + 1):
-                own = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")
-                counts.append(block.spread(n, np.concatenate(_unpack_all(own, "totals")), without_own))
+                counts.append(block.spread(n, _totals(replies.filter(pc.equal(replies["n"], n))), without_own))
             return work(block, counts)
 
-        return self.blocks.groupBy("block").cogroup(self.totals.groupBy("block")).applyInArrow(apply, schema)
+        return self.blocks.groupBy("block").cogroup(self.totals.groupBy("sender")).applyInArrow(apply, schema)
+
 
+def count_ngrams(docs: DataFrame, order: int, block_bytes: int, shard_tokens: int, most_fan_out: int) -> CountedCorpus:
+    """Count the n-grams up to `order` in the rows of `id`, `is_training` and `text` that are training data.
 
-def count_ngrams(docs: DataFrame, order: int, block_bytes: int, shard_tokens: int) -> CountedCorpus:
-    """Count the n-grams up to `order` in the rows of `id`, `is_training` and `text` that are training data."""
+    A shard or a relay gets about `shard_tokens` n-grams, and no sender addresses more than `most_fan_out` ranges.
+    """
     schema = (
         f"ids array<{docs.schema['id'].dataType.simpleString()}>, is_training array<boolean>, lengths array<long>, "
         "words binary, tokens binary, size long, n_documents long, n_tokens long"
@@ -115,14 +123,10 @@ def count_ngrams(docs: DataFrame, order: int, block_bytes: int, shard_tokens: in
     size, n_documents, n_tokens = _sums(blocks, "size", "n_documents", "n_tokens")
 
     n_shards = max(math.ceil(size / shard_tokens), docs.sparkSession.sparkContext.defaultParallelism)
-    requests = blocks.mapInArrow(
-        partial(_requests, order=order, n_shards=n_shards),
-        "block long, n long, shard long, size long, gaps binary, counts binary",
-    )
-    replies = requests.groupBy("n", "shard").applyInArrow(
-        _reply, "block long, n long, shard long, size long, totals binary, n_types long"
-    )
-    totals = settle(replies, "totals")
+    n_hops = max(math.ceil(math.log(n_shards, most_fan_out)), 1)
+    fan_out = min(math.ceil(n_shards ** (1 / n_hops)), most_fan_out)
+    requests = blocks.mapInArrow(partial(_requests, order=order, n_shards=fan_out), REQUESTS)
+    totals = _answer(requests, fan_out, fan_out, fan_out ** (n_hops - 1))
     return CountedCorpus(blocks, totals, order, n_documents, n_tokens, *_sums(totals.where("n = 1"), "n_types"))
 
 
@@ -151,39 +155,83 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], END), np.diff(words.offsets) + 1
 
 
+def _answer(requests: DataFrame, n_shards: int, fan_out: int, n_relays: int) -> DataFrame:
+    """The stored replies to `requests` that address `n_shards` shards, each of which is served by `n_relays`."""
+    if n_relays == 1:
+        return settle(requests.groupBy("n", "shard").applyInArrow(_reply, REPLIES), "totals")
+    relays = requests.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(n_relays))).groupBy("n", "shard", "relay")
+    onward = relays.applyInArrow(lambda received: _pass_on(received, n_shards * fan_out, fan_out), REQUESTS)
+    answers = _answer(onward, n_shards * fan_out, fan_out, n_relays // fan_out)
+    by_relay = answers.withColumn("whole", F.expr(f"shard DIV {fan_out}")).groupBy("n", "whole", "sender")
+    return settle(relays.cogroup(by_relay).applyInArrow(_pass_back, REPLIES), "totals")
+
+
 def _requests(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    lowest = np.array([shard * 2**64 // n_shards for shard in range(n_shards)], np.uint64)
     for batch in batches:
         for row, n in product(range(len(batch)), range(1, order + 1)):
-            yield _request(Block(batch[row : row + 1]), n, lowest)
+            yield _request(Block(batch[row : row + 1]), n, n_shards)
 
 
-def _request(block: Block, n: int, lowest: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard, given by its `lowest` hash, that owns some of the block's n-grams."""
+def _request(block: Block, n: int, n_shards: int) -> pa.RecordBatch:
     hashes, positions = block.ngrams(n)
-    is_counted = np.repeat(block.is_training, block.lengths)
-    bounds = np.append(np.searchsorted(hashes, lowest), len(hashes))
-    sender, rows = {"block": block.row["block"][0].as_py(), "n": n}, []
-    for shard in np.flatnonzero(np.diff(bounds)):
-        part = slice(bounds[shard], bounds[shard + 1])
+    is_counted = np.repeat(block.is_training, block.lengths)[positions]
+    return _address({"sender": block.row["block"][0].as_py(), "n": n}, hashes, is_counted, range(n_shards), n_shards)
+
+
+def _address(sender: dict, hashes: np.ndarray, counts: np.ndarray, shards: range, n_shards: int) -> pa.RecordBatch:
+    """One request for each of the `shards`, out of `n_shards`, that owns some of the sorted `hashes`."""
+    lowest = np.array([shard * 2**64 // n_shards for shard in shards], np.uint64)
+    bounds, rows = np.append(np.searchsorted(hashes, lowest), len(hashes)), []
+    for place in np.flatnonzero(np.diff(bounds)):
+        part = slice(bounds[place], bounds[place + 1])
         starts, _ = runs(hashes[part])
         gaps = _pack(np.diff(hashes[part][starts], prepend=np.uint64(0)))
-        counts = _pack(_run_sums(is_counted[positions[part]], starts))
-        rows.append(sender | {"shard": shard, "size": len(starts), "gaps": gaps, "counts": counts})
+        sums = _pack(_run_sums(counts[part], starts))
+        rows.append(sender | {"shard": shards[place], "size": len(starts), "gaps": gaps, "counts": sums})
     return pa.RecordBatch.from_pylist(rows)
 
 
+class _Merged:
+    """Requests taken together: their distinct `hashes` in order, and the `sums` of their counts."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        self.requests = requests
+        hashes, self.order = sort_hashes(np.concatenate([gaps.cumsum() for gaps in _unpack_all(requests, "gaps")]))
+        starts, self.lengths = runs(hashes)
+        self.hashes = hashes[starts]
+        self.sums = _run_sums(np.concatenate(_unpack_all(requests, "counts"))[self.order], starts)
+
+    def replies(self, totals: np.ndarray, n_types: int) -> pa.Table:
+        """Each request's share of the `totals` of the hashes. The first reply also carries `n_types`."""
+        spread = np.empty(len(self.order), np.int64)
+        spread[self.order] = np.repeat(totals, self.lengths)
+        packed = [_pack(spread[start:stop]) for start, stop in pairwise(offsets_of(self.requests["size"].to_numpy()))]
+        replies = self.requests.select(["sender", "n", "shard", "size"]).append_column("totals", pa.array(packed))
+        return replies.append_column("n_types", pa.array([n_types] + [0] * (len(packed) - 1), pa.int64()))
+
+
 def _reply(requests: pa.Table) -> pa.Table:
-    """Each request's totals. The first reply also says how many distinct n-grams the shard has in training."""
-    hashes, order = sort_hashes(np.concatenate([gaps.cumsum() for gaps in _unpack_all(requests, "gaps")]))
-    starts, lengths = runs(hashes)
-    sums = _run_sums(np.concatenate(_unpack_all(requests, "counts"))[order], starts)
-    totals = np.empty(len(hashes), np.int64)
-    totals[order] = np.repeat(sums, lengths)
-    packed = [_pack(totals[start:stop]) for start, stop in pairwise(offsets_of(requests["size"].to_numpy()))]
-    n_types = [np.count_nonzero(sums)] + [0] * (len(requests) - 1)
-    replies = requests.drop_columns(["gaps", "counts"]).append_column("totals", pa.array(packed))
-    return replies.append_column("n_types", pa.array(n_types, pa.int64()))
+    """A shard's replies, which also say how many distinct n-grams it has in training."""
+    merged = _Merged(requests)
+    return merged.replies(merged.sums, np.count_nonzero(merged.sums))
+
+
+def _pass_on(requests: pa.Table, n_shards: int, fan_out: int) -> pa.Table:
+    """A relay's own requests to the `fan_out` parts of its shard."""
+    merged = _Merged(requests)
+    n, shard, relay = (requests[name][0].as_py() for name in ("n", "shard", "relay"))
+    parts = range(shard * fan_out, (shard + 1) * fan_out)
+    return pa.table(_address({"sender": relay, "n": n}, merged.hashes, merged.sums, parts, n_shards))
+
+
+def _pass_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    """A relay's replies, from the `answers` to its own requests."""
+    return _Merged(requests).replies(_totals(answers), pc.sum(answers["n_types"]).as_py())
+
+
+def _totals(replies: pa.Table) -> np.ndarray:
+    """The totals of one sender's distinct n-grams, in the order of their hashes."""
+    return np.concatenate(_unpack_all(replies.sort_by("shard"), "totals"))
 
 
 def _run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boursekit.llm.interpolation import OCTAVES, fit_weights, score_documents
+from boursekit.llm.ngram_counts import count_ngrams
 from boursekit.llm.queries import document_likelihoods
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, frame, prose, table_rows, words_of
@@ -53,11 +54,11 @@ def test_the_query_counts_exactly_and_beats_its_baseline_on_held_out_text(spark,
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_and_weights_agree_with_plain_counting_in_any_blocks(spark, order):
+@pytest.mark.parametrize(("order", "most_fan_out"), [(1, 4096), (3, 4096), (3, 3)])
+def test_scores_and_weights_agree_with_plain_counting_in_any_blocks(spark, order, most_fan_out):
     texts = [chain(seed, 60) + " " + prose(seed, 9) for seed in range(30)] + [None, "", "W1\tw2 É", "W1\tw2 É"]
     training = texts[5:]
-    sizes = {"block_bytes": 900, "shard_tokens": 99}
+    sizes = {"block_bytes": 900, "shard_tokens": 99, "most_fan_out": most_fan_out}
     scoring = score_documents(documents(spark, texts), F.col("doc_id") >= 5, order=order, **sizes)
     floor = 1 / (len({token for text in training for token in tokens_of(text)}) + 1)
 
@@ -77,6 +78,14 @@ def test_scores_and_weights_agree_with_plain_counting_in_any_blocks(spark, order
     assert_same_rows(rows_of(scoring.scores, "doc_id", "score"), enumerate(map(score, texts)))
 
 
+def test_a_block_sends_few_messages_however_many_shards_there_are(spark):
+    rows = [(seed, True, prose(seed, 100)) for seed in range(40)]
+    docs = frame(spark, rows, "id long, is_training boolean, text string")
+    corpus = count_ngrams(docs, order=2, block_bytes=2000, shard_tokens=100, most_fan_out=8)
+    assert max(count for *_, count in rows_of(corpus.totals.groupBy("sender", "n").count())) <= 8
+    assert corpus.n_types == len({token for *_, text in rows for token in tokens_of(text)})
+
+
 def test_word_order_is_learned_and_unseen_orders_get_no_weight(spark):
     words = chain(99, 300).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, 300))] + [chain(s, 300) for s in range(40)]
