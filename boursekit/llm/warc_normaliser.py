@@ -38,6 +38,11 @@ class BrokenArchive(ValueError):
     """The stream does not go on as the WARC format says."""
 
 
+def list_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of every `.warc` and `.warc.gz` file in a folder or a glob. None of them is opened."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path).select("path")
+
+
 def normalise_archives(files: DataFrame, folder: str, level: int = 6) -> DataFrame:
     """Rewrite the archive at each `path` of `files` into `folder`, with an index beside it.
 

@@ -1,10 +1,14 @@
 """The documents here, and the address in one of them, are made up for the tests."""
 
+import gzip
+
 import pytest
 
 import corpus_pipeline
 from boursekit.llm import __main__ as command_line
 from boursekit.llm.stages import keep_known_languages
+from boursekit.llm.warc import read_records
+from boursekit.llm.warc_normaliser import read_index
 from boursekit.session import materialize
 from tests.comparison import rows_of
 from tests.llm.corpus import frame, prose
@@ -55,3 +59,20 @@ def test_the_command_line_writes_a_result(spark, corpus_dir, monkeypatch):
     frame(spark, [(1, PASSAGE, None, None, None)], DOCUMENTS).write.parquet(f"{corpus_dir}/documents.parquet")
     command_line.main(["benchmark_overlap", "--data", corpus_dir, "--output", f"{corpus_dir}/result"])
     assert rows_of(spark.read.parquet(f"{corpus_dir}/result"), "doc_id", "n_hit") == [(1, 25)]
+
+
+def test_the_command_line_reads_archives_and_token_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    (files := tmp_path / "files").mkdir()
+    (files / "crawl.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n" * 2))
+    (files / "ids.bin").write_bytes(bytes([5, 6, 9, 7, 9]))
+
+    def run(*arguments):
+        command_line.main([*map(str, arguments), "--output", str(tmp_path / arguments[0])])
+        return spark.read.parquet(str(tmp_path / arguments[0]))
+
+    report = run("normalised_archives", "--files", files, "--folder", tmp_path / "indexed")
+    assert rows_of(report, "n_records", "problem") == [(2, None)]
+    assert rows_of(read_records(read_index(spark, str(tmp_path / "indexed"))), "payload") == [(b"hi",)] * 2
+    counts = run("token_counts", "--files", files / "*.bin", "--end-id", 9, "--dtype", "u1")
+    assert rows_of(counts, "start", "n_tokens") == [(0, 2), (3, 1)]
