@@ -63,11 +63,17 @@ def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def market_totals(totals: DataFrame) -> DataFrame:
-    """One row from stored `company_totals`. `gain_stocks` and `loss_stocks` count snapshots, not symbols."""
-    days = totals.select(F.explode("days_quoted").alias("day")).agg(F.count_distinct("day")).scalar()
-    return totals.agg(
-        F.count_distinct("stock_symbol").alias("total_stocks"),
-        days.alias("no_of_day"),
+    """One row, from one pass over `company_totals`. `gain_stocks` and `loss_stocks` count snapshots, not symbols.
+
+    A company is entered once under its symbol and once under each of its dates, so one grouping counts both.
+    """
+    summed = ("total_volume", "total_amount", "total_percent_change", "n_percent_change", "n_gains", "n_losses")
+    entries = totals.withColumn("day", F.explode(F.array_prepend("days_quoted", F.lit(None).cast("date"))))
+    undated = [F.when(F.isnull("day"), F.col(name)).alias(name) for name in ("stock_symbol", *summed)]
+    groups = entries.select("day", *undated).groupBy("day", "stock_symbol")
+    return groups.agg(*[F.sum(name).alias(name) for name in summed]).agg(
+        F.count("stock_symbol").alias("total_stocks"),
+        F.count("day").alias("no_of_day"),
         F.sum("total_volume").alias("total_volume"),
         F.sum("total_amount").alias("total_amount"),
         _mean(F.sum("total_percent_change"), F.sum("n_percent_change"), 6).alias("avg_return"),

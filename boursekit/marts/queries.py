@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from boursekit.companies.queries import company_snapshot_merge, read_versions
 from boursekit.marts import all_time, breakdowns, dimensions, indicators, latest
 from boursekit.quotes.queries import daily_bars, read_history, read_live
-from boursekit.session import materialize
 from boursekit.sources.warehouse import Warehouse
 
 
@@ -46,7 +45,7 @@ def top_movers(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 def history_market_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One row of totals over the whole quote history."""
-    totals = all_time.market_totals(materialize(_totals(spark, data_dir, root), "company-totals"))
+    totals = all_time.market_totals(_totals(spark, data_dir, root))
     return Warehouse.open(spark, root).replace("history_market_summary", totals)
 
 

@@ -15,7 +15,7 @@ from boursekit.catalog import QUERIES
 from boursekit.companies.cleaning import without_quotes
 from boursekit.companies.queries import read_companies
 from boursekit.functions.parsing import is_on_days
-from boursekit.marts import latest
+from boursekit.marts import all_time, latest
 from boursekit.operators.rows import join_back
 from boursekit.quotes.bars import bars_by_day
 from boursekit.quotes.cleaning import stage_quotes, type_quotes
@@ -77,6 +77,11 @@ def test_each_number_is_parsed_once(raw_quotes, plan_of):
     assert plan_of(type_quotes(raw_quotes), "formatted").count("try_cast(closing_price") == 1
 
 
+def test_the_history_summary_reads_the_quotes_once_without_multiplying_them(raw_quotes, plan_of):
+    plan = plan_of(all_time.market_totals(all_time.company_totals(type_quotes(raw_quotes))))
+    assert plan.count("FileScan") == 1 and "Expand" not in plan and "Subquery" not in plan
+
+
 def test_the_broker_summary_takes_two_shuffles(spark, tiny_dir, plan_of):
     staged = stage_holdings(read_feed(spark, tiny_dir, "broker_holdings"))
     assert plan_of(summarize_positions(net_positions(staged))).count("Exchange") == 2
