@@ -2,6 +2,6 @@
 
 No row may be dropped for being late, so there is no watermark, and without one Spark's
 state store would grow for ever. The state lives in date-partitioned tables instead, and
-a batch rewrites only the dates it touches. Each update gives the same result when it is
+a batch appends only the keys it touches. Each update gives the same result when it is
 repeated, which turns the stream's at-least-once batches into exactly-once tables.
 """
