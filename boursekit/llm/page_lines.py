@@ -109,24 +109,20 @@ class Element(NamedTuple):
 def read_page(markup: str, prose_length: int) -> Page:
     """The page without its markup and its declared furniture.
 
-    A form or a class such as "sidebar-right" may wrap the article itself. The boxes around the headline
-    are spared if they hold more text in lines of `prose_length` than the rest of the page does.
+    Lines of `prose_length` are prose. A form or a class such as "sidebar-right" may wrap the article itself. Unless
+    both a headline and prose are left, the boxes around a headline are spared if they hold most of the prose.
     """
-
-    def prose(layout: _Layout) -> int:
-        return sum(len(line.text) for line in layout.lines if len(line.text) >= prose_length)
-
-    layout = _Layout(markup)
-    if layout.around_headline and not any(line.is_headline for line in layout.lines):
-        lenient = _Layout(markup, layout.around_headline)
-        if prose(lenient) > 2 * prose(layout):
+    layout = _Layout(markup, prose_length)
+    if layout.around_headline and not (layout.prose and any(line.is_headline for line in layout.lines)):
+        lenient = _Layout(markup, prose_length, layout.around_headline)
+        if lenient.prose > 2 * layout.prose:
             layout = lenient
     return Page(layout.lines, layout.boxes)
 
 
 class _Layout:
-    def __init__(self, markup: str, spared: Container[int] = ()) -> None:
-        self.spared = spared
+    def __init__(self, markup: str, prose_length: int, spared: Container[int] = ()) -> None:
+        self.prose_length, self.spared = prose_length, spared
         self.around_headline: set[int] = set()
         self.lines: list[Line] = []
         self.boxes = [Box()]
@@ -134,7 +130,7 @@ class _Layout:
         self.stack = [Element("", "", self.boxes[0])]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.linked = self.floor = done = 0
+        self.linked = self.floor = self.prose = self.after_prose = done = 0
         for match in MARKUP.finditer(markup):
             if match.start() > done:
                 self.add_text(markup[done : match.start()])
@@ -199,6 +195,8 @@ class _Layout:
             linked = self.linked and self.linked / sum(map(str.isalnum, text))
             self.lines.append(Line(text, block, box, article, linked, self.floor, in_headline))
             box.has_text, self.floor = True, box.depth
+            if len(text) >= self.prose_length:
+                self.prose, self.after_prose = self.prose + len(text), len(self.lines)
         self.pieces, self.linked = [], 0
 
     def _new_box(self, parent: Box, tag: str, attributes: str) -> Box:
@@ -219,8 +217,8 @@ class _Layout:
         # The classes within a listing name parts of its code, such as a comment.
         if outer.block == "pre" and tag in ("code", "span"):
             return ""
-        # HTML defines an article within an article as a comment on it, or a related piece.
-        if outer.article and tag == outer.article.tag == "article" and len(self.lines) > outer.article.first + 2:
+        # HTML defines an article within the text of another as a comment on it, or a related piece.
+        if outer.article and tag == outer.article.tag == "article" and self.after_prose > outer.article.first:
             return "comment"
         return _furniture_kind(tag, attributes, bool(outer.article) or outer.box.is_post)
 
