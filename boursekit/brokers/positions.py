@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from boursekit.functions.parsing import folded, is_malformed, parse
 from boursekit.operators.ranking import ascending, first_per_key
-from boursekit.operators.rows import greatest_value, keep_computed
+from boursekit.operators.rows import greatest_value, keep_computed, tasks_for
 from boursekit.schemas import DAY, TEXT, WALL_CLOCK, WHOLE
 
 POSITION_KEY = ["scraped_date", "symbol", "broker_id", "period_range"]
+SCRAPE_KEY = (*POSITION_KEY, "transaction_type")
 PER_SCRAPE = ("symbol", "scraped_date")
 PER_HOLDER = ("symbol", "broker_id")
 
@@ -44,13 +45,13 @@ def malformed_holdings(raw: DataFrame) -> DataFrame:
     return _with_scrape_time(raw).where(is_malformed("scraped_at", "scrape_time")).drop("scrape_time")
 
 
-def latest_scrapes(staged: DataFrame) -> DataFrame:
-    """Of the rows that one day's scrapes gave for a position and type, the newest.
+def latest_scrapes(staged: DataFrame, key: Sequence[str] = SCRAPE_KEY) -> DataFrame:
+    """Of the rows that one day's scrapes gave for a position and type, or for a finer `key`, the newest.
 
     The type is compared as it was written, so a `Buy` and a `buy` row both stay.
     """
     dated = staged.where(F.col("scraped_date").isNotNull())
-    return first_per_key(dated, [*POSITION_KEY, "transaction_type"], [F.desc("scraped_at"), *ascending("quantity")])
+    return first_per_key(dated, key, [F.desc("scraped_at"), *ascending("quantity")])
 
 
 def quantities_by_side(scrapes: DataFrame) -> DataFrame:
@@ -66,11 +67,15 @@ def net_positions(staged: DataFrame, cluster_by: Sequence[str] = PER_SCRAPE) ->
     """Bought, sold and net quantity per scrape date, symbol, broker and period.
 
     The result is partitioned by `cluster_by`, so later steps on those columns need no
-    shuffle. Repeated scrapes are dropped first, map side too. However many raw rows a
-    symbol or broker has, a `PER_SCRAPE` group is then bounded by the exchange's
-    membership and a `PER_HOLDER` group by the calendar.
+    shuffle. Each input partition's repeated scrapes are dropped first, so a position brings
+    at most one row per type and partition to its group, however often it was scraped. A
+    `PER_SCRAPE` group's positions are bounded by the exchange's membership and a `PER_HOLDER`
+    group's by the calendar. All sorting is done in tasks whose number follows the row count.
     """
-    sides = quantities_by_side(latest_scrapes(staged)).repartition(*cluster_by)
+    tasks, local_key = tasks_for(staged), (*SCRAPE_KEY, "_source")
+    sourced = staged.withColumn("_source", F.spark_partition_id()).repartition(tasks, *local_key)
+    thinned = latest_scrapes(sourced, local_key).drop("_source")
+    sides = quantities_by_side(latest_scrapes(thinned.repartition(tasks, *cluster_by)))
     totals = sides.groupBy(POSITION_KEY).agg(F.sum("buy_qty").alias("buy_qty"), F.sum("sell_qty").alias("sell_qty"))
     return totals.withColumn("net_qty", F.col("buy_qty") - F.col("sell_qty"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,10 @@ from pyspark.sql.types import StructType, TimestampType
 # The size of the filter that `sift` broadcasts, in words of 64 bits.
 FILTER_WORDS = 2**20
 
+# What `tasks_for` gives a task: few enough narrow rows to sort in memory, yet enough to be worth starting it.
+MOST_TASK_ROWS = 300_000
+FEWEST_TASK_ROWS = 20_000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -67,6 +72,16 @@ def join_back(df: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
     return join_null_safe(df, summary, [key], how)
 
 
+def tasks_for(df: DataFrame) -> int:
+    """Over how many tasks to repartition `df`, so that a task's rows do not grow with it. This counts the rows.
+
+    Adaptive execution sizes tasks by compressed bytes. Narrow rows take many times that
+    in memory, and again for each sort or aggregate of a stage.
+    """
+    rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows / MOST_TASK_ROWS), min(rows // FEWEST_TASK_ROWS, cores), 1)
+
+
 def narrow_to(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of `df` whose `key` is in `wanted`, and some others; see `sift`."""
     return sift(df, wanted, key)[0]
