@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from boursekit.brokers.positions import net_positions
+from boursekit.catalog import QUERIES
 from boursekit.session import materialize
 from tests.comparison import rows_of
+from tests.task_sizes import assert_tasks_follow_rows
 
 
 def purchases(spark, count, symbol):
@@ -32,3 +34,7 @@ def test_positions_are_cut_by_rows_whatever_the_shuffle_setting(spark, configure
 
 def test_scrapes_from_several_input_partitions_count_once(spark):
     assert rows_of(net_positions(purchases(spark, 60_000, "'AAA'")), "symbol", "buy_qty") == [("AAA", 2)]
+
+
+def test_the_summary_backfill_is_cut_by_rows(spark, tmp_path, monkeypatch):
+    assert_tasks_follow_rows(QUERIES["broker_summary_backfill"], spark, tmp_path, monkeypatch)
