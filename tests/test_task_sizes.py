@@ -38,3 +38,7 @@ def test_scrapes_from_several_input_partitions_count_once(spark):
 
 def test_the_summary_backfill_is_cut_by_rows(spark, tmp_path, monkeypatch):
     assert_tasks_follow_rows(QUERIES["broker_summary_backfill"], spark, tmp_path, monkeypatch)
+
+
+def test_the_warehouse_build_is_cut_by_rows(spark, tmp_path, monkeypatch):
+    assert_tasks_follow_rows(QUERIES["warehouse_build"], spark, tmp_path, monkeypatch)
