@@ -42,3 +42,7 @@ def test_the_summary_backfill_is_cut_by_rows(spark, tmp_path, monkeypatch):
 
 def test_the_warehouse_build_is_cut_by_rows(spark, tmp_path, monkeypatch):
     assert_tasks_follow_rows(QUERIES["warehouse_build"], spark, tmp_path, monkeypatch)
+
+
+def test_the_weekly_run_is_cut_by_rows(spark, tmp_path, monkeypatch):
+    assert_tasks_follow_rows(QUERIES["weekly_broker_run"], spark, tmp_path, monkeypatch)
