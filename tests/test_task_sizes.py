@@ -46,3 +46,7 @@ def test_the_warehouse_build_is_cut_by_rows(spark, tmp_path, monkeypatch):
 
 def test_the_weekly_run_is_cut_by_rows(spark, tmp_path, monkeypatch):
     assert_tasks_follow_rows(QUERIES["weekly_broker_run"], spark, tmp_path, monkeypatch)
+
+
+def test_concentration_is_cut_by_rows(spark, tmp_path, monkeypatch):
+    assert_tasks_follow_rows(QUERIES["broker_concentration"], spark, tmp_path, monkeypatch)
