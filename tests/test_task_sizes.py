@@ -50,3 +50,7 @@ def test_the_weekly_run_is_cut_by_rows(spark, tmp_path, monkeypatch):
 
 def test_concentration_is_cut_by_rows(spark, tmp_path, monkeypatch):
     assert_tasks_follow_rows(QUERIES["broker_concentration"], spark, tmp_path, monkeypatch)
+
+
+def test_unusual_trading_is_cut_by_rows(spark, tmp_path, monkeypatch):
+    assert_tasks_follow_rows(QUERIES["unusual_trading"], spark, tmp_path, monkeypatch)
