@@ -87,6 +87,17 @@ def narrow_to(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return sift(df, wanted, key)[0]
 
 
+def sift_repeats(df: DataFrame, *key: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `df` whose `key` may occur again, and those that are surely alone with theirs.
+
+    All rows of a key are in the same part, so only the first part needs deduplicating. Nothing but the
+    keys' hashes is shuffled. `df` is read for them and for either part, so it should be stored or cached.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*key))
+    repeated, single = sift(hashed, hashed.groupBy("_hash").count().where("count > 1"), "_hash")
+    return repeated.drop("_hash"), single.drop("_hash")
+
+
 def sift(df: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows of `df` whose `key` may be in `wanted`, and those whose key surely is not, without shuffling `df`.
 

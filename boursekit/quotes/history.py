@@ -17,8 +17,8 @@ CLOSED_DAY_LABEL = "Weekend/Holiday"
 REVISABLE = ("closing_price", "volume", "amount")
 
 
-def add_calendar_labels(quotes: DataFrame) -> DataFrame:
-    """Typed quotes with the ISO week (`no_of_weeks`) and day name (`no_of_days`) of their snapshot."""
+def add_calendar_labels(quotes: DataFrame, *others: str) -> DataFrame:
+    """Typed quotes with the ISO week (`no_of_weeks`) and day name (`no_of_days`) of their snapshot, and `others`."""
     snapshot = F.col("as_of_date").cast("date")
     day_name = F.when(iso_weekday(snapshot) != CLOSED_DAY, F.date_format(snapshot, "EEEE"))
     return quotes.select(
@@ -27,6 +27,7 @@ def add_calendar_labels(quotes: DataFrame) -> DataFrame:
         F.weekofyear(snapshot).alias("no_of_weeks"),
         day_name.otherwise(CLOSED_DAY_LABEL).alias("no_of_days"),
         "loaded_at",
+        *others,
     )
 
 
@@ -41,10 +42,15 @@ def merge_loads(loads: DataFrame) -> DataFrame:
     """`build_history` that also keeps each key's least `first_loaded_at`.
 
     The result can be merged again with further loads, in any order and any number of
-    times, and comes out the same.
+    times, and comes out the same. One aggregate finds both, so `loads` is computed and shuffled once.
     """
-    first_loads = loads.groupBy("stock_date_key").agg(F.min("first_loaded_at").alias("first_loaded_at"))
-    return build_history(loads).join(first_loads, "stock_date_key")
+    # Structs compare field by field. The flags put nulls last, as `build_history` does.
+    order = [part for name in ("_age", *QUOTE_FIELDS) for part in (F.isnull(name).alias(f"_no_{name}"), name)]
+    timed = loads.where(F.col("as_of_date").isNotNull()).withColumn("_age", -F.unix_micros("loaded_at"))
+    merged = timed.groupBy("stock_date_key").agg(
+        F.min(F.struct(*order, "loaded_at")).alias("last"), F.min("first_loaded_at").alias("first_loaded_at")
+    )
+    return add_calendar_labels(merged.select("stock_date_key", "last.*", "first_loaded_at"), "first_loaded_at")
 
 
 def most_recent_quotes(typed: DataFrame) -> DataFrame:

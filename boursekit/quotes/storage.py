@@ -50,12 +50,12 @@ def upsert_quote_history(warehouse: Warehouse, typed: DataFrame) -> DataFrame:
     """Merge a batch of typed quotes into the merged history by key; returns the rows of its keys.
 
     A key belongs to one snapshot day for good, so only the days in the batch are read.
-    A newer load always wins, whatever order the batches come in.
+    A newer load always wins, whatever order the batches come in. The tasks that merge the rows also write them.
     """
     day = F.col("as_of_date").cast(DAY)
     loads = add_calendar_labels(typed.where(F.col("as_of_date").isNotNull()))
     return merge_keys(
-        warehouse.table("merged_quote_history"),
+        warehouse.table("merged_quote_history").ungathered(),
         loads.withColumns({"first_loaded_at": F.col("loaded_at"), "snapshot_day": day}),
         lambda rows: merge_loads(rows).withColumn("snapshot_day", day),
     )

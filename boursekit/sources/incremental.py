@@ -123,10 +123,8 @@ def merge_keys(table: KeyedTable, batch: DataFrame, combine: Callable[[DataFrame
 
 def rows_beside(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that have the `keys` of some row of `batch`, from the partitions of `batch` only."""
-    if table.partition_by:
-        stored = table.read_partitions(distinct_dates(batch, table.partition_by), batch.schema)
-    else:
-        stored = table.read(batch.schema)
+    partitions = distinct_dates(batch, table.partition_by) if table.partition_by else [""]
+    stored = table.read_partitions(partitions, batch.schema)
     return join_null_safe(stored, batch.select(*keys), keys, "left_semi")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boursekit.operators.ranking import first_per_key
-from boursekit.operators.rows import no_rows
+from boursekit.operators.rows import no_rows, sift_repeats
 from boursekit.sources.files import exists, find, read_text, remove_folder, write_text
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -69,6 +69,10 @@ class Table(ABC):
 
         Gathering them would cost a shuffle, and copies compress so well that few tasks would get them all.
         """
+        return self.ungathered()
+
+    def ungathered(self) -> Self:
+        """This table for writes without a shuffle of their own: each task writes a file per partition that it holds."""
         return dataclasses.replace(self, gathers=False)
 
     def schema(self) -> StructType:
@@ -326,8 +330,18 @@ class KeyedTable(AtomicTable):
             self._write(self.read_partitions(crowded), "partitions")
         return written
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The stored rows. Only those of keys that were written again are shuffled to find the latest."""
+        return self._scan(self._data_folders(), schema or self.schema(), sifts=True)
+
+    def _scan(self, folders: list[str], schema: StructType, sifts: bool = False) -> DataFrame:
         if len(set(map(self.partition_of, folders))) == len(folders):
             return super()._scan(folders, schema)
         versions = super()._scan(folders, StructType(list(schema)).add("write", "string"))
+        if not sifts:
+            return self._latest(versions)
+        rewritten, single = sift_repeats(versions, *self.key)
+        return self._latest(rewritten).unionByName(single.drop("write"))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.key, [F.desc("write")]).drop("write")
