@@ -11,6 +11,7 @@ from boursekit.functions.arithmetic import money_total, percent_change, percent_
 from boursekit.functions.dates import week_start
 from boursekit.functions.parsing import ISO_DATE
 from boursekit.operators.ranking import first_per_key
+from boursekit.operators.rows import tasks_for
 from boursekit.operators.temporal import asof_join
 from boursekit.quotes.bars import bars_in_order
 from boursekit.schemas import DAY, WHOLE
@@ -163,10 +164,11 @@ def _with_weekly_price(weekly: DataFrame, bars: DataFrame) -> DataFrame:
     It is looked up once per symbol and week and joined back, so a widely held symbol is never sorted whole.
     """
     weekly = materialize(weekly, "weekly-positions")
+    tasks = tasks_for(weekly)
     symbol_weeks = weekly.select("symbol", "week_start").distinct()
     closes = _with_last_close(symbol_weeks, bars, F.date_add("week_start", 6), "last")
     prices = closes.select("symbol", "week_start", F.col("last.closing_price").alias("price"))
-    return weekly.join(prices, ["symbol", "week_start"])
+    return weekly.repartition(tasks, "symbol", "week_start").join(prices, ["symbol", "week_start"])
 
 
 def _with_last_close(rows: DataFrame, bars: DataFrame, day: Column, name: str) -> DataFrame:

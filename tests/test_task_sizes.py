@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from boursekit.brokers.positions import net_positions
 from boursekit.catalog import QUERIES
 from boursekit.session import materialize
 from tests.comparison import rows_of
-from tests.task_sizes import assert_tasks_follow_rows
+from tests.task_sizes import TASKS, assert_tasks_follow_rows, crowded_feeds
 
 
 def purchases(spark, count, symbol):
@@ -54,3 +56,8 @@ def test_concentration_is_cut_by_rows(spark, tmp_path, monkeypatch):
 
 def test_unusual_trading_is_cut_by_rows(spark, tmp_path, monkeypatch):
     assert_tasks_follow_rows(QUERIES["unusual_trading"], spark, tmp_path, monkeypatch)
+
+
+def test_the_league_joins_prices_in_tasks_cut_by_rows(spark, tmp_path, monkeypatch, capsys):
+    QUERIES["broker_league_table"](spark, crowded_feeds(tmp_path, monkeypatch)).explain()
+    assert re.search(rf"hashpartitioning\(symbol#\d+, week_start#\d+, {TASKS}\)", capsys.readouterr().out)
