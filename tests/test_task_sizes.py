@@ -61,3 +61,7 @@ def test_unusual_trading_is_cut_by_rows(spark, tmp_path, monkeypatch):
 def test_the_league_joins_prices_in_tasks_cut_by_rows(spark, tmp_path, monkeypatch, capsys):
     QUERIES["broker_league_table"](spark, crowded_feeds(tmp_path, monkeypatch)).explain()
     assert re.search(rf"hashpartitioning\(symbol#\d+, week_start#\d+, {TASKS}\)", capsys.readouterr().out)
+
+
+def test_running_holdings_are_cut_by_rows(spark, tmp_path, monkeypatch):
+    assert_tasks_follow_rows(QUERIES["broker_running_holdings"], spark, tmp_path, monkeypatch)
