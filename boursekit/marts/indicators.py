@@ -21,12 +21,10 @@ def market_by_day(bars: DataFrame) -> DataFrame:
 
 def momentum(bars: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """The change of each close over each of `spans` bars, in percent."""
-    return bars.select(
-        "stock_symbol",
-        "trade_date",
-        F.md5("stock_symbol").alias("company_key"),
-        "closing_price",
-        *[_change_over(span).alias(f"pct_change_{span}d") for span in spans],
+    changes = {f"pct_change_{span}d": _change_over(span) for span in spans}
+    # The key is added after the windows, which keeps it out of their shuffle.
+    return bars.withColumns(changes).select(
+        "stock_symbol", "trade_date", F.md5("stock_symbol").alias("company_key"), "closing_price", *changes
     )
 
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from boursekit.marts import all_time, dimensions, indicators, latest
 from boursekit.marts.overview import stock_overview
-from boursekit.quotes.bars import bars_by_day
+from boursekit.quotes.bars import bars_from_stored
 from boursekit.session import run_together
 from boursekit.sources.incremental import fold_in
 from boursekit.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ MARTS = {
     "history_top_volume": (partial(all_time.most_traded, measure="volume"), ["history_totals"]),
     "history_top_volatility": (all_time.highest_volatility, ["history_totals"]),
     "history_top_movers": (all_time.best_and_worst, ["history_totals"]),
-    "stock_bars": (bars_by_day, ["quote_history_backfill"]),
+    "stock_bars": (bars_from_stored, ["quote_history_backfill"]),
     "kpi_momentum": (indicators.momentum, ["stock_bars"]),
     "kpi_volatility": (indicators.rolling_volatility, ["stock_bars"]),
     "kpi_liquidity": (indicators.liquidity, ["stock_bars"]),

@@ -23,7 +23,7 @@ from boursekit.companies.cleaning import clean_companies, stage_companies
 from boursekit.companies.storage import merge_company_history, snapshot_companies, store_untraded
 from boursekit.marts import dimensions
 from boursekit.marts.refresh import MARTS, refresh_marts
-from boursekit.operators.rows import conform
+from boursekit.operators.rows import conform, sift_repeats
 from boursekit.quality.assertions import (
     CheckFailed,
     add_results,
@@ -32,7 +32,7 @@ from boursekit.quality.assertions import (
     reconcile_latest_counts,
 )
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, split_quotes
-from boursekit.quotes.history import build_history
+from boursekit.quotes.history import sifted_history
 from boursekit.quotes.storage import advance_staged_quotes, append_quote_history, store_staged_quotes
 from boursekit.schemas import FEEDS
 from boursekit.session import run_together
@@ -70,9 +70,10 @@ class Build:
                 warehouse.replace(name, malformed if name == "malformed_quotes" else derive(raw[source]))
 
             self._build_current_state(raw, partial(store_staged_quotes, warehouse, raw["raw_quotes"]), rebuild)
+            history = sifted_history(*sift_repeats(typed, "stock_date_key"))
             run_together(
                 warehouse.spark,
-                lambda: warehouse.replace("quote_history_backfill", build_history(typed)),
+                lambda: warehouse.replace("quote_history_backfill", history),
                 lambda: backfill_broker_history(warehouse, warehouse.read("broker_staged"), self.run_time),
                 lambda: snapshot_companies(warehouse, warehouse.read("companies_clean"), company_lists),
                 self.summarize_brokers,

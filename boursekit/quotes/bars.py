@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from boursekit.functions.arithmetic import money_total, total
 from boursekit.functions.dates import week_start
 from boursekit.operators.ranking import first_per_key
+from boursekit.operators.rows import sift_repeats
 from boursekit.operators.temporal import number_dates
 
 BAR_COLUMNS = [
@@ -48,6 +49,13 @@ def bars_by_day(history: DataFrame) -> DataFrame:
     return first_per_key(placed, ["stock_symbol", "trade_date"], latest_snapshot_first()).select(BAR_COLUMNS)
 
 
+def bars_from_stored(history: DataFrame) -> DataFrame:
+    """`bars_by_day` of a stored `history`. A symbol's only snapshot of a date is its bar, and is not shuffled."""
+    key = ["stock_symbol", "trade_date"]
+    competing, single = sift_repeats(history.dropna(subset=key), *key)
+    return bars_by_day(competing).unionByName(single.select(BAR_COLUMNS))
+
+
 def bars_by_week(bars: DataFrame) -> DataFrame:
     """Open, high, low, close and totals per symbol and ISO week; a Sunday ends its week."""
 

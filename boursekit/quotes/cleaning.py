@@ -32,6 +32,11 @@ def type_quotes(raw: DataFrame) -> DataFrame:
     return _parsed_well_formed(raw).select(_typed_columns())
 
 
+def snapshot_key() -> Column:
+    """The `stock_date_key` of a raw quote."""
+    return surrogate_key(F.col("stock_symbol"), F.col("as_of_date"))
+
+
 def malformed_quotes(raw: DataFrame) -> DataFrame:
     """The rows that `type_quotes` leaves out, unchanged, with their `bad_columns`."""
     return keep_computed(_with_parsed(raw), _is_malformed_row()).select(*raw.columns, _bad_columns())
@@ -106,7 +111,7 @@ def _bad_columns() -> Column:
 
 def _typed_columns() -> list[Column | str]:
     return [
-        surrogate_key(F.col("stock_symbol"), F.col("as_of_date")).alias("stock_date_key"),
+        snapshot_key().alias("stock_date_key"),
         *[F.col(f"parsed_{name}").alias(name) if name in PARSED_FIELDS else name for name in QUOTE_FIELDS],
         "loaded_at",
     ]

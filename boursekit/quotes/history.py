@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from boursekit.functions.dates import iso_weekday, utc_date
 from boursekit.operators.ranking import ascending, first_per_key
+from boursekit.operators.rows import sift_repeats
 from boursekit.operators.temporal import with_previous
+from boursekit.quotes.cleaning import snapshot_key, type_quotes
 from boursekit.schemas import QUOTE_FIELDS
 
 # The exchange has traded on Sundays, so only Saturday is labelled as a closed day.
@@ -38,6 +40,16 @@ def build_history(typed: DataFrame) -> DataFrame:
     return add_calendar_labels(last_loaded)
 
 
+def sifted_history(repeated: DataFrame, single: DataFrame) -> DataFrame:
+    """`build_history` of typed quotes that `sift_repeats` has parted by key. Only the `repeated` are shuffled."""
+    return build_history(repeated).unionByName(add_calendar_labels(single.dropna(subset="as_of_date")))
+
+
+def history_from_raw(raw: DataFrame) -> DataFrame:
+    """`build_history` of all stored `raw` quotes. They are sifted as text, so that each is parsed once."""
+    return sifted_history(*map(type_quotes, sift_repeats(raw, snapshot_key())))
+
+
 def merge_loads(loads: DataFrame) -> DataFrame:
     """`build_history` that also keeps each key's least `first_loaded_at`.
 

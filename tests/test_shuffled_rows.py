@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from boursekit.quotes import history
+from boursekit.catalog import QUERIES
+from boursekit.marts.refresh import refresh_marts
+from boursekit.quotes import bars, history
 from boursekit.quotes.storage import upsert_quote_history
 from boursekit.sources import tables
 from tests import samples
@@ -46,3 +48,17 @@ def test_merged_rows_are_shuffled_again_only_if_their_key_was_rewritten(spark, w
     upsert_quote_history(warehouse, typed(spark, *RELOADED[1:]))
     assert rows_of(warehouse.read("merged_quote_history"), "closing_price") == [(9,), *[(100,)] * 20]
     assert gathered == [] and compared == [2]
+
+
+def test_stored_history_and_bars_rank_only_competing_quotes(spark, warehouse, tmp_path, rows_given_to):
+    quotes = [*SINGLE, *RELOADED, quote("S0", at="12:00:00"), quote("B", as_of_date=None), quote("C", volume="x")]
+    quotes += [quote(None), quote("D", trade_date=None)]
+    plain = history.build_history(typed(spark, *quotes))
+    expected = rows_of(plain), rows_of(bars.bars_by_day(plain))
+
+    loads, snapshots = rows_given_to(history, "first_per_key"), rows_given_to(bars, "first_per_key")
+    feeds = samples.write_feeds(tmp_path / "feeds", raw_quotes=quotes)
+    stored = QUERIES["quote_history_backfill"](spark, feeds, warehouse.root)
+    refresh_marts(warehouse, "stock_bars")
+    assert (rows_of(stored), rows_of(warehouse.read("stock_bars"))) == expected
+    assert loads == [len(RELOADED)] and snapshots == [2]
