@@ -91,7 +91,7 @@ def trading_profit(weekly: DataFrame, bars: DataFrame) -> DataFrame:
     """
     bars = materialize(bars.select("stock_symbol", "trade_date", "closing_price").where("closing_price > 0"), "closes")
     quantity, price = F.col("net_qty"), F.col("price")
-    trades = _with_weekly_price(weekly.where(quantity != 0), bars).where(price.isNotNull())
+    trades = _with_weekly_price(weekly.where(quantity != 0), bars, "symbol", "broker_id").where(price.isNotNull())
 
     holder = Window.partitionBy("symbol", "broker_id")
     earlier = holder.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -158,8 +158,8 @@ def volume_coverage(summaries: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _with_weekly_price(weekly: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add `price`: the last close up to the week's Sunday.
+def _with_weekly_price(weekly: DataFrame, bars: DataFrame, *cluster_by: str) -> DataFrame:
+    """Add `price`: the last close up to the week's Sunday. The result is partitioned by `cluster_by`, if given.
 
     It is looked up once per symbol and week and joined back, so a widely held symbol is never sorted whole.
     """
@@ -168,7 +168,8 @@ def _with_weekly_price(weekly: DataFrame, bars: DataFrame) -> DataFrame:
     symbol_weeks = weekly.select("symbol", "week_start").distinct()
     closes = _with_last_close(symbol_weeks, bars, F.date_add("week_start", 6), "last")
     prices = closes.select("symbol", "week_start", F.col("last.closing_price").alias("price"))
-    return weekly.repartition(tasks, "symbol", "week_start").join(prices, ["symbol", "week_start"])
+    priced = weekly.repartition(tasks, "symbol", "week_start").join(prices, ["symbol", "week_start"])
+    return priced.repartition(tasks, *cluster_by) if cluster_by else priced
 
 
 def _with_last_close(rows: DataFrame, bars: DataFrame, day: Column, name: str) -> DataFrame:

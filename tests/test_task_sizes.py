@@ -65,3 +65,8 @@ def test_the_league_joins_prices_in_tasks_cut_by_rows(spark, tmp_path, monkeypat
 
 def test_running_holdings_are_cut_by_rows(spark, tmp_path, monkeypatch):
     assert_tasks_follow_rows(QUERIES["broker_running_holdings"], spark, tmp_path, monkeypatch)
+
+
+def test_trades_are_matched_in_tasks_cut_by_rows(spark, tmp_path, monkeypatch, capsys):
+    QUERIES["broker_trading_profit"](spark, crowded_feeds(tmp_path, monkeypatch)).explain()
+    assert re.search(rf"hashpartitioning\(symbol#\d+, broker_id#\d+, {TASKS}\)", capsys.readouterr().out)
