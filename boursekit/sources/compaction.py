@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.operators.ranking import number_rows
@@ -21,17 +22,24 @@ def files_per_partition(table: Table) -> Counter[str]:
 def compact_files(table: Table, most_rows: int = MOST_ROWS_PER_FILE) -> list[str]:
     """Rewrite the partitions that have more files than `most_rows` to a file calls for; returns them.
 
-    No row changes, and other partitions are not touched. A partition's rows are numbered in
-    parallel and dealt out to its files in turn, so a large one is written by many tasks.
+    No row changes, and other partitions are not touched. A partition that fits one file is
+    shuffled and written once. A larger one is dealt out to its files, and so written by many tasks.
     """
     column = F.col(table.partition_by).cast("string") if table.partition_by else F.lit("")
     partition = F.coalesce(column, F.lit(NULL_PARTITION))
     sizes, files = table.read().groupBy(partition).count().collect(), files_per_partition(table)
     wanted = {value: count for value, size in sizes if files[value] > (count := math.ceil(size / most_rows))}
     if wanted:
-        rows = table.read_partitions(wanted)
-        numbered = number_rows(rows, [partition, F.xxhash64(*rows.columns)], "_number")
-        n_files = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[partition]
-        dealt = numbered.repartition(partition, F.col("_number") % n_files).select(rows.columns)
-        table.rearrange(dealt, most_rows)
+        large = {value: count for value, count in wanted.items() if count > 1}
+        rows = table.read_partitions(wanted.keys() - large.keys()).withColumn("_file", F.lit(0))
+        if large:
+            rows = rows.unionByName(_dealt(table.read_partitions(large), partition, large))
+        table.rearrange(rows.repartition(partition, "_file").drop("_file"), most_rows)
     return sorted(wanted)
+
+
+def _dealt(rows: DataFrame, partition: Column, files: dict[str, int]) -> DataFrame:
+    """Add `_file`: a partition's rows are numbered in parallel and go to its `files` in turn."""
+    numbered = number_rows(rows, [partition, F.xxhash64(*rows.columns)], "_file")
+    n_files = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[partition]
+    return numbered.withColumn("_file", F.col("_file") % n_files)

@@ -9,7 +9,7 @@ from boursekit.catalog import QUERIES
 from boursekit.marts.refresh import refresh_marts
 from boursekit.quotes import bars, history
 from boursekit.quotes.storage import upsert_quote_history
-from boursekit.sources import tables
+from boursekit.sources import compaction, tables
 from tests import samples
 from tests.comparison import rows_of
 from tests.samples import quote, typed
@@ -62,3 +62,13 @@ def test_stored_history_and_bars_rank_only_competing_quotes(spark, warehouse, tm
     refresh_marts(warehouse, "stock_bars")
     assert (rows_of(stored), rows_of(warehouse.read("stock_bars"))) == expected
     assert loads == [len(RELOADED)] and snapshots == [2]
+
+
+def test_compaction_numbers_only_the_dates_that_need_several_files(spark, warehouse, rows_given_to):
+    table, numbered = warehouse.table("quote_loads"), rows_given_to(compaction, "number_rows")
+    for _ in range(3):
+        table.append(typed(spark, *SINGLE[:2], quote(day="2024-01-08")))
+    before = rows_of(table.read())
+    compaction.compact_files(table, most_rows=3)
+    assert compaction.files_per_partition(table) == {"2024-01-05": 2, "2024-01-08": 1}
+    assert rows_of(table.read()) == before and numbered == [6]
