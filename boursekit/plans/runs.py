@@ -64,16 +64,20 @@ def replay_nights(build: Build, company_responses: DataFrame, quote_responses: D
 
     One nightly run after an outage would keep only the last session and the last company list. A night is
     a UTC date of `fetched_at`, and is run as of the following midnight. Its audit row is written last.
+    A night reads only the responses since the night before. Those lie in few files, so all cores share their parsing.
     """
     audit, fetched = build.warehouse.table("night_audit"), F.col("fetched_at")
     create_raw_layer(build.warehouse)
     landed = distinct_dates(company_responses.select(fetched).union(quote_responses.select(fetched)), utc_date(fetched))
+    is_pending, cores = F.lit(True), build.warehouse.spark.sparkContext.defaultParallelism
     for night in map(date.fromisoformat, sorted({*landed} - {*distinct_dates(audit.read(NIGHT_AUDIT), "night")})):
         log.info("replaying the night of %s", night)
         midnight = datetime.combine(night + timedelta(days=1), time())
-        is_due = fetched < instant(midnight)
-        _replay_night(replace(build, run_time=midnight), company_responses.where(is_due), quote_responses.where(is_due))
+        is_due = is_pending & (fetched < instant(midnight))
+        due = [feed.where(is_due).repartition(cores, "payload_id") for feed in (company_responses, quote_responses)]
+        _replay_night(replace(build, run_time=midnight), *due)
         audit.append(night_row(build.warehouse, night))
+        is_pending = fetched >= instant(midnight)
     return audit.read(NIGHT_AUDIT)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boursekit.catalog import QUERIES
 from boursekit.marts.refresh import refresh_marts
+from boursekit.plans import runs
 from boursekit.quotes import bars, history
 from boursekit.quotes.storage import upsert_quote_history
 from boursekit.sources import compaction, tables
@@ -72,3 +73,18 @@ def test_compaction_numbers_only_the_dates_that_need_several_files(spark, wareho
     compaction.compact_files(table, most_rows=3)
     assert compaction.files_per_partition(table) == {"2024-01-05": 2, "2024-01-08": 1}
     assert rows_of(table.read()) == before and numbered == [6]
+
+
+def test_a_replayed_night_spreads_its_own_responses_over_all_cores(spark, tmp_path, monkeypatch):
+    offered, load = [], runs.load_quote_responses
+
+    def record(warehouse, responses):
+        offered.append((rows_of(responses, "payload_id"), responses.rdd.getNumPartitions()))
+        return load(warehouse, responses)
+
+    monkeypatch.setattr(runs, "load_quote_responses", record)
+    days = enumerate(samples.days_from("2024-01-08", 2))
+    landed = [samples.quote_response(number, quote(day=day), fetched=f"{day}T00:00:00") for number, day in days]
+    audit = QUERIES["nightly_catch_up"](spark, samples.write_feeds(tmp_path, quote_payloads=landed))
+    assert rows_of(audit, "raw_rows") == [(1,), (2,)]
+    assert offered == [([(number,)], spark.sparkContext.defaultParallelism) for number in range(2)]
