@@ -70,3 +70,7 @@ def test_running_holdings_are_cut_by_rows(spark, tmp_path, monkeypatch):
 def test_trades_are_matched_in_tasks_cut_by_rows(spark, tmp_path, monkeypatch, capsys):
     QUERIES["broker_trading_profit"](spark, crowded_feeds(tmp_path, monkeypatch)).explain()
     assert re.search(rf"hashpartitioning\(symbol#\d+, broker_id#\d+, {TASKS}\)", capsys.readouterr().out)
+
+
+def test_the_positions_backfill_is_cut_by_rows(spark, tmp_path, monkeypatch):
+    assert_tasks_follow_rows(QUERIES["broker_positions_backfill"], spark, tmp_path, monkeypatch)
