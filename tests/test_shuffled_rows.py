@@ -88,3 +88,12 @@ def test_a_replayed_night_spreads_its_own_responses_over_all_cores(spark, tmp_pa
     audit = QUERIES["nightly_catch_up"](spark, samples.write_feeds(tmp_path, quote_payloads=landed))
     assert rows_of(audit, "raw_rows") == [(1,), (2,)]
     assert offered == [([(number,)], spark.sparkContext.defaultParallelism) for number in range(2)]
+
+
+def test_gated_publishing_gathers_dates_only_for_the_backup(spark, warehouse, tmp_path, rows_given_to):
+    gathered, ranked = rows_given_to(tables, "partitioned_writer"), rows_given_to(history, "first_per_key")
+    feeds = samples.write_feeds(tmp_path / "feeds", raw_quotes=[*SINGLE, *RELOADED, quote(day="2024-01-08")])
+    report = QUERIES["gated_history_publish"](spark, feeds, warehouse.root)
+    assert rows_of(report, "published_rows") == [(1,), (21,)]
+    assert len(warehouse.read("quote_history").inputFiles()) == 2
+    assert gathered == [] and ranked == [len(RELOADED)]
