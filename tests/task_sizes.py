@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+import pytest
+
+from boursekit.brokers import positions
 from boursekit.operators import rows
 from tests.samples import holding, page, quote, write_feeds
 
@@ -29,3 +33,22 @@ def assert_tasks_follow_rows(query, spark, folder, monkeypatch) -> None:
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
     assert TASKS in {stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage}
+
+
+class PositionsPlanned(Exception):
+    """Ends a job as soon as the plan of its positions is known."""
+
+
+def assert_readers_stream(query, spark, folder, monkeypatch, capsys) -> None:
+    """`query` needs 276 tasks for its positions, yet its readers write only the 200 partitions that Spark streams."""
+
+    def show_plan(scrapes):
+        scrapes.explain()
+        raise PositionsPlanned
+
+    feeds = crowded_feeds(folder, monkeypatch)
+    monkeypatch.setattr(rows, "MOST_TASK_ROWS", 1)
+    monkeypatch.setattr(positions, "quantities_by_side", show_plan)
+    with pytest.raises(PositionsPlanned):
+        query(spark, feeds)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out) == ["276", "200"]

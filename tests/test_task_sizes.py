@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from boursekit.brokers.positions import net_positions
 from boursekit.catalog import QUERIES
+from boursekit.operators.rows import spread
 from boursekit.session import materialize
 from tests.comparison import rows_of
 from tests.task_sizes import TASKS, assert_tasks_follow_rows, crowded_feeds
@@ -74,3 +76,15 @@ def test_trades_are_matched_in_tasks_cut_by_rows(spark, tmp_path, monkeypatch, c
 
 def test_the_positions_backfill_is_cut_by_rows(spark, tmp_path, monkeypatch):
     assert_tasks_follow_rows(QUERIES["broker_positions_backfill"], spark, tmp_path, monkeypatch)
+
+
+@pytest.mark.parametrize(("tasks", "partitions"), [(1, 1), (200, 200), (201, 200), (1600, 200), (8000, 1000)])
+def test_rows_are_streamed_as_long_as_their_tasks_stay_small(spark, tasks, partitions):
+    assert spread(spark.range(0, 10, numPartitions=1), tasks, "id").rdd.getNumPartitions() == partitions
+
+
+def test_positions_are_the_same_when_the_first_shuffle_is_narrower(spark, monkeypatch):
+    staged = purchases(spark, 210, "id % 7")
+    expected = rows_of(net_positions(staged))
+    monkeypatch.setattr("boursekit.operators.rows.MOST_TASK_ROWS", 1)
+    assert len(expected) == 7 and rows_of(net_positions(staged)) == expected
