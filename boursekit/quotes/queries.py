@@ -8,7 +8,9 @@ session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boursekit.operators.rows import spread, tasks_for
 from boursekit.quotes.bars import adjust_for_actions, adjust_for_splits, bars_by_day, bars_by_week
 from boursekit.quotes.cleaning import malformed_quotes, newest_snapshot, stage_quotes, type_quotes
 from boursekit.quotes.history import build_history, find_revisions, history_from_raw
@@ -40,6 +42,20 @@ def read_history(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return stored_or(spark, root, "quote_history_backfill", lambda: build_history(read_typed(spark, data_dir, root)))
 
 
+def read_spread_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """`daily_bars`, sorted in tasks that follow the row count instead of a whole input split at a time.
+
+    Each use of the result parses the quotes anew, so this suits queries that use the bars once.
+    """
+    if root and (table := Warehouse.open(spark, root).table("quote_history_backfill")).exists():
+        quotes = history = table.read()
+    else:
+        quotes = read_loaded(spark, data_dir, root, "raw_quotes")
+        history = history_from_raw(quotes)
+    # Each key occurs once in the history, so even one symbol's snapshots of one day are dealt out evenly.
+    return bars_by_day(spread(history, tasks_for(quotes), "stock_date_key"))
+
+
 def quotes_typed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every well-formed raw quote, typed and keyed. Malformed rows go to quarantine."""
     raw = read_loaded(spark, data_dir, root, "raw_quotes")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boursekit.brokers.queries import read_holdings, read_weekly_positions, sentiment_forward_return
-from boursekit.quotes.queries import daily_bars
+from boursekit.quotes.queries import daily_bars, read_spread_bars
 from boursekit.research.anomalies import score_weeks, weekly_signals
 from boursekit.research.comovement import common_factors, lookalike_stocks
 from boursekit.research.forecasts import area_under_roc, forecast_direction, forecast_errors, forecast_volume
@@ -81,4 +81,5 @@ def stock_segments(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def unusual_trading(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every stock's weeks, scored against its own normal pattern, with the unusual ones flagged."""
-    return score_weeks(weekly_signals(daily_bars(spark, data_dir, root), read_weekly_positions(spark, data_dir, root)))
+    bars = read_spread_bars(spark, data_dir, root)
+    return score_weeks(weekly_signals(bars, read_weekly_positions(spark, data_dir, root)))
