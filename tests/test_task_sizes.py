@@ -12,7 +12,7 @@ from boursekit.catalog import QUERIES
 from boursekit.operators.rows import spread
 from boursekit.session import materialize
 from tests.comparison import rows_of
-from tests.task_sizes import TASKS, assert_tasks_follow_rows, crowded_feeds
+from tests.task_sizes import TASKS, assert_readers_stream, assert_tasks_follow_rows, crowded_feeds
 
 
 def purchases(spark, count, symbol):
@@ -88,3 +88,7 @@ def test_positions_are_the_same_when_the_first_shuffle_is_narrower(spark, monkey
     expected = rows_of(net_positions(staged))
     monkeypatch.setattr("boursekit.operators.rows.MOST_TASK_ROWS", 1)
     assert len(expected) == 7 and rows_of(net_positions(staged)) == expected
+
+
+def test_the_summary_backfill_streams_its_input(spark, tmp_path, monkeypatch, capsys):
+    assert_readers_stream(QUERIES["broker_summary_backfill"], spark, tmp_path, monkeypatch, capsys)
