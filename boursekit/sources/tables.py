@@ -25,14 +25,21 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet files do not hold a partition column's type or place, and an empty table has no files.
 SCHEMA_NOTE = "_schema.json"
 STATE_NOTE = "_state.json"
+# Enough parts to cut a whole input split of narrow rows down to the size of a writing task.
+PARTS_PER_VALUE = 8
 
 
-def partitioned_writer(df: DataFrame, column: str) -> DataFrameWriter:
+def partitioned_writer(df: DataFrame, column: str, split_by: str | None = None) -> DataFrameWriter:
     """A writer that makes few, evenly sized files per value of `column`.
 
-    Rebalancing gathers each value's rows, but splits a large value over many tasks.
+    Rebalancing gathers each value's rows, but splits a large value over many tasks. It cannot
+    split what a single task has sent, which for narrow rows may be more than another can sort in
+    memory. With `split_by`, a column of many values, each value is therefore sent in several parts.
     """
-    return df.hint("rebalance", column).write.partitionBy(column)
+    if not split_by:
+        return df.hint("rebalance", column).write.partitionBy(column)
+    parted = df.withColumn("_part", F.pmod(F.xxhash64(split_by), F.lit(PARTS_PER_VALUE)))
+    return parted.hint("rebalance", column, "_part").drop("_part").write.partitionBy(column)
 
 
 @dataclass(frozen=True)
@@ -43,6 +50,7 @@ class Table(ABC):
     path: str
     partition_by: str | None = None
     gathers: bool = field(default=True, kw_only=True)
+    split_by: str | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def exists(self) -> bool:
@@ -114,7 +122,9 @@ class Table(ABC):
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         if not self.partition_by:
             return df.write
-        return partitioned_writer(df, self.partition_by) if self.gathers else df.write.partitionBy(self.partition_by)
+        if not self.gathers:
+            return df.write.partitionBy(self.partition_by)
+        return partitioned_writer(df, self.partition_by, self.split_by)
 
     def _writer_by_task(self, df: DataFrame, most_rows: int) -> DataFrameWriter:
         writer = df.write.option("maxRecordsPerFile", most_rows)

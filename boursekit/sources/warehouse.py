@@ -133,6 +133,9 @@ PARTITIONED_BY = {
     "unkeyed_companies": "list_date",
 }
 
+# Tables whose dates have too many rows for one writing task, with the column that parts them.
+SPLIT_BY = {"broker_staged": "symbol"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -152,7 +155,9 @@ class Warehouse:
         place = self.spark, f"{self.root}/{LAYER_OF[name]}/{name}", PARTITIONED_BY.get(name)
         if name in KEYED_BY:
             return KeyedTable(*place, self.own_writes, KEYED_BY[name])
-        return AtomicTable(*place, self.own_writes) if name in ATOMIC else PlainTable(*place)
+        if name in ATOMIC:
+            return AtomicTable(*place, self.own_writes, split_by=SPLIT_BY.get(name))
+        return PlainTable(*place, split_by=SPLIT_BY.get(name))
 
     def backup(self, name: str) -> CsvBackup:
         """The dated CSV files that accompany the table `name`."""
