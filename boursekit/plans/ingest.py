@@ -98,7 +98,7 @@ def load_broker_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     with taking_new(ledger, pages, "page_id", raw) as new, cached(parse_pages(new)) as parsed:
         _quarantine(warehouse, "rejected_pages", rejected_pages(parsed), "page_id")
         holdings = holdings_from_pages(parsed)
-        dates = handover.write(holdings, parse("scraped_at", WALL_CLOCK).cast(DAY))
+        dates = handover.write(holdings, parse("scraped_at", WALL_CLOCK).cast(DAY), split_by="symbol")
         if not dates and (not parsed.isEmpty() or pages.isEmpty()):
             raise NothingScraped("none of the new pages holds a broker holding")
         return _append(warehouse, "broker_holdings", handover.read(dates, holdings.schema))

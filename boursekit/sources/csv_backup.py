@@ -38,15 +38,16 @@ class CsvBackup:
     spark: SparkSession
     path: str
 
-    def write(self, df: DataFrame, date: Column) -> list[str]:
+    def write(self, df: DataFrame, date: Column, split_by: str | None = None) -> list[str]:
         """File each row under its `date`, replacing those dates only; returns the dates.
 
         `df` is read twice, so it should be stored or cached. An empty one writes nothing.
+        A large date is parted by the column `split_by`, if given; see `partitioned_writer`.
         """
         dated = df.withColumn("date", F.coalesce(date.cast("string"), F.lit(UNDATED)))
         dates = sorted(row.date for row in dated.select("date").distinct().collect())
         if dates:
-            writer = partitioned_writer(dated, "date").options(**LOSSLESS, partitionOverwriteMode="dynamic")
+            writer = partitioned_writer(dated, "date", split_by).options(**LOSSLESS, partitionOverwriteMode="dynamic")
             writer.mode("overwrite").csv(self.path)
         return dates
 

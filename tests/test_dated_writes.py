@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from boursekit.brokers.positions import stage_holdings
+from boursekit.catalog import QUERIES
 from tests import samples
 from tests.comparison import rows_of
 
@@ -28,3 +29,11 @@ def test_a_small_scrape_date_stays_one_file(spark, warehouse):
     holdings = samples.feed(spark, "broker_holdings", [samples.holding(symbol=symbol) for symbol in (None, *SYMBOLS)])
     staged = warehouse.replace("broker_staged", stage_holdings(holdings))
     assert len(staged.inputFiles()) == 1 and staged.count() == len(SYMBOLS) + 1
+
+
+def test_a_large_scrape_date_is_handed_over_by_several_tasks(spark, warehouse, tmp_path, small_tasks):
+    pages = [samples.page(number, symbol=symbol) for number, symbol in enumerate(SYMBOLS)]
+    feeds = samples.write_feeds(tmp_path / "feeds", broker_pages=pages)
+    loaded = QUERIES["broker_page_ingest"](spark, feeds, warehouse.root)
+    assert len(list(tmp_path.rglob("date=2024-01-05/*.csv"))) >= 4
+    assert rows_of(loaded, "symbol", "broker") == [(symbol, broker) for symbol in SYMBOLS for broker in ("58", "7")]
