@@ -92,3 +92,7 @@ def test_positions_are_the_same_when_the_first_shuffle_is_narrower(spark, monkey
 
 def test_the_summary_backfill_streams_its_input(spark, tmp_path, monkeypatch, capsys):
     assert_readers_stream(QUERIES["broker_summary_backfill"], spark, tmp_path, monkeypatch, capsys)
+
+
+def test_concentration_streams_its_input(spark, tmp_path, monkeypatch, capsys):
+    assert_readers_stream(QUERIES["broker_concentration"], spark, tmp_path, monkeypatch, capsys)
