@@ -100,3 +100,7 @@ def test_concentration_streams_its_input(spark, tmp_path, monkeypatch, capsys):
 
 def test_running_holdings_stream_their_input(spark, tmp_path, monkeypatch, capsys):
     assert_readers_stream(QUERIES["broker_running_holdings"], spark, tmp_path, monkeypatch, capsys)
+
+
+def test_the_positions_backfill_streams_its_input(spark, tmp_path, monkeypatch, capsys):
+    assert_readers_stream(QUERIES["broker_positions_backfill"], spark, tmp_path, monkeypatch, capsys)
