@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from boursekit.llm.arrays import bounded_slices
 from boursekit.llm.cluster_checks import ExactCheck, all_links, connecting_links
 from boursekit.llm.links import classify, distinct_contents, fingerprint, unite
+from boursekit.llm.memory import release_freed_memory
 from boursekit.llm.shingles import N_TOKENS, minhash
 from boursekit.llm.storage import settle
 from boursekit.llm.texts import utf8, whole_text
@@ -169,3 +170,4 @@ def _compare_sketches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator
                 agreeing = np.bitwise_count((sketches[first] == sketches[second]).view(np.uint64)).sum(axis=1)
                 unite(roots, numbers[first[agreeing >= least]], numbers[second[agreeing >= least]])
             yield pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+    release_freed_memory()

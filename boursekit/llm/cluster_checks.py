@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.llm.links import TALLY, Tally
-from boursekit.llm.shingles import jaccard_matrix
+from boursekit.llm.memory import release_freed_memory
+from boursekit.llm.shingles import SLICE_BYTES, jaccard_matrix
 from boursekit.llm.storage import settle
 from boursekit.operators.components import connected_components
 from boursekit.operators.rows import join_back, join_null_safe, narrow_to
@@ -109,4 +110,7 @@ def _check_tile(tile: pa.Table, check: ExactCheck) -> pa.Table:
     left, right = (slice(*np.searchsorted(parts, [part, part + 1]).tolist()) for part in sides)
     similarity = jaccard_matrix(tile["text"].combine_chunks(), check.width, left, right)
     tally.add(left, right, similarity >= check.threshold)
+    # Most tiles are a few texts, and leave nothing worth handing back.
+    if tile.nbytes + similarity.nbytes > SLICE_BYTES:
+        release_freed_memory()
     return tally.table()

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boursekit.llm.arrays import offsets_of, ranges, runs
+from boursekit.llm.memory import release_freed_memory
 from boursekit.llm.texts import map_texts, padded, text_slices, utf8, whole_text
 
 UNDETERMINED = "und"
@@ -107,6 +108,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa
             totals = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("n", "sum")])
             columns = {"lang": pa.repeat(lang, len(totals)), "gram": totals["gram"], "n": totals["n_sum"]}
             yield from pa.table(columns).to_batches()
+    release_freed_memory()
 
 
 def _text_profiles(texts: pa.Array, longest: int, most_frequent: int) -> tuple[np.ndarray, np.ndarray]:

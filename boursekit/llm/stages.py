@@ -2,6 +2,7 @@
 
 Each takes a session, the documents that the stage before kept, and the corpus folder. All but the last
 return the columns they were given, whatever those are named, and an empty table stays empty.
+Each also limits the bytes of the session's Arrow batches; see `limit_batches`.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from boursekit.llm.chosen_path import drop_near_duplicates
 from boursekit.llm.decontamination import find_overlaps
 from boursekit.llm.language import identify_language, learn_profiles
+from boursekit.llm.memory import limit_batches
 from boursekit.llm.packing import cut_pieces, place_pieces
 from boursekit.llm.personal_data import masked_text
 from boursekit.sources.feeds import read_feed_as_stored
@@ -26,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     The languages are learned from the rows that have a `lang`, and the other rows are judged like them.
     If no row has one, only texts without a letter go. The rows that stay are unchanged, repeated ones too.
     """
+    limit_batches(spark)
     profiles = learn_profiles(docs)
     guess = identify_language("text", profiles)
     return docs.where(guess["score"] >= LEAST_LANGUAGE_SCORE if profiles.languages else guess["has_letters"])
@@ -36,11 +39,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
     A repeated row stays once. Texts that are null or have no word are copies of nothing, and stay.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark. Null texts and clean repeated rows stay."""
+    limit_batches(spark)
     rows = docs.select(F.struct("*").alias("row"))
     searched = find_overlaps(rows, read_feed_as_stored(spark, data_dir, "benchmark"), "row.text")
     return searched.where(F.size("overlap.spans") == 0).select("row.*")
@@ -48,6 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put tags in place of personal data, and recount `n_chars` where that changes a text. Every row stays."""
+    limit_batches(spark)
     rows = docs.select(F.struct("*").alias("row"), masked_text("text").alias("masked"))
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
     if "n_chars" in docs.columns:
@@ -60,5 +66,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     A null or empty text is one piece, its end id. Each of several repeated rows is packed.
     """
+    limit_batches(spark)
     checksum = F.crc32("ids").alias("ids_crc32")
     return place_pieces(cut_pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens"))

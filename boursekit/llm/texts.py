@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boursekit.llm.arrays import bounded_slices, mix, offsets_of, ranges
+from boursekit.llm.memory import release_freed_memory
 
 SPACE = ord(" ")
 
@@ -34,6 +35,7 @@ def map_texts(
 
     Each task calls `prepare` once, and the function that it gets on one slice of texts after another.
     Working memory thus follows `slice_bytes` and the longest text, whatever the size of Spark's batches.
+    It is handed back when the task ends.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -42,6 +44,7 @@ def map_texts(
             compute = compute or prepare()
             for part in text_slices(texts, slice_bytes):
                 yield compute(texts[part])
+        release_freed_memory()
 
     return F.arrow_udf(apply, returns)(whole_text(text))
 

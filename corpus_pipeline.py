@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boursekit.llm import stages
+from boursekit.llm.memory import limited_batches
 from boursekit.llm.storage import settle
 from boursekit.sources.feeds import read_feed_as_stored
 
@@ -20,6 +21,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of the folder `sf_dir`. Each reads the Parquet that the one before wrote."""
     docs = read_feed_as_stored(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+    with limited_batches(spark):
+        for name, stage in STAGES:
+            docs = settle(stage(spark, docs, sf_dir), name)
     return docs
